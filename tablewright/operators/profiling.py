@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.columns import column, finite, null_of, numeric_columns, text_columns
+from tablewright.functions.columns import column, comparable, finite, null_of, numeric_columns, text_columns
 from tablewright.functions.dates import parse_date
 from tablewright.functions.text import EMAIL_SHAPE, IDENTIFIER_SHAPE, NUMBER_SHAPE, matches_whole, trim_space
 from tablewright.operators.cells import VALUE_SLOTS, cells, nth
@@ -93,7 +93,7 @@ def approx_profile(df: DataFrame) -> DataFrame:
     for name in df.columns:
         value = column(name)
         # Hashing gives null and the empty text a value of their own; the sketch would skip both.
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), SKETCH_BITS))
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(comparable(df, name)), SKETCH_BITS))
         cuts = F.percentile_approx(finite(value), [0.5, 0.99], SKETCH_ACCURACY) if name in numeric else None
         percentiles = [null_of("double")] * 2 if cuts is None else [F.get(cuts, 0), F.get(cuts, 1)]
         figures += [F.lit(name), F.count("*"), F.count_if(F.isnull(value)), distinct, *percentiles]

@@ -1,6 +1,5 @@
 """Comparing results without regard to row order, and opening the test tables in DuckDB."""
 
-import datetime as dt
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -40,15 +39,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: duckdb.DuckDBPyRela
 
 
 def _tuples(table: pa.Table) -> Iterable[tuple]:
-    return zip(*[column.to_pylist() for column in table.columns])
+    def values(column: pa.ChunkedArray) -> list:
+        return (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
+
+    return zip(*map(values, table.columns))
 
 
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
-    if isinstance(value, (list, tuple)):
-        return tuple(map(_plain, value))
-    return value.astimezone(dt.UTC) if isinstance(value, dt.datetime) and value.tzinfo else value
+    return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
 
 
 def _order(value):
