@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.dates import ISO_DATE, parse_date
-from tablewright.functions.text import NUMBER_SHAPE, matches_whole
+from tablewright.functions.text import NUMBER_SHAPE, matches_whole, starts_like_number
 
 # One bit per type, in order of preference. A column has the first type that all its cells fit.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4, "date": 8, "timestamp": 16}
@@ -21,9 +21,9 @@ def fitting_types(cell: Column) -> Column:
     is_integer = matches_whole(cell, "[+-]?[0-9]+") & cell.try_cast("bigint").isNotNull()
     starts_with_date = parse_date(F.substring(cell, 1, 10), [ISO_DATE]).isNotNull()
     return (
-        F.when(is_integer, _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        F.when(~starts_like_number(cell), matches_whole(cell, "(?i)true|false").cast("int") * _TYPE_BITS["boolean"])
+        .when(is_integer, _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .when(matches_whole(cell, NUMBER_SHAPE), _TYPE_BITS["double"])
-        .when(matches_whole(cell, "(?i)true|false"), _TYPE_BITS["boolean"])
         .when((F.octet_length(cell) == 10) & starts_with_date, _TYPE_BITS["date"])
         .when(matches_whole(cell, _TIMESTAMP_SHAPE) & starts_with_date, _TYPE_BITS["timestamp"])
         .when(cell.isNotNull(), 0)

@@ -55,6 +55,11 @@ def null_of(data_type: T.DataType | str) -> Column:
     return F.lit(None).cast(data_type)
 
 
+def nth(texts: Sequence[str], position: Column) -> Column:
+    """The constant text at a zero-based position, such as the name for a column number."""
+    return F.get(F.array(*map(F.lit, texts)), position).cast("string")
+
+
 def finite(value: Column) -> Column:
     """The value as a double, with NaN and the infinities turned into null."""
     number = value.cast("double")

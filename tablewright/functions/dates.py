@@ -48,6 +48,8 @@ def epoch_micros(value: Column, data_type: T.DataType) -> Column:
 def _parse_as(text: Column, date_format: str) -> Column:
     # Checking the shape first keeps the parser from raising and catching an error for most rows.
     pieces = re.findall(r"[A-Za-z]+|[^A-Za-z]", date_format)
-    shape = "".join(_FIELD_SHAPES.get(piece, ".+" if piece.isalpha() else re.escape(piece)) for piece in pieces)
-    parsed = text.try_cast("date") if date_format == ISO_DATE else F.try_to_date(text, date_format)
-    return F.when(matches_whole(text, shape), parsed)
+    shapes = [_FIELD_SHAPES.get(piece, ".+" if piece.isalpha() else re.escape(piece)) for piece in pieces]
+    fits = matches_whole(text, "".join(shapes))
+    if ".+" not in shapes:
+        fits = (F.octet_length(text) == len(date_format.encode())) & fits
+    return F.when(fits, text.try_cast("date") if date_format == ISO_DATE else F.try_to_date(text, date_format))

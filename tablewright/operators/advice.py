@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, comparable, numeric_columns, text_columns
+from tablewright.functions.columns import column, comparable, nth, numeric_columns, text_columns
 from tablewright.functions.dates import parse_date
 from tablewright.functions.text import is_padded, parse_number, trim_space
 from tablewright.operators.anomalies import zscore_rules
-from tablewright.operators.cells import cells, nth
+from tablewright.operators.cells import cells
 from tablewright.operators.pii import holds_pii
 from tablewright.operators.statistics import summarize
 

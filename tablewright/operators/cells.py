@@ -22,11 +22,6 @@ def cells(df: DataFrame, names: Sequence[str], first_no: int = 0) -> DataFrame:
     return df.select(F.stack(F.lit(len(names)), *values).alias("column_no", *VALUE_SLOTS))
 
 
-def nth(values: Sequence, position: Column) -> Column:
-    """The constant at a zero-based position, such as the name for a column number."""
-    return F.get(F.array(*map(F.lit, values)), position)
-
-
 def _slot(df: DataFrame, name: str) -> dict[str, Column]:
     data_type, value = df.schema[name].dataType, column(name)
     if isinstance(data_type, (T.IntegralType, T.BooleanType)):

@@ -20,8 +20,10 @@ def label_with_lexicon(df: DataFrame, key: str, text: str, lexicon: DataFrame) -
     occurrence of a term counts. The score is (positive - negative) / (positive + negative). Topic and
     language are the tag with most hits, the least one on a tie and '' without hits.
     """
-    terms = df.select(column(key), F.explode_outer(words(column(text))).alias("term"))
-    hits = lookup(terms, lexicon.select("term", "kind", "tag"), ["term"])
+    terms = df.select(column(key), F.posexplode_outer(words(column(text))).alias("_position", "term"))
+    # Besides its hits, each text passes on its first word, so that one without any hit keeps its row.
+    counts = F.isnotnull("kind") | (F.coalesce("_position", F.lit(0)) == 0)
+    hits = lookup(terms, lexicon.select("term", "kind", "tag"), ["term"]).where(counts)
 
     def tag_of(kind: str) -> Column:
         return F.when(F.col("kind") == kind, F.col("tag"))

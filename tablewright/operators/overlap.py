@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import union_all
-from tablewright.functions.columns import column, text_columns
+from tablewright.functions.columns import column, nth, text_columns
 from tablewright.functions.text import trim_space
-from tablewright.operators.cells import VALUE_SLOTS, cells, nth
+from tablewright.operators.cells import VALUE_SLOTS, cells
 
 _WORD_BITS = 64
 

@@ -18,25 +18,20 @@ PATTERNS = {
     "ip_address": r"\b\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b",
 }
 
-# A fragment that every match of a pattern contains. Looking for it is far cheaper than testing for a
-# Unicode word boundary at every position, and most texts do not have it.
-_TELLTALES = {
-    "email": "@",
-    "phone": r"\d\d\d[-.\s]?\d{4}",
-    "ssn": r"-\d\d-\d{4}",
-    "credit_card": r"\d\d\d\d[-\s]?\d{4}",
-    "ip_address": r"\.\d{1,3}\.\d",
-}
+# Every match of a pattern other than the email's contains both of these. Looking for them is far cheaper
+# than four searches for Unicode word boundaries, and neither prose nor identifiers tend to have both.
+_DIGIT_GROUPS = r"(?U)\d(?:\d\d[-.\s]?\d{4}|\d-\d{4}|\.\d{1,3}\.\d)"
+_LEADING_DIGIT = r"(?U)\d(?<![A-Za-z0-9][0-9])"
 
 
 def matches(text: Column, pii_type: str) -> Column:
-    """All matches of one kind in a text, from left to right; null or empty if there are none."""
-    return F.when(_may_hold(text, pii_type), F.regexp_extract_all(text, F.lit(_pattern(pii_type)), 0))
+    """All matches of one kind in a text, from left to right."""
+    return F.regexp_extract_all(text, F.lit(_pattern(pii_type)), 0)
 
 
 def holds_pii(text: Column) -> Column:
     """Whether a text matches any of the patterns; never null."""
-    return any_of(_may_hold(text, pii_type) & text.rlike(_pattern(pii_type)) for pii_type in PATTERNS)
+    return any_of([_is_suspect(text) & text.rlike("|".join(map(_pattern, PATTERNS)))])
 
 
 def find_entities(df: DataFrame, keys: Sequence[str] = (), columns: Iterable[str] | None = None) -> DataFrame:
@@ -48,7 +43,7 @@ def find_entities(df: DataFrame, keys: Sequence[str] = (), columns: Iterable[str
     texts = df.select(*keys, F.explode(F.create_map(*named).cast("map<string,string>")).alias("column_name", "_text"))
     found = [part for pii_type in PATTERNS for part in (F.lit(pii_type), matches(F.col("_text"), pii_type))]
     return (
-        texts.where(F.col("_text").rlike(r"(?U)[@\d]"))
+        texts.where(_is_suspect(F.col("_text")))
         .select(*keys, "column_name", F.stack(F.lit(len(PATTERNS)), *found).alias("pii_type", "_matches"))
         .select(*keys, "column_name", "pii_type", F.posexplode("_matches").alias("match_no", "matched_text"))
         .withColumn("match_no", F.col("match_no") + 1)
@@ -57,15 +52,18 @@ def find_entities(df: DataFrame, keys: Sequence[str] = (), columns: Iterable[str
 
 def kinds_found(df: DataFrame, columns: Iterable[str] | None = None) -> Column:
     """An array with the column_name and pii_type of each match in a row, safe to keep after masking."""
-    repeated = [
-        F.array_repeat(
-            F.struct(F.lit(name).alias("column_name"), F.lit(pii_type).alias("pii_type")),
-            F.coalesce(F.array_size(matches(column(name), pii_type)), F.lit(0)),
-        )
-        for name in text_columns(df, columns)
-        for pii_type in PATTERNS
-    ]
-    return F.concat(*repeated)
+
+    def in_column(name: str) -> Column:
+        repeated = [
+            F.array_repeat(
+                F.struct(F.lit(name).alias("column_name"), F.lit(pii_type).alias("pii_type")),
+                F.size(matches(column(name), pii_type)),
+            )
+            for pii_type in PATTERNS
+        ]
+        return F.when(_is_suspect(column(name)), F.concat(*repeated)).otherwise(F.array())
+
+    return F.concat(*map(in_column, text_columns(df, columns)))
 
 
 def summarize_entities(entities: DataFrame) -> DataFrame:
@@ -89,19 +87,25 @@ def redact(
         df = df.withColumn(count_column, F.lit(0))
     for name in text_columns(df, columns):
         text = column(name)
+        df = df.withColumn("_has_digits", _has_long_number(text))
         for pii_type in PATTERNS:
+            may_match = text.contains("@") if pii_type == "email" else F.col("_has_digits")
             # Splitting at the matches yields both the masked text and their number from one search.
-            df = df.withColumn("_pieces", F.when(_may_hold(text, pii_type), F.split(text, _pattern(pii_type))))
+            df = df.withColumn("_pieces", F.when(may_match, F.split(text, _pattern(pii_type))))
             updates = {name: F.when(F.isnull(pieces), text).otherwise(F.array_join(pieces, mask))}
             if count_column:
                 updates[count_column] = column(count_column) + F.coalesce(F.array_size(pieces) - 1, F.lit(0))
             df = df.withColumns(updates)
-    return df.drop("_pieces")
+    return df.drop("_pieces", "_has_digits")
 
 
 def _pattern(pii_type: str) -> str:
     return f"(?U){PATTERNS[pii_type]}"
 
 
-def _may_hold(text: Column, pii_type: str) -> Column:
-    return text.rlike(f"(?U){_TELLTALES[pii_type]}")
+def _has_long_number(text: Column) -> Column:
+    return text.rlike(_DIGIT_GROUPS) & text.rlike(_LEADING_DIGIT)
+
+
+def _is_suspect(text: Column) -> Column:
+    return text.contains("@") | _has_long_number(text)

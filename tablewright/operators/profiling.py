@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.columns import column, comparable, finite, null_of, numeric_columns, text_columns
+from tablewright.functions.columns import column, comparable, finite, nth, null_of, numeric_columns, text_columns
 from tablewright.functions.dates import parse_date
 from tablewright.functions.text import EMAIL_SHAPE, IDENTIFIER_SHAPE, NUMBER_SHAPE, matches_whole, trim_space
-from tablewright.operators.cells import VALUE_SLOTS, cells, nth
+from tablewright.operators.cells import VALUE_SLOTS, cells
 from tablewright.operators.statistics import SKETCH_ACCURACY
 
 # Points that a column loses when more than this percentage of its rows is null.
@@ -159,8 +159,7 @@ def semantic_types(df: DataFrame, min_percent: int = 90, max_categories: int = 2
         kind = kind.when(F.col(f"{shape}_count") * 100 >= F.col("value_count") * min_percent, shape)
     kind = kind.when(F.col("distinct_count") <= max_categories, "category").otherwise("free_text")
     totals = counts.groupBy("column_no").agg(*[F.sum(name).alias(name) for name in figures])
-    column_name = nth(names, F.col("column_no")).cast("string")
-    return totals.select(column_name.alias("column_name"), kind.alias("semantic_type"), *figures)
+    return totals.select(nth(names, F.col("column_no")).alias("column_name"), kind.alias("semantic_type"), *figures)
 
 
 def value_distribution(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -107,7 +107,8 @@ def whole_percent(part: Column, whole: Column) -> Column:
 def _text_issues(name: str) -> dict[str, Column]:
     """Aggregates that count the values affected by each issue of a text column."""
     text = column(name)
-    values, with_upper = F.count(text), F.count_if(text.rlike("[A-Z]"))
+    # A text that sorts between the capitals starts with one, which spares most values the search.
+    values, with_upper = F.count(text), F.count_if(text.between("A", "Z") | text.rlike("[A-Z]"))
     mixed = (with_upper > 0) & (with_upper * 10 < values * 9) & F.bool_or(text.rlike("[a-z]"))
     return {
         "mixed_casing": F.when(mixed, values - with_upper),

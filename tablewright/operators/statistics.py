@@ -1,15 +1,17 @@
 """Moments and exact quantiles of whole columns.
 
-Spark's exact ``percentile`` gathers every distinct value in one task. Here a sketch only says between
-which two values a wanted rank must lie. A further scan counts what lies below that bracket and looks
-inside it. Each scan shrinks the bracket about a thousandfold and none shuffles the data: two scans
-serve a billion rows, and three or four a trillion. The counts decide, so the answer is exact whatever
-the sketch says.
+Spark's exact ``percentile`` gathers every distinct value in one task. Here a scan only counts values into
+a fixed number of ordered bins and notes each bin's least and greatest value. The counts say which bin
+holds a wanted rank, and the next scan splits just that bin, until its least and greatest value are the
+same. Amounts of money take two scans. The 52 bits of a double allow no more than five, however many rows
+there are, and none of them shuffles more than the bins.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,19 +23,21 @@ QUANTILE_METHODS = ("nearest", "linear", "approx")
 
 # A sketch of this accuracy misplaces a value by at most 1/10,000 of the rows.
 SKETCH_ACCURACY = 10_000
-GRID_CELLS = 2_000
-MAX_SORTED_VALUES = 1_000_000
+
+# The first scan knows nothing about the values, so its bins grow with their magnitude.
+BINS_PER_DOUBLING = 32
+BINS_PER_SPLIT = 2**14
 
 
 @dataclass(frozen=True)
 class NumericSummary:
     """Statistics over the finite values of one column; all but ``count`` are None without values."""
 
-    count: int
-    mean: float | None
-    std: float | None
-    minimum: float | None
-    maximum: float | None
+    count: int = 0
+    mean: float | None = None
+    std: float | None = None
+    minimum: float | None = None
+    maximum: float | None = None
     quantiles: dict[float, float] = field(default_factory=dict)
 
     @property
@@ -46,6 +50,12 @@ class NumericSummary:
         return iqr_fences(self.quantiles[0.25], self.quantiles[0.75], multiplier)
 
 
+class _Bin(NamedTuple):
+    column_no: int
+    minimum: float
+    maximum: float
+
+
 def iqr_fences(q1, q3, multiplier: float = 1.5):
     """The lower and upper fence for two quartiles, which may be numbers or columns."""
     reach = multiplier * (q3 - q1)
@@ -53,9 +63,9 @@ def iqr_fences(q1, q3, multiplier: float = 1.5):
 
 
 def moments(value: Column) -> list[Column]:
-    """Aggregates named count, mean, std, minimum and maximum."""
+    """Aggregates named n, mean, std, minimum and maximum."""
     return [
-        F.count(value).alias("count"),
+        F.count(value).alias("n"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("minimum"),
@@ -70,104 +80,93 @@ def summarize(
 
     The quantile p of n values lies at sorted position p(n-1). ``nearest`` rounds that position half
     up, ``linear`` interpolates between its neighbours, and ``approx`` takes a single scan and returns
-    a value of the column whose rank is off by at most 0.04% of n.
+    a value of the column whose rank is off by at most 0.01% of n.
     """
     if method not in QUANTILE_METHODS:
         raise ValueError(f"Unknown quantile method {method!r}; use one of {', '.join(QUANTILE_METHODS)}")
     if not columns:
         return {}
     values = df.select(*[finite(column(name)).alias(name) for name in columns])
-    overview = [F.struct(*moments(column(name)), *([_grid(column(name))] if quantiles else [])) for name in columns]
-    facts = dict(zip(columns, values.agg(*overview).collect()[0]))
-    wanted = [(name, share) for name in columns if facts[name]["count"] for share in quantiles]
-
-    if method == "approx":
-        found = {(name, share): facts[name].grid[round(share * GRID_CELLS)] for name, share in wanted}
-    else:
-        found = _exact_quantiles(values, facts, wanted, interpolate=method == "linear")
-    return {
-        name: NumericSummary(*facts[name][:5], {share: found[of, share] for of, share in wanted if of == name})
-        for name in columns
-    }
-
-
-def _exact_quantiles(
-    values: DataFrame, facts: dict[str, Row], wanted: list[tuple[str, float]], interpolate: bool
-) -> dict[tuple[str, float], float]:
-    positions, brackets = {}, {}
-    for name, share in wanted:
-        position = share * (facts[name]["count"] - 1)
-        positions[name, share] = position = position if interpolate else math.floor(position + 0.5)
-        for rank in (math.floor(position), math.ceil(position)):
-            brackets[name, rank] = bracket = _Bracket(name, rank)
-            bracket.narrow(facts[name].grid, rank, facts[name]["count"])
-
-    while pending := [bracket for bracket in brackets.values() if bracket.value is None]:
-        probed = values.agg(*[bracket.probe() for bracket in pending]).collect()[0]
-        for bracket, counts in zip(pending, probed):
-            bracket.update(counts)
-
-    found = {}
-    for (name, share), position in positions.items():
-        below, above = (brackets[name, rank].value for rank in (math.floor(position), math.ceil(position)))
+    if quantiles and method != "approx":
+        return dict(zip(columns, _exact_summaries(values, quantiles, interpolate=method == "linear")))
+    return dict(zip(columns, _one_scan_summaries(values, quantiles)))
+
+
+def _one_scan_summaries(values: DataFrame, quantiles: Sequence[float]) -> list[NumericSummary]:
+    def figures(value: Column) -> Column:
+        cuts = F.percentile_approx(value, list(quantiles), SKETCH_ACCURACY) if quantiles else F.lit(None)
+        return F.struct(*moments(value), cuts)
+
+    measured = values.agg(*[figures(column(name)) for name in values.columns]).collect()[0]
+    return [NumericSummary(*basics, dict(zip(quantiles, cuts or []))) for *basics, cuts in measured]
+
+
+def _exact_summaries(values: DataFrame, quantiles: Sequence[float], interpolate: bool) -> list[NumericSummary]:
+    def by_magnitude(value: Column) -> Column:
+        return F.floor(F.log2(F.abs(value)) * BINS_PER_DOUBLING) * 2 + (value < 0).cast("int")
+
+    histograms = _histograms(values, [(value, by_magnitude(value)) for value in map(column, values.columns)])
+    summaries = [_pooled(bins) for bins in histograms]
+    positions = {}
+    for column_no, summary in enumerate(summaries):
+        for share in quantiles if summary.count else []:
+            position = share * (summary.count - 1)
+            positions[column_no, share] = position if interpolate else math.floor(position + 0.5)
+
+    ranks = {(column_no, end(position)) for (column_no, _), position in positions.items() for end in (math.floor, math.ceil)}
+    value_at, found = _values_at_ranks(values, histograms, ranks), defaultdict(dict)
+    for (column_no, share), position in positions.items():
+        below, above = value_at[column_no, math.floor(position)], value_at[column_no, math.ceil(position)]
         weight = position % 1
-        found[name, share] = below if below == above else below * (1 - weight) + above * weight
-    return found
-
-
-def _grid(value: Column) -> Column:
-    shares = F.expr(f"array({', '.join(f'{cell / GRID_CELLS}D' for cell in range(GRID_CELLS + 1))})")
-    return F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("grid")
-
-
-@dataclass
-class _Bracket:
-    """The search for the value at one zero-based rank; ``size`` bounds the values strictly inside."""
-
-    name: str
-    rank: int
-    low: float = -math.inf
-    high: float = math.inf
-    size: float = math.inf
-    value: float | None = None
-
-    def narrow(self, grid: Sequence[float], rank_in_grid: int, grid_values: int) -> None:
-        share = (rank_in_grid + 0.5) / grid_values
-        slack = 1 / SKETCH_ACCURACY + 2 / grid_values
-        first = max(math.floor((share - slack) * GRID_CELLS), 0)
-        last = min(math.ceil((share + slack) * GRID_CELLS), GRID_CELLS)
-        self.low, self.high = grid[first], grid[last]
-        self.size = grid_values * ((last - first) / GRID_CELLS + 2 * slack)
-
-    def probe(self) -> Column:
-        value = column(self.name)
-        inside = F.when((value > self.low) & (value < self.high), value)
-        up_to_low = F.count_if(value <= self.low)
-        if self.size <= MAX_SORTED_VALUES:
-            offset = (self.rank - up_to_low).try_cast("int")
-            detail = F.get(F.sort_array(F.collect_list(inside)), offset).alias("value")
-        else:
-            detail = _grid(inside)
-        return F.struct(
-            F.count_if(value < self.low).alias("below_low"),
-            up_to_low.alias("up_to_low"),
-            F.count(inside).alias("inside"),
-            F.count_if(value <= self.high).alias("up_to_high"),
-            detail,
-        )
-
-    def update(self, counts: Row) -> None:
-        if self.rank < counts.below_low:
-            self.low, self.high, self.size = -math.inf, self.low, counts.below_low
-        elif self.rank >= counts.up_to_high:
-            self.low, self.high, self.size = self.high, math.inf, math.inf
-            if self.low == math.inf:
-                raise RuntimeError(f"Column {self.name} lost rows between two scans; store the input first")
-        elif self.rank < counts.up_to_low:
-            self.value = self.low
-        elif self.rank >= counts.up_to_low + counts.inside:
-            self.value = self.high
-        elif "value" in counts:
-            self.value = counts.value
-        else:
-            self.narrow(counts.grid, self.rank - counts.up_to_low, counts.inside)
+        found[column_no][share] = below if below == above else below * (1 - weight) + above * weight
+    return [replace(summary, quantiles=found[column_no]) for column_no, summary in enumerate(summaries)]
+
+
+def _values_at_ranks(
+    values: DataFrame, histograms: list[list[Row]], ranks: set[tuple[int, int]]
+) -> dict[tuple[int, int], float]:
+    """The value at each (column number, zero-based rank), starting from the columns' first histograms."""
+
+    def split(wide: _Bin) -> tuple[Column, Column]:
+        value = column(values.columns[wide.column_no])
+        inside = F.when(value.between(wide.minimum, wide.maximum), value)
+        return inside, F.floor((inside - wide.minimum) / (wide.maximum - wide.minimum) * BINS_PER_SPLIT)
+
+    searches = {(column_no, rank): _locate(column_no, histograms[column_no], rank) for column_no, rank in ranks}
+    while undecided := list({held for held, _ in searches.values() if held.minimum < held.maximum}):
+        finer = dict(zip(undecided, _histograms(values, [split(wide) for wide in undecided])))
+        for wanted, (held, rank) in searches.items():
+            if held in finer:
+                searches[wanted] = _locate(held.column_no, finer[held], rank)
+    return {wanted: held.minimum for wanted, (held, _) in searches.items()}
+
+
+def _histograms(values: DataFrame, binnings: list[tuple[Column, Column]]) -> list[list[Row]]:
+    """For each pair of a value and its bin number, the moments of the bins in rising order; one scan."""
+    stacked = [part for number, binning in enumerate(binnings) for part in (F.lit(number), *binning)]
+    binned = values.select(F.stack(F.lit(len(binnings)), *stacked).alias("histogram", "value", "bin"))
+    counted = binned.where(F.isnotnull("value")).groupBy("histogram", "bin").agg(*moments(F.col("value")))
+    histograms = [[] for _ in binnings]
+    for row in sorted(counted.collect(), key=lambda row: row.minimum):
+        histograms[row.histogram].append(row)
+    return histograms
+
+
+def _locate(column_no: int, bins: list[Row], rank: int) -> tuple[_Bin, int]:
+    """The bin that holds a rank, and the rank within it."""
+    for row in bins:
+        if rank < row.n:
+            return _Bin(column_no, row.minimum, row.maximum), rank
+        rank -= row.n
+    raise RuntimeError("The input lost rows between two scans; store it before summarizing it")
+
+
+def _pooled(bins: list[Row]) -> NumericSummary:
+    if not bins:
+        return NumericSummary()
+    count = sum(row.n for row in bins)
+    mean = sum(row.n * row.mean for row in bins) / count
+    within = sum((row.n - 1) * row.std * row.std for row in bins if row.n > 1)
+    between = sum(row.n * (row.mean - mean) * (row.mean - mean) for row in bins)
+    std = math.sqrt((within + between) / (count - 1)) if count > 1 else None
+    return NumericSummary(count, mean, std, bins[0].minimum, bins[-1].maximum)

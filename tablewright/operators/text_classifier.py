@@ -1,82 +1,95 @@
 """A cheap text classifier, learned from labels that already exist, to label the rest without a model call.
 
-It is naive Bayes over hashed words and word pairs. Training is a single aggregation with a result of
-fixed size, so it costs one scan however many texts there are.
+It is multinomial naive Bayes over hashed words and word pairs. Training is one count by feature and label,
+and scoring is a join with those weights and a sum, so both stay in generated code and neither builds a
+vector per row. Hashing fixes the size of the classifier however large the vocabulary grows.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.frames import collect_bounded
-from tablewright.functions.columns import column, null_of
+from tablewright.functions.columns import column, nth
+from tablewright.operators.joins import lookup
 from tablewright.operators.lexicon import words
+from tablewright.scratch import Staged, measure, stage
 
-# The classifier holds one weight per label and feature, and is sent to every executor.
-FEATURES = 2**17
-MAX_LABELS = 200
-
-# Most hashed features are never seen, so adding a whole count to each would drown out the real ones.
-SMOOTHING = 0.05
+FEATURES = 2**18
+MAX_LABELS = 1_000
+SMOOTHING = 0.1
 
 # Words this far apart are paired, which lets "not very good" differ from "very good".
 _PAIR_DISTANCES = (1, 2)
 
+# Every text has this feature exactly once, so its weights are the prior.
+_PRIOR_FEATURE = -1
+
+# Weights are whole numbers, so equal texts get equal sums in whatever order Spark adds them.
+_WEIGHT_SCALE = 1_000_000
+
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A trained classifier; ``model`` is None if there was nothing to learn from."""
+    """``weights`` has a row per feature seen, with one log probability for each of the ``labels``."""
 
-    model: PipelineModel | None
+    labels: list[str]
+    weights: Staged
 
     @classmethod
     def train(cls, examples: DataFrame, text: str, label: str) -> "TextClassifier":
         """Learn from the rows whose text column ``label`` is not null."""
-        labelled = examples.where(column(label).isNotNull())
-        seen = collect_bounded(labelled.select(column(label)).distinct(), MAX_LABELS, "distinct labels")
-        labels = sorted(row[0] for row in seen)
-        if not labels:
-            return cls(None)
-        hashing = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=FEATURES, binary=True)
-        bayes = NaiveBayes(
-            featuresCol="_features",
-            labelCol="_label_no",
-            predictionCol="_predicted_no",
-            rawPredictionCol="",
-            probabilityCol="",
-            smoothing=SMOOTHING,
+        labelled = examples.where(column(label).isNotNull()).select(column(text), column(label)).toDF("text", "label")
+        counted = _features(labelled, "text", "label").groupBy("_feature", "label").count()
+        counts = stage(counted, "feature-counts", seen=F.approx_count_distinct("_feature"))
+        is_prior = F.col("_feature") == _PRIOR_FEATURE
+        per_label = counts.frame.groupBy("label").agg(
+            F.sum(F.when(is_prior, F.col("count"))).alias("texts"), F.sum("count").alias("features")
         )
-        numbered = labelled.withColumn("_label_no", F.array_position(F.lit(labels), column(label)) - 1.0)
-        fitted = bayes.fit(hashing.transform(_with_terms(numbered, text)))
-        naming = IndexToString(inputCol="_predicted_no", outputCol="_predicted", labels=labels)
-        return cls(PipelineModel([hashing, fitted, naming]))
+        totals = sorted(collect_bounded(per_label, MAX_LABELS, "distinct labels"))
+
+        def weight(total) -> Column:
+            count = F.sum(F.when(F.col("label") == total.label, F.col("count")).otherwise(0))
+            likelihood = F.log((count + SMOOTHING) / (total.features + SMOOTHING * counts.metrics["seen"]))
+            return (F.when(is_prior, math.log(total.texts)).otherwise(likelihood) * _WEIGHT_SCALE).cast("long")
+
+        labels = [total.label for total in totals]
+        weights = F.array(*map(weight, totals)).cast("array<bigint>").alias("_weights", metadata={"labels": labels})
+        return cls(labels, stage(counts.frame.groupBy("_feature").agg(weights), "weights"))
 
     @classmethod
-    def load(cls, path: str) -> "TextClassifier":
+    def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         """Read a saved classifier."""
-        return cls(PipelineModel.load(str(path)))
+        weights = spark.read.parquet(str(path))
+        return cls(weights.schema["_weights"].metadata["labels"], measure(weights))
 
     def save(self, path: str) -> None:
         """Store the classifier at a new path, for later scoring."""
-        if self.model is None:
-            raise ValueError("There is nothing to save: the classifier had no training rows")
-        self.model.save(str(path))
+        self.weights.frame.write.parquet(str(path))
+
+    def predict(self, df: DataFrame, text: str, *keys: str) -> DataFrame:
+        """The keys, which must identify a row, and its most likely label as ``predicted``.
 
-    def predict(self, df: DataFrame, text: str, output: str = "predicted") -> DataFrame:
-        """Add the most likely training label for each text; null if the classifier learned nothing."""
-        if self.model is None:
-            return df.withColumn(output, null_of("string"))
-        return self.model.transform(_with_terms(df, text)).select(*map(column, df.columns), F.col("_predicted").alias(output))
+        That is null only if the classifier had nothing to learn from.
+        """
+        weighted = lookup(_features(df, text, *keys), self.weights, ["_feature"])
+        sums = [F.sum(F.get("_weights", position)) for position in range(len(self.labels))]
+        scored = weighted.groupBy(*map(column, keys)).agg(F.array(*sums).cast("array<bigint>").alias("_scores"))
+        best = F.array_position("_scores", F.array_max("_scores")).cast("int") - 1
+        return scored.select(*map(column, keys), nth(self.labels, best).alias("predicted"))
 
 
-def _with_terms(df: DataFrame, text: str) -> DataFrame:
+def _features(df: DataFrame, text: str, *keep: str) -> DataFrame:
+    """One row per occurrence of a feature in a text."""
+    position, word = F.col("_position"), F.col("_word")
+    marked = df.select(*map(column, keep), F.array_prepend(words(column(text)), "").alias("_words"))
+    single = F.when(position == 0, _PRIOR_FEATURE).otherwise(F.pmod(F.hash(word), F.lit(FEATURES)))
     pairs = [
-        F.zip_with("_words", F.slice("_words", distance + 1, F.size("_words")), lambda one, other: F.xxhash64(one, other))
+        F.pmod(F.hash(word, F.coalesce(F.get("_words", position + distance), F.lit("."))), F.lit(FEATURES))
         for distance in _PAIR_DISTANCES
     ]
-    single = F.transform("_words", lambda word: F.xxhash64(word))
-    return df.withColumn("_words", words(column(text))).withColumn("_terms", F.concat(single, *pairs))
+    return marked.select("*", F.posexplode_outer("_words").alias("_position", "_word")).select(
+        *map(column, keep), F.stack(F.lit(1 + len(pairs)), single, *pairs).alias("_feature")
+    )

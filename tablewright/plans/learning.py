@@ -11,8 +11,8 @@ from tablewright.session import concurrently
 from tablewright.sinks.output import OutputFolder
 
 
-def learn_and_label(examples: DataFrame, text: str, output: str) -> DataFrame:
-    """Train on a frame with ``label`` and ``held_out`` columns and return its rows with ``predicted``.
+def learn_and_label(examples: DataFrame, key: str, text: str, output: str) -> DataFrame:
+    """Train on a frame with ``held_out`` and ``label`` columns; returns those, the key and ``predicted``.
 
     Held-out rows play no part in training. The report ``accuracy`` says how well their labels are
     predicted, and at which model_path the classifier was saved; each run saves a new one.
@@ -20,18 +20,18 @@ def learn_and_label(examples: DataFrame, text: str, output: str) -> DataFrame:
     spark = examples.sparkSession
     folder, rows = OutputFolder(spark, output), stage(examples, "examples").frame
     classifier = TextClassifier.train(rows.where(~F.col("held_out")), text, "label")
-    model_path = folder.path("models", str(time.time_ns())) if classifier.model else None
-
-    def label_all() -> DataFrame:
-        predictions = folder.save_report(classifier.predict(rows, text).drop(text), "predictions")
-        checked = F.when(F.col("held_out"), (F.col("predicted") == F.col("label")).cast("int"))
-        accuracy = predictions.agg(
-            F.count_if(~F.col("held_out") & F.isnotnull("label")).alias("training_rows"),
-            F.count(checked).alias("held_out_rows"),
-            F.avg(checked).alias("accuracy"),
-            F.lit(model_path).cast("string").alias("model_path"),
-        )
-        folder.save_report(accuracy, "accuracy")
-        return predictions
-
-    return concurrently(spark, label_all, lambda: model_path and classifier.save(model_path))[0]
+    model_path = folder.path("models", str(time.time_ns()))
+    predictions, _ = concurrently(
+        spark,
+        lambda: folder.save_report(classifier.predict(rows, text, key, "held_out", "label"), "predictions"),
+        lambda: classifier.save(model_path),
+    )
+    checked = F.when(F.col("held_out"), (F.col("predicted") == F.col("label")).cast("int"))
+    accuracy = predictions.agg(
+        F.count_if(~F.col("held_out") & F.isnotnull("label")).alias("training_rows"),
+        F.count(checked).alias("held_out_rows"),
+        F.avg(checked).alias("accuracy"),
+        F.lit(model_path).alias("model_path"),
+    )
+    folder.save_report(accuracy, "accuracy")
+    return predictions

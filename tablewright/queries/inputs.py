@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.scratch import scratch_path
 from tablewright.sinks.output import OutputFolder
 from tablewright.sources.api import latest_pages, page_records, parse_pages
-from tablewright.tables import INVENTORY_RECORD, open_table
+from tablewright.tables import INVENTORY_RECORD, is_tiny, open_table
 
 
 def sales(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -15,7 +15,11 @@ def sales(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame
 
 def distinct_reviews(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row per review, with its id and the named columns. Rows that share an id are exact copies."""
-    return open_table(spark, data_dir, "product_reviews").select("review_id", *columns).distinct()
+    reviews = open_table(spark, data_dir, "product_reviews").select("review_id", *columns).distinct()
+    # Work on texts costs far more than their size suggests, so a small result is not left to one task.
+    if "review_text" in columns and is_tiny(spark, data_dir, "product_reviews"):
+        return reviews.repartition(spark.sparkContext.defaultParallelism, "review_id")
+    return reviews
 
 
 def inventory_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,22 +26,16 @@ INVENTORY_TO_SALES = (
     ColumnMapping("bin_code", "notes", 0.95),
 )
 
-# Sales are summed per product, month and customer before the join, and the join key is salted with the
-# customer, so the busiest product is spread over many tasks.
+# Adaptive execution splits the sales of a busy product over many tasks, but only if both sides of the
+# join come straight from a shuffle. The null-safe comparison gives the aggregated side one of its own.
 MONTHLY_CATEGORY_SALES = """
 WITH categories AS (
-  SELECT product_id, min(category) AS category FROM catalog GROUP BY product_id
-), salted AS (
-  SELECT *, explode(sequence(0, :salts - 1)) AS salt FROM categories
-), purchases AS (
-  SELECT product_id, customer_id, pmod(hash(customer_id), :salts) AS salt,
-         left(string(date_from_unix_date(int(floor(unix_seconds(landed_at) / 86400)))), 7) AS landed_month,
-         count(*) AS sale_count, sum(quantity) AS units, sum(total) AS revenue
-  FROM sales GROUP BY ALL
+  SELECT product_id, min(category) AS category FROM catalog WHERE product_id IS NOT NULL GROUP BY product_id
 )
-SELECT category, landed_month, sum(sale_count) AS sale_count, count(DISTINCT customer_id) AS customer_count,
-       sum(units) AS units, sum(revenue) AS revenue
-FROM purchases LEFT JOIN salted USING (product_id, salt)
+SELECT category, left(string(date_from_unix_date(int(floor(unix_seconds(landed_at) / 86400)))), 7) AS landed_month,
+       count(*) AS sale_count, count(DISTINCT customer_id) AS customer_count,
+       sum(quantity) AS units, sum(total) AS revenue
+FROM sales LEFT JOIN categories ON sales.product_id <=> categories.product_id
 GROUP BY category, landed_month
 """
 
@@ -107,7 +101,7 @@ def sql_over_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.load(sales(spark, data_dir), "sales"),
         lambda: warehouse.load(open_table(spark, data_dir, "product_catalog"), "catalog"),
     )
-    return warehouse.sql(MONTHLY_CATEGORY_SALES, salts=16)
+    return warehouse.sql(MONTHLY_CATEGORY_SALES)
 
 
 def _inventory_fields(spark: SparkSession, data_dir: str) -> DataFrame:

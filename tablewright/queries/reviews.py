@@ -88,4 +88,4 @@ def _learned(reviews: DataFrame, label: Column) -> DataFrame:
     """Learn and predict a label, holding out the fifth of the reviews whose id ends in 0 or 5."""
     held_out = F.col("review_id").rlike(r"[05]\z")
     examples = reviews.select("review_id", "review_text", held_out.alias("held_out"), label.alias("label"))
-    return learn_and_label(examples, "review_text", scratch_path(reviews.sparkSession, "classifier"))
+    return learn_and_label(examples, "review_id", "review_text", scratch_path(reviews.sparkSession, "classifier"))

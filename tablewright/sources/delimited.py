@@ -56,9 +56,10 @@ def ragged_counts(records: DataFrame) -> DataFrame:
 def column_types(files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Per file and header column: column_no, column_name, inferred_type and the count of non_null cells."""
     records = _records(_with_header(files), "names", keep_header_only=True)
-    named = records.select("file_id", "cells", F.posexplode("names").alias("column_no", "column_name"))
+    named = records.select("file_id", "cells", F.posexplode_outer("names").alias("column_no", "column_name"))
     return (
-        named.withColumn("cell", without_null_tokens(F.get("cells", "column_no"), null_tokens))
+        named.where(F.isnotnull("column_no"))
+        .withColumn("cell", without_null_tokens(F.get("cells", "column_no"), null_tokens))
         .groupBy("file_id", "column_no", "column_name")
         .agg(inferred_type(fitting_types(F.col("cell"))).alias("inferred_type"), F.count("cell").alias("non_null"))
     )

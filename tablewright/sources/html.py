@@ -59,4 +59,5 @@ def _elements(html: Column, tag: str) -> Column:
 
 
 def _texts(html: Column, tag: str) -> Column:
-    return F.transform(_elements(html, tag), lambda inner: trim_space(F.regexp_replace(inner, "<[^>]+>", "")))
+    untagged = F.transform(_elements(html, tag), lambda inner: F.regexp_replace(inner, "<[^>]+>", ""))
+    return F.transform(untagged, trim_space)

@@ -47,7 +47,7 @@ def load_distinct(sales: DataFrame, output: str) -> StreamJob:
 def store_baseline(history: DataFrame, output: str) -> None:
     """Store the mean and deviation of each product's totals, for products with enough varied sales."""
     per_product = history.where(F.isnotnull("product_id")).groupBy("product_id").agg(*moments(finite(F.col("total"))))
-    usable = per_product.where((F.col("count") >= MIN_VALUES) & (F.col("minimum") < F.col("maximum")))
+    usable = per_product.where((F.col("n") >= MIN_VALUES) & (F.col("minimum") < F.col("maximum")))
     export(usable.select("product_id", "mean", "std"), paths.join(output, "baseline"), "parquet")
 
 

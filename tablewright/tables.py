@@ -1,6 +1,7 @@
 """The layouts of the tables that the jobs and queries work on, and how to open them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright import paths
 
@@ -45,25 +46,39 @@ LAYOUTS = {
     "model_calls": MODEL_CALL,
 }
 
-# A table with less than this per core may have too few row groups to occupy every core.
-_SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
+# Per core: the size below which Spark gives a table too few splits, and above which it always has enough.
+_TINY_BYTES = 2 * 2**20
+_AMPLE_BYTES = 128 * 2**20
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Open ``<data_dir>/<name>.parquet``, a file or a folder.
 
-    ``spread`` is for callers that do costly work per row before their first shuffle: a small table is
-    dealt out over all cores. A large table already has enough splits and is left alone.
+    ``spread`` is for callers that do costly work per row before their first shuffle: a table with too
+    few row groups to occupy half the cores is dealt out over all of them. Any other is left alone.
     """
-    path = paths.join(data_dir, f"{name}.parquet")
     reader = spark.read.schema(LAYOUTS[name]) if name in LAYOUTS else spark.read
-    table = reader.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and paths.size_bytes(spark, path) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+    table, cores = reader.parquet(_path(data_dir, name)), spark.sparkContext.defaultParallelism
+    if not spread or _bytes_per_core(spark, data_dir, name) > _AMPLE_BYTES:
+        return table
+    if is_tiny(spark, data_dir, name) or 2 * table.select(F.spark_partition_id()).distinct().count() < cores:
         return table.repartition(cores)
     return table
 
 
+def is_tiny(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is so small that Spark would leave most cores idle while working on it."""
+    return _bytes_per_core(spark, data_dir, name) < _TINY_BYTES
+
+
 def open_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = False) -> dict[str, DataFrame]:
     """Open several tables, keyed by name."""
     return {name: open_table(spark, data_dir, name, spread) for name in names}
+
+
+def _path(data_dir: str, name: str) -> str:
+    return paths.join(data_dir, f"{name}.parquet")
+
+
+def _bytes_per_core(spark: SparkSession, data_dir: str, name: str) -> float:
+    return paths.size_bytes(spark, _path(data_dir, name)) / spark.sparkContext.defaultParallelism

@@ -1,7 +1,9 @@
 """Comparing results without regard to row order, and opening the test tables in DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,13 @@ def by_key(df: DataFrame, key: str) -> dict:
     return {row[key]: row for row in df.collect()}
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: duckdb.DuckDBPyRelation | Iterable[tuple]) -> None:
     """Check that two results hold the same rows, allowing for rounding in sums of doubles."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual

@@ -17,6 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules["tests"])
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of short jobs, which the optimizing compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import lookup
 from tablewright.operators.merging import attach_details, union_relaxed, unknown_keys
 from tablewright.operators.rings import connected_components, find_rings
+from tablewright.queries.integration import MONTHLY_CATEGORY_SALES
 from tablewright.session import overridden
-from tests.comparison import rows
+from tablewright.sinks.warehouse import Warehouse
+from tests.comparison import physical_plan, rows
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -31,6 +33,22 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, no_broadcasts):
     assert max(count for _, count in per_task) < 9_000
 
 
+def test_the_monthly_sales_statement_lets_spark_split_a_busy_product(spark, no_broadcasts, tmp_path):
+    warehouse, numbers = Warehouse(spark, tmp_path), spark.range(0, 90_000, numPartitions=8)
+    sold = ["string(id) AS customer_id", "id AS quantity", "1D AS total", "timestamp_seconds(id) AS landed_at"]
+    warehouse.load(numbers.selectExpr("string(if(id % 3 = 0, 0, id)) AS product_id", *sold), "sales")
+    warehouse.load(numbers.selectExpr("string(id) AS product_id", "'tools' AS category"), "catalog")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with overridden(spark, scaled_down):
+        answer = warehouse.sql(MONTHLY_CATEGORY_SALES)
+        assert [row.sale_count for row in answer.collect()] == [90_000]
+    assert "skew=true" in physical_plan(answer)
+
+
 def test_details_never_multiply_or_drop_facts(frame):
     sales = frame("product_id string, category string", [("p", "own"), ("p", "own"), ("q", None), (None, None)])
     catalog = frame("product_id string, name string, category string", [("p", None, "a"), ("p", "Lamp", "z"), (None, "?", "?")])

@@ -150,7 +150,8 @@ def test_approximate_fences_come_with_exact_counts(spark, data_dir, duck):
 def test_incremental_profile_matches_a_full_recomputation(spark, data_dir, duck):
     exact = sorted(duck.sql(profiling_sql.CUMULATIVE_SALES_PROFILE).fetchall())
     for row, expected in zip(sorted(profiling.incremental_profile(spark, data_dir).collect()), exact, strict=True):
-        assert row[:7] == pytest.approx(expected[:7], rel=1e-9)
+        assert row[:3] == expected[:3]
+        assert row[3:7] == pytest.approx(expected[3:7], rel=1e-9)
         assert row[7:] == pytest.approx(expected[7:], rel=0.05, abs=2)
 
 

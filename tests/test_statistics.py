@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -43,18 +44,26 @@ def test_quartiles_are_exact_at_any_size(frame, size):
     summary = summarize(frame("value double", values + ODD_VALUES), ["value"], QUARTILES)["value"]
     assert (*summary.quantiles.values(), *summary.fences()) == fences_by_sorting(values)
     assert (summary.count, summary.minimum, summary.maximum) == (size, min(values), max(values))
+    assert (summary.mean, summary.std) == pytest.approx((np.mean(values), np.std(values, ddof=1) if size > 1 else None))
 
 
 @pytest.mark.parametrize("method", ["nearest", "linear"])
-def test_brackets_are_narrowed_until_few_values_are_left(spark, monkeypatch, method):
-    monkeypatch.setattr(statistics, "GRID_CELLS", 20)
-    monkeypatch.setattr(statistics, "MAX_SORTED_VALUES", 100)
+def test_bins_are_split_until_one_value_is_left(spark, monkeypatch, method):
+    monkeypatch.setattr(statistics, "BINS_PER_SPLIT", 8)
     df = spark.range(200_001).selectExpr("if(id % 3 = 0, 0.5, exp(hash(id) / 1e8)) AS value")
     shares = [0.0, 0.123456, 0.5, 0.75, 1.0]
     expected = np.quantile(df.toArrow()["value"].to_numpy(), shares, method=method)
     assert list(summarize(df, ["value"], shares, method)["value"].quantiles.values()) == pytest.approx(expected, rel=1e-12)
 
 
+def test_quartiles_tell_neighbouring_and_extreme_doubles_apart(frame):
+    neighbours = [1e15 + step / 8 for step in range(101)] + [1.01e15]
+    extremes = [sign * size for sign in (-1, 1) for size in (0.0, 5e-324, 1e-323, 1.7e308)]
+    df = frame("near double, far double", list(zip_longest(neighbours, extremes)))
+    quartiles = [tuple(summary.quantiles.values()) for summary in summarize(df, df.columns, QUARTILES).values()]
+    assert quartiles == [fences_by_sorting(neighbours)[:2], fences_by_sorting(extremes)[:2]]
+
+
 def test_a_column_without_finite_values_has_no_statistics(frame):
     summary = summarize(frame("value double", ODD_VALUES), ["value"], QUARTILES)["value"]
     assert (summary.count, summary.mean, summary.quantiles, summary.varies) == (0, None, {}, False)
