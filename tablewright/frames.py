@@ -1,7 +1,7 @@
 """Small helpers for building, combining and writing DataFrames."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.session import concurrently
+
 
 def as_schema(schema: StructType | str) -> StructType:
     """Accept a schema either as a StructType or as DDL text."""
@@ -44,7 +46,9 @@ def side_by_side(*frames: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def for_each_table(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Make the same report for several tables, labelled with a leading ``table_name``."""
-    return union_all(report(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items())
+    frames = list(tables.values())
+    reports = concurrently(frames[0].sparkSession, *[partial(report, df) for df in frames])
+    return union_all(df.select(F.lit(name).alias("table_name"), "*") for name, df in zip(tables, reports))
 
 
 def with_total_row(df: DataFrame, key: str, total_label: str, *aggregates: Column) -> DataFrame:

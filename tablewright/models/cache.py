@@ -1,5 +1,6 @@
 """A stored cache of model answers, so that each distinct request is paid for once across runs."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,11 @@ from tablewright.operators.joins import lookup
 from tablewright.scratch import stage
 from tablewright.sinks.keyed_table import KeyedTable, MergeCounts
 
-ENTRY = "call_id bigint, cache_key string, reply string, input_tokens bigint, output_tokens bigint, created_at timestamp"
+logger = logging.getLogger(__name__)
+
+ENTRY = (
+    "call_id bigint, cache_key string, reply string, input_tokens bigint, output_tokens bigint, created_at timestamp"
+)
 
 # What makes two requests the same. The provider is left out, so an answer from a fallback is found again.
 KEY_COLUMNS = ("model_name", "prompt", "system_prompt", "temperature")
@@ -23,6 +28,7 @@ class CachedRun:
 
     answers: DataFrame
     requests_sent: int
+    cache_size: int
 
 
 class ResponseCache:
@@ -45,8 +51,11 @@ class ResponseCache:
 
     def load_calls(self, calls: DataFrame) -> MergeCounts:
         """Take over the answered calls of a call log; a newer answer replaces an older one."""
-        answered = calls.where(F.isnull("error_text") & F.isnotnull("reply")).fillna(0, ["input_tokens", "output_tokens"])
-        return self._table.merge(with_cache_key(answered).withColumnRenamed("called_at", "created_at"))
+        answered = calls.where(F.isnull("error_text") & F.isnotnull("reply"))
+        entries = with_cache_key(answered).withColumnRenamed("called_at", "created_at")
+        counts = self._table.merge(entries.fillna(0, ["input_tokens", "output_tokens"]))
+        logger.info("Added %d answers and replaced %d; the cache holds %d", counts.inserted, counts.updated, self.size())
+        return counts
 
     def complete(self, requests: DataFrame, models: ModelRouter, task: str = "completion") -> CachedRun:
         """Answer a frame with the ``KEY_COLUMNS``, asking the model once per key that is not cached.
@@ -57,12 +66,13 @@ class ResponseCache:
         distinct = keyed.groupBy("cache_key", *KEY_COLUMNS).agg(F.count("*").alias("same_key_requests"))
         cached = self._table.read(only_keys=keyed).select("cache_key", F.col("reply").alias("content"))
         probed = stage(distinct.join(cached, "cache_key", "left"), "requests", misses=F.count_if(F.isnull("content")))
-        known = probed.frame.where(F.isnotnull("content")).select(
-            "cache_key", "content", F.lit(True).alias("from_cache"), "same_key_requests", null_of("string").alias("error_text")
-        )
-        if probed.metrics["misses"]:
+        known = probed.frame.where(F.isnotnull("content")).drop(*KEY_COLUMNS)
+        known = known.withColumns({"from_cache": F.lit(True), "error_text": null_of("string")})
+        if sent := probed.metrics["misses"]:
             known = known.union(self._ask_and_store(probed.frame.where(F.isnull("content")), models, task))
-        return CachedRun(lookup(keyed, known, ["cache_key"], "inner").drop("cache_key"), probed.metrics["misses"])
+        run = CachedRun(lookup(keyed, known, ["cache_key"], "inner").drop("cache_key"), sent, self.size())
+        logger.info("Sent %d requests; the cache now holds %d answers", run.requests_sent, run.cache_size)
+        return run
 
     def _ask_and_store(self, misses: DataFrame, models: ModelRouter, task: str) -> DataFrame:
         asked = models.complete(
@@ -83,7 +93,7 @@ class ResponseCache:
             F.current_timestamp().alias("created_at"),
         )
         self._table.put(entries)
-        return asked.select("cache_key", "_content", F.lit(False), "same_key_requests", "_call.error_text")
+        return asked.select("cache_key", "same_key_requests", "_content", F.lit(False), "_call.error_text")
 
 
 def with_cache_key(requests: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ class AnomalyScan:
         met = F.array_compact(F.array(*[rule.finding() for rule in rules]))
         return self.rows.where(self._any_rule_met()).select(*keep, F.inline(met))
 
-    def flagged(self, flag: str = "anomaly_flag", labels: tuple[str, str] = ("anomaly", "normal")) -> DataFrame:
+    def flagged(self, labels: tuple[str, str] = ("anomaly", "normal"), flag: str = "anomaly_flag") -> DataFrame:
         """All rows, labelled by whether they meet any rule."""
         label = F.when(self._any_rule_met(), labels[0]).otherwise(labels[1])
         return self.rows.withColumn(flag, label).drop(*self.helpers)

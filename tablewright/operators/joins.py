@@ -29,13 +29,17 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or a few, per key.
 
     The dimension is stored and measured first. A small one is broadcast, so the facts are not shuffled
     at all. Otherwise the facts of busy keys are split over as many tasks as their share calls for, and
-    only those keys' dimension rows are copied. ``how`` is left, inner, left_semi or left_anti. The
-    result has the facts' columns followed by the dimension's other columns.
+    only those keys' dimension rows are copied. Finding those keys takes a scan of the facts' key columns;
+    with ``costly_facts`` they are stored for that instead of being computed twice.
+
+    ``how`` is left, inner, left_semi or left_anti. The result has the facts' columns followed by the
+    dimension's other columns.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -49,6 +53,8 @@ def lookup(
     if staged.size_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(right), matching, how).drop(*aliases.values())
 
+    if costly_facts:
+        facts = stage(facts, "facts").frame
     fact_keys = [column(key) for key in keys]
     right_keys = [F.col(alias).try_cast(facts.schema[key].dataType) for key, alias in aliases.items()]
     busy = _busy_buckets(facts, fact_keys)

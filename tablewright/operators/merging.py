@@ -26,19 +26,25 @@ def union_relaxed(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def attach_details(
-    facts: DataFrame, details: DataFrame, key: str, columns: Sequence[str], clash_suffix: str = "_product"
+    facts: DataFrame,
+    details: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    clash_suffix: str = "_product",
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Give every fact the named columns of its key, never dropping or multiplying facts.
 
     Of several detail rows for a key the least is used, comparing ``columns`` in order with nulls last,
     so a filled listing beats an empty one. A name that the facts already use gets ``clash_suffix``.
+    For ``costly_facts`` see :func:`lookup`.
     """
     columns = present(details, columns)
     gaps = {f"_no_{position}": F.isnull(column(name)) for position, name in enumerate(columns)}
     order = [name for pair in zip(gaps, columns) for name in pair]
     one_per_key = keep_first(details.select(*map(column, [key, *columns])).withColumns(gaps), [key], order).drop(*gaps)
     renames = {name: f"{name}{clash_suffix}" for name in present(facts, columns)}
-    return lookup(facts, one_per_key.withColumnsRenamed(renames), [key])
+    return lookup(facts, one_per_key.withColumnsRenamed(renames), [key], costly_facts=costly_facts)
 
 
 def unknown_keys(users: Mapping[str, DataFrame], known: DataFrame, key: str) -> DataFrame:

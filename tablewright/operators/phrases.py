@@ -85,7 +85,7 @@ def _mask_by_join(df: DataFrame, name: str, dictionary: Staged, budget: int, mas
 
     text_id = F.unhex(F.sha2(column(name), 256)).alias("_text_id")
     proposed = df.select(column(name)).distinct().select(text_id, F.inline(candidates(column(name))))
-    confirmed = lookup(stage(proposed, "candidates").frame, dictionary, ["phrase"], "left_semi")
+    confirmed = lookup(proposed, dictionary, ["phrase"], "left_semi", costly_facts=True)
     span = F.array("start", F.col("start") + F.length("phrase"))
     spans_per_text = confirmed.groupBy("_text_id").agg(F.collect_list(span).alias("_spans"))
     located = lookup(df.select("*", text_id), spans_per_text, ["_text_id"])

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ def find_rings(posts: DataFrame, account: Column, text: Column, min_length: int
     members = connected_components(links).toDF("account", "ring_id")
     post_counts = postings.groupBy("account").agg(F.sum("count").alias("post_count"))
     ring_sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    sized = lookup(members.join(post_counts, "account"), ring_sizes, ["ring_id"], "inner")
+    sized = lookup(members.join(post_counts, "account"), ring_sizes, ["ring_id"], "inner", costly_facts=True)
     return sized.select("account", "ring_id", "ring_size", "post_count")
 
 
@@ -47,7 +48,8 @@ def connected_components(pairs: DataFrame, links_per_task: int = 500_000) -> Dat
     links = staged.frame
     while True:
         tasks = max(math.ceil(staged.rows / links_per_task), 1)
-        regrouped = links.mapInArrow(_merge_links, links.schema).repartition(tasks, "node")
+        combined = links.mapInArrow(partial(_merge_links, max_nodes=links_per_task), links.schema)
+        regrouped = combined.repartition(tasks, "node")
         staged = stage(regrouped.mapInArrow(_merge_links, links.schema), "links")
         links = staged.frame
 
@@ -60,20 +62,29 @@ def connected_components(pairs: DataFrame, links_per_task: int = 500_000) -> Dat
         links = lookup(links, skips, ["parent"]).select("node", F.coalesce("above", "parent").alias("parent"))
 
 
-def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's links by one link from each node to the least node it reaches within the task."""
-    parents, schema = {}, None
+def _merge_links(batches: Iterator[pa.RecordBatch], max_nodes: float = math.inf) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one link from each node to the least node it reaches through them.
+
+    Once more than ``max_nodes`` are held in memory, they are passed on and merging starts afresh.
+    """
+    parents = {}
 
     def root(node):
         while node in parents:
-            parents[node] = node = parents.get(parents[node], parents[node])
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
         return node
 
+    def stars(schema: pa.Schema) -> pa.RecordBatch:
+        return pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+
     for batch in batches:
-        schema = batch.schema
         for ends in zip(*batch.to_pydict().values()):
             lesser, greater = sorted(map(root, ends))
             if lesser != greater:
                 parents[greater] = lesser
+        if len(parents) > max_nodes:
+            yield stars(batch.schema)
+            parents.clear()
     if parents:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+        yield stars(batch.schema)

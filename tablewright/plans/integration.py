@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.frames import as_schema
 from tablewright.operators.advice import advise_transforms
 from tablewright.operators.cleaning import trim_texts
 from tablewright.operators.dedup import distinct_rows
@@ -40,6 +39,9 @@ def run_integration_job(
     """
     folder = OutputFolder(spark, output)
 
+    def merge(distinct_sales: DataFrame) -> DataFrame:
+        return trim_texts(attach_details(distinct_sales, products, "product_id", PRODUCT_DETAILS, costly_facts=True))
+
     def list_pdfs(_: DataFrame) -> None:
         try:
             folder.save_report(pdf_pages(read_scans(spark, documents, "*.[pP][dD][fF]")), "pdf_pages")
@@ -49,7 +51,7 @@ def run_integration_job(
     def map_inventory(merged: DataFrame) -> None:
         pages = parse_pages(read_file(spark, responses, RESPONSE, "parquet"), INVENTORY_RECORD)
         inventory = folder.save_report(page_records(latest_pages(pages)), "inventory")
-        match = match_schemas(inventory.select(*as_schema(INVENTORY_RECORD).names), merged.select(*as_schema(SALE).names))
+        match = match_schemas(inventory.drop("response_id", "record_no"), merged.drop(*PRODUCT_DETAILS))
         folder.save_report(match.matches, "inventory_mapping")
 
     with JobRun(folder, "multi_source_integration") as run:
@@ -57,7 +59,7 @@ def run_integration_job(
         products = run.step("read_catalog", "extract", lambda: read_file(spark, catalog, PRODUCT, "json"))
         # A sale's details follow from its product id, so repeats can go before the rows are widened.
         rows = run.step("dedup", "transform", distinct_rows, rows)
-        rows = run.step("merge", "transform", lambda df: trim_texts(with_product_details(df, products)), rows)
+        rows = run.step("merge", "transform", merge, rows)
         loaded = run.step("load", "load", lambda df: folder.replace_table(df, TABLE), rows)
         run.side_steps(
             "load",

@@ -4,13 +4,14 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from tablewright.models.commentary import describe_profile, narrate_quality
 from tablewright.models.judgements import explain_findings
 from tablewright.models.router import ModelRouter
-from tablewright.operators.anomalies import AnomalyScan, scan_anomalies
+from tablewright.operators.anomalies import scan_anomalies
 from tablewright.operators.profiling import profile_columns
 from tablewright.operators.quality import quality_scores
 from tablewright.operators.validation import Check, Validation
@@ -24,12 +25,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Screening:
-    """How one kind of table is screened. ``key`` identifies a row in the list of findings."""
+    """How one kind of table is screened. ``key`` identifies a row in the list of findings.
+
+    ``labels`` are the values of ``anomaly_flag`` for rows with and without findings.
+    """
 
     table: str
     key: str
     checks: Sequence[Check]
-    anomaly_labels: tuple[str, str]
+    labels: tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -66,14 +70,14 @@ def screen_and_load(
     described and the scores are narrated.
     """
     output, table = run.output, screening.table
-    scans: list[AnomalyScan] = []
+    # The flags and the list of findings share one set of statistics.
+    scan_of = cache(scan_anomalies)
 
-    def flag_anomalies(df: DataFrame) -> DataFrame:
-        scans.append(scan_anomalies(df))
-        return scans[-1].flagged(labels=screening.anomaly_labels)
+    def report_validation(df: DataFrame) -> None:
+        output.save_report(Validation(df, screening.checks).report(), f"{table}_validation")
 
     def report_anomalies(_: DataFrame) -> None:
-        findings = scans[-1].findings(*(cleaned.columns if models else [screening.key]))
+        findings = scan_of(marked).findings(*(cleaned.columns if models else [screening.key]))
         stored = output.save_report(explain_findings(findings, models) if models else findings, f"{table}_anomalies")
         output.export(stored, f"{table}_anomalies.csv")
 
@@ -90,13 +94,13 @@ def screen_and_load(
         output.save_report(narrate_quality(scores, table, models) if models else scores, f"{table}_quality")
 
     marked = run.step("validate", "transform", lambda df: Validation(df, screening.checks).marked(), cleaned)
-    flagged = run.step("flag_anomalies", "transform", flag_anomalies, marked)
+    flagged = run.step("flag_anomalies", "transform", lambda df: scan_of(df).flagged(screening.labels), marked)
     loaded = run.step("load", "load", lambda df: output.replace_table(df, table), flagged)
     run.side_steps(
         "load",
         loaded,
         export=lambda df: output.export(df, f"{table}.parquet"),
-        report_validation=lambda df: output.save_report(Validation(df, screening.checks).report(), f"{table}_validation"),
+        report_validation=report_validation,
         report_anomalies=report_anomalies,
         report_profile=report_profile,
         report_quality=report_quality,

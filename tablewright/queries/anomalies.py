@@ -15,6 +15,7 @@ from tablewright.operators.rings import find_rings
 from tablewright.operators.statistics import QUARTILES, summarize
 from tablewright.plans.sales import BUSINESS_RULES
 from tablewright.queries.inputs import distinct_reviews, sales, scratch_output
+from tablewright.scratch import stage
 from tablewright.session import concurrently
 from tablewright.tables import open_table
 
@@ -46,7 +47,8 @@ def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_content_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that repeat another review's content under a different id."""
-    findings = anomalies.duplicate_content(open_table(spark, data_dir, "product_reviews").distinct(), "review_id")
+    reviews = stage(open_table(spark, data_dir, "product_reviews").distinct(), "distinct-reviews").frame
+    findings = anomalies.duplicate_content(reviews, "review_id")
     return findings.select("review_id", F.col("first_id").alias("first_review_id"), "group_size", *_VERDICT)
 
 

@@ -52,6 +52,11 @@ def api_pagination_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.summarize_listings(api.listing_pages(inventory_pages(spark, data_dir)))
 
 
+def api_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory records of each listing, numbered by page as its next links lead through them."""
+    return api.listing_records(inventory_pages(spark, data_dir))
+
+
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row of every table on the stored web pages, with its table's header."""
     return html.table_rows(html.web_pages(open_table(spark, data_dir, "fetched_responses", spread=True)), ["response_id"])

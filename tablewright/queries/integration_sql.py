@@ -45,13 +45,20 @@ RENAMED_INVENTORY = f"""
 SELECT * RENAME (item_code AS product_id, stock_qty AS quantity, unit_cost AS unit_price) FROM ({INVENTORY_RECORDS})
 """
 
-LISTINGS = f"""
+_WALK = f"""
 WITH RECURSIVE fetched AS {_LATEST_PAGES}, walk AS (
     SELECT url AS start_url, [url] AS visited, len(records) AS record_count, next_url FROM fetched WHERE url LIKE '%page=1'
     UNION ALL
     SELECT start_url, visited || [url], record_count + len(records), fetched.next_url
     FROM walk JOIN fetched ON url = walk.next_url WHERE NOT list_contains(visited, url)
-)
+)"""
+
+LISTING_RECORDS = f"""{_WALK}
+SELECT response_id, start_url, len(visited) AS page_no, stocked.* EXCLUDE (response_id)
+FROM walk JOIN fetched ON url = visited[-1] JOIN ({INVENTORY_RECORDS}) stocked USING (response_id)
+"""
+
+LISTINGS = f"""{_WALK}
 SELECT start_url, len(visited) AS page_count, record_count, visited[-1] AS last_url,
     CASE WHEN next_url IS NULL THEN 'end' WHEN list_contains(visited, next_url) THEN 'loop' ELSE 'missing' END AS stop_reason
 FROM walk QUALIFY row_number() OVER (PARTITION BY start_url ORDER BY len(visited) DESC) = 1

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.models.documents import extract_documents, is_document
 from tablewright.models.offline import embedded_record_reader
 from tablewright.models.router import ModelRouter
+from tablewright.operators.anomalies import duplicate_content
 from tablewright.operators.invoices import INVOICE, cross_check, flatten_nested, totals_by_currency
 from tablewright.plans.invoices import run_invoice_job
 from tablewright.queries.inputs import scratch_output
@@ -23,6 +24,7 @@ def document_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested invoice that a vision model reads from each image or PDF, or why it could not."""
     documents = open_table(spark, data_dir, "invoice_files", spread=True).where(is_document())
     extracted = extract_documents(documents, INVOICE, ModelRouter(embedded_record_reader()))
+    scratch_output(spark, "extraction").save_report(extracted.select("scan_id", "file_name", "tokens_used"), "usage")
     return extracted.select("scan_id", "failed", *INVOICE.names, "error_text")
 
 
@@ -38,6 +40,13 @@ def invoice_cross_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_check(open_table(spark, data_dir, "invoice_records").where(F.isnull("error_text")), "record_id")
 
 
+def resubmitted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that repeat another record's vendor, number and dates, and so risk being paid twice."""
+    read = open_table(spark, data_dir, "invoice_records").where(F.isnull("error_text")).drop("source_file")
+    findings = duplicate_content(read, "record_id")
+    return findings.select("record_id", F.col("first_id").alias("first_record_id"), "group_size")
+
+
 def invoice_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices as exported to CSV, with their lines as a count and as JSON text."""
     flat = flatten_nested(open_table(spark, data_dir, "invoice_records"))

@@ -92,6 +92,15 @@ FROM invoice_files
 
 INVOICE_ISSUES = "SELECT * FROM " + issues("(SELECT * FROM invoice_records WHERE error_text IS NULL)", "record_id")
 
+RESUBMITTED_INVOICES = """
+WITH grouped AS (
+    SELECT record_id, min(record_id) OVER same AS first_record_id, count(*) OVER same AS group_size
+    FROM invoice_records WHERE error_text IS NULL
+    WINDOW same AS (PARTITION BY vendor_name, vendor_address, invoice_number, invoice_date, due_date)
+)
+SELECT * FROM grouped WHERE group_size > 1 AND (SELECT count(*) FILTER (group_size > 1) < 0.1 * count(*) FROM grouped)
+"""
+
 TOTALS_BY_CURRENCY = f"""
 SELECT grouping(code) = 1 AS is_total, coalesce(code, 'ALL') AS currency, count(*) AS invoice_count,
     count(error_text) AS failed_count, sum(amount) AS total_sum, avg(amount) AS total_mean, min(amount) AS total_min,

@@ -21,6 +21,7 @@ def model_fallback_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reviews = distinct_reviews(spark, data_dir, "review_text")
     answered = models.complete(reviews, "completion", F.coalesce("review_text", F.lit("")), ["review_id"])
+    scratch_output(spark, "completion").save_report(models.take_calls(spark), "model_calls")
     return answered.select(
         "review_id",
         "_call.provider",

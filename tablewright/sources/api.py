@@ -11,7 +11,7 @@ from tablewright.frames import as_schema
 from tablewright.functions.json_values import as_text, as_type, elements, is_object, member, parse_json
 from tablewright.operators.dedup import keep_last
 from tablewright.operators.joins import lookup
-from tablewright.scratch import Staged, stage
+from tablewright.scratch import Staged, measure, stage
 from tablewright.session import concurrently
 
 RECENCY = ("fetched_at", "response_id")
@@ -90,6 +90,16 @@ def listing_pages(pages: DataFrame, start_suffix: str = "page=1") -> DataFrame:
             return lookup(reached, fetched, ["url"])
 
 
+def listing_records(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """The records that a client paging through each listing would collect, with start_url and page_no."""
+    latest = stage(latest_pages(pages), "latest-pages").frame
+    reached = listing_pages(latest).select("start_url", "page_no", "url")
+    if max_pages is not None:
+        reached = reached.where(F.col("page_no") <= max_pages)
+    filled = lookup(reached, measure(latest.select("url", "response_id", "records")), ["url"], "inner")
+    return page_records(filled, "start_url", "page_no")
+
+
 def summarize_listings(reached: DataFrame) -> DataFrame:
     """Per listing of :func:`listing_pages`: its totals, its last page, and why it stops there.
 

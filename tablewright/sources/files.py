@@ -6,7 +6,6 @@ For folders in which every file may have a header of its own, see :mod:`tablewri
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright import paths
@@ -34,14 +33,14 @@ def read_file(
     null_tokens: Sequence[str] = NULL_TOKENS,
     encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Read a file, a folder or a glob, in the format that its suffix or ``file_format`` names.
+    """Read a file, a folder or a glob, in the format that ``file_format`` or else the file names state.
 
     In delimited files the ``null_tokens`` are null, surplus cells are dropped and missing ones are
     null. With a schema, headers are matched to its fields by their snake_case names, whatever their
     spelling and order; without one, an extra scan infers the types from all values.
     """
     path = paths.require(spark, path)
-    file_format = file_format or paths.suffix(path)
+    file_format = file_format or paths.suffix(path) or _format_of_contents(spark, path)
     if file_format not in READABLE_FORMATS:
         raise ValueError(f"Cannot read format {file_format!r}; use one of {', '.join(READABLE_FORMATS)}")
     if file_format in SEPARATORS:
@@ -83,3 +82,9 @@ def cast_to_schema(texts: DataFrame, schema: StructType) -> DataFrame:
         for name, field in zip(snake_case_names(schema.names), schema)
     ]
     return texts.select(*typed).toDF(*schema.names)
+
+
+def _format_of_contents(spark: SparkSession, folder: str) -> str:
+    """The suffixes of a folder's data files, which name a format only if they all agree."""
+    visible = [name for name in paths.names_in(spark, folder) if not name.startswith(("_", "."))]
+    return "+".join(sorted({paths.suffix(name) for name in visible}))

@@ -115,7 +115,7 @@ def test_the_cache_pays_once_per_key_and_never_stores_a_failure(spark, frame, tm
     second = ResponseCache(spark, tmp_path / "cache").complete(requests, ModelRouter(provider))
     assert rows(first.answers, "id", "from_cache", "same_key_requests") == [(1, False, 2), (2, False, 2), (3, False, 1), (4, False, 1)]
     assert rows(second.answers.where("from_cache"), "id", "content") == rows(first.answers.where("error_text IS NULL"), "id", "content")
-    assert (first.requests_sent, second.requests_sent, cache.size()) == (3, 1, 2)
+    assert (first.requests_sent, second.requests_sent, second.cache_size) == (3, 1, 2)
     assert sorted(prompts()) == ["a", "a", "bad", "bad"]
     cache.clear()
     assert cache.size() == 0

@@ -51,6 +51,7 @@ STATED_IN_FULL = {
     cleaning.remove_iqr_outliers: cleaning_sql.SALES_WITHIN_FENCES,
     cleaning.trim_outliers_until_stable: cleaning_sql.STABLE_EVENT_RANGES,
     integration.api_inventory_records: integration_sql.INVENTORY_RECORDS,
+    integration.api_listing_records: integration_sql.LISTING_RECORDS,
     integration.api_pagination_chains: integration_sql.LISTINGS,
     integration.apply_schema_mapping: integration_sql.RENAMED_INVENTORY,
     integration.html_table_rows: integration_sql.HTML_TABLE_ROWS,
@@ -63,6 +64,7 @@ STATED_IN_FULL = {
     invoices.invoice_cross_checks: invoices_sql.INVOICE_ISSUES,
     invoices.invoice_processing_job: invoices_sql.LOADED_INVOICES,
     invoices.invoice_totals: invoices_sql.TOTALS_BY_CURRENCY,
+    invoices.resubmitted_invoices: invoices_sql.RESUBMITTED_INVOICES,
     landed_files.ingest_json_files: landed_files_sql.JSON_SALES,
     model_calls.model_call_costs: model_calls_sql.CALL_COSTS,
     model_calls.model_usage_ledger: model_calls_sql.USAGE_LEDGER,

@@ -42,7 +42,7 @@ def test_csv_types_are_inferred_from_all_values_after_null_tokens(spark, tmp_pat
 def test_a_schema_is_matched_to_headers_by_normalized_name(spark, tmp_path):
     path = tmp_path / "sales.tsv"
     path.write_text(f"{chr(0xFEFF)}Unit Price ($)\tTILL NO.\tID\n3d\t4\t007\n1.5\t4\t8\n", encoding="utf-8")
-    assert rows(read_file(spark, path, "id string, unit_price double, absent int")) == [("007", None, None), ("8", 1.5, None)]
+    assert rows(read_file(spark, tmp_path, "id string, unit_price double, absent int")) == [("007", None, None), ("8", 1.5, None)]
 
 
 def test_files_of_several_formats_are_concatenated_by_name(spark, tmp_path):

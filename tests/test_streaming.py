@@ -10,6 +10,7 @@ import pytest
 
 from tablewright.models import offline
 from tablewright.models.router import ModelRouter
+from tablewright.session import overridden
 from tablewright.sources.files import from_records
 from tablewright.streaming import inventory, model_work, sales
 from tablewright.streaming.jobs import read_arrivals
@@ -40,7 +41,8 @@ def deliver(spark, tmp_path, output):
         from_records(spark, second, schema).coalesce(1).write.parquet(arrivals, "append")
         return build_job(read_arrivals(spark, arrivals, schema), str(output)).catch_up()
 
-    return run
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield run
 
 
 def test_sales_are_routed_once_each(spark, deliver, output):
