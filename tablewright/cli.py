@@ -52,7 +52,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "all":
             sources = Sources(args.sales, args.reviews, args.scans, args.catalog, args.responses, args.passengers)
             models = JobModels(text=args.models, privacy=args.models, vision=args.models)
-            return run_all(spark, sources, args.output, models, args.skip_invoices, with_open_data=bool(args.passengers))
+            return run_all(spark, sources, args.output, models, args.skip_invoices, bool(args.passengers))
     return OutputFolder(spark, args.output).warehouse.sql(args.query)
 
 
@@ -60,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, *sources: str, models: str = "", resumable: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, purpose: str, *sources: str, models: str = "", resumable: bool = False
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         for source in sources:
             options.add_argument(f"--{source}", required=True, metavar="PATH", help=_SOURCES[source])
@@ -77,7 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     command("reviews", "redact, enrich and load reviews", "reviews", models="required")
     command("invoices", "extract, cross-check and load invoices", "scans", models="required", resumable=True)
     command("integration", "merge sales with the catalog", "sales", "catalog", "scans", "responses")
-    everything = command("all", "run the jobs in turn", "sales", "reviews", "scans", "catalog", "responses", models="required")
+    every_source = ("sales", "reviews", "scans", "catalog", "responses")
+    everything = command("all", "run the jobs in turn", *every_source, models="required")
     everything.add_argument("--passengers", metavar="PATH", help="also run the open-data job, on these files")
     everything.add_argument("--skip-invoices", action="store_true", help="leave out the job that needs a vision model")
     command("sql", "query the loaded tables").add_argument("query", help="SQL text")

@@ -54,7 +54,7 @@ class ResponseCache:
         answered = calls.where(F.isnull("error_text") & F.isnotnull("reply"))
         entries = with_cache_key(answered).withColumnRenamed("called_at", "created_at")
         counts = self._table.merge(entries.fillna(0, ["input_tokens", "output_tokens"]))
-        logger.info("Added %d answers and replaced %d; the cache holds %d", counts.inserted, counts.updated, self.size())
+        logger.info("Added %d and replaced %d of %d cached answers", counts.inserted, counts.updated, self.size())
         return counts
 
     def complete(self, requests: DataFrame, models: ModelRouter, task: str = "completion") -> CachedRun:

@@ -33,9 +33,9 @@ _ADVISE = (
     'name to target type; and a list of "warnings".'
 )
 _MAP = (
-    'The message holds the column profiles of a source and a target table. Reply with a JSON object holding "mappings", '
-    'a list that pairs each "source_column" with the "target_column" of the same meaning, with your "confidence" '
-    'from 0 to 1 and a "transform_hint" if the values need converting. Leave out columns without a partner.'
+    "The message holds the column profiles of a source and a target table. Reply with a JSON object holding "
+    '"mappings", a list that pairs each "source_column" with the "target_column" of the same meaning, with your '
+    '"confidence" from 0 to 1 and a "transform_hint" if the values need converting. Omit columns without a partner.'
 )
 
 _COLUMN_NOTES = "array<struct<column_name: string, semantic_type: string, description: string, issues: array<string>>>"
@@ -57,7 +57,8 @@ def column_summary(df: DataFrame, sample_key: str | None = None) -> DataFrame:
     if sample_key is None:
         return profile
     in_order = F.sort_array(F.collect_list(F.struct("sample_no", "sample_value")))["sample_value"]
-    return profile.join(sample_values(df, sample_key).groupBy("column_name").agg(in_order.alias("samples")), "column_name", "left")
+    samples = sample_values(df, sample_key).groupBy("column_name").agg(in_order.alias("samples"))
+    return profile.join(samples, "column_name", "left")
 
 
 def describe_profile(profile: DataFrame, dataset: str, models: ModelRouter) -> DescribedProfile:
@@ -65,7 +66,8 @@ def describe_profile(profile: DataFrame, dataset: str, models: ModelRouter) -> D
 
     Without a usable answer the profile comes back with empty descriptions and its own scores.
     """
-    answered, answer = _ask(models, "profiling", _DESCRIBE, profile, dataset=dataset), F.col("answer")
+    answered = _ask(models, "profiling", _DESCRIBE, profile, dataset=dataset)
+    answer = F.col("answer")
     notes = as_type(member(answer, "columns"), DataType.fromDDL(_COLUMN_NOTES))
     own_note = F.get(F.filter("_notes", lambda note: note["column_name"] == F.col("column_name")), 0)
     issues = F.coalesce(F.array_compact("_note.issues"), F.array())
@@ -114,12 +116,15 @@ def advise_with_model(summary: DataFrame, dataset: str, models: ModelRouter, use
 
     Without a usable answer the lists are empty, except for a warning that says what went wrong.
     """
-    answered, answer = _ask(models, "advice", _ADVISE, summary, dataset=dataset, use_case=use_case), F.col("answer")
+    answered = _ask(models, "advice", _ADVISE, summary, dataset=dataset, use_case=use_case)
+    answer = F.col("answer")
 
     def with_valid_priority(step: Column) -> Column:
-        return step.withField("priority", F.when(step["priority"].isin(*PRIORITIES), step["priority"]).otherwise("medium"))
+        priority = F.when(step["priority"].isin(*PRIORITIES), step["priority"]).otherwise("medium")
+        return step.withField("priority", priority)
 
-    steps = F.filter(as_type(member(answer, "transforms"), DataType.fromDDL(_TRANSFORMS)), lambda step: step["step_name"] != "")
+    proposed = as_type(member(answer, "transforms"), DataType.fromDDL(_TRANSFORMS))
+    steps = F.filter(proposed, lambda step: step["step_name"] != "")
     failure = F.concat(F.lit("No advice: "), F.coalesce("_call.error_text", F.lit("the reply is not JSON")))
     return answered.select(
         F.lit(dataset).alias("dataset"),
@@ -158,7 +163,8 @@ def map_columns_with_model(source: DataFrame, target: DataFrame, models: ModelRo
 def _ask(models: ModelRouter, task: str, instructions: str, summary: DataFrame, **facts: str) -> DataFrame:
     """Send a per-column summary in one request; the result has its ``rows`` and the parsed ``answer``."""
     gathered = summary.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
-    prompt = F.to_json(F.struct(*[F.lit(value).alias(name) for name, value in facts.items()], F.col("rows").alias("columns")))
+    stated = [F.lit(value).alias(name) for name, value in facts.items()]
+    prompt = F.to_json(F.struct(*stated, F.col("rows").alias("columns")))
     answered = models.complete(gathered, task, prompt, system=instructions)
     return answered.withColumn("answer", parse_json(strip_fence(F.col("_content"))))
 

@@ -20,13 +20,14 @@ def price_calls(calls: DataFrame, prices: DataFrame) -> DataFrame:
     """
     by_provider: dict[str, list] = {}
     listed = prices.select("provider", "model_prefix", "input_usd", "output_usd")
-    for rule in sorted(collect_bounded(listed, MAX_PRICE_RULES, "price rules"), key=lambda rule: -len(rule.model_prefix)):
+    every_rule = collect_bounded(listed, MAX_PRICE_RULES, "price rules")
+    for rule in sorted(every_rule, key=lambda rule: -len(rule.model_prefix)):
         by_provider.setdefault(rule.provider, []).append(tuple(rule[1:]))
     rules = small_frame(calls.sparkSession, by_provider.items(), _RULES)
 
     model_name = F.coalesce("model_name", F.lit(""))
     applicable = F.filter("_rules", lambda rule: F.startswith(model_name, rule["model_prefix"]))
-    per_million = tokens("input_tokens") * F.col("_rule.input_usd") + tokens("output_tokens") * F.col("_rule.output_usd")
+    per_million = sum(tokens(f"{side}_tokens") * F.col(f"_rule.{side}_usd") for side in ("input", "output"))
     return (
         calls.join(F.broadcast(rules), "provider", "left")
         .withColumn("_rule", F.get(applicable, 0))
@@ -36,12 +37,13 @@ def price_calls(calls: DataFrame, prices: DataFrame) -> DataFrame:
 
 def usage_by_provider(priced_calls: DataFrame) -> DataFrame:
     """Calls, tokens, cost and mean latency per provider and as a 'TOTAL' row."""
-    summed = {name: F.sum(name) for name in ("input_tokens", "output_tokens", "cost_usd", "latency_ms")}
-    figures = {"call_count": F.count("*"), "timed_calls": F.count("latency_ms"), **summed}
-    per_provider = priced_calls.groupBy("provider").agg(*[figure.alias(name) for name, figure in figures.items()])
-    totals = [
-        F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("call_count", "input_tokens", "output_tokens", "cost_usd")
-    ]
+    summed = ("input_tokens", "output_tokens", "cost_usd")
+    per_provider = priced_calls.groupBy("provider").agg(
+        F.count("*").alias("call_count"),
+        F.count("latency_ms").alias("timed_calls"),
+        *[F.sum(name).alias(name) for name in (*summed, "latency_ms")],
+    )
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("call_count", *summed)]
     latency = F.coalesce(F.try_divide(F.sum("latency_ms"), F.sum("timed_calls")), F.lit(0.0))
     return with_total_row(per_provider, "provider", "TOTAL", *totals, latency.alias("avg_latency_ms"))
 

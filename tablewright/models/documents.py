@@ -34,14 +34,15 @@ def extract_documents(
     No reply, invalid JSON, or a null or mistyped field fails the document: its fields are all null and
     ``error_text`` names the first problem. One bad file never stops the others.
     """
-    system = f"Reply with one JSON object of this shape, leaving out what the document does not say: {schema.simpleString()}"
+    system = f"Reply with one JSON object of the shape {schema.simpleString()}. Omit what the document does not say."
     kept = [name for name in scans.columns if name != "content"]
     content = F.col("content")
     answered = models.complete(
         scans, "document_extraction", prompt, kept, system=system, attachment=content, media_type=media_type(content)
     )
     reply = F.col("_reply")
-    error_text = F.coalesce("_call.error_text", F.when(F.isnull(reply), "the reply is not JSON"), _problem(reply, schema, "reply"))
+    unreadable = F.when(F.isnull(reply), "the reply is not JSON")
+    error_text = F.coalesce("_call.error_text", unreadable, _problem(reply, schema, "reply"))
     return (
         answered.withColumn("_reply", parse_json(strip_fence(F.col("_content"))))
         .withColumn("error_text", error_text)
@@ -74,16 +75,20 @@ def _field_value(record: Column, field: T.StructField) -> Column:
 def _problem(value: Column, data_type: T.DataType, path: str) -> Column:
     """Why a value that is present does not fit its type; null if it does."""
     if isinstance(data_type, T.StructType):
-        fits, inner = is_object(value), [_field_problem(value, field, path) for field in data_type]
+        fits = is_object(value)
+        inner = [_field_problem(value, field, path) for field in data_type]
     elif isinstance(data_type, T.ArrayType):
         problems = F.transform(elements(value), lambda element: _problem(element, data_type.elementType, f"{path}[]"))
-        fits, inner = F.isnotnull(elements(value)), [F.get(F.array_compact(problems), 0)]
+        fits = F.isnotnull(elements(value))
+        inner = [F.get(F.array_compact(problems), 0)]
     else:
-        fits, inner = F.isnotnull(_value(value, data_type)), []
+        fits = F.isnotnull(_value(value, data_type))
+        inner = []
     return F.coalesce(F.when(~fits, f"{path} is not of type {data_type.typeName()}"), *inner)
 
 
 def _field_problem(record: Column, field: T.StructField, parent: str) -> Column:
-    value, path = member(record, field.name), f"{parent}.{field.name}"
+    value = member(record, field.name)
+    path = f"{parent}.{field.name}"
     when_absent = None if "default" in field.metadata else f"{path} is missing"
     return F.when(F.isnull(value), when_absent).otherwise(_problem(value, field.dataType, path))

@@ -11,8 +11,8 @@ from tablewright.models.router import ModelRouter
 
 # What the model is asked to put into each result, by operation.
 OPERATIONS = {
-    "sentiment": '"sentiment": an object with a "label" (positive, negative, neutral or mixed) and a "score" from -1 to 1',
-    "entities": '"entities": a list of objects with the "text" and "type" of each person, brand, product or place named',
+    "sentiment": '"sentiment": its "label" (positive, negative, neutral or mixed) and a "score" from -1 to 1',
+    "entities": '"entities": a list with the "text" and "type" of each person, brand, product or place named',
     "category": '"category": the main topic in a word or two',
     "language": '"language": the two-letter code of the language it is written in',
     "summary": '"summary": what it says, in one sentence',

@@ -18,13 +18,15 @@ def chat_provider(
     """
 
     def connect() -> Client:
-        url, headers = f"{base_url.rstrip('/')}/chat/completions", {"Content-Type": "application/json"}
+        url = f"{base_url.rstrip('/')}/chat/completions"
+        headers = {"Content-Type": "application/json"}
         if key_variable:
             headers["Authorization"] = f"Bearer {os.environ[key_variable]}"
 
         def client(request: Request) -> Reply:
             body = json.dumps(_payload(request, model_name)).encode()
-            with urllib.request.urlopen(urllib.request.Request(url, body, headers), timeout=timeout_seconds) as response:
+            post = urllib.request.Request(url, body, headers)
+            with urllib.request.urlopen(post, timeout=timeout_seconds) as response:
                 answer = json.load(response)
             usage = answer.get("usage") or {}
             content = answer["choices"][0]["message"]["content"]

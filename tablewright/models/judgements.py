@@ -34,7 +34,8 @@ def validate_semantically(
     instructions = f"{_VALIDATION_INSTRUCTIONS}\nAbout the table: {context or 'nothing is known.'}"
     answered = models.complete_in_batches(distinct_rows(df), "semantic_validation", instructions, item, batch_size)
     errors, warnings = (F.array_distinct(text_list(member(F.col("_answer"), key))) for key in ("errors", "warnings"))
-    warnings = F.when(F.col("_request_failed"), F.array(F.lit("not_checked"))).otherwise(F.array_except(warnings, errors))
+    unchecked = F.when(F.col("_request_failed"), F.array(F.lit("not_checked")))
+    warnings = unchecked.otherwise(F.array_except(warnings, errors))
     by_severity = F.stack(F.lit(2), F.lit("error"), errors, F.lit("warning"), warnings).alias("severity", "findings")
     return answered.select(*keys, by_severity).select(*keys, F.explode("findings").alias("finding"), "severity")
 
@@ -42,7 +43,8 @@ def validate_semantically(
 def semantic_verdict(findings: DataFrame) -> DataFrame:
     """One row: is_valid, which holds when there are no errors, and the counts of errors and warnings."""
     errors = F.count_if(F.col("severity") == "error")
-    return findings.agg((errors == 0).alias("is_valid"), errors.alias("errors"), (F.count("*") - errors).alias("warnings"))
+    warnings = F.count_if(F.col("severity") == "warning")
+    return findings.agg((errors == 0).alias("is_valid"), errors.alias("errors"), warnings.alias("warnings"))
 
 
 def explain_findings(findings: DataFrame, models: ModelRouter, batch_size: int = 30) -> DataFrame:

@@ -55,7 +55,8 @@ def lexicon_analyst(lexicon: DataFrame) -> Provider:
         if not hits:
             return None
         ranked = sorted(hits, key=lambda hit: (-hits[hit], hit))
-        good, bad = hits["sentiment", "positive"], hits["sentiment", "negative"]
+        good = hits["sentiment", "positive"]
+        bad = hits["sentiment", "negative"]
         even_label = "mixed" if good else "neutral"
         label = even_label if good == bad else ("negative", "positive")[good > bad]
         return {
@@ -92,7 +93,7 @@ def passenger_auditor() -> Provider:
         age, fare = (float("nan" if item[name] is None else item[name]) for name in ("age", "fare"))
         errors = {"implausible_age": age < 0 or age > 120, "negative_fare": fare < 0}
         alone = 0 <= age < 12 and item["sibsp"] == 0 and item["parch"] == 0
-        return {"errors": [name for name, found in errors.items() if found], "warnings": ["child_alone"] if alone else []}
+        return {"errors": [name for name in errors if errors[name]], "warnings": ["child_alone"] if alone else []}
 
     return item_provider("passenger-auditor", audit)
 
@@ -170,7 +171,9 @@ def similar_name_mapper() -> Provider:
                 if target["side"] == "target" and target["data_type"] == source["data_type"]
             }
             if best := max(likeness, key=likeness.get, default=None):
-                mappings.append({"source_column": source["column_name"], "target_column": best, "confidence": likeness[best]})
+                mappings.append(
+                    {"source_column": source["column_name"], "target_column": best, "confidence": likeness[best]}
+                )
         return {"mappings": mappings}
 
     return json_provider("similar-name-mapper", pair)

@@ -46,7 +46,8 @@ def redact_with_model(
         return F.struct(column_name.alias("column_name"), pii_type.alias("pii_type"))
 
     unchecked = F.array(*[kind(F.lit(name), F.lit("not_checked")) for name in names])
-    kinds = F.transform("_entities", lambda entity: kind(entity["column"], F.lower(F.coalesce(entity["type"], F.lit("other")))))
+    other = F.lit("other")
+    kinds = F.transform("_entities", lambda entity: kind(entity["column"], F.coalesce(F.lower(entity["type"]), other)))
     found = F.when(F.col("_request_failed"), unchecked).otherwise(kinds)
     return (
         answered.withColumn("_entities", F.coalesce(longest_first, F.array()))

@@ -65,7 +65,8 @@ class ModelRouter:
         ``prompt`` and the further fields of a :class:`Request` are columns or constants. ``keep`` names
         the input columns to carry along, so that bulky prompts and attachments need not be stored again.
         """
-        chain, layout = self._chain, f"_content string, _call struct<{CALL}>"
+        chain = self._chain
+        layout = f"_content string, _call struct<{CALL}>"
         arrow_layout = to_arrow_type(as_schema(layout))
 
         @F.arrow_udf(layout)
@@ -78,7 +79,9 @@ class ModelRouter:
         fields = [F.lit(value).alias(name) for name, value in {"prompt": prompt, **request}.items()]
         return self._pay_once(df, task, ask.asNondeterministic()(F.struct(*fields)), keep)
 
-    def complete_in_batches(self, df: DataFrame, task: str, instructions: str, item: Column, batch_size: int) -> DataFrame:
+    def complete_in_batches(
+        self, df: DataFrame, task: str, instructions: str, item: Column, batch_size: int
+    ) -> DataFrame:
         """Send up to ``batch_size`` rows per request; ``item`` is a row's JSON text, or null to skip it.
 
         Adds ``_answer`` (the row's result as a variant, or null), ``_request_failed``, and ``_call``, which
@@ -87,8 +90,10 @@ class ModelRouter:
         """
         if batch_size < 1:
             raise ValueError("batch_size must be at least 1")
-        chain, layout = self._chain, f"_answer string, _request_failed boolean, _call struct<{CALL}>"
-        arrow_layout, system = to_arrow_type(as_schema(layout)), f"{instructions}\n{_BATCH_FORMAT}"
+        chain = self._chain
+        layout = f"_answer string, _request_failed boolean, _call struct<{CALL}>"
+        arrow_layout = to_arrow_type(as_schema(layout))
+        system = f"{instructions}\n{_BATCH_FORMAT}"
 
         @F.arrow_udf(layout)
         def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

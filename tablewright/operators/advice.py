@@ -59,7 +59,8 @@ def _column_steps(df: DataFrame) -> DataFrame:
 
 
 def _text_steps(df: DataFrame) -> DataFrame:
-    names, text = text_columns(df), F.col("text_value")
+    names = text_columns(df)
+    text = F.col("text_value")
 
     def when_nearly_all(parsed: Column) -> Column:
         return F.when(F.count(parsed) * 10 >= F.count(text) * 9, F.count(parsed))

@@ -105,7 +105,8 @@ def scan_anomalies(
     quantile_method: str = "nearest",
 ) -> AnomalyScan:
     """Prepare every rule for a table; ``columns`` are the numeric ones to screen, all by default."""
-    numeric, content = numeric_columns(df, columns), content_columns(df, id_columns)
+    numeric = numeric_columns(df, columns)
+    content = content_columns(df, id_columns)
     summaries, groups = concurrently(
         df.sparkSession,
         lambda: summarize(df, numeric, QUARTILES, quantile_method),
@@ -272,7 +273,8 @@ def fence_counts(df: DataFrame, columns: Sequence[str], multiplier: float = 1.5,
     entries = []
     for name, summary in summarize(df, numeric_columns(df, columns), QUARTILES, method).items():
         if summary.count >= MIN_VALUES:
-            (q1, q3), (lower, upper) = summary.quantiles.values(), summary.fences(multiplier)
+            q1, q3 = summary.quantiles.values()
+            lower, upper = summary.fences(multiplier)
             screened = finite(column(name)) if q1 < q3 else null_of("double")
             known = map(F.lit, (name, summary.count, q1, q3, lower, upper))
             entries.append(F.struct(*known, F.count_if(screened < lower), F.count_if(screened > upper)))

@@ -112,7 +112,8 @@ def fill_nulls(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Replace nulls with one value per column. A value of the wrong type is refused before any job runs."""
     filled = {}
     for name in present(df, values):
-        data_type, value = df.schema[name].dataType, values[name]
+        data_type = df.schema[name].dataType
+        value = values[name]
         if not any(isinstance(data_type, kind) and type(value) in allowed for kind, allowed in _FILLERS.items()):
             raise TypeError(f"Cannot fill {data_type.simpleString()} column {name} with {value!r}")
         filled[name] = F.coalesce(column(name), F.lit(value))

@@ -47,7 +47,8 @@ def _keep(
     if is_orderable(df.schema):
         carried, winner = ranked, extreme(rank)
     else:
-        carried, winner = df.columns, extreme_by(F.struct(*map(column, df.columns)), rank)
+        carried = df.columns
+        winner = extreme_by(F.struct(*map(column, df.columns)), rank)
     groups = df.groupBy(*[comparable(df, key).alias(key) for key in keys]).agg(
         winner.alias("_winner"), F.count("*").alias("_rows")
     )

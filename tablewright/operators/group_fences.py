@@ -171,4 +171,6 @@ def _settle_in_memory(values: np.ndarray, copies: np.ndarray, multiplier: float)
         inside = (values >= lower) & (values <= upper)
         if inside.all():
             return dict(rounds=rounds, kept=kept, removed=group_size - kept, lower_fence=lower, upper_fence=upper)
-        values, copies, rounds = values[inside], copies[inside], rounds + 1
+        values = values[inside]
+        copies = copies[inside]
+        rounds = rounds + 1

@@ -36,7 +36,9 @@ def totals_per_run(steps: DataFrame, calls: DataFrame) -> DataFrame:
     status = F.col("status")
     failed_steps = F.count_if(status == "failed")
     run_status = (
-        F.when(failed_steps > 0, "failed").when(F.bool_or(status.isin("running", "pending")), "running").otherwise("completed")
+        F.when(failed_steps > 0, "failed")
+        .when(F.bool_or(status.isin("running", "pending")), "running")
+        .otherwise("completed")
     )
     last_count = F.max(F.when(F.isnotnull("rows_out"), F.struct("step_no", "step_id", "rows_out")))["rows_out"]
     elapsed_micros = F.unix_micros(F.max("finished_at")) - F.unix_micros(F.min("started_at"))

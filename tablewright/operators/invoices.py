@@ -128,7 +128,12 @@ def _differs(computed: Column, stated: Column) -> Column:
 
 
 def _issue(
-    applies: Column, issue_type: str, field: str, severity: str, expected: Column | None = None, line_no: Column | int = 0
+    applies: Column,
+    issue_type: str,
+    field: str,
+    severity: str,
+    expected: Column | None = None,
+    line_no: Column | int = 0,
 ) -> Column:
     issue = F.struct(
         F.lit(issue_type).alias("issue_type"),

@@ -48,7 +48,8 @@ def mask_phrases(
         masked = _mask_in_one_scan(df, name, dictionary.frame, mask)
     else:
         masked = _mask_by_join(df, name, dictionary, budget, mask)
-    return masked.withColumns({name: F.col("_masked.text"), count_column: F.col("_masked.replacements")}).drop("_masked")
+    results = {name: F.col("_masked.text"), count_column: F.col("_masked.replacements")}
+    return masked.withColumns(results).drop("_masked")
 
 
 def _mask_in_one_scan(df: DataFrame, name: str, dictionary: DataFrame, mask: str) -> DataFrame:

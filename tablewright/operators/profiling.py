@@ -28,7 +28,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     Columns: those of :func:`score_columns`, and min_value, max_value, mean_value and std_value. These
     cover the finite values of numeric columns; for text, the first two are lengths in UTF-8 bytes.
     """
-    numeric, texts = numeric_columns(df), text_columns(df)
+    numeric = numeric_columns(df)
+    texts = text_columns(df)
     ranges = []
     for name in df.columns:
         number = finite(column(name)) if name in numeric else null_of("double")
@@ -118,7 +119,8 @@ def sample_values(df: DataFrame, key: str, count: int = 5) -> DataFrame:
     for position, name in enumerate(df.columns):
         early = F.lit(True) if last_key.get(position) is None else column(key) <= last_key[position]
         offered += [F.lit(name), F.when(early, column(name).cast("string"))]
-    candidates = keyed.select(column(key), F.stack(F.lit(len(df.columns)), *offered).alias("column_name", "sample_value"))
+    per_cell = F.stack(F.lit(len(df.columns)), *offered).alias("column_name", "sample_value")
+    candidates = keyed.select(column(key), per_cell)
     in_order = Window.partitionBy("column_name").orderBy(column(key), "sample_value")
     return (
         candidates.where(F.isnotnull("sample_value"))

@@ -108,7 +108,8 @@ def _text_issues(name: str) -> dict[str, Column]:
     """Aggregates that count the values affected by each issue of a text column."""
     text = column(name)
     # A text that sorts between the capitals starts with one, which spares most values the search.
-    values, with_upper = F.count(text), F.count_if(text.between("A", "Z") | text.rlike("[A-Z]"))
+    values = F.count(text)
+    with_upper = F.count_if(text.between("A", "Z") | text.rlike("[A-Z]"))
     mixed = (with_upper > 0) & (with_upper * 10 < values * 9) & F.bool_or(text.rlike("[a-z]"))
     return {
         "mixed_casing": F.when(mixed, values - with_upper),
@@ -119,7 +120,9 @@ def _text_issues(name: str) -> dict[str, Column]:
 def _has_numeric_issues(name: str) -> list[Column]:
     # If any value is extreme, the least or the greatest one is, so a single scan suffices.
     value = finite(column(name))
-    least, greatest, mean = F.min(value), F.max(value), F.avg(value)
+    least = F.min(value)
+    greatest = F.max(value)
+    mean = F.avg(value)
     farthest = F.try_divide(F.greatest(greatest - mean, mean - least), F.stddev_samp(value))
     issues = [(least < greatest) & (farthest > EXTREME_Z_SCORE), *([least < 0] if _is_amount(name) else [])]
     return [(F.count(value) >= MIN_NUMERIC_VALUES) & issue for issue in issues]

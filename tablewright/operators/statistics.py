@@ -113,10 +113,12 @@ def _exact_summaries(values: DataFrame, quantiles: Sequence[float], interpolate:
             position = share * (summary.count - 1)
             positions[column_no, share] = position if interpolate else math.floor(position + 0.5)
 
-    ranks = {(column_no, end(position)) for (column_no, _), position in positions.items() for end in (math.floor, math.ceil)}
-    value_at, found = _values_at_ranks(values, histograms, ranks), defaultdict(dict)
+    ranks = {(column_no, end(at)) for (column_no, _), at in positions.items() for end in (math.floor, math.ceil)}
+    value_at = _values_at_ranks(values, histograms, ranks)
+    found = defaultdict(dict)
     for (column_no, share), position in positions.items():
-        below, above = value_at[column_no, math.floor(position)], value_at[column_no, math.ceil(position)]
+        below = value_at[column_no, math.floor(position)]
+        above = value_at[column_no, math.ceil(position)]
         weight = position % 1
         found[column_no][share] = below if below == above else below * (1 - weight) + above * weight
     return [replace(summary, quantiles=found[column_no]) for column_no, summary in enumerate(summaries)]

@@ -83,7 +83,8 @@ class TextClassifier:
 
 def _features(df: DataFrame, text: str, *keep: str) -> DataFrame:
     """One row per occurrence of a feature in a text."""
-    position, word = F.col("_position"), F.col("_word")
+    position = F.col("_position")
+    word = F.col("_word")
     marked = df.select(*map(column, keep), F.array_prepend(words(column(text)), "").alias("_words"))
     single = F.when(position == 0, _PRIOR_FEATURE).otherwise(F.pmod(F.hash(word), F.lit(FEATURES)))
     pairs = [

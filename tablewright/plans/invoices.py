@@ -1,6 +1,7 @@
 """The invoice job: scanned images are read by a vision model, cross-checked and loaded."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def run_invoice_job(
     folder = OutputFolder(spark, output)
     with JobRun(folder, "invoice_processing", resume) as run:
         found = run.step("discover", "extract", lambda: images)
-        extracted = run.step("extract", "ai_transform", lambda df: extract_documents(df, INVOICE, models), found, snapshot=True)
+        extract = partial(extract_documents, schema=INVOICE, models=models)
+        extracted = run.step("extract", "ai_transform", extract, found, snapshot=True)
         checked = run.step("cross_check", "transform", _check, extracted)
         flat = run.step("flatten", "transform", _flatten, checked)
         loaded = run.step("load", "load", lambda df: folder.replace_table(df, TABLE), flat)

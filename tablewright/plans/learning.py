@@ -18,7 +18,8 @@ def learn_and_label(examples: DataFrame, key: str, text: str, output: str) -> Da
     predicted, and at which model_path the classifier was saved; each run saves a new one.
     """
     spark = examples.sparkSession
-    folder, rows = OutputFolder(spark, output), stage(examples, "examples").frame
+    folder = OutputFolder(spark, output)
+    rows = stage(examples, "examples").frame
     classifier = TextClassifier.train(rows.where(~F.col("held_out")), text, "label")
     model_path = folder.path("models", str(time.time_ns()))
     predictions, _ = concurrently(

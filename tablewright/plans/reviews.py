@@ -1,5 +1,7 @@
 """The reviews job: personal data is masked, then each review is enriched and checked against its rating."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,8 @@ def run_reviews_job(
     Also leaves a CSV export and the reports review_personal_data, review_conflicts, review_labels and
     review_model_calls. Returns the loaded table.
     """
-    folder, privacy_models = OutputFolder(spark, output), privacy_models or models
+    folder = OutputFolder(spark, output)
+    privacy_models = privacy_models or models
 
     def mask_personal_data(df: DataFrame) -> DataFrame:
         by_pattern = redact(df.withColumn("_matched", kinds_found(df, PERSONAL_COLUMNS)), PERSONAL_COLUMNS)
@@ -66,7 +69,8 @@ def run_reviews_job(
         rows = run.step("read", "extract", lambda: read_file(spark, source, REVIEW, "csv", null_tokens=()))
         rows = run.step("clean", "transform", clean_reviews, rows)
         rows = run.step("redact", "ai_transform", mask_personal_data, rows)
-        rows = run.step("enrich", "ai_transform", lambda df: enrich_text(df, "review_text", models, max_chars=max_chars), rows)
+        enrich = partial(enrich_text, name="review_text", models=models, max_chars=max_chars)
+        rows = run.step("enrich", "ai_transform", enrich, rows)
         rows = run.step("check_ratings", "transform", lambda df: df.withColumn("consistency_flag", consistency), rows)
         loaded = run.step("load", "load", lambda df: folder.replace_table(df, TABLE), rows)
         calls = privacy_models.take_calls(spark).union(models.take_calls(spark))

@@ -35,7 +35,10 @@ class _Output:
     """A step's result and its row count, which is taken by whichever job first reads all of it."""
 
     def __init__(self, df: DataFrame, rows: int | None = None):
-        self.frame, self._unobserved, self._rows, self._observation = df, df, rows, Observation()
+        self.frame = df
+        self._unobserved = df
+        self._rows = rows
+        self._observation = Observation()
         if rows is None:
             # The low 33 bits of this id number the rows of a partition, so each task names itself once.
             task = F.when(F.monotonically_increasing_id() % 2**33 == 0, F.spark_partition_id())
@@ -96,9 +99,8 @@ class JobRun:
     def __exit__(self, error_type, error, traceback) -> None:
         self._failed = error is not None
         steps = self.audit()
-        tables = {"steps": steps, "column_changes": column_changes(steps)}
-        writes = [partial(df.coalesce(1).write.parquet, self.output.path("audit", name), "append") for name, df in tables.items()]
-        concurrently(self.output.spark, *writes)
+        steps.coalesce(1).write.parquet(self.output.path("audit", "steps"), "append")
+        column_changes(steps).coalesce(1).write.parquet(self.output.path("audit", "column_changes"), "append")
         if not self._failed:
             paths.touch(self.output.spark, self._snapshot_path("_series", f"{self._series}.done"))
 
@@ -126,8 +128,11 @@ class JobRun:
         def without_result(work: Callable[[DataFrame], object], df: DataFrame) -> None:
             work(df)
 
-        started = [(self._begin(name, step_type, source), partial(without_result, work)) for name, work in steps.items()]
-        concurrently(self.output.spark, *[partial(self._run, step, work, source) for step, work in started])
+        runs = [
+            partial(self._run, self._begin(name, step_type, source), partial(without_result, work), source)
+            for name, work in steps.items()
+        ]
+        concurrently(self.output.spark, *runs)
 
     def audit(self) -> DataFrame:
         """One row per step of this run so far, in the layout of ``AUDIT``."""
@@ -143,11 +148,15 @@ class JobRun:
         self._steps.append(_Step(next(self._numbers), name, step_type, counted, dt.datetime.now(dt.UTC)))
         return self._steps[-1]
 
-    def _run(self, step: _Step, work: Callable, source: DataFrame | None, snapshot: bool = False, retries: int = 0) -> DataFrame:
-        spark, began = self.output.spark, time.perf_counter()
+    def _run(
+        self, step: _Step, work: Callable, source: DataFrame | None, snapshot: bool = False, retries: int = 0
+    ) -> DataFrame:
+        spark = self.output.spark
+        began = time.perf_counter()
         if snapshot and paths.exists(spark, self._stamp(step)):
             stored = spark.read.parquet(self._snapshot_path(step.name))
-            step.status, step.result = "skipped", _Output(stored, stored.count())
+            step.status = "skipped"
+            step.result = _Output(stored, stored.count())
         while step.status == "failed":
             step.attempts += 1
             try:

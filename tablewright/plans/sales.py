@@ -126,18 +126,21 @@ class CurrentSales:
 
     def __init__(self, spark: SparkSession, output: str):
         self._folder = OutputFolder(spark, output)
-        self._table = KeyedTable(spark, self._folder.path("current_sales"), LANDED_SALE, ["transaction_id"], ["landed_at"])
+        path = self._folder.path("current_sales")
+        self._table = KeyedTable(spark, path, LANDED_SALE, keys=["transaction_id"], order_by=["landed_at"])
 
     def merge(self, delivery: DataFrame, delivery_id: int) -> MergeCounts:
         """Merge a delivery, set its rows without an id aside, and log its counts.
 
         Each delivery has its own quarantine folder, so a replay replaces those rows instead of adding them.
         """
-        spark, has_id = self._folder.spark, F.isnotnull("transaction_id")
+        spark = self._folder.spark
+        has_id = F.isnotnull("transaction_id")
+        quarantine = self._folder.path("quarantine", f"delivery_id={delivery_id:d}")
         counts, set_aside = concurrently(
             spark,
             lambda: self._table.merge(delivery.where(has_id)),
-            lambda: export(delivery.where(~has_id), self._folder.path("quarantine", f"delivery_id={delivery_id:d}"), "parquet"),
+            lambda: export(delivery.where(~has_id), quarantine, "parquet"),
         )
         entry = (delivery_id, counts.inserted, counts.updated, set_aside.rows, dt.datetime.now(dt.UTC))
         layout = "delivery_id bigint, inserted bigint, updated bigint, quarantined bigint, merged_at timestamp"

@@ -48,8 +48,10 @@ class Split:
 
 def split_delivery(delivery: DataFrame, checks: Sequence[Check], output: str) -> Split:
     """Export a delivery's valid rows and, with all their reasons, the rejected ones."""
-    spark, validation = delivery.sparkSession, Validation(delivery, checks)
-    folder, rejected = OutputFolder(spark, output), validation.quarantine()
+    spark = delivery.sparkSession
+    validation = Validation(delivery, checks)
+    folder = OutputFolder(spark, output)
+    rejected = validation.quarantine()
     good, bad = concurrently(
         spark,
         lambda: folder.export(validation.valid_rows(), "valid.parquet"),

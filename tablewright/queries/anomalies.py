@@ -33,7 +33,9 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales amounts outside the interquartile fences that the z-score rule misses."""
     rows = sales(spark, data_dir)
     findings = AnomalyScan(rows, anomalies.iqr_rules(summarize(rows, AMOUNTS, QUARTILES))).findings("transaction_id")
-    return findings.select("transaction_id", "column_name", "observed", "lower_fence", "upper_fence", "severity", "confidence")
+    return findings.select(
+        "transaction_id", "column_name", "observed", "lower_fence", "upper_fence", "severity", "confidence"
+    )
 
 
 def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def duplicate_content_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every anomaly rule over the sales, export the findings, and count them by rule, column and severity."""
-    rows, output = sales(spark, data_dir), scratch_output(spark, "anomalies")
+    rows = sales(spark, data_dir)
+    output = scratch_output(spark, "anomalies")
     scan = anomalies.scan_anomalies(rows, business_rules=BUSINESS_RULES)
     findings = output.save_report(scan.findings("transaction_id", "landed_at"), "findings")
     total_rows, *_ = concurrently(
@@ -80,7 +83,8 @@ def null_pattern_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_product_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose total lies outside the exact interquartile fences of their own product."""
-    flagged = group_outliers(sales(spark, data_dir).select("transaction_id", "product_id", "total"), ["product_id"], "total")
+    totals = sales(spark, data_dir).select("transaction_id", "product_id", "total")
+    flagged = group_outliers(totals, ["product_id"], "total")
     return flagged.withColumnRenamed("group_size", "product_rows")
 
 

@@ -9,19 +9,22 @@ IS_BEYOND_FENCES = "n >= 10 AND q1 < q3 AND v NOT BETWEEN lower_fence AND upper_
 def judged_values(source: str, numbers: tuple[str, ...], keep: str) -> str:
     """Each finite numeric cell ``v`` next to the statistics of its column."""
     values = sql.long_form(source, numbers, "DOUBLE", keep)
-    return f"(SELECT * FROM {values} JOIN {sql.statistics(values, 'column_name')} USING (column_name) WHERE isfinite(v))"
+    per_column = sql.statistics(values, "column_name")
+    return f"(SELECT * FROM {values} JOIN {per_column} USING (column_name) WHERE isfinite(v))"
 
 
 _AMOUNTS = judged_values("store_transactions", sql.SALE_NUMBERS, "transaction_id, quantity")
 _Z_FINDINGS = f"""(
-SELECT transaction_id, quantity, column_name, v AS observed, abs(v - mean) / sd AS z_score, 'data_error' AS anomaly_type,
+SELECT transaction_id, quantity, column_name, v AS observed, abs(v - mean) / sd AS z_score,
+    'data_error' AS anomaly_type,
     if(z_score < 5, 'warning', 'critical') AS severity, least(z_score / 10, 1) AS confidence
 FROM {_AMOUNTS} WHERE {IS_Z_OUTLIER})"""
 
 ZSCORE_OUTLIERS = f"SELECT * EXCLUDE (quantity) FROM {_Z_FINDINGS}"
 
 IQR_OUTLIERS = f"""
-SELECT transaction_id, column_name, v AS observed, lower_fence, upper_fence, 'warning' AS severity, 0.7::DOUBLE AS confidence
+SELECT transaction_id, column_name, v AS observed, lower_fence, upper_fence, 'warning' AS severity,
+    0.7::DOUBLE AS confidence
 FROM {_AMOUNTS} WHERE {IS_BEYOND_FENCES} AND NOT ({IS_Z_OUTLIER})
 """
 
@@ -60,7 +63,8 @@ SELECT *, (SELECT count(*) FROM store_transactions) AS total_rows FROM (
 
 BAD_DATES = f"""
 SELECT transaction_id, txn_date, {sql.mixed_date(sql.trimmed("txn_date"))} AS parsed_date,
-    if(parsed_date IS NULL, 'invalid', 'future') AS problem, (parsed_date - {sql.utc("landed_at")}::DATE)::INT AS days_ahead
+    if(parsed_date IS NULL, 'invalid', 'future') AS problem,
+        (parsed_date - {sql.utc("landed_at")}::DATE)::INT AS days_ahead
 FROM store_transactions WHERE txn_date IS NOT NULL AND coalesce(days_ahead > 0, true)
 """
 

@@ -22,7 +22,8 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the passenger list without its ticket and its mostly empty columns; returns each decision."""
-    passengers, output = open_table(spark, data_dir, "passenger_manifest"), scratch_output(spark, "narrowed")
+    passengers = open_table(spark, data_dir, "passenger_manifest")
+    output = scratch_output(spark, "narrowed")
     decisions = output.save_report(cleaning.column_decisions(passengers, 0.5, ["ticket", "lifeboat"]), "decisions")
     output.export(cleaning.keep_decided_columns(passengers, decisions), "passengers.parquet")
     return decisions

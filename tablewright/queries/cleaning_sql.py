@@ -42,7 +42,8 @@ FROM (SELECT DISTINCT * FROM passenger_manifest) p
 """
 
 SALES_WITHIN_FENCES = f"""
-WITH fences AS {sql.statistics(sql.long_form("store_transactions", ("quantity", "unit_price"), "DOUBLE"), "column_name")}
+WITH checked AS {sql.long_form("store_transactions", ("quantity", "unit_price"), "DOUBLE")},
+    fences AS {sql.statistics("checked", "column_name")}
 SELECT transaction_id, product_id, quantity, unit_price, total, landed_at
 FROM store_transactions
 LEFT JOIN fences q ON q.column_name = 'quantity'

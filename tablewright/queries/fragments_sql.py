@@ -5,7 +5,14 @@ up as a difference.
 """
 
 SALE_TEXTS = (
-    "transaction_id", "txn_date", "customer_id", "product_id", "payment_method", "store_location", "salesperson", "notes",
+    "transaction_id",
+    "txn_date",
+    "customer_id",
+    "product_id",
+    "payment_method",
+    "store_location",
+    "salesperson",
+    "notes",
 )
 SALE_NUMBERS = ("quantity", "unit_price", "total")
 SALE_CONTENT = "txn_date, payment_method, store_location, salesperson, notes"

@@ -59,7 +59,8 @@ def api_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row of every table on the stored web pages, with its table's header."""
-    return html.table_rows(html.web_pages(open_table(spark, data_dir, "fetched_responses", spread=True)), ["response_id"])
+    responses = open_table(spark, data_dir, "fetched_responses", spread=True)
+    return html.table_rows(html.web_pages(responses), ["response_id"])
 
 
 def supplier_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

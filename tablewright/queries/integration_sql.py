@@ -23,7 +23,8 @@ def records(pages: str) -> str:
     return f"""(
     SELECT response_id, fetched_at, record_no, {sql.json_string("r", "item_code")} AS item_code,
         {sql.json_string("r", "item_name")} AS item_name,
-        if(json_type(r, '$.stock_qty') IN ('BIGINT', 'UBIGINT'), try_cast(r ->> '$.stock_qty' AS BIGINT), NULL) AS stock_qty,
+        if(json_type(r, '$.stock_qty') IN ('BIGINT', 'UBIGINT'), try_cast(r ->> '$.stock_qty' AS BIGINT),
+            NULL) AS stock_qty,
         {sql.json_number("r", "unit_cost")} AS unit_cost, {sql.json_string("r", "warehouse")} AS warehouse,
         {sql.json_string("r", "last_updated")} AS last_updated
     FROM (SELECT *, generate_subscripts(records, 1)::INT AS record_no, unnest(records) AS r FROM {pages})
@@ -47,7 +48,8 @@ SELECT * RENAME (item_code AS product_id, stock_qty AS quantity, unit_cost AS un
 
 _WALK = f"""
 WITH RECURSIVE fetched AS {_LATEST_PAGES}, walk AS (
-    SELECT url AS start_url, [url] AS visited, len(records) AS record_count, next_url FROM fetched WHERE url LIKE '%page=1'
+    SELECT url AS start_url, [url] AS visited, len(records) AS record_count, next_url FROM fetched
+    WHERE url LIKE '%page=1'
     UNION ALL
     SELECT start_url, visited || [url], record_count + len(records), fetched.next_url
     FROM walk JOIN fetched ON url = walk.next_url WHERE NOT list_contains(visited, url)
@@ -60,7 +62,8 @@ FROM walk JOIN fetched ON url = visited[-1] JOIN ({INVENTORY_RECORDS}) stocked U
 
 LISTINGS = f"""{_WALK}
 SELECT start_url, len(visited) AS page_count, record_count, visited[-1] AS last_url,
-    CASE WHEN next_url IS NULL THEN 'end' WHEN list_contains(visited, next_url) THEN 'loop' ELSE 'missing' END AS stop_reason
+    CASE WHEN next_url IS NULL THEN 'end' WHEN list_contains(visited, next_url) THEN 'loop'
+        ELSE 'missing' END AS stop_reason
 FROM walk QUALIFY row_number() OVER (PARTITION BY start_url ORDER BY len(visited) DESC) = 1
 """
 
@@ -70,7 +73,8 @@ WITH found AS (
     FROM (SELECT response_id, {_elements("body", "table")} AS every FROM {_WEB_PAGES})
 ), parsed AS (
     SELECT response_id, table_index, {_texts("html", "th")} AS titles,
-        list_filter(list_transform({_elements("html", "tr")}, lambda tr: {_texts("tr", "td")}), lambda r: len(r) > 0) AS data
+        list_filter(list_transform({_elements("html", "tr")}, lambda tr: {_texts("tr", "td")}),
+            lambda r: len(r) > 0) AS data
     FROM found
 ), numbered AS (
     SELECT response_id, table_index, generate_subscripts(data, 1) - 1 AS row_index, unnest(data) AS cells,
@@ -84,7 +88,8 @@ FROM numbered
 
 BEST_OFFERS = f"""
 WITH offers AS (
-    SELECT url, list_transform(header, lambda title: lower(title)) AS titles, cells[list_position(titles, 'sku')] AS sku,
+    SELECT url, list_transform(header, lambda title: lower(title)) AS titles,
+        cells[list_position(titles, 'sku')] AS sku,
         {sql.number("cells[list_position(titles, 'price')]")} AS price
     FROM ({HTML_TABLE_ROWS}) JOIN (SELECT * FROM {_WEB_PAGES} QUALIFY {_IS_LATEST}) USING (response_id)
     WHERE table_index = 0
@@ -146,7 +151,8 @@ _CANDIDATES = " UNION ALL ".join(
 COLUMN_MATCHES = f"""
 WITH RECURSIVE inventory AS MATERIALIZED ({INVENTORY_RECORDS}), scored AS MATERIALIZED (
     SELECT source_column, target_column,
-        1 - levenshtein(source_column, target_column) / greatest(length(source_column), length(target_column)) AS name_score,
+        1 - levenshtein(source_column, target_column) / greatest(length(source_column),
+            length(target_column)) AS name_score,
         value_score, (name_score + value_score) / 2 AS confidence,
         row_number() OVER (ORDER BY confidence DESC, source_column, target_column) AS place
     FROM ({_CANDIDATES})

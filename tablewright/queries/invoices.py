@@ -30,7 +30,8 @@ def document_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_processing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole invoice job over the scanned files and return the loaded invoices."""
-    scans, models = open_table(spark, data_dir, "invoice_files", spread=True), ModelRouter(embedded_record_reader())
+    scans = open_table(spark, data_dir, "invoice_files", spread=True)
+    models = ModelRouter(embedded_record_reader())
     loaded = run_invoice_job(spark, scans, scratch_path(spark, "invoice-job"), models)
     return loaded.drop("line_items_json", "error_text", "tokens_used")
 

@@ -3,7 +3,12 @@
 from tablewright.queries import fragments_sql as sql
 
 _TEXT_DEFAULTS = {
-    "vendor_name": "", "vendor_address": "", "invoice_number": "", "invoice_date": "", "due_date": "", "currency": "USD",
+    "vendor_name": "",
+    "vendor_address": "",
+    "invoice_number": "",
+    "invoice_date": "",
+    "due_date": "",
+    "currency": "USD",
     "notes": "",
 }
 _AMOUNTS = ("subtotal", "tax", "total")
@@ -16,7 +21,8 @@ def issues(invoices: str, key: str) -> str:
     WITH filled AS (
         SELECT {key}, vendor_name, invoice_number, line_items, coalesce(subtotal, 0) AS net, coalesce(tax, 0) AS levy,
             coalesce(total, 0) AS gross,
-            list_reduce(list_transform(line_items, lambda l: coalesce(l.total, 0)), lambda a, b: a + b, 0::DOUBLE) AS line_sum
+            list_reduce(list_transform(line_items, lambda l: coalesce(l.total, 0)), lambda a, b: a + b,
+                0::DOUBLE) AS line_sum
         FROM {invoices}
     ), lines AS (SELECT {key}, generate_subscripts(line_items, 1)::INT AS line_no, unnest(line_items) AS l FROM filled)
     SELECT {key}, 'total_mismatch' AS issue_type, 'subtotal' AS field_name, 0 AS line_no, 'warning' AS severity,
@@ -27,7 +33,8 @@ def issues(invoices: str, key: str) -> str:
     FROM lines WHERE abs(product - coalesce(l.total, 0)) > 0.01
     UNION ALL SELECT {key}, 'total_calculation', 'total', 0, 'critical', net + levy
     FROM filled WHERE net > 0 AND levy >= 0 AND abs(net + levy - gross) > 0.01
-    UNION ALL SELECT {key}, 'missing_field', 'vendor_name', 0, 'warning', NULL FROM filled WHERE coalesce(vendor_name, '') = ''
+    UNION ALL SELECT {key}, 'missing_field', 'vendor_name', 0, 'warning', NULL FROM filled
+        WHERE coalesce(vendor_name, '') = ''
     UNION ALL SELECT {key}, 'missing_field', 'invoice_number', 0, 'warning', NULL
     FROM filled WHERE coalesce(invoice_number, '') = ''
     UNION ALL SELECT {key}, 'zero_total', 'total', 0, 'critical', NULL FROM filled WHERE gross = 0)"""
@@ -59,7 +66,8 @@ WITH replies AS (
 ), judged AS (
     SELECT *, json_type(r) IS DISTINCT FROM 'OBJECT' OR {_ANY_UNREADABLE}
         OR coalesce(json_type(r, '$.line_items'), 'ARRAY') <> 'ARRAY'
-        OR len(list_filter(line_items, lambda l: l.description IS NULL OR l.quantity + l.unit_price + l.total IS NULL)) > 0
+        OR len(list_filter(line_items, lambda l: l.description IS NULL
+            OR l.quantity + l.unit_price + l.total IS NULL)) > 0
         AS failed
     FROM fields
 )
@@ -84,7 +92,8 @@ WHERE right(file_name, 4) IN ('.png', '.jpg')
 SCANNED_FILES = """
 SELECT scan_id, file_name, octet_length(content) AS size_bytes,
     CASE WHEN hex(content) LIKE '89504E470D0A1A0A%' THEN 'image/png' WHEN hex(content) LIKE 'FFD8%' THEN 'image/jpeg'
-         WHEN content[1:4] = 'GIF8' THEN 'image/gif' WHEN content[1:4] = 'RIFF' AND content[9:12] = 'WEBP' THEN 'image/webp'
+         WHEN content[1:4] = 'GIF8' THEN 'image/gif'
+         WHEN content[1:4] = 'RIFF' AND content[9:12] = 'WEBP' THEN 'image/webp'
          WHEN content[1:4] = '%PDF' THEN 'application/pdf' END AS media_type,
     right(file_name, 4) IN ('.png', '.jpg') AS invoice_image, if(lower(right(file_name, 4)) = '.pdf', 1, NULL) AS page
 FROM invoice_files
@@ -105,7 +114,8 @@ TOTALS_BY_CURRENCY = f"""
 SELECT grouping(code) = 1 AS is_total, coalesce(code, 'ALL') AS currency, count(*) AS invoice_count,
     count(error_text) AS failed_count, sum(amount) AS total_sum, avg(amount) AS total_mean, min(amount) AS total_min,
     max(amount) AS total_max
-FROM (SELECT upper({sql.trimmed("coalesce(currency, '')")}) AS code, error_text, if(isfinite(total), total, NULL) AS amount
+FROM (SELECT upper({sql.trimmed("coalesce(currency, '')")}) AS code, error_text,
+    if(isfinite(total), total, NULL) AS amount
       FROM invoice_records)
 GROUP BY ROLLUP (code)
 """

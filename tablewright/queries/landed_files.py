@@ -18,7 +18,8 @@ def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales in all JSON and line-JSON files, with a marked row for each malformed file or line."""
     # JSON does not tell integers from other numbers, so a quantity may have a fraction.
     schema = SALE.replace("quantity bigint", "quantity double")
-    return take_in_json(spark, _files(spark, data_dir), schema, scratch_path(spark, "json")).drop("file_name", "malformed_text")
+    records = take_in_json(spark, _files(spark, data_dir), schema, scratch_path(spark, "json"))
+    return records.drop("file_name", "malformed_text")
 
 
 def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,5 +18,6 @@ WITH documents AS (
         len(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) > 0 AS malformed
     FROM documents WHERE {sql.trimmed("document")} <> ''
 )
-SELECT file_id, {_FIELDS}, malformed FROM (SELECT file_id, malformed, unnest(if(malformed, [NULL], items)) AS sale FROM parsed)
+SELECT file_id, {_FIELDS}, malformed
+FROM (SELECT file_id, malformed, unnest(if(malformed, [NULL], items)) AS sale FROM parsed)
 """

@@ -15,7 +15,8 @@ FROM (SELECT review_id, coalesce(review_text, '') AS prompt,
 
 LOGGED_RESULTS = f"""(
 WITH replies AS (
-    SELECT call_id, called_at, review_ids, {sql.unfenced_json("reply")} AS body FROM {sql.CALLS} WHERE task = 'enrichment'
+    SELECT call_id, called_at, review_ids, {sql.unfenced_json("reply")} AS body FROM {sql.CALLS}
+    WHERE task = 'enrichment'
 ), items AS (
     SELECT call_id, called_at, generate_subscripts(review_ids, 1) AS item_no, unnest(review_ids) AS review_id,
         json_extract(body, '$[*]') || json_extract(body, '$.results[*]') AS results
@@ -39,7 +40,9 @@ FROM {sql.CALLS} c
 LEFT JOIN model_prices p ON c.provider = p.provider AND starts_with(coalesce(model_name, ''), model_prefix)
 QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY length(model_prefix) DESC) = 1)"""
 
-CALL_COSTS = f"SELECT call_id, provider, model_name, model_prefix, cost_usd FROM {PRICED_CALLS} WHERE error_text IS NULL"
+CALL_COSTS = f"""
+SELECT call_id, provider, model_name, model_prefix, cost_usd FROM {PRICED_CALLS} WHERE error_text IS NULL
+"""
 
 USAGE_LEDGER = f"""
 SELECT grouping(c.provider) = 1 AS is_total, coalesce(c.provider, 'TOTAL') AS provider, count(*) AS call_count,

@@ -32,7 +32,8 @@ def step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales in every format, and give control totals of each export as it reads back."""
-    rows, output = sales(spark, data_dir), scratch_output(spark, "exports")
+    rows = sales(spark, data_dir)
+    output = scratch_output(spark, "exports")
     exports = concurrently(spark, *[partial(output.export, rows, f"sales.{suffix}") for suffix in SPARK_FORMATS])
     return union_all(
         read_export(spark, written.path, rows.schema).agg(

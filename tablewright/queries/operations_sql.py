@@ -35,7 +35,8 @@ WITH runs AS (
         CASE WHEN bool_or(status = 'failed') THEN 'failed' WHEN bool_or(status IN ('running', 'pending')) THEN 'running'
              ELSE 'completed' END AS run_status,
         count(*) AS step_count, count(*) FILTER (status = 'failed') AS failed_steps,
-        if(run_status = 'completed', coalesce(last(rows_out ORDER BY step_no, step_id) FILTER (rows_out IS NOT NULL), 0), 0)
+        if(run_status = 'completed',
+            coalesce(last(rows_out ORDER BY step_no, step_id) FILTER (rows_out IS NOT NULL), 0), 0)
             AS rows_processed,
         (epoch_us(max(finished_at)) - epoch_us(min(started_at))) / 1e6 AS duration_seconds
     FROM (SELECT DISTINCT * FROM step_runs) GROUP BY run_id

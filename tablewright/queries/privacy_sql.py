@@ -4,8 +4,6 @@ DuckDB's word boundaries and digits are ASCII, so these agree with the queries o
 a non-ASCII letter or digit. The tests cover such texts against Python's ``re``.
 """
 
-from functools import reduce
-
 from tablewright.queries import fragments_sql as sql
 
 # The kinds of personal data and their patterns, in the order in which they are masked.
@@ -20,7 +18,9 @@ PATTERNS = {
 
 def redacted(text: str, kinds: int = len(PATTERNS)) -> str:
     """A text after masking the first so many kinds."""
-    return reduce(lambda inner, pattern: f"regexp_replace({inner}, '{pattern}', '***', 'g')", [*PATTERNS.values()][:kinds], text)
+    for pattern in list(PATTERNS.values())[:kinds]:
+        text = f"regexp_replace({text}, '{pattern}', '***', 'g')"
+    return text
 
 
 def _matches(texts: str) -> str:
@@ -55,7 +55,8 @@ FROM {_matches(sql.long_tables(_AUDITED, "VARCHAR"))} GROUP BY ALL
 # One alternation with the longest phrases first is a leftmost-longest scan.
 REVIEWS_WITHOUT_KNOWN_NAMES = rf"""
 WITH findings AS (
-    SELECT unnest(json_extract({sql.unfenced_json("reply")}, '$[*]')) AS finding FROM model_calls WHERE task = 'pii_detection'
+    SELECT unnest(json_extract({sql.unfenced_json("reply")}, '$[*]')) AS finding FROM model_calls
+    WHERE task = 'pii_detection'
 ), phrases AS (
     SELECT DISTINCT {sql.json_string("finding", "text")} AS phrase FROM findings
     WHERE {sql.json_string("finding", "column")} = 'review_text' AND phrase <> ''

@@ -72,4 +72,6 @@ def profile_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = column_summary(sales(spark, data_dir, spread=True), "transaction_id")
     described = describe_profile(summary, "store_transactions", ModelRouter(profile_commentator()))
     scratch_output(spark, "descriptions").save_report(described.dataset, "dataset")
-    return described.columns.select("column_name", "data_type", "semantic_type", "description", "issues", "quality_score")
+    return described.columns.select(
+        "column_name", "data_type", "semantic_type", "description", "issues", "quality_score"
+    )

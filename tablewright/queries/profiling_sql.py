@@ -12,8 +12,19 @@ def _column_scores(table: str) -> str:
           ON COLUMNS(* EXCLUDE n) INTO NAME column_name VALUE counts))"""
 
 
+_SCORED_TABLES = (
+    "customer",
+    "orders",
+    "lineitem",
+    "events",
+    "product_reviews",
+    "product_catalog",
+    "passenger_manifest",
+)
 _TEXT_COLUMNS = {
-    "store_transactions": sql.SALE_TEXTS, "product_reviews": sql.REVIEW_TEXTS, "product_catalog": sql.CATALOG_TEXTS,
+    "store_transactions": sql.SALE_TEXTS,
+    "product_reviews": sql.REVIEW_TEXTS,
+    "product_catalog": sql.CATALOG_TEXTS,
 }
 _TEXT_VALUES = f"""(SELECT table_name, column_name, nullif({sql.trimmed("v")}, '') AS v
     FROM {sql.long_tables(_TEXT_COLUMNS, "VARCHAR")})"""
@@ -40,7 +51,7 @@ TABLE_SCORES = " UNION ALL ".join(
         (sum(quality_score) // count(*))::INT AS overall_score,
         first(column_name ORDER BY quality_score, column_name) AS weakest_column, min(quality_score) AS weakest_score
     FROM {_column_scores(table)}"""
-    for table in ("customer", "orders", "lineitem", "events", "product_reviews", "product_catalog", "passenger_manifest")
+    for table in _SCORED_TABLES
 )
 
 REVIEW_SAMPLE_VALUES = f"""

@@ -53,7 +53,8 @@ def transform_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_dataset_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model's transformations, validations and target schema for sales merged with the catalog."""
     merged = with_product_details(sales(spark, data_dir, spread=True), open_table(spark, data_dir, "product_catalog"))
-    summary, models = column_summary(merged, "transaction_id"), ModelRouter(profile_commentator())
+    summary = column_summary(merged, "transaction_id")
+    models = ModelRouter(profile_commentator())
     return advise_with_model(summary, "merged_sales", models, "Monthly revenue reporting by product category")
 
 

@@ -8,13 +8,15 @@ def scores(source: str, texts: tuple, numbers: tuple, others: tuple = (), stamp:
     """The row count and six scores of a relation, per value of ``group`` if that is given."""
     names = (*texts, *numbers, *others, *filter(None, [stamp]))
     text_issues = " + ".join(
-        f"""if(count({name}) >= 2 AND count(*) FILTER ({name} ~ '(?s).*[A-Z].*') BETWEEN 1 AND 0.9 * count({name}) - 0.01
-            AND bool_or({name} ~ '(?s).*[a-z].*'), 1, 0) + if(count({name}) >= 2 AND bool_or({name} <> {sql.trimmed(name)}), 1, 0)"""
+        f"""if(count(*) FILTER ({name} ~ '(?s).*[A-Z].*') BETWEEN 1 AND 0.9 * count({name}) - 0.01
+                AND bool_or({name} ~ '(?s).*[a-z].*'), 1, 0)
+            + if(count({name}) >= 2 AND bool_or({name} <> {sql.trimmed(name)}), 1, 0)"""
         for name in texts
     )
     partition = f"PARTITION BY {group}" if group else ""
     z_scores = ", ".join(
-        f"""if(isfinite({name}::DOUBLE), {name}::DOUBLE, NULL) AS finite_{name}, abs(finite_{name} - avg(finite_{name}) OVER whole)
+        f"""if(isfinite({name}::DOUBLE), {name}::DOUBLE, NULL) AS finite_{name},
+            abs(finite_{name} - avg(finite_{name}) OVER whole)
             / nullif(stddev_samp(finite_{name}) OVER whole, 0) AS z_{name}"""
         for name in numbers
     )
@@ -27,7 +29,8 @@ def scores(source: str, texts: tuple, numbers: tuple, others: tuple = (), stamp:
     freshness = f"CASE WHEN {age} > 365 THEN 40 WHEN {age} > 90 THEN 70 ELSE 100 END" if stamp else "50"
     filled_cells = " + ".join(f"count({name})" for name in names)
     return f"""(
-    SELECT *, (25 * completeness + 20 * uniqueness + 20 * consistency + 25 * accuracy + 10 * freshness) // 100 AS overall
+    SELECT *, (25 * completeness + 20 * uniqueness + 20 * consistency + 25 * accuracy + 10 * freshness) // 100
+        AS overall
     FROM (SELECT {group and group + ","} count(*) AS row_count,
             coalesce(100 * ({filled_cells}) // nullif({len(names)} * count(*), 0), 100)::INT AS completeness,
             coalesce(100 * count(DISTINCT row({", ".join(names)})) // nullif(count(*), 0), 100)::INT AS uniqueness,
@@ -64,7 +67,11 @@ _TEXTS = {
     "passenger_manifest": sql.PASSENGER_TEXTS,
     "store_transactions": sql.SALE_TEXTS,
 }
-_NUMBERS = {"product_catalog": ("price",), "passenger_manifest": sql.PASSENGER_NUMBERS, "store_transactions": sql.SALE_NUMBERS}
+_NUMBERS = {
+    "product_catalog": ("price",),
+    "passenger_manifest": sql.PASSENGER_NUMBERS,
+    "store_transactions": sql.SALE_NUMBERS,
+}
 _CELLS = f"""texts AS {sql.long_tables(_TEXTS, "VARCHAR")}, numbers AS {sql.long_tables(_NUMBERS, "DOUBLE")},
     cells AS (SELECT * FROM texts UNION ALL SELECT * FROM numbers),
     judged AS (SELECT * FROM numbers JOIN {sql.statistics("numbers", "table_name, column_name")}
@@ -80,7 +87,8 @@ UNION ALL
 SELECT table_name, column_name, 'mixed_casing', count(*) FILTER (NOT regexp_matches(v, '[A-Z]')) AS affected
 FROM texts GROUP BY ALL HAVING affected < count(v) AND affected > 0.1 * count(v) AND bool_or(regexp_matches(v, '[a-z]'))
 UNION ALL
-SELECT table_name, column_name, 'extreme_outliers', count(*) FROM judged WHERE n >= 5 AND abs(v - mean) / sd > 5 GROUP BY ALL
+SELECT table_name, column_name, 'extreme_outliers', count(*) FROM judged WHERE n >= 5 AND abs(v - mean) / sd > 5
+GROUP BY ALL
 UNION ALL
 SELECT table_name, column_name, 'negative_values', count(*) FROM judged
 WHERE n >= 5 AND v < 0 AND regexp_matches(column_name, 'price|amount|total|quantity') GROUP BY ALL
@@ -91,17 +99,20 @@ ADVISED_STEPS = f"""
 WITH {_CELLS}, steps AS (
     SELECT 'product_reviews' AS table_name, '*' AS column_name, 'deduplicate' AS step_name, 'high' AS priority,
         count(*) - count(DISTINCT r) AS affected FROM product_reviews r
-    UNION ALL SELECT 'passenger_manifest', '*', 'deduplicate', 'high', count(*) - count(DISTINCT p) FROM passenger_manifest p
+    UNION ALL SELECT 'passenger_manifest', '*', 'deduplicate', 'high', count(*) - count(DISTINCT p)
+        FROM passenger_manifest p
     UNION ALL SELECT table_name, column_name, 'drop_column', 'high', count(*) - count(v) AS gaps
         FROM cells GROUP BY ALL HAVING gaps > 0.5 * count(*)
     UNION ALL SELECT table_name, column_name, 'fill_nulls', 'medium', count(*) - count(v) AS gaps
         FROM cells GROUP BY ALL HAVING gaps > 0.05 * count(*) AND gaps <= 0.5 * count(*)
-    UNION ALL SELECT table_name, column_name, 'trim', 'low', count(*) FROM texts WHERE v <> {sql.trimmed("v")} GROUP BY ALL
+    UNION ALL SELECT table_name, column_name, 'trim', 'low', count(*) FROM texts WHERE v <> {sql.trimmed("v")}
+        GROUP BY ALL
     UNION ALL SELECT table_name, column_name, 'redact_pii', 'high', count(*) FROM texts
         WHERE regexp_matches(v, '{"|".join(PATTERNS.values())}') GROUP BY ALL
     UNION ALL SELECT table_name, column_name, 'coerce_number', 'medium', count({sql.number(sql.trimmed("v"))}) AS parsed
         FROM texts GROUP BY ALL HAVING parsed >= 0.9 * count(v)
-    UNION ALL SELECT table_name, column_name, 'coerce_date', 'medium', count({sql.mixed_date(sql.trimmed("v"))}) AS parsed
+    UNION ALL SELECT table_name, column_name, 'coerce_date', 'medium',
+        count({sql.mixed_date(sql.trimmed("v"))}) AS parsed
         FROM texts GROUP BY ALL HAVING parsed >= 0.9 * count(v)
     UNION ALL SELECT table_name, column_name, 'review_outliers', 'medium', count(*) FROM judged
         WHERE n >= 10 AND abs(v - mean) / sd > 3 GROUP BY ALL

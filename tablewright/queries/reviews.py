@@ -18,6 +18,7 @@ from tablewright.scratch import scratch_path
 from tablewright.tables import open_table
 
 LANGUAGES = ("en", "es", "fr", "de")
+SENTIMENT_BY_STARS = {"1": "negative", "2": "negative", "3": "neutral", "4": "positive", "5": "positive"}
 
 
 def lexicon_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def whole_text_review_enrichment(spark: SparkSession, data_dir: str) -> DataFram
 
 def review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model's one-sentence summary of each whole review; empty where there is no text or no answer."""
-    reviews, models = distinct_reviews(spark, data_dir, "review_text"), ModelRouter(opening_sentence_summarizer())
+    reviews = distinct_reviews(spark, data_dir, "review_text")
+    models = ModelRouter(opening_sentence_summarizer())
     return enrich_text(reviews, "review_text", models, ["summary"]).drop("review_text")
 
 
@@ -60,21 +62,23 @@ def rating_sentiment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment for every review from its text, learned from star ratings."""
     stars = trim_space(F.col("rating"))
-    label = F.when(stars.isin("4", "5"), "positive").when(stars.isin("1", "2"), "negative").when(stars == "3", "neutral")
+    label = F.create_map(*[F.lit(part) for pair in SENTIMENT_BY_STARS.items() for part in pair])[stars]
     return _learned(distinct_reviews(spark, data_dir, "review_text", "rating"), label)
 
 
 def learned_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """A language for every review, learned from the declared ones, and filled in where those are unusable."""
     declared = F.lower(trim_space(F.col("lang")))
-    labelled = _learned(distinct_reviews(spark, data_dir, "review_text", "lang"), F.when(declared.isin(*LANGUAGES), declared))
+    label = F.when(declared.isin(*LANGUAGES), declared)
+    labelled = _learned(distinct_reviews(spark, data_dir, "review_text", "lang"), label)
     return labelled.withColumn("filled_lang", F.coalesce("label", "predicted"))
 
 
 def learned_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every review, learned from those that a model has already assigned."""
     assigned = latest_answers(open_table(spark, data_dir, "model_calls"), "category", "")
-    return _learned(distinct_reviews(spark, data_dir, "review_text").join(assigned, "review_id", "left"), F.col("category"))
+    reviews = distinct_reviews(spark, data_dir, "review_text").join(assigned, "review_id", "left")
+    return _learned(reviews, F.col("category"))
 
 
 def _enriched(spark: SparkSession, data_dir: str, max_chars: int | None) -> DataFrame:

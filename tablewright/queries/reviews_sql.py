@@ -20,7 +20,8 @@ def labelled(source: str, text: str, label_without_hits: str) -> str:
         FROM hits GROUP BY ALL
     )
     SELECT review_id,
-        CASE WHEN good IS NULL THEN '{label_without_hits}' WHEN good > bad THEN 'positive' WHEN good < bad THEN 'negative'
+        CASE WHEN good IS NULL THEN '{label_without_hits}' WHEN good > bad THEN 'positive'
+            WHEN good < bad THEN 'negative'
              WHEN good = 0 THEN 'neutral' ELSE 'mixed' END AS sentiment_label,
         coalesce((good - bad) / nullif(good + bad, 0), 0) AS sentiment_score, coalesce(named, []) AS entities,
         coalesce(topic, '') AS category, coalesce(tongue, '') AS detected_language

@@ -2,18 +2,23 @@
 
 from tablewright.queries import fragments_sql as sql
 
-CHECK_FAILURES = f"""
-SELECT check_name, column_name, rows_checked, failed_rows, failed_rows = 0 AS passed
-FROM (SELECT count(*) AS rows_checked,
-    unnest(['not_null', 'not_null', 'not_null', 'unique', 'range', 'range', 'total_matches', 'marked_rows']) AS check_name,
-    unnest(['transaction_id', 'txn_date', 'quantity', 'transaction_id', 'quantity', 'unit_price', 'total', '*'])
-        AS column_name,
-    unnest([count(*) - count(transaction_id), count(*) - count(txn_date), count(*) - count(quantity),
-        count(*) - count(DISTINCT [transaction_id]), count(*) FILTER (quantity NOT BETWEEN 0 AND 10000),
-        count(*) FILTER (unit_price NOT BETWEEN 0 AND 100000),
-        count(*) FILTER (abs(total - quantity * unit_price) > 0.01), count(*) FILTER ({sql.INVALID_SALE})]) AS failed_rows
-    FROM store_transactions)
-"""
+_FAILURE_COUNTS = {
+    ("not_null", "transaction_id"): "count(*) - count(transaction_id)",
+    ("not_null", "txn_date"): "count(*) - count(txn_date)",
+    ("not_null", "quantity"): "count(*) - count(quantity)",
+    ("unique", "transaction_id"): "count(*) - count(DISTINCT [transaction_id])",
+    ("range", "quantity"): "count(*) FILTER (quantity NOT BETWEEN 0 AND 10000)",
+    ("range", "unit_price"): "count(*) FILTER (unit_price NOT BETWEEN 0 AND 100000)",
+    ("total_matches", "total"): "count(*) FILTER (abs(total - quantity * unit_price) > 0.01)",
+    ("marked_rows", "*"): f"count(*) FILTER ({sql.INVALID_SALE})",
+}
+
+CHECK_FAILURES = " UNION ALL ".join(
+    f"""SELECT '{check}' AS check_name, '{name}' AS column_name, count(*) AS rows_checked, {failures} AS failed_rows,
+        failed_rows = 0 AS passed
+    FROM store_transactions"""
+    for (check, name), failures in _FAILURE_COUNTS.items()
+)
 
 QUARANTINED_SALES = f"""
 SELECT *, list_filter([
@@ -28,7 +33,8 @@ SELECT rule_name, column_name, if(failed_rows > 0, 'error', 'passed') AS outcome
 FROM (SELECT unnest(['email_shape', 'rating_stars', 'known_language', 'text_length']) AS rule_name,
     unnest(['email', 'rating', 'lang', 'review_text']) AS column_name,
     unnest([count(*) FILTER (NOT regexp_full_match(email, '{sql.EMAIL}')),
-        count(*) FILTER (rating NOT IN ('1', '2', '3', '4', '5')), count(*) FILTER (lang NOT IN ('en', 'es', 'fr', 'de')),
+        count(*) FILTER (rating NOT IN ('1', '2', '3', '4', '5')),
+            count(*) FILTER (lang NOT IN ('en', 'es', 'fr', 'de')),
         count(*) FILTER (length(review_text) NOT BETWEEN 1 AND 5000)]) AS failed_rows
     FROM product_reviews)
 UNION ALL VALUES ('broken_rule', 'rating', 'warning', NULL), ('phone_shape', 'phone', 'skipped', NULL)
@@ -44,7 +50,8 @@ GROUP BY product_id
 """
 
 PASSENGER_OBJECTIONS = """
-SELECT passenger_id, 'implausible_age' AS finding, 'error' AS severity FROM passenger_manifest WHERE age < 0 OR age > 120
+SELECT passenger_id, 'implausible_age' AS finding, 'error' AS severity FROM passenger_manifest
+WHERE age < 0 OR age > 120
 UNION SELECT passenger_id, 'negative_fare', 'error' FROM passenger_manifest WHERE fare < 0
 UNION SELECT passenger_id, 'child_alone', 'warning' FROM passenger_manifest
     WHERE age >= 0 AND age < 12 AND sibsp = 0 AND parch = 0

@@ -75,7 +75,8 @@ def listing_pages(pages: DataFrame, start_suffix: str = "page=1") -> DataFrame:
     starts = fetched.frame.where(F.col("url").endswith(start_suffix))
     reached = starts.select(F.col("url").alias("start_url"), "url", F.lit(1).cast("long").alias("page_no"))
     links = fetched.frame.where(F.isnotnull("next_url")).select("url", F.col("next_url").alias("target"))
-    hops, stride = Staged(links, fetched.rows, fetched.size_bytes, {}), 1
+    hops = Staged(links, fetched.rows, fetched.size_bytes, {})
+    stride = 1
     while True:
         ahead = lookup(reached, hops, ["url"], "inner").select("start_url", "target", F.col("page_no") + stride)
         extended = reached.union(ahead).groupBy("start_url", "url").agg(F.min("page_no").alias("page_no"))

@@ -40,7 +40,8 @@ def read_records(files: DataFrame, columns: Sequence[str], null_tokens: Sequence
     fewer cells than its header; it is kept, without the surplus cells or with nulls for the missing.
     """
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
-    records = _records(_with_header(files).withColumn("positions", positions), "positions", F.size("names").alias("width"))
+    located = _with_header(files).withColumn("positions", positions)
+    records = _records(located, "positions", F.size("names").alias("width"))
     picked = [
         without_null_tokens(F.get("cells", F.get("positions", number)), null_tokens).alias(name)
         for number, name in enumerate(columns)

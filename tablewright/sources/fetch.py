@@ -71,7 +71,8 @@ def _get(url: str, headers: Mapping[str, str], timeout_seconds: float) -> dict:
             request.add_unredirected_header(name, value)
         with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
             body = response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
-            return {**attempt, "content_type": response.headers.get_content_type(), "status_code": response.status or 200, "body": body}
+            content_type = response.headers.get_content_type()
+            return {**attempt, "content_type": content_type, "status_code": response.status or 200, "body": body}
     except HTTPError as error:
         return {**attempt, "content_type": error.headers.get_content_type(), "status_code": error.code}
     except (OSError, HTTPException, ValueError, LookupError):

@@ -37,7 +37,8 @@ def read_workbooks(scans: DataFrame, schema: T.StructType | str, sheet_no: int =
     The first row is the header, matched to the schema by snake_case name. A workbook that cannot be
     read gives one row with its ``error_text`` and does not stop the others.
     """
-    schema, layout = as_schema(schema), to_arrow_schema(as_schema(_SHEET_ROW))
+    schema = as_schema(schema)
+    layout = to_arrow_schema(as_schema(_SHEET_ROW))
     wanted = snake_case_names(schema.names)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +81,8 @@ def _wanted_cells(file: dict, wanted: list[str], sheet_no: int) -> Iterator[dict
 def _sheet_rows(book: zipfile.ZipFile, sheet_no: int) -> Iterator[dict[int, str]]:
     """The sheet's non-empty rows, each from column position to text."""
     sheet = ElementTree.fromstring(book.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[sheet_no]
-    parts = {part.get("Id"): part.get("Target") for part in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
+    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    parts = {link.get("Id"): link.get("Target") for link in links}
     target = parts[{name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]]
     space = sheet.tag.removesuffix("sheet")
     shared = []

@@ -17,13 +17,15 @@ def keep_stock_current(responses: DataFrame, output: str) -> StreamJob:
     never replace newer ones. Responses that failed or cannot be read go to ``bad_responses`` and records
     without an item or warehouse to ``keyless_records``.
     """
-    spark, pages = responses.sparkSession, parse_pages(responses, INVENTORY_RECORD)
+    spark = responses.sparkSession
+    pages = parse_pages(responses, INVENTORY_RECORD)
     has_key = F.isnotnull("item_code") & F.isnotnull("warehouse")
 
     def records(batch: DataFrame) -> DataFrame:
         return page_records(batch, "fetched_at")
 
-    layout, newest = records(pages).schema, ["last_updated", *RECENCY, "record_no"]
+    layout = records(pages).schema
+    newest = ["last_updated", *RECENCY, "record_no"]
     stock = KeyedTable(spark, paths.join(output, "stock"), layout, ["item_code", "warehouse"], newest)
     keyless = BatchTable(spark, paths.join(output, "keyless_records"), layout)
     bad = BatchTable(spark, paths.join(output, "bad_responses"), problem_pages(pages).schema)

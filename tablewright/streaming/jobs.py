@@ -52,7 +52,9 @@ class BatchTable:
     """An appended table with a folder per micro-batch, so that a replayed batch replaces its own rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path, self.schema = spark, path, schema
+        self.spark = spark
+        self.path = path
+        self.schema = schema
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch was stored completely."""
@@ -87,12 +89,15 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def append_to_table(rows: DataFrame, output: str, name: str) -> StreamJob:
     """Append a stream to a Parquet table, exactly once."""
-    spark, path = rows.sparkSession, paths.join(output, name)
+    spark = rows.sparkSession
+    path = paths.join(output, name)
     writer = rows.writeStream.format("parquet").option("path", path)
     return StreamJob(spark, output, writer, partial(read_stored, spark, path, rows.schema))
 
 
-def keep_totals_current(totals: DataFrame, output: str, name: str, keys: Sequence[str], growing: Sequence[str]) -> StreamJob:
+def keep_totals_current(
+    totals: DataFrame, output: str, name: str, keys: Sequence[str], growing: Sequence[str]
+) -> StreamJob:
     """Store a streaming aggregate, writing only the groups that a batch changed.
 
     ``growing`` names counts that never fall, by which a group's newest version is recognized.

@@ -16,7 +16,9 @@ from tablewright.session import concurrently
 from tablewright.streaming.jobs import BatchTable, StreamJob, append_to_table, drop_redeliveries, keep_totals_current
 
 
-def enrich_reviews(reviews: DataFrame, output: str, models: ModelRouter, max_chars: int | None = REQUEST_CHARS) -> StreamJob:
+def enrich_reviews(
+    reviews: DataFrame, output: str, models: ModelRouter, max_chars: int | None = REQUEST_CHARS
+) -> StreamJob:
     """Redact and enrich each new review, appending it to ``enriched_reviews``.
 
     Redelivered reviews are dropped first, so each is paid for once. Only redacted text reaches the model
@@ -37,7 +39,8 @@ def take_in_invoices(scans: DataFrame, output: str, models: ModelRouter) -> Stre
     model about stored files again.
     """
     spark = scans.sparkSession
-    outcome = F.when(F.col("failed"), "failed").when(critical_count(invoice_issues()) > 0, "review").otherwise("accepted")
+    needs_review = critical_count(invoice_issues()) > 0
+    outcome = F.when(F.col("failed"), "failed").when(needs_review, "review").otherwise("accepted")
     extracted = extract_documents(scans.where(is_document()), INVOICE, models).withColumn("outcome", outcome)
     ignored = scans.where(~is_document()).drop("content").withColumn("outcome", F.lit("ignored"))
     every_file = extracted.unionByName(ignored, allowMissingColumns=True)

@@ -27,7 +27,8 @@ from tablewright.streaming.jobs import (
 
 def clean_and_route(sales: DataFrame, output: str) -> StreamJob:
     """Clean and validate each sale, appending it to ``valid`` or to ``quarantine``. The result is both."""
-    spark, failed = sales.sparkSession, F.col(FAILED_COLUMN)
+    spark = sales.sparkSession
+    failed = F.col(FAILED_COLUMN)
     cleaned = clean(sales, deduplicate=False, fill=FILL_VALUES, date_columns=["txn_date"])
     marked = Validation(cleaned, ROW_CHECKS).marked()
     valid, quarantine = (BatchTable(spark, paths.join(output, name), marked.schema) for name in ("valid", "quarantine"))
@@ -35,7 +36,8 @@ def clean_and_route(sales: DataFrame, output: str) -> StreamJob:
         lambda batch, batch_id: valid.write_batch(batch.where(~failed), batch_id),
         lambda batch, batch_id: quarantine.write_batch(batch.where(failed), batch_id),
     )
-    return StreamJob(spark, output, marked.writeStream.foreachBatch(route), lambda: valid.read().union(quarantine.read()))
+    writer = marked.writeStream.foreachBatch(route)
+    return StreamJob(spark, output, writer, lambda: valid.read().union(quarantine.read()))
 
 
 def load_distinct(sales: DataFrame, output: str) -> StreamJob:
@@ -59,12 +61,14 @@ def alert_on_outliers(sales: DataFrame, output: str, z_threshold: float = 3.0) -
     spark = sales.sparkSession
     baseline = measure(spark.read.parquet(paths.require(spark, paths.join(output, "baseline"))))
     judged = sales.select("transaction_id", "product_id", "landed_at", "total")
-    alerts = BatchTable(spark, paths.join(output, "alerts"), f"{judged.schema.toDDL()}, z_score double, severity string")
+    layout = f"{judged.schema.toDDL()}, z_score double, severity string"
+    alerts = BatchTable(spark, paths.join(output, "alerts"), layout)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         score = z_score(F.col("total"), F.col("mean"), F.col("std"))
         far = lookup(batch, baseline, ["product_id"], "inner").where(score > z_threshold)
-        alerts.write_batch(far.select(*batch.columns, score.alias("z_score"), z_severity(score).alias("severity")), batch_id)
+        graded = far.select(*batch.columns, score.alias("z_score"), z_severity(score).alias("severity"))
+        alerts.write_batch(graded, batch_id)
 
     return StreamJob(spark, output, judged.writeStream.foreachBatch(judge), alerts.read)
 
@@ -76,7 +80,8 @@ def monitor_quality(sales: DataFrame, output: str) -> StreamJob:
     """
     fields = [name for name in sales.columns if name != "landed_at"]
     nulls_in_row = sum((F.isnull(column(name)).cast("int") for name in fields), F.lit(0))
-    cells, null_cells = F.count("*") * len(fields), F.sum(nulls_in_row)
+    cells = F.count("*") * len(fields)
+    null_cells = F.sum(nulls_in_row)
     daily = sales.groupBy(utc_date(F.col("landed_at")).alias("landed_day")).agg(
         F.count("*").alias("row_count"),
         null_cells.alias("null_cells"),

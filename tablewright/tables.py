@@ -58,7 +58,8 @@ def open_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     few row groups to occupy half the cores is dealt out over all of them. Any other is left alone.
     """
     reader = spark.read.schema(LAYOUTS[name]) if name in LAYOUTS else spark.read
-    table, cores = reader.parquet(_path(data_dir, name)), spark.sparkContext.defaultParallelism
+    table = reader.parquet(_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
     if not spread or _bytes_per_core(spark, data_dir, name) > _AMPLE_BYTES:
         return table
     if is_tiny(spark, data_dir, name) or 2 * table.select(F.spark_partition_id()).distinct().count() < cores:

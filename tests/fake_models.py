@@ -28,4 +28,6 @@ def logged(provider: Provider, folder: Path) -> tuple[Provider, Callable[[], lis
         (folder / f"{uuid.uuid4()}.prompt").write_text(request.prompt, encoding="utf-8")
         return provider.connect()(request)
 
-    return Provider(provider.name, lambda: client), lambda: [path.read_text("utf-8") for path in folder.glob("*.prompt")]
+    return Provider(provider.name, lambda: client), lambda: [
+        path.read_text("utf-8") for path in folder.glob("*.prompt")
+    ]

@@ -13,7 +13,9 @@ def found(df, **options):
 
 
 def test_an_outlier_among_ten_values_is_caught_by_the_fences_alone(frame):
-    assert found(frame("value int", [10, 11, 12, 10, 11, 13, 12, 10, 11, 1000])) == [("iqr", "value", 1000.0, "warning")]
+    assert found(frame("value int", [10, 11, 12, 10, 11, 13, 12, 10, 11, 1000])) == [
+        ("iqr", "value", 1000.0, "warning")
+    ]
 
 
 def test_a_z_score_outlier_is_not_reported_again_by_the_fences(frame):
@@ -33,7 +35,11 @@ def test_empty_constant_and_textual_tables_have_no_findings(frame):
 
 
 def test_a_business_rule_that_cannot_be_planned_only_warns(frame, caplog):
-    stated = [BusinessRule("typo", "amout > 1"), BusinessRule("syntax", "size >"), BusinessRule("big", "size > 1", "size")]
+    stated = [
+        BusinessRule("typo", "amout > 1"),
+        BusinessRule("syntax", "size >"),
+        BusinessRule("big", "size > 1", "size"),
+    ]
     assert found(frame("size int", [1, 2, None]), business_rules=stated) == [("big", "size", 2.0, "warning")]
     assert "typo" in caplog.text and "syntax" in caplog.text
 
@@ -63,7 +69,11 @@ def test_rows_with_many_gaps_name_their_null_columns(frame):
 def test_dates_are_judged_against_a_given_day(frame):
     df = frame("day string", ["2025-01-10", " 01/12/2025", "2025-02-30", "", None])
     flagged = anomalies.bad_dates(df, "day", F.lit(dt.date(2025, 1, 10)))
-    assert rows(flagged, "day", "problem", "days_ahead") == [("", "invalid", None), (" 01/12/2025", "future", 2), ("2025-02-30", "invalid", None)]
+    assert rows(flagged, "day", "problem", "days_ahead") == [
+        ("", "invalid", None),
+        (" 01/12/2025", "future", 2),
+        ("2025-02-30", "invalid", None),
+    ]
 
 
 def test_screening_counts_nothing_when_the_quartiles_are_equal(frame):

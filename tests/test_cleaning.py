@@ -21,7 +21,9 @@ def test_filling_comes_before_parsing_so_unreadable_values_stay_null(frame):
 
 def test_absent_and_already_typed_columns_are_skipped(frame):
     df = frame("a int", [1])
-    cleaned = cleaning.clean(df, remove_columns=["x"], fill={"x": 0}, number_columns=["x", "a"], date_columns=["x", "a"])
+    cleaned = cleaning.clean(
+        df, remove_columns=["x"], fill={"x": 0}, number_columns=["x", "a"], date_columns=["x", "a"]
+    )
     assert cleaned.dtypes == df.dtypes
 
 
@@ -53,14 +55,19 @@ def test_rejected_values_are_told_apart_from_missing_ones(frame):
 
 
 def test_outlier_removal_drops_nulls_unless_asked_to_keep_them(frame):
-    df = frame("value double, blank double", [(value, None) for value in [1.0, 2.0, 3.0, 4.0, 5.0, 100.0, None, math.nan]])
+    df = frame(
+        "value double, blank double", [(value, None) for value in [1.0, 2.0, 3.0, 4.0, 5.0, 100.0, None, math.nan]]
+    )
     inliers = [(1.0,), (2.0,), (3.0,), (4.0,), (5.0,)]
     assert rows(cleaning.remove_iqr_outliers(df, ["value", "blank", "absent"]), "value") == inliers
     assert rows(cleaning.remove_iqr_outliers(df, ["value"], keep_nulls=True), "value") == [(None,), *inliers]
 
 
 def test_the_kept_row_is_whole_and_independent_of_partitioning(frame):
-    df = frame("key string, note string, seen int", [("a", "z", 1), ("a", None, 1), ("a", "b", 2), (None, "n", 5), (None, "n", 5)])
+    df = frame(
+        "key string, note string, seen int",
+        [("a", "z", 1), ("a", None, 1), ("a", "b", 2), (None, "n", 5), (None, "n", 5)],
+    )
     for layout in (df.coalesce(1), df.repartition(4)):
         assert rows(keep_first(layout, ["key"], ["seen"], "dropped")) == [(None, "n", 5, 1), ("a", None, 1, 2)]
     assert rows(keep_last(df, ["key"], ["seen"])) == [(None, "n", 5), ("a", "b", 2)]

@@ -33,7 +33,9 @@ def parsed(files):
 
 
 def cell(record, position):
-    return record[position] if position is not None and position < len(record) and record[position] not in NULL_TOKENS else None
+    return record[
+        position
+    ] if position is not None and position < len(record) and record[position] not in NULL_TOKENS else None
 
 
 def expected_records(files, columns):
@@ -74,7 +76,12 @@ def landed(duck):
 def awkward_files():
     draw = random.Random(2)
     pieces = ["a", "é😀", ",", "\t", '"', '""', "\n", "\r\n", " ", "\\", "N/A", "", "1", "2.5"]
-    files = [(100, "empty.csv", ""), (101, "blank.csv", "\r\n\n"), (102, "header.csv", "A,B"), (103, "other.xml", "a\n1")]
+    files = [
+        (100, "empty.csv", ""),
+        (101, "blank.csv", "\r\n\n"),
+        (102, "header.csv", "A,B"),
+        (103, "other.xml", "a\n1"),
+    ]
     for file_id in range(60):
         name, separator = draw.choice([("x.csv", ","), ("x.CSV", ","), ("x.tsv", "\t")])
         text = io.StringIO(newline="")
@@ -82,13 +89,16 @@ def awkward_files():
         writer = csv.writer(text, delimiter=separator, lineterminator=draw.choice(["\n", "\r\n"]), quoting=quoting)
         writer.writerow(draw.sample(["A", " b,", "a!", 'C"\n', "備考"], 3))
         for _ in range(draw.randint(0, 6)):
-            writer.writerow(["".join(draw.choices(pieces, k=draw.randint(0, 3))) for _ in range(draw.choice([0, 1, 3, 3, 4]))])
+            writer.writerow(
+                ["".join(draw.choices(pieces, k=draw.randint(0, 3))) for _ in range(draw.choice([0, 1, 3, 3, 4]))]
+            )
         files.append((file_id, name, draw.choice(["", BYTE_ORDER_MARK, "\n"]) + text.getvalue()))
     return files
 
 
 def test_awkward_files_are_read_like_the_csv_module_does(frame, awkward_files):
-    files, columns = frame(FILE, awkward_files), ["a", "b", "c", "a_2", "absent"]
+    files = frame(FILE, awkward_files)
+    columns = ["a", "b", "c", "a_2", "absent"]
     assert_same_rows(delimited.read_records(files, columns), expected_records(awkward_files, columns))
     assert_same_rows(delimited.column_types(files), expected_types(awkward_files))
 
@@ -97,16 +107,25 @@ def test_very_long_cells_and_broken_quoting_do_not_fail(frame):
     long_cell = 'say "x",\n' * 100_000
     quoted = long_cell.replace('"', '""')
     files = frame(FILE, [(1, "a.csv", f'a,b\n"{quoted}",1'), (2, "b.csv", 'a,b\n5" nail,2\n"open,3\nlast,4\n')])
-    assert rows(delimited.read_records(files, ["a", "b"]), "b", "a") == [("1", long_cell), ("2", '5" nail'), ("3", '"open'), ("4", "last")]
+    assert rows(delimited.read_records(files, ["a", "b"]), "b", "a") == [
+        ("1", long_cell),
+        ("2", '5" nail'),
+        ("3", '"open'),
+        ("4", "last"),
+    ]
 
 
 def test_landed_records(spark, data_dir, landed):
-    assert_same_rows(landed_files.ingest_delimited_files(spark, data_dir), expected_records(landed, as_schema(SALE).names))
+    assert_same_rows(
+        landed_files.ingest_delimited_files(spark, data_dir), expected_records(landed, as_schema(SALE).names)
+    )
 
 
 def test_landed_headers(spark, data_dir, landed):
     expected = [
-        (file_id, number, *names) for file_id, header, _ in parsed(landed) for number, names in enumerate(zip(header, snake_case_names(header)))
+        (file_id, number, *names) for file_id, header, _ in parsed(landed) for number, names in enumerate(
+            zip(header, snake_case_names(header))
+        )
     ]
     assert_same_rows(landed_files.normalize_header_names(spark, data_dir), expected)
 
@@ -117,26 +136,42 @@ def test_landed_column_types(spark, data_dir, landed):
 
 
 def test_landed_files_combine_without_losing_a_value(spark, data_dir, landed):
-    by_name, total = defaultdict(list), sum(len(records) for _, _, records in parsed(landed))
+    by_name = defaultdict(list)
+    total = sum(len(records) for _, _, records in parsed(landed))
     for _, _, name, kind, filled in expected_types(landed):
         by_name[name].append((kind, filled))
     expected = []
     for name, seen in by_name.items():
-        kinds, filled = {kind for kind, count in seen if count}, sum(count for _, count in seen)
+        kinds = {kind for kind, count in seen if count}
+        filled = sum(count for _, count in seen)
         unified = "double" if kinds == {"bigint", "double"} else kinds.pop() if len(kinds) == 1 else "string"
         expected.append((name, unified, len(seen), filled, total - filled))
     assert_same_rows(landed_files.union_drifted_files(spark, data_dir), expected)
 
 
 def test_a_folder_is_taken_in_with_its_reports(spark, tmp_path):
-    folder, output = tmp_path / "landing zone", OutputFolder(spark, tmp_path / "out")
+    folder = tmp_path / "landing zone"
+    output = OutputFolder(spark, tmp_path / "out")
     folder.mkdir()
-    contents = {"a+b 1%.csv": "File Id,Qty\n1,2\n3\n", "é.tsv": "QTY\tragged\n0.5\tx\n", "empty.xml": "", "c.xml": "<a/>"}
+    contents = {
+        "a+b 1%.csv": "File Id,Qty\n1,2\n3\n",
+        "é.tsv": "QTY\tragged\n0.5\tx\n",
+        "empty.xml": "",
+        "c.xml": "<a/>",
+    }
     for name, content in contents.items():
         (folder / name).write_text(content, encoding="utf-8")
-    assert rows(take_in_delimited(spark, folder, ["qty"], output.root), "qty", "ragged") == [(None, True), ("0.5", False), ("2", False)]
+    assert rows(take_in_delimited(spark, folder, ["qty"], output.root), "qty", "ragged") == [
+        (None, True),
+        ("0.5", False),
+        ("2", False),
+    ]
     assert rows(output.report("unsupported_files"), "file_name") == [("c.xml",), ("empty.xml",)]
     assert rows(output.report("ragged_records"), "records", "ragged_records") == [(1, 0), (2, 1)]
-    assert rows(combine_drifted(spark, folder, output.root)) == [("file_id", "bigint", 1, 2, 1), ("qty", "double", 2, 2, 1), ("ragged", "string", 1, 1, 2)]
+    assert rows(combine_drifted(spark, folder, output.root)) == [
+        ("file_id", "bigint", 1, 2, 1),
+        ("qty", "double", 2, 2, 1),
+        ("ragged", "string", 1, 1, 2),
+    ]
     with pytest.raises(FileNotFoundError):
         take_in_delimited(spark, tmp_path / "nowhere", ["qty"], output.root)

@@ -32,7 +32,15 @@ def test_white_space_is_exactly_the_unicode_property():
 
 
 def test_trimming_removes_only_outer_white_space(check):
-    cases = {f"{WHITE_SPACE}a  é{WHITE_SPACE}": "a  é", "à": "à", "😀\t": "😀", " ": "", "": "", "\x1fa": "\x1fa", None: None}
+    cases = {
+        f"{WHITE_SPACE}a  é{WHITE_SPACE}": "a  é",
+        "à": "à",
+        "😀\t": "😀",
+        " ": "",
+        "": "",
+        "\x1fa": "\x1fa",
+        None: None,
+    }
     cases |= {text: "x" for space in WHITE_SPACE for text in (f"{space}x", f"x{space}")}
     check(trim_space, cases)
     check(is_padded, {text: None if text is None else text != trimmed for text, trimmed in cases.items()})
@@ -44,8 +52,19 @@ def test_only_plain_numbers_are_parsed(check):
 
 
 def test_only_real_dates_in_the_exact_formats_are_parsed(check):
-    accepted = dict.fromkeys(["2024-02-29", "02/29/2024", "29-Feb-2024", "29-FEB-2024", "29-feb-2024"], dt.date(2024, 2, 29))
-    rejected = ["2025-02-30", "2025-3-7", "2025", "13/01/2025", "31-Foo-2025", "2025-01-01 10:00", "0000-01-01", "2025-01-01\n"]
+    accepted = dict.fromkeys(
+        ["2024-02-29", "02/29/2024", "29-Feb-2024", "29-FEB-2024", "29-feb-2024"], dt.date(2024, 2, 29)
+    )
+    rejected = [
+        "2025-02-30",
+        "2025-3-7",
+        "2025",
+        "13/01/2025",
+        "31-Foo-2025",
+        "2025-01-01 10:00",
+        "0000-01-01",
+        "2025-01-01\n",
+    ]
     check(parse_date, {**accepted, **dict.fromkeys([*rejected, "", None])})
     check(lambda text: parse_date(text, ["dd.MM.yyyy"]), {"07.03.2025": dt.date(2025, 3, 7), "2025-03-07": None})
 
@@ -53,10 +72,13 @@ def test_only_real_dates_in_the_exact_formats_are_parsed(check):
 def test_calendar_functions_ignore_the_session_time_zone(spark):
     with overridden(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         times = spark.sql(
-            "SELECT TIMESTAMP '2025-06-30 23:59:59.5Z' AS instant, TIMESTAMP_NTZ '2025-06-30 23:59:59.5' AS wall, DATE '1970-01-02' AS day"
+            "SELECT TIMESTAMP '2025-06-30 23:59:59.5Z' AS instant, "
+            "TIMESTAMP_NTZ '2025-06-30 23:59:59.5' AS wall, DATE '1970-01-02' AS day"
         )
         day, month = times.select(utc_date(F.col("instant")), utc_month(F.col("instant"))).first()
-        instant, wall, second_day = times.select(*[epoch_micros(F.col(f.name), f.dataType) for f in times.schema]).first()
+        instant, wall, second_day = times.select(
+            *[epoch_micros(F.col(f.name), f.dataType) for f in times.schema]
+        ).first()
     assert (day, month) == (dt.date(2025, 6, 30), "2025-06")
     assert instant == wall and second_day == 86_400_000_000
 
@@ -67,7 +89,13 @@ def test_json_must_be_one_whole_value(check):
 
 
 def test_code_fences_are_removed(check):
-    cases = {" ```json\n[1]\n``` bye": "[1]\n", "```\n[1]": "[1]", '```\n"```"\n```': '"```"\n', "```[1]```": "", "[1] ```": "[1] ```"}
+    cases = {
+        " ```json\n[1]\n``` bye": "[1]\n",
+        "```\n[1]": "[1]",
+        '```\n"```"\n```': '"```"\n',
+        "```[1]```": "",
+        "[1] ```": "[1] ```",
+    }
     check(json_values.strip_fence, cases)
 
 
@@ -77,7 +105,10 @@ def test_json_values_keep_their_own_types(check):
 
     check(read(json_values.as_text), {'"7"': "7", '""': "", "7": None, "true": None, "null": None, '["7"]': None})
     check(read(json_values.as_integer), {"7": 7, "7.0": None, "7e0": None, '"7"': None, "true": None, str(2**63): None})
-    check(read(json_values.as_number), {"7": 7.0, "28.49": 28.49, "1e2": 100.0, str(2**70): 2.0**70, '"7"': None, "true": None})
+    check(
+        read(json_values.as_number),
+        {"7": 7.0, "28.49": 28.49, "1e2": 100.0, str(2**70): 2.0**70, '"7"': None, "true": None},
+    )
     check(read(json_values.as_number_or_numeric_text), {'"7.5"': 7.5, "7": 7.0, '"high"': None})
     check(read(json_values.is_object), {"{}": True, "[]": False, '"{}"': False, "null": False, None: False})
 
@@ -98,24 +129,43 @@ def test_a_column_gets_the_first_type_that_all_cells_fit(frame):
         ("TRUE", "false"): "boolean",
         ("2024-02-29",): "date",
         ("2025-01-01 23:59:59", "2025-01-01T00:00:00"): "timestamp",
-        **dict.fromkeys([("1", "true"), ("3d",), (" 1",), ("2025-02-30",), ("2025-01-01 24:00:00",), (None,)], "string"),
+        **dict.fromkeys(
+            [("1", "true"), ("3d",), (" 1",), ("2025-02-30",), ("2025-01-01 24:00:00",), (None,)], "string"
+        ),
     }
-    cells = frame("number int, cell string", [(number, cell) for number, values in enumerate(columns) for cell in values])
+    cells = frame(
+        "number int, cell string", [(number, cell) for number, values in enumerate(columns) for cell in values]
+    )
     inferred = cells.groupBy("number").agg(inferred_type(fitting_types(F.col("cell"))))
     assert dict(inferred.collect()) == dict(enumerate(columns.values()))
 
 
 @pytest.mark.parametrize(
     ("types", "widest"),
-    [(["date", "date"], "date"), (["int", "bigint"], "bigint"), (["bigint", "double"], "double"), (["bigint", "date"], "string"), ([], "string")],
+    [
+        (["date", "date"], "date"),
+        (["int", "bigint"], "bigint"),
+        (["bigint", "double"], "double"),
+        (["bigint", "date"], "string"),
+        ([], "string"),
+    ],
 )
 def test_types_widen_without_losing_values(types, widest):
     assert widest_type(types) == widest
 
 
 def test_media_type_follows_the_leading_bytes(check):
-    known = {b"\x89PNG\r\n\x1a\n..": "image/png", b"\xff\xd8": "image/jpeg", b"GIF89a": "image/gif", b"RIFF\n\0\0\0WEBP": "image/webp"}
-    check(media_type, {**known, b"%PDF-1.5": "application/pdf", b"RIFF0000WAVE": None, b"\x89PNG": None, b"": None}, "binary")
+    known = {
+        b"\x89PNG\r\n\x1a\n..": "image/png",
+        b"\xff\xd8": "image/jpeg",
+        b"GIF89a": "image/gif",
+        b"RIFF\n\0\0\0WEBP": "image/webp",
+    }
+    check(
+        media_type,
+        {**known, b"%PDF-1.5": "application/pdf", b"RIFF0000WAVE": None, b"\x89PNG": None, b"": None},
+        "binary",
+    )
 
 
 def test_suffix_must_end_the_name(check):

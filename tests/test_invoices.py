@@ -24,9 +24,23 @@ def extract(frame, contents, schema=INVOICE):
 
 
 def test_absent_fields_take_their_defaults(frame):
-    reply = '```json\n{"vendor_name": " Acmé", "total": "12.5", "stamp": 1, "line_items": [{"description": "Nail"}]}\n```'
-    read = extract(frame, {"full": scan(reply), "bare": scan({})})
-    assert read["full"][1:-1] == (False, " Acmé", "", "", "", "", [("Nail", 1.0, 0.0, 0.0)], 0.0, 0.0, 12.5, "USD", "", None)
+    stated = {"vendor_name": " Acmé", "total": "12.5", "stamp": 1, "line_items": [{"description": "Nail"}]}
+    read = extract(frame, {"full": scan(f"```json\n{json.dumps(stated, ensure_ascii=False)}\n```"), "bare": scan({})})
+    assert read["full"][1:-1] == (
+        False,
+        " Acmé",
+        "",
+        "",
+        "",
+        "",
+        [("Nail", 1.0, 0.0, 0.0)],
+        0.0,
+        0.0,
+        12.5,
+        "USD",
+        "",
+        None,
+    )
     assert read["bare"].line_items == [] and read["full"].tokens_used > 0
 
 
@@ -54,7 +68,10 @@ def test_the_caller_chooses_the_record_schema(frame):
 
 
 def test_cross_checks(frame):
-    layout = f"id string, vendor_name string, invoice_number string, line_items array<{LINE_ITEM.simpleString()}>, subtotal double, tax double, total double"
+    layout = (
+        f"id string, vendor_name string, invoice_number string, line_items array<{LINE_ITEM.simpleString()}>, "
+        "subtotal double, tax double, total double"
+    )
     invoices = [
         ("fine", "V", "1", [("a", 2.0, 5.0, 10.0), ("b", None, 3.0, 3.005)], 13.0, 1.0, 14.0),
         ("no lines", " ", "2", [], 13.0, -1.0, 99.0),
@@ -78,16 +95,29 @@ def test_flattening_tells_null_from_empty(frame):
 
 
 def test_totals_have_an_overall_row_even_without_invoices(frame):
-    invoices = frame("currency string, total double, error_text string", [(" eur", 2.0, None), ("EUR", float("nan"), None), (None, None, "torn")])
-    assert rows(totals_by_currency(invoices)) == [(False, "", 1, 1, *[None] * 4), (False, "EUR", 2, 0, *[2.0] * 4), (True, "ALL", 3, 1, *[2.0] * 4)]
+    invoices = frame(
+        "currency string, total double, error_text string",
+        [(" eur", 2.0, None), ("EUR", float("nan"), None), (None, None, "torn")],
+    )
+    assert rows(totals_by_currency(invoices)) == [
+        (False, "", 1, 1, *[None] * 4),
+        (False, "EUR", 2, 0, *[2.0] * 4),
+        (True, "ALL", 3, 1, *[2.0] * 4),
+    ]
     assert rows(totals_by_currency(invoices.limit(0))) == [(True, "ALL", 0, 0, *[None] * 4)]
 
 
 def test_the_job_loads_a_folder_and_reports_failures_and_issues(spark, tmp_path):
-    folder, output = tmp_path / "scans", OutputFolder(spark, tmp_path / "out")
+    folder = tmp_path / "scans"
+    output = OutputFolder(spark, tmp_path / "out")
     folder.mkdir()
     good = scan({"vendor_name": " Acme ", "invoice_number": "7", "total": 5})
-    for name, content in {"a.png": good, "b.jpg": scan({"vendor_name": "V", "invoice_number": "8"}), "c.png": b"", "d.PNG": good}.items():
+    for name, content in {
+        "a.png": good,
+        "b.jpg": scan({"vendor_name": "V", "invoice_number": "8"}),
+        "c.png": b"",
+        "d.PNG": good,
+    }.items():
         (folder / name).write_bytes(content)
 
     loaded = run_invoice_job(spark, folder, output.root, ModelRouter(embedded_record_reader()))

@@ -27,7 +27,9 @@ def test_steps_are_recorded_with_rows_and_changed_columns(spark, frame, output):
         run.step("unused", "transform", lambda df: df.where("odd > 5"), df)
         run.step("save", "load", lambda df: output.export(df, "odd.csv"), df)
 
-    assert rows(stored_steps(output), "step_no", "step_name", "rows_in", "rows_out", "columns_added", "columns_removed") == [
+    assert rows(
+        stored_steps(output), "step_no", "step_name", "rows_in", "rows_out", "columns_added", "columns_removed"
+    ) == [
         (1, "read", 0, 10, ["id"], []),
         (2, "parity", 10, 2, ["odd"], ["id"]),
         (3, "unused", 2, 0, [], []),
@@ -36,7 +38,9 @@ def test_steps_are_recorded_with_rows_and_changed_columns(spark, frame, output):
     changes = [("id", "parity", "removed"), ("id", "read", "added"), ("odd", "parity", "added")]
     assert rows(lineage(stored_steps(output)), "column_name", "step_name", "change_kind") == changes
     no_calls = frame("call_id long, run_id long, input_tokens long, output_tokens long, error_text string", [])
-    assert rows(totals_per_run(stored_steps(output), no_calls), "run_status", "step_count", "rows_processed", "call_count") == [("completed", 4, 2, 0)]
+    assert rows(
+        totals_per_run(stored_steps(output), no_calls), "run_status", "step_count", "rows_processed", "call_count"
+    ) == [("completed", 4, 2, 0)]
 
 
 def test_counting_rows_does_not_read_the_source_again(spark, output):

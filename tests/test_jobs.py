@@ -53,7 +53,13 @@ def landed(tmp_path):
 @pytest.fixture
 def sales(spark):
     def build(*changes):
-        typical = {"transaction_id": "T1", "txn_date": "2025-01-01", "quantity": 1, "unit_price": 2.0, "landed_at": NOON}
+        typical = {
+            "transaction_id": "T1",
+            "txn_date": "2025-01-01",
+            "quantity": 1,
+            "unit_price": 2.0,
+            "landed_at": NOON,
+        }
         return from_records(spark, [typical | change for change in changes], LANDED_SALE)
 
     return build
@@ -62,15 +68,27 @@ def sales(spark):
 def test_the_sales_job_runs_from_the_command_line_and_a_rerun_adds_nothing(landed, output, capsys):
     for _ in range(2):
         assert main(["sales", "--sales", landed("sales.csv", SALES_CSV), "--output", output.root]) == 0
-    assert rows(output.warehouse.table("sales_transactions"), "transaction_id", "salesperson", "notes", "validation_failed", "anomaly_flag") == [
+    assert rows(
+        output.warehouse.table("sales_transactions"),
+        "transaction_id",
+        "salesperson",
+        "notes",
+        "validation_failed",
+        "anomaly_flag",
+    ) == [
         ("T1", "Ada", "left at door,\nring twice", False, "normal"),
         ("T2", "Unknown", "", True, "anomaly"),
         ("T3", "Bo", "", False, "normal"),
     ]
     assert ("total_matches", 1) in rows(output.report("sales_transactions_validation"), "check_name", "failed_rows")
-    assert rows(output.report("sales_transactions_anomalies"), "transaction_id", "column_name") == [("T2", "quantity"), ("T2", "total")]
+    assert rows(output.report("sales_transactions_anomalies"), "transaction_id", "column_name") == [
+        ("T2", "quantity"),
+        ("T2", "total"),
+    ]
     written = {name for (name,) in rows(output.contents().where("size_kb > 0"), "name")}
-    assert {f"sales_transactions{ending}" for ending in (".parquet", "_anomalies.csv", "_profile", "_quality")} <= written
+    assert {
+        f"sales_transactions{ending}" for ending in (".parquet", "_anomalies.csv", "_profile", "_quality")
+    } <= written
 
     main(["sql", "--output", output.root, "SELECT concat('rows: ', count(*)) FROM sales_transactions"])
     assert "rows: 3" in capsys.readouterr().out
@@ -78,23 +96,45 @@ def test_the_sales_job_runs_from_the_command_line_and_a_rerun_adds_nothing(lande
 
 def test_the_open_data_job_fills_ages_and_outlasts_a_model_outage(spark, landed, output):
     lines = [f"{number},1,3,Name {number},{20 + number},{10 + number}" for number in range(1, 11)]
-    source = landed("passengers.csv", "\n".join(["Passenger Id,Survived,Pclass,Full Name,Age,Fare", *lines, "11,,3,Name 11,NA,900"]))
+    source = landed(
+        "passengers.csv", "\n".join(["Passenger Id,Survived,Pclass,Full Name,Age,Fare", *lines, "11,,3,Name 11,NA,900"])
+    )
     loaded = run_open_data_job(spark, source, output.root, ModelRouter(unavailable()))
-    assert rows(loaded.where("validation_failed"), "passenger_id", "age", "embarked", "anomaly_flag") == [(11, 25.5, "Unknown", "flagged")]
-    assert rows(output.report(RUN_REPORT), "rows_loaded", "rows_failed", "rows_flagged", "anomaly_count") == [(11, 1, 1, 1)]
-    assert rows(output.report("open_data_model_calls"), "task") == [("anomaly_explanation",), ("profiling",), ("quality_scoring",)]
+    assert rows(loaded.where("validation_failed"), "passenger_id", "age", "embarked", "anomaly_flag") == [
+        (11, 25.5, "Unknown", "flagged")
+    ]
+    assert rows(
+        output.report(RUN_REPORT), "rows_loaded", "rows_failed", "rows_flagged", "anomaly_count"
+    ) == [(11, 1, 1, 1)]
+    assert rows(output.report("open_data_model_calls"), "task") == [
+        ("anomaly_explanation",),
+        ("profiling",),
+        ("quality_scoring",),
+    ]
 
 
 def test_the_reviews_job_enriches_only_redacted_text(spark, frame, landed, output, tmp_path):
     lexicon = frame("term string, kind string, tag string", [("great", "sentiment", "positive")])
     analyst, prompts = logged(offline.lexicon_analyst(lexicon), tmp_path)
-    loaded = run_reviews_job(spark, landed("reviews.csv", REVIEWS_CSV), output.root, ModelRouter(analyst), ModelRouter(offline.name_spotter()))
-    assert rows(loaded, "review_id", "customer_name", "email", "review_text", "lang", "sentiment_label", "consistency_flag") == [
+    loaded = run_reviews_job(
+        spark,
+        landed("reviews.csv", REVIEWS_CSV),
+        output.root,
+        ModelRouter(analyst),
+        ModelRouter(offline.name_spotter()),
+    )
+    assert rows(
+        loaded, "review_id", "customer_name", "email", "review_text", "lang", "sentiment_label", "consistency_flag"
+    ) == [
         ("NA", "***", "***", "Great lamp.\nCall ***", "en", "positive", "inconsistent"),
         ("R2", None, None, "", "unknown", "unknown", "consistent"),
     ]
     assert prompts() and not any("4477" in prompt or "Ada" in prompt for prompt in prompts())
-    assert rows(output.report("review_personal_data")) == [("customer_name", "person", 1), ("email", "email", 1), ("review_text", "phone", 1)]
+    assert rows(output.report("review_personal_data")) == [
+        ("customer_name", "person", 1),
+        ("email", "email", 1),
+        ("review_text", "phone", 1),
+    ]
     assert rows(output.report("review_conflicts"), "review_id", "conflict") == [("NA", "low_rating_positive")]
     assert set(rows(output.report("review_model_calls"), "task")) == {("enrichment",), ("pii_detection",)}
 
@@ -119,7 +159,11 @@ def test_a_failed_job_does_not_stop_the_later_ones(spark, frame, landed, output,
         (3, "multi_source_integration_job", "OK", 3),
     ]
     assert rows(output.report("outputs").where("kind = 'tables'"), "name") == [("integrated_data",)]
-    assert rows(output.warehouse.table("integrated_data"), "transaction_id", "product_name") == [("T1", "Lamp"), ("T2", "Lamp"), ("T3", None)]
+    assert rows(output.warehouse.table("integrated_data"), "transaction_id", "product_name") == [
+        ("T1", "Lamp"),
+        ("T2", "Lamp"),
+        ("T3", None),
+    ]
     assert ("item_code", "product_id") in rows(output.report("inventory_mapping"), "source_column", "target_column")
 
 

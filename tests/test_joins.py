@@ -20,7 +20,9 @@ def test_lookup_equals_a_plain_join(frame, either_join, how):
 
 
 def test_lookup_can_match_null_keys(frame, either_join):
-    joined = lookup(frame("key int", [None] * 20), frame("key bigint, label string", [(None, "N")]), ["key"], nulls_match=True)
+    joined = lookup(
+        frame("key int", [None] * 20), frame("key bigint, label string", [(None, "N")]), ["key"], nulls_match=True
+    )
     assert rows(joined) == [(None, "N")] * 20
 
 
@@ -34,7 +36,8 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, no_broadcasts):
 
 
 def test_the_monthly_sales_statement_lets_spark_split_a_busy_product(spark, no_broadcasts, tmp_path):
-    warehouse, numbers = Warehouse(spark, tmp_path), spark.range(0, 90_000, numPartitions=8)
+    warehouse = Warehouse(spark, tmp_path)
+    numbers = spark.range(0, 90_000, numPartitions=8)
     sold = ["string(id) AS customer_id", "id AS quantity", "1D AS total", "timestamp_seconds(id) AS landed_at"]
     warehouse.load(numbers.selectExpr("string(if(id % 3 = 0, 0, id)) AS product_id", *sold), "sales")
     warehouse.load(numbers.selectExpr("string(id) AS product_id", "'tools' AS category"), "catalog")
@@ -51,7 +54,9 @@ def test_the_monthly_sales_statement_lets_spark_split_a_busy_product(spark, no_b
 
 def test_details_never_multiply_or_drop_facts(frame):
     sales = frame("product_id string, category string", [("p", "own"), ("p", "own"), ("q", None), (None, None)])
-    catalog = frame("product_id string, name string, category string", [("p", None, "a"), ("p", "Lamp", "z"), (None, "?", "?")])
+    catalog = frame(
+        "product_id string, name string, category string", [("p", None, "a"), ("p", "Lamp", "z"), (None, "?", "?")]
+    )
     merged = attach_details(sales, catalog, "product_id", ["name", "category", "absent"])
     assert merged.columns == ["product_id", "category", "name", "category_product"]
     assert rows(merged, "name", "category_product") == [(None, None), (None, None), ("Lamp", "z"), ("Lamp", "z")]
@@ -86,7 +91,17 @@ def test_components_match_label_propagation(frame, links_per_task):
 def test_rings_follow_chains_of_long_texts_only(frame, either_join):
     posts = frame(
         "account string, text string",
-        [("é", "first"), ("b", "first"), ("b", "second"), ("c", "second"), ("c", None), ("c", "hi"), ("d", "hi"), ("e", "third"), ("e", "third")],
+        [
+            ("é", "first"),
+            ("b", "first"),
+            ("b", "second"),
+            ("c", "second"),
+            ("c", None),
+            ("c", "hi"),
+            ("d", "hi"),
+            ("e", "third"),
+            ("e", "third"),
+        ],
     )
     rings = find_rings(posts, F.col("account"), F.col("text"), min_length=5)
     assert rows(rings) == [("b", "b", 3, 2), ("c", "b", 3, 3), ("é", "b", 3, 1)]

@@ -27,9 +27,16 @@ DEFAULTS = ("unknown", 0.0, [], "", "")
 
 
 def test_the_preferred_provider_is_tried_first_and_failures_keep_their_rows(frame):
-    first, second = offline.digest_provider("first", lambda p: "1" in p), offline.digest_provider("second", lambda p: "2" in p)
-    answered = ModelRouter(first, second, preferred="second").complete(frame("p string", ["", "2", "12"]), "t", F.col("p"))
-    assert rows(answered, "p", "_call.provider", "_call.attempts") == [("", "second", 1), ("12", None, 2), ("2", "first", 2)]
+    first = offline.digest_provider("first", lambda p: "1" in p)
+    second = offline.digest_provider("second", lambda p: "2" in p)
+    answered = ModelRouter(first, second, preferred="second").complete(
+        frame("p string", ["", "2", "12"]), "t", F.col("p")
+    )
+    assert rows(answered, "p", "_call.provider", "_call.attempts") == [
+        ("", "second", 1),
+        ("12", None, 2),
+        ("2", "first", 2),
+    ]
     assert rows(answered.where("_call.error_text LIKE 'second: %; first: %'"), "p") == [("12",)]
 
 
@@ -56,7 +63,8 @@ def test_requests_are_retried_and_concurrent_answers_keep_their_order():
 
 def test_each_text_is_sent_once_in_bounded_batches(spark, frame, tmp_path):
     provider, prompts = logged(offline.item_provider("echo", lambda item: {"summary": item["text"]}), tmp_path)
-    texts, models = [f'"{number}\n' + "é" * 600 for number in range(25)], ModelRouter(provider)
+    texts = [f'"{number}\n' + "é" * 600 for number in range(25)]
+    models = ModelRouter(provider)
     enriched = enrich_text(frame("text string", [*texts, None]).coalesce(1), "text", models, ["summary"])
     assert rows(enriched) == rows(enriched) == [(None, ""), *sorted(zip(texts, texts))]
     assert sorted(len(json.loads(prompt)) for prompt in prompts()) == [5, 10, 10]
@@ -67,7 +75,10 @@ def test_each_text_is_sent_once_in_bounded_batches(spark, frame, tmp_path):
 @pytest.mark.parametrize(
     ("reply", "categories"),
     [
-        ('```json\n{"results": [{"id": 2, "category": "c"}, {"id": "0", "category": {"label": "a"}}]}\n```', ["a", "", "c"]),
+        (
+            '```json\n{"results": [{"id": 2, "category": "c"}, {"id": "0", "category": {"label": "a"}}]}\n```',
+            ["a", "", "c"],
+        ),
         ('[{"category": "a"}, null, {"category": "c", "sentiment": {"score": NaN}}]', ["a", "", "c"]),
         ('[{"category": "a"}, {"category": "c"}]', ["", "", ""]),
         ("Sorry, I cannot help with that.", ["", "", ""]),
@@ -79,7 +90,8 @@ def test_a_missing_result_never_shifts_the_others(frame, reply, categories):
 
 
 def test_enrichment_survives_an_outage_but_not_a_wrong_argument(frame):
-    df, models = frame("text string", ["a"]), ModelRouter(unavailable())
+    df = frame("text string", ["a"])
+    models = ModelRouter(unavailable())
     assert rows(enrich_text(df, "text", models)) == [("a", *DEFAULTS)]
     with pytest.raises(ValueError, match="body"):
         enrich_text(df, "body", models)
@@ -88,7 +100,11 @@ def test_enrichment_survives_an_outage_but_not_a_wrong_argument(frame):
 
 
 def test_logged_replies_are_read_field_by_field(frame):
-    good = {"sentiment": {"label": "positive", "score": "0.5"}, "entities": [{"text": "Acme"}, "x", {"text": 1}], "language": "en"}
+    good = {
+        "sentiment": {"label": "positive", "score": "0.5"},
+        "entities": [{"text": "Acme"}, "x", {"text": 1}],
+        "language": "en",
+    }
     mistyped = {"sentiment": "positive", "entities": {"text": "Acme"}, "category": {"label": "price"}, "language": 7}
     logged_calls = [
         (1, ["a", "b", "c"], json.dumps({"results": [good, mistyped]})),
@@ -103,18 +119,30 @@ def test_logged_replies_are_read_field_by_field(frame):
         ("b", True, "unknown", 0.0, [], "price", ""),
         *[(review_id, False, *DEFAULTS) for review_id in "cde"],
     ]
-    assert rows(call_log.damaged_replies(calls), "call_id", "problem") == [(1, "wrong_length"), (2, "wrong_length"), (3, "unreadable")]
+    assert rows(call_log.damaged_replies(calls), "call_id", "problem") == [
+        (1, "wrong_length"),
+        (2, "wrong_length"),
+        (3, "unreadable"),
+    ]
 
 
 def test_the_cache_pays_once_per_key_and_never_stores_a_failure(spark, frame, tmp_path):
     provider, prompts = logged(offline.digest_provider(refuses=lambda prompt: prompt == "bad"), tmp_path)
     asked = [(1, None, "a", None, None), (2, None, "a", "", 0.0), (3, "", "a", "", 0.0), (4, "m", "bad", "", 0.0)]
-    requests, cache = frame(REQUEST, asked), ResponseCache(spark, tmp_path / "cache")
+    requests = frame(REQUEST, asked)
+    cache = ResponseCache(spark, tmp_path / "cache")
 
     first = cache.complete(requests, ModelRouter(provider))
     second = ResponseCache(spark, tmp_path / "cache").complete(requests, ModelRouter(provider))
-    assert rows(first.answers, "id", "from_cache", "same_key_requests") == [(1, False, 2), (2, False, 2), (3, False, 1), (4, False, 1)]
-    assert rows(second.answers.where("from_cache"), "id", "content") == rows(first.answers.where("error_text IS NULL"), "id", "content")
+    assert rows(first.answers, "id", "from_cache", "same_key_requests") == [
+        (1, False, 2),
+        (2, False, 2),
+        (3, False, 1),
+        (4, False, 1),
+    ]
+    assert rows(second.answers.where("from_cache"), "id", "content") == rows(
+        first.answers.where("error_text IS NULL"), "id", "content"
+    )
     assert (first.requests_sent, second.requests_sent, second.cache_size) == (3, 1, 2)
     assert sorted(prompts()) == ["a", "a", "bad", "bad"]
     cache.clear()
@@ -124,9 +152,24 @@ def test_the_cache_pays_once_per_key_and_never_stores_a_failure(spark, frame, tm
 def test_the_longest_literal_prefix_sets_the_price(frame):
     rules = [("p", "m-5-lite", 1.0, 1.0), ("p", "", 100.0, 100.0), ("p", "m-5", 10.0, 20.0), ("p", "m_4", 7.0, 7.0)]
     prices = frame("provider string, model_prefix string, input_usd double, output_usd double", rules)
-    made = [("p", "m-5-lite-2", 10**6, None, 10.0), ("p", "m-5", 10**6, 10**6, None), ("p", "m-4", 10**6, 0, 30.0), ("p", None, 0, 0, None), ("local", "m-5", 9, 9, None)]
-    priced = price_calls(frame("provider string, model_name string, input_tokens long, output_tokens long, latency_ms double", made), prices)
-    assert rows(priced, "model_prefix", "cost_usd") == [(None, 0.0), ("", 0.0), ("", 100.0), ("m-5", 30.0), ("m-5-lite", 1.0)]
+    made = [
+        ("p", "m-5-lite-2", 10**6, None, 10.0),
+        ("p", "m-5", 10**6, 10**6, None),
+        ("p", "m-4", 10**6, 0, 30.0),
+        ("p", None, 0, 0, None),
+        ("local", "m-5", 9, 9, None),
+    ]
+    priced = price_calls(
+        frame("provider string, model_name string, input_tokens long, output_tokens long, latency_ms double", made),
+        prices,
+    )
+    assert rows(priced, "model_prefix", "cost_usd") == [
+        (None, 0.0),
+        ("", 0.0),
+        ("", 100.0),
+        ("m-5", 30.0),
+        ("m-5-lite", 1.0),
+    ]
     usage = rows(usage_by_provider(priced), "provider", "call_count", "cost_usd", "avg_latency_ms")
     assert usage == [("TOTAL", 5, 131.0, 20.0), ("local", 1, 0.0, 0.0), ("p", 4, 131.0, 20.0)]
     assert rows(usage_by_provider(priced.limit(0))) == [(True, "TOTAL", 0, 0, 0, 0.0, 0.0)]
@@ -134,7 +177,9 @@ def test_the_longest_literal_prefix_sets_the_price(frame):
 
 def test_names_are_masked_longest_first_and_unchecked_rows_are_reported(frame):
     entities = [{"column": "note", "text": text, "type": "PERSON"} for text in ("Ada", "Ada Quill", "")]
-    models = ModelRouter(offline.item_provider("names", lambda item: {"entities": [*entities, {"column": "id", "text": "1"}, None]}))
+    models = ModelRouter(
+        offline.item_provider("names", lambda item: {"entities": [*entities, {"column": "id", "text": "1"}, None]})
+    )
     df = frame("id string, note string", [("1", "Ada Quill met Ada."), ("2", None)])
     assert rows(redact_with_model(df, models, ["note"]), "id", "note") == [("1", "*** met ***."), ("2", None)]
     unchecked = redact_with_model(df, ModelRouter(unavailable()), ["note"])
@@ -152,16 +197,23 @@ def test_invalid_parts_of_an_explanation_are_ignored(frame):
     layout = "id int, anomaly_type string, severity string, confidence double, explanation string"
     findings = frame(layout, [(key, "data_error", "warning", 0.3, "far") for key in answers])
     explained = explain_findings(findings, ModelRouter(offline.item_provider("m", lambda item: answers[item["id"]])))
-    assert rows(explained) == [(1, "data_error", "info", 0.3, "far", "investigate"), (2, "data_error", "warning", 0.3, "far", "")]
+    assert rows(explained) == [
+        (1, "data_error", "info", 0.3, "far", "investigate"),
+        (2, "data_error", "warning", 0.3, "far", ""),
+    ]
 
 
 @pytest.mark.parametrize("provider", [unavailable(), always("It looks fine to me.")], ids=["outage", "chatter"])
 def test_commentary_falls_back_on_the_plain_figures(frame, provider):
-    df, models = frame("id int, name string", [(1, "a"), (2, None)]), ModelRouter(provider)
+    df = frame("id int, name string", [(1, "a"), (2, None)])
+    models = ModelRouter(provider)
     summary = stage(commentary.column_summary(df, "id")).frame
     assert by_key(summary, "column_name")["id"].samples == ["1", "2"]
     described = commentary.describe_profile(summary, "people", models)
-    assert rows(described.columns, "column_name", "description", "issues", "quality_score") == [("id", "", [], 100), ("name", "", [], 85)]
+    assert rows(described.columns, "column_name", "description", "issues", "quality_score") == [
+        ("id", "", [], 100),
+        ("name", "", [], 85),
+    ]
     narrated = commentary.narrate_quality(quality_scores(df, dt.datetime(2026, 1, 1)), "people", models)
     assert rows(narrated, "summary", "critical_issues") == [("Quality score: 88/100", [])]
     (advice,) = commentary.advise_with_model(summary, "people", models).collect()
@@ -169,8 +221,12 @@ def test_commentary_falls_back_on_the_plain_figures(frame, provider):
 
 
 def test_a_mapping_to_an_unknown_column_is_dropped(frame):
-    pairs = [{"source_column": "a", "target_column": "x", "confidence": 0.9}, {"source_column": "b", "target_column": "invented"}]
-    source, target = frame("column_name string", ["a", "b"]), frame("column_name string", ["x"])
+    pairs = [
+        {"source_column": "a", "target_column": "x", "confidence": 0.9},
+        {"source_column": "b", "target_column": "invented"},
+    ]
+    source = frame("column_name string", ["a", "b"])
+    target = frame("column_name string", ["x"])
     mapped = commentary.map_columns_with_model(source, target, ModelRouter(always(json.dumps({"mappings": pairs}))))
     assert rows(mapped) == [("a", "x", 0.9, None), ("b", None, None, None)]
 
@@ -180,13 +236,24 @@ def test_the_chat_provider_sends_attachments_and_reads_usage(monkeypatch):
 
     def respond(request, timeout):
         sent.append(request)
-        answer = {"model": "m-1", "choices": [{"message": {"content": "hi"}}], "usage": {"prompt_tokens": 3, "completion_tokens": 1}}
+        answer = {
+            "model": "m-1",
+            "choices": [{"message": {"content": "hi"}}],
+            "usage": {"prompt_tokens": 3, "completion_tokens": 1},
+        }
         return io.StringIO(json.dumps(answer))
 
     monkeypatch.setattr(urllib.request, "urlopen", respond)
     monkeypatch.setenv("MODEL_KEY", "not-a-real-key")
     client = chat_provider("hosted", "https://models.example/v1/", "m", "MODEL_KEY").connect()
-    assert client(Request("read this", "be brief", attachment=b"GIF8", media_type="image/gif")) == Reply("hi", 3, 1, "m-1")
-    assert (sent[0].full_url, sent[0].get_header("Authorization")) == ("https://models.example/v1/chat/completions", "Bearer not-a-real-key")
+    assert client(
+        Request("read this", "be brief", attachment=b"GIF8", media_type="image/gif")
+    ) == Reply("hi", 3, 1, "m-1")
+    assert (sent[0].full_url, sent[0].get_header("Authorization")) == (
+        "https://models.example/v1/chat/completions",
+        "Bearer not-a-real-key",
+    )
     system, user = json.loads(sent[0].data)["messages"]
-    assert system["content"] == "be brief" and user["content"][0]["image_url"]["url"] == "data:image/gif;base64,R0lGOA=="
+    assert system["content"] == "be brief" and user["content"][0][
+        "image_url"
+    ]["url"] == "data:image/gif;base64,R0lGOA=="

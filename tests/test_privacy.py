@@ -64,7 +64,9 @@ def test_phrases_are_masked_leftmost_longest_whatever_the_dictionary_size(spark,
     texts += [texts[0]] * 40
     expected = [re.subn("|".join(map(re.escape, phrases)), "***", text) for text in texts]
     with overridden(spark, {BROADCAST_SETTING: str(broadcast_bytes)}):
-        masked = mask_phrases(frame("text string", [*texts, None]), "text", frame("name string", [*phrases, phrases[0], "", None]))
+        masked = mask_phrases(
+            frame("text string", [*texts, None]), "text", frame("name string", [*phrases, phrases[0], "", None])
+        )
         assert_same_rows(masked, [*expected, (None, 0)])
 
 

@@ -23,7 +23,16 @@ def test_profile_of_numbers_and_texts(frame):
 def test_every_type_is_counted_without_losing_precision(frame):
     instant = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
     one = (2**60, instant, Decimal("1.10"), True, b"\xff", ["a, b"], {"k": 1}, dt.date(2025, 1, 1))
-    other = (2**60 + 1, instant.replace(microsecond=1), Decimal("1.11"), False, b"\xfe", ["a", "b"], {"k": 2}, dt.date(2025, 1, 2))
+    other = (
+        2**60 + 1,
+        instant.replace(microsecond=1),
+        Decimal("1.11"),
+        False,
+        b"\xfe",
+        ["a", "b"],
+        {"k": 2},
+        dt.date(2025, 1, 2),
+    )
     layout = "a bigint, b timestamp, c decimal(5,2), d boolean, e binary, f array<string>, g map<string,int>, h date"
     df = frame(layout, [one, one, other, (None,) * 8])
     assert set(rows(profiling.profile_columns(df), "null_count", "unique_count")) == {(1, 3)}
@@ -40,7 +49,10 @@ def test_scores_fall_with_gaps_and_monotony(spark):
 
 def test_an_empty_table_keeps_its_columns_and_scores_100(frame):
     profile = profiling.profile_columns(frame("b int, a string", []))
-    assert rows(profile, "column_name", "unique_count", "null_pct", "min_value") == [("a", 0, 0.0, None), ("b", 0, 0.0, None)]
+    assert rows(profile, "column_name", "unique_count", "null_pct", "min_value") == [
+        ("a", 0, 0.0, None),
+        ("b", 0, 0.0, None),
+    ]
     assert rows(profiling.score_dataset(profile)) == [(0, 2, 100, "a", 100)]
 
 
@@ -70,12 +82,15 @@ def test_recording_a_period_again_replaces_only_its_summary(spark, frame, tmp_pa
     def record(pairs):
         running.record(frame("month string, amount double", pairs), F.col("month"), ["amount"])
 
-    running, amounts = RunningProfile(spark, tmp_path / "profile"), [1e9 + 1, 1e9 + 2, 1e9 + 2, 1e9 + 6]
+    running = RunningProfile(spark, tmp_path / "profile")
+    amounts = [1e9 + 1, 1e9 + 2, 1e9 + 2, 1e9 + 6]
     record([("01", None), ("02", amounts[0]), ("02", amounts[1]), ("03", -7.0)])
     record([("03", amounts[2]), ("03", amounts[3])])
     profile = by_key(running.cumulative(), "period")
     assert profile["01"][2:] == (1, 1, 0, None, None, None, None)
-    assert profile["03"][2:] == pytest.approx((5, 1, 3, amounts[0], amounts[3], statistics.mean(amounts), statistics.stdev(amounts)))
+    assert profile["03"][2:] == pytest.approx(
+        (5, 1, 3, amounts[0], amounts[3], statistics.mean(amounts), statistics.stdev(amounts))
+    )
 
 
 def test_relationships_are_directed_and_ignore_padding_and_blanks(frame):
@@ -88,7 +103,10 @@ def test_relationships_are_directed_and_ignore_padding_and_blanks(frame):
 def test_overlap_handles_more_columns_than_one_word_has_bits(spark):
     wide = spark.range(3).selectExpr(*[f"id + {10 * n} AS c{n}" for n in range(70)])
     overlap = value_overlap({"wide": wide, "narrow": spark.range(2).selectExpr("id + 630 AS a", "id + 692 AS b")})
-    assert rows(overlap.where("source_table = 'narrow'"), "source_column", "target_column", "containment") == [("a", "c63", 1.0), ("b", "c69", 0.5)]
+    assert rows(overlap.where("source_table = 'narrow'"), "source_column", "target_column", "containment") == [
+        ("a", "c63", 1.0),
+        ("b", "c69", 0.5),
+    ]
 
 
 def test_schemas_are_matched_one_to_one_by_name_and_values(frame):
@@ -103,6 +121,8 @@ def test_schemas_are_matched_one_to_one_by_name_and_values(frame):
 
 def test_a_mapping_may_swap_names_but_not_merge_them(frame):
     df = frame("a int, b int, c int", [])
-    assert apply_mapping(df, [("a", "b", 0.5), ("b", "a", 1.0), ("c", "d", 0.49), ("x", "c", 1.0)]).columns == ["b", "a", "c"]
+    assert apply_mapping(
+        df, [("a", "b", 0.5), ("b", "a", 1.0), ("c", "d", 0.49), ("x", "c", 1.0)]
+    ).columns == ["b", "a", "c"]
     with pytest.raises(ValueError, match="name c"):
         apply_mapping(df, [("a", "C", 0.9)])

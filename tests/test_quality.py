@@ -41,7 +41,10 @@ def test_freshness_counts_whole_days_of_the_stalest_column(frame):
 def test_advice_names_each_needed_step(frame):
     # The address is made up for the test.
     typical = [(str(n), "2025-01-01", None, float(n % 3)) for n in range(18)]
-    df = frame("count string, day string, note string, size double", [*typical, typical[0], (" 7", None, "jo@mail.example", 99.0), ("x", None, None, 1.0)])
+    df = frame(
+        "count string, day string, note string, size double",
+        [*typical, typical[0], (" 7", None, "jo@mail.example", 99.0), ("x", None, None, 1.0)],
+    )
     assert rows(advise_transforms(df), "column_name", "step_name", "priority", "affected") == [
         ("*", "deduplicate", "high", 1),
         ("count", "coerce_number", "medium", 20),

@@ -115,19 +115,24 @@ def test_query_equals_its_sql(spark, data_dir, duck, query):
 @pytest.mark.parametrize("query", STATED_IN_PART)
 def test_query_equals_its_sql_in_the_stated_columns(spark, data_dir, duck, query):
     statement, condition = STATED_IN_PART[query]
-    result, expected = query(spark, data_dir), duck.sql(statement)
-    assert_same_rows(result.selectExpr(*expected.columns, f"{condition} AS holds"), expected.project("*, true AS holds"))
+    result = query(spark, data_dir)
+    expected = duck.sql(statement)
+    assert_same_rows(
+        result.selectExpr(*expected.columns, f"{condition} AS holds"), expected.project("*, true AS holds")
+    )
 
 
 def assert_near_rank(duck, name, value, share, tolerance):
-    counts = f"SELECT count({name}), count(*) FILTER ({name} < $1), count(*) FILTER ({name} <= $1) FROM store_transactions"
-    n, below, up_to = duck.execute(counts, [value]).fetchall()[0]
+    counts = f"count({name}), count(*) FILTER ({name} < $1), count(*) FILTER ({name} <= $1)"
+    n, below, up_to = duck.execute(f"SELECT {counts} FROM store_transactions", [value]).fetchall()[0]
     assert below < up_to
     assert below <= (share + tolerance) * n + 1 and up_to >= (share - tolerance) * n - 1
 
 
 def test_approximate_profile_is_within_its_bounds(spark, data_dir, duck):
-    exact = {name: (nulls, unique) for name, _, nulls, _, unique, *_ in duck.sql(profiling_sql.SALES_PROFILE).fetchall()}
+    exact = {
+        name: (nulls, unique) for name, _, nulls, _, unique, *_ in duck.sql(profiling_sql.SALES_PROFILE).fetchall()
+    }
     profile = by_key(profiling.approx_column_profile(spark, data_dir), "column_name")
     assert profile.keys() == exact.keys()
     for name, row in profile.items():
@@ -146,7 +151,9 @@ def test_approximate_fences_come_with_exact_counts(spark, data_dir, duck):
         assert_near_rank(duck, name, row.q1, 0.25, 0.001)
         assert_near_rank(duck, name, row.q3, 0.75, 0.001)
         beyond = f"SELECT count(*) FILTER ({name} < $1), count(*) FILTER ({name} > $2) FROM store_transactions"
-        assert (row.below_count, row.above_count) == duck.execute(beyond, [row.lower_fence, row.upper_fence]).fetchall()[0]
+        assert (row.below_count, row.above_count) == duck.execute(
+            beyond, [row.lower_fence, row.upper_fence]
+        ).fetchall()[0]
 
 
 def test_incremental_profile_matches_a_full_recomputation(spark, data_dir, duck):

@@ -45,7 +45,9 @@ def test_unknown_formats_and_folders_with_other_content_are_refused(frame, tmp_p
 
 
 def test_load_modes(spark, frame, tmp_path):
-    warehouse, two, three = Warehouse(spark, tmp_path / "it's here"), frame("n int", [1, 1]), frame("n int", [2, 3, None])
+    warehouse = Warehouse(spark, tmp_path / "it's here")
+    two = frame("n int", [1, 1])
+    three = frame("n int", [2, 3, None])
     assert warehouse.load(two, "t", "append") == Load("t", 2, 2)
     assert warehouse.load(three, "t", "append") == Load("t", 3, 5)
     for name, mode in [("t", "create"), ("t", "merge"), ("../t", "replace")]:
@@ -69,7 +71,11 @@ def test_merges_count_changes_and_replays_change_nothing(spark, frame, tmp_path)
     first = frame(VERSIONED, [("a", 1, "old"), ("b", 5, "kept"), (None, 1, "x"), (None, 1, "x")])
     second = frame(VERSIONED, [("a", 2, None), ("b", 4, "stale"), ("c", 1, "new")])
     assert rows(table.read()) == []
-    assert [table.merge(delivery) for delivery in (first, second, first)] == [MergeCounts(3, 0), MergeCounts(1, 1), MergeCounts(0, 0)]
+    assert [table.merge(delivery) for delivery in (first, second, first)] == [
+        MergeCounts(3, 0),
+        MergeCounts(1, 1),
+        MergeCounts(0, 0),
+    ]
     assert rows(table.read()) == [(None, 1, "x"), ("a", 2, None), ("b", 5, "kept"), ("c", 1, "new")]
 
 

@@ -25,7 +25,10 @@ def responses(frame):
     """Stored responses from (url, body) or (url, body, status), numbered in order."""
 
     def build(entries, content_type="application/json"):
-        stored = [(number, url, content_type, *(status or [200]), body, NOON) for number, (url, body, *status) in enumerate(entries)]
+        stored = [
+            (number, url, content_type, *(status or [200]), body, NOON)
+            for number, (url, body, *status) in enumerate(entries)
+        ]
         return frame(RESPONSE, stored)
 
     return build
@@ -36,13 +39,20 @@ def test_csv_types_are_inferred_from_all_values_after_null_tokens(spark, tmp_pat
     path.write_text('id,price,rating,day,note\n1,N/A,5,2025-01-01,"two\nlines"\n2,2.5,ok,-, x ,surplus\n3\n')
     df = read_file(spark, path)
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "string", "date", "string"]
-    assert rows(df) == [(1, None, "5", dt.date(2025, 1, 1), "two\nlines"), (2, 2.5, "ok", None, " x "), (3, None, None, None, None)]
+    assert rows(df) == [
+        (1, None, "5", dt.date(2025, 1, 1), "two\nlines"),
+        (2, 2.5, "ok", None, " x "),
+        (3, None, None, None, None),
+    ]
 
 
 def test_a_schema_is_matched_to_headers_by_normalized_name(spark, tmp_path):
     path = tmp_path / "sales.tsv"
     path.write_text(f"{chr(0xFEFF)}Unit Price ($)\tTILL NO.\tID\n3d\t4\t007\n1.5\t4\t8\n", encoding="utf-8")
-    assert rows(read_file(spark, tmp_path, "id string, unit_price double, absent int")) == [("007", None, None), ("8", 1.5, None)]
+    assert rows(read_file(spark, tmp_path, "id string, unit_price double, absent int")) == [
+        ("007", None, None),
+        ("8", 1.5, None),
+    ]
 
 
 def test_files_of_several_formats_are_concatenated_by_name(spark, tmp_path):
@@ -100,12 +110,22 @@ def test_api_records_come_from_the_latest_readable_response(responses):
     )
     pages = api.parse_pages(stored, "n bigint")
     assert rows(api.page_records(api.latest_pages(pages))) == [(1, 1, 1), (1, 3, None), (4, 1, 3), (5, 1, 4)]
-    assert rows(api.problem_pages(pages), "response_id", "problem") == [(2, "unreadable"), (3, "failed"), (7, "unreadable"), (8, "unreadable")]
+    assert rows(api.problem_pages(pages), "response_id", "problem") == [
+        (2, "unreadable"),
+        (3, "failed"),
+        (7, "unreadable"),
+        (8, "unreadable"),
+    ]
 
 
 def test_listings_match_walking_the_links(responses):
     links = {"one?page=1": "", "self?page=1": "self?page=1", "lost?page=1": "nowhere", "orphan": "orphan"}
-    for name, length, end in [("long", 19, None), ("even", 8, None), ("ring", 7, "ring?page=1"), ("tail", 9, "tail?page=4")]:
+    for name, length, end in [
+        ("long", 19, None),
+        ("even", 8, None),
+        ("ring", 7, "ring?page=1"),
+        ("tail", 9, "tail?page=4"),
+    ]:
         urls = [f"{name}?page={number}" for number in range(1, length + 1)]
         links |= dict(zip(urls, [*urls[1:], end]))
     links |= {"joins?page=1": "long?page=5", "enters?page=1": "tail?page=7"}
@@ -118,13 +138,16 @@ def test_listings_match_walking_the_links(responses):
         reason = "end" if not link else "loop" if link in visited else "missing"
         expected.append((start, len(visited), sum(len(url) % 3 for url in visited), visited[-1], reason))
 
-    stored = responses([(url, json.dumps({"results": [{}] * (len(url) % 3), "next": link})) for url, link in links.items()])
+    stored = responses(
+        [(url, json.dumps({"results": [{}] * (len(url) % 3), "next": link})) for url, link in links.items()]
+    )
     assert rows(api.summarize_listings(api.listing_pages(api.parse_pages(stored, "n bigint")))) == sorted(expected)
 
 
 def test_html_rows_are_fitted_to_their_header(responses):
     page = (
-        "<TABLE id=1><tr><TH>A</TH><th> <b>B</b>\n</th></tr><tr><td>1 &amp; 2</td></tr><tr><td>3</td><td>4</td><td>5</td></tr></TABLE>"
+        "<TABLE id=1><tr><TH>A</TH><th> <b>B</b>\n</th></tr>"
+        "<tr><td>1 &amp; 2</td></tr><tr><td>3</td><td>4</td><td>5</td></tr></TABLE>"
         "<table><tr><th>no rows</th></tr></table><table><tr><td>x</td></tr><tr><td>y</td><td>z</td></tr></table>"
     )
     pages = html.web_pages(responses([("a", page), ("b", "<p>none</p>"), ("c", None), ("d", page, 404)], "text/html"))
@@ -134,7 +157,9 @@ def test_html_rows_are_fitted_to_their_header(responses):
         (2, 0, ["col_0"], ["x"]),
         (2, 1, ["col_0"], ["y"]),
     ]
-    assert rows(html.table_rows(pages, [], table_index=0).select(html.cell_under("b"), html.cell_under("c"))) == [("", None), ("4", None)]
+    assert rows(
+        html.table_rows(pages, [], table_index=0).select(html.cell_under("b"), html.cell_under("c"))
+    ) == [("", None), ("4", None)]
 
 
 def test_fetching_follows_links_on_the_same_host_only(frame, tmp_path):
@@ -172,19 +197,26 @@ def test_a_scan_folder_is_listed_with_its_empty_files(spark, tmp_path):
 def test_workbooks_are_typed_and_a_broken_one_is_reported(spark, frame, tmp_path):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="urn:r"><sheets><sheet name="S" r:id="rId7"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="rId7" Target="/xl/worksheets/s.xml"/></Relationships>',
-        "xl/sharedStrings.xml": f"<sst {main}><si><t>Sold On</t></si><si><r><t>No</t></r><r><t>te</t></r></si><si><t>N/A</t></si></sst>",
+        "xl/workbook.xml": f"""<workbook {main} xmlns:r="urn:r">
+            <sheets><sheet name="S" r:id="rId7"/></sheets></workbook>""",
+        "xl/_rels/workbook.xml.rels": """<Relationships>
+            <Relationship Id="rId7" Target="/xl/worksheets/s.xml"/></Relationships>""",
+        "xl/sharedStrings.xml": f"""<sst {main}>
+            <si><t>Sold On</t></si><si><r><t>No</t></r><r><t>te</t></r></si><si><t>N/A</t></si></sst>""",
         "xl/worksheets/s.xml": f"""<worksheet {main}><sheetData>
             <row><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="AB1" t="str"><v>Paid</v></c></row><row/>
-            <row><c r="A3"><v>45658</v></c><c r="C3" t="inlineStr"><is><t>a_x000D_b</t></is></c><c r="AB3" t="b"><v>1</v></c></row>
+            <row><c r="A3"><v>45658</v></c><c r="C3" t="inlineStr"><is><t>a_x000D_b</t></is></c>
+                <c r="AB3" t="b"><v>1</v></c></row>
             <row><c t="e"><v>#DIV/0!</v></c><c/><c t="s"><v>2</v></c></row></sheetData></worksheet>""",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as book:
         for name, text in parts.items():
             book.writestr(name, text)
-    scans = frame("scan_id bigint, file_name string, content binary", [(1, "a.XLSX", content.getvalue()), (2, "b.xlsx", b"PK"), (3, "c.txt", b"")])
+    scans = frame(
+        "scan_id bigint, file_name string, content binary",
+        [(1, "a.XLSX", content.getvalue()), (2, "b.xlsx", b"PK"), (3, "c.txt", b"")],
+    )
     records = take_in_workbooks(spark, scans, "note string, sold_on date, paid boolean, total double", tmp_path)
     assert rows(records.drop("scan_id", "file_name")) == [(None,) * 4, ("a\rb", dt.date(2025, 1, 1), True, None)]
     assert rows(OutputFolder(spark, tmp_path).report("unreadable_workbooks"), "file_name") == [("b.xlsx",)]

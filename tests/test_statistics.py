@@ -53,7 +53,9 @@ def test_bins_are_split_until_one_value_is_left(spark, monkeypatch, method):
     df = spark.range(200_001).selectExpr("if(id % 3 = 0, 0.5, exp(hash(id) / 1e8)) AS value")
     shares = [0.0, 0.123456, 0.5, 0.75, 1.0]
     expected = np.quantile(df.toArrow()["value"].to_numpy(), shares, method=method)
-    assert list(summarize(df, ["value"], shares, method)["value"].quantiles.values()) == pytest.approx(expected, rel=1e-12)
+    assert list(
+        summarize(df, ["value"], shares, method)["value"].quantiles.values()
+    ) == pytest.approx(expected, rel=1e-12)
 
 
 def test_quartiles_tell_neighbouring_and_extreme_doubles_apart(frame):
@@ -80,9 +82,16 @@ def test_group_fences_are_exact_when_a_group_spans_many_tasks(grouped, groups):
 
 
 def test_each_row_is_judged_by_its_own_group(frame, either_join):
-    cheap, dear = [*map(float, range(1, 12)), 90.0], [*map(float, range(85, 97))]
-    pairs = [(key, value) for key, values in {"cheap": cheap, "dear": dear, None: cheap, "few": cheap[-5:]}.items() for value in values]
-    assert rows(group_outliers(frame("key string, amount double", pairs), ["key"], "amount"), "key", "amount") == [("cheap", 90.0)]
+    cheap = [*map(float, range(1, 12)), 90.0]
+    dear = [*map(float, range(85, 97))]
+    pairs = [
+        (key, value)
+        for key, values in {"cheap": cheap, "dear": dear, None: cheap, "few": cheap[-5:]}.items()
+        for value in values
+    ]
+    assert rows(
+        group_outliers(frame("key string, amount double", pairs), ["key"], "amount"), "key", "amount"
+    ) == [("cheap", 90.0)]
 
 
 @pytest.mark.parametrize("values_per_task", [1_000_000, 3])

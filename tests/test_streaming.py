@@ -18,7 +18,8 @@ from tablewright.tables import LANDED_SALE, MODEL_CALL, RESPONSE, REVIEW, SCAN
 from tests.comparison import rows
 from tests.fake_models import logged
 
-EARLY, LATE = dt.datetime(2025, 1, 1, 23, 59, tzinfo=dt.UTC), dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
+EARLY = dt.datetime(2025, 1, 1, 23, 59, tzinfo=dt.UTC)
+LATE = dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
 SALE = {"transaction_id": "T1", "txn_date": " 01/02/2025", "product_id": "P", "quantity": 1, "landed_at": LATE}
 
 
@@ -48,7 +49,10 @@ def deliver(spark, tmp_path, output):
 def test_sales_are_routed_once_each(spark, deliver, output):
     routed = deliver(sales.clean_and_route, LANDED_SALE, [SALE, SALE | {"txn_date": "soon"}], [SALE])
     day = dt.date(2025, 1, 2)
-    assert rows(routed, "txn_date", "salesperson", "validation_failed") == [(None, "Unknown", True), *[(day, "Unknown", False)] * 2]
+    assert rows(routed, "txn_date", "salesperson", "validation_failed") == [
+        (None, "Unknown", True),
+        *[(day, "Unknown", False)] * 2,
+    ]
     assert spark.read.parquet(str(output / "quarantine")).count() == 1
 
 
@@ -59,9 +63,13 @@ def test_copies_are_recognized_after_a_restart_however_late(deliver):
 
 
 def test_alerts_use_the_stored_baseline_only(spark, deliver, output):
-    history = [SALE | {"total": float(total)} for total in [9, 11] * 5] + [SALE | {"product_id": "flat", "total": 1.0}] * 10
+    history = [SALE | {"total": float(total)} for total in [9, 11] * 5] + [
+        SALE | {"product_id": "flat", "total": 1.0}
+    ] * 10
     sales.store_baseline(from_records(spark, history, LANDED_SALE), output)
-    second = [SALE | {"total": total} for total in (900.0, 900.0, float("inf"), None)] + [SALE | {"product_id": "flat", "total": 9.0}]
+    second = [SALE | {"total": total} for total in (900.0, 900.0, float("inf"), None)] + [
+        SALE | {"product_id": "flat", "total": 9.0}
+    ]
     alerts = deliver(sales.alert_on_outliers, LANDED_SALE, [SALE | {"total": 14.0}, SALE | {"total": 12.0}], second)
     assert rows(alerts, "total", "severity") == [(14.0, "warning"), (900.0, "critical"), (900.0, "critical")]
 
@@ -73,8 +81,14 @@ def test_late_rows_count_towards_their_own_day(deliver):
 
 def test_a_review_is_paid_for_once_and_only_seen_redacted(deliver, tmp_path):
     provider, prompts = logged(offline.item_provider("m", lambda item: {"category": item["text"]}), tmp_path)
-    first, second = {"review_id": "R1", "review_text": "Call 555-010-4477"}, {"review_id": "R2"}
-    stored = deliver(lambda stream, output: model_work.enrich_reviews(stream, output, ModelRouter(provider)), REVIEW, [first] * 2, [first, second])
+    first = {"review_id": "R1", "review_text": "Call 555-010-4477"}
+    second = {"review_id": "R2"}
+    stored = deliver(
+        lambda stream, output: model_work.enrich_reviews(stream, output, ModelRouter(provider)),
+        REVIEW,
+        [first] * 2,
+        [first, second],
+    )
     assert rows(stored, "review_id", "redacted_text", "category") == [("R1", "Call ***", "Call ***"), ("R2", None, "")]
     assert len(prompts()) == 1
 
@@ -84,9 +98,17 @@ def test_each_scan_is_extracted_once(spark, deliver, output, tmp_path):
         return {"file_name": name, "content": f"<record>{transcript}</record>".encode()}
 
     provider, prompts = logged(offline.embedded_record_reader(), tmp_path)
-    first, second = [scan("a.PNG", '{"total": 5}'), scan("b.pdf", "{")], [scan("c.jpg", "{}"), scan("d.gif", "{}")]
-    intake = deliver(lambda stream, output: model_work.take_in_invoices(stream, output, ModelRouter(provider)), SCAN, first, second)
-    outcomes = [("a.PNG", "accepted", 5.0), ("b.pdf", "failed", None), ("c.jpg", "review", 0.0), ("d.gif", "ignored", None)]
+    first = [scan("a.PNG", '{"total": 5}'), scan("b.pdf", "{")]
+    second = [scan("c.jpg", "{}"), scan("d.gif", "{}")]
+    intake = deliver(
+        lambda stream, output: model_work.take_in_invoices(stream, output, ModelRouter(provider)), SCAN, first, second
+    )
+    outcomes = [
+        ("a.PNG", "accepted", 5.0),
+        ("b.pdf", "failed", None),
+        ("c.jpg", "review", 0.0),
+        ("d.gif", "ignored", None),
+    ]
     assert rows(intake, "file_name", "outcome", "total") == outcomes
     assert rows(spark.read.parquet(str(output / "invoices")), "file_name") == [("a.PNG",), ("c.jpg",)]
     assert rows(spark.read.parquet(str(output / "quarantine")), "file_name") == [("b.pdf",)]
@@ -96,21 +118,36 @@ def test_each_scan_is_extracted_once(spark, deliver, output, tmp_path):
 def test_a_call_is_counted_once(frame, deliver):
     prices = frame("provider string, model_prefix string, input_usd double, output_usd double", [("p", "", 2.0, 4.0)])
     call = {"call_id": 1, "provider": "p", "input_tokens": 500_000, "called_at": EARLY}
-    first, second = [call, call | {"call_id": 2, "called_at": LATE}], [call, call | {"call_id": 3, "error_text": "timeout"}]
+    first = [call, call | {"call_id": 2, "called_at": LATE}]
+    second = [call, call | {"call_id": 3, "error_text": "timeout"}]
     spend = deliver(lambda stream, output: model_work.track_spend(stream, prices, output), MODEL_CALL, first, second)
     assert rows(spend) == [(EARLY.date(), "p", 1, 1, 500_000, 1.0), (LATE.date(), "p", 1, 0, 500_000, 1.0)]
 
 
 def test_stale_stock_figures_never_replace_newer_ones(spark, deliver, output):
     def page(number, body):
-        return {"response_id": number, "url": "u", "content_type": "application/json", "status_code": 200, "body": body, "fetched_at": LATE}
+        return {
+            "response_id": number,
+            "url": "u",
+            "content_type": "application/json",
+            "status_code": 200,
+            "body": body,
+            "fetched_at": LATE,
+        }
 
     def figures(*entries):
-        return json.dumps([{"item_code": code, "warehouse": "W", "stock_qty": stock, "last_updated": day} for code, stock, day in entries])
+        return json.dumps(
+            [
+                {"item_code": code, "warehouse": "W", "stock_qty": stock, "last_updated": day}
+                for code, stock, day in entries
+            ]
+        )
 
     first = [page(1, figures(("A", 5, "2025-02-01"), ("B", 1, "2025-01-01"), (None, 1, None))), page(2, "[{")]
     second = [page(3, figures(("A", 9, "2025-01-01"), ("B", None, "2025-01-01")))]
-    assert rows(deliver(inventory.keep_stock_current, RESPONSE, first, second), "item_code", "stock_qty") == [("A", 5), ("B", None)]
+    assert rows(
+        deliver(inventory.keep_stock_current, RESPONSE, first, second), "item_code", "stock_qty"
+    ) == [("A", 5), ("B", None)]
     assert [spark.read.parquet(str(output / name)).count() for name in ("keyless_records", "bad_responses")] == [1, 1]
 
 

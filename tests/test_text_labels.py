@@ -11,16 +11,28 @@ EXAMPLE = "id int, text string, held_out boolean, label string"
 def test_the_lexicon_counts_every_occurrence_of_whole_words(frame, either_join):
     terms = [("good", "sentiment", "positive"), ("décevant", "sentiment", "negative"), ("acme", "entity", "ORG")]
     terms += [("cost", "topic", "price"), ("parcel", "topic", "delivery"), ("le", "language", "fr")]
-    texts = ["GOOD,good2DÉCEVANT cost cost parcel", "good décevant; le parcel's cost, ACME acme", "goods decevant", "", None]
+    texts = [
+        "GOOD,good2DÉCEVANT cost cost parcel",
+        "good décevant; le parcel's cost, ACME acme",
+        "goods decevant",
+        "",
+        None,
+    ]
     labelled = label_with_lexicon(
-        frame("id int, text string", list(enumerate(texts))), "id", "text", frame("term string, kind string, tag string", terms)
+        frame("id int, text string", list(enumerate(texts))), "id", "text", frame(
+            "term string, kind string, tag string", terms
+        )
     )
     assert rows(labelled) == [
         (0, "positive", 1 / 3, [], "price", ""),
         (1, "mixed", 0.0, ["acme"], "delivery", "fr"),
         *[(key, "neutral", 0.0, [], "", "") for key in (2, 3, 4)],
     ]
-    assert rows(value_distribution(labelled, ["category"]), "rank_no", "label", "share") == [(1, "", 0.6), (2, "delivery", 0.2), (3, "price", 0.2)]
+    assert rows(value_distribution(labelled, ["category"]), "rank_no", "label", "share") == [
+        (1, "", 0.6),
+        (2, "delivery", 0.2),
+        (3, "price", 0.2),
+    ]
 
 
 def test_a_classifier_learns_negation_ignores_held_out_rows_and_can_be_reloaded(spark, frame, tmp_path):
@@ -37,5 +49,7 @@ def test_a_classifier_learns_negation_ignores_held_out_rows_and_can_be_reloaded(
 
 
 def test_without_training_rows_nothing_is_predicted(frame, tmp_path):
-    labelled = learn_and_label(frame(EXAMPLE, [(1, "good", True, "up"), (2, "bad", False, None)]), "id", "text", tmp_path)
+    labelled = learn_and_label(
+        frame(EXAMPLE, [(1, "good", True, "up"), (2, "bad", False, None)]), "id", "text", tmp_path
+    )
     assert rows(labelled, "id", "predicted") == [(1, None), (2, None)]

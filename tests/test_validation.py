@@ -29,7 +29,12 @@ def outcomes(validation):
 
 def test_each_check_is_counted_and_a_row_is_marked_once(people):
     validation = Validation(people, [not_null("id"), unique("id"), in_range("age", 0, 120)])
-    assert outcomes(validation) == {"not_null": ("error", 2), "unique": ("error", 2), "range": ("error", 3), "marked_rows": ("error", 4)}
+    assert outcomes(validation) == {
+        "not_null": ("error", 2),
+        "unique": ("error", 2),
+        "range": ("error", 3),
+        "marked_rows": ("error", 4),
+    }
     assert rows(validation.marked(), "validation_failed") == [(False,)] * 2 + [(True,)] * 4
     assert rows(verdict(validation.report())) == [(False, 6, 4, 3, 0)]
 
@@ -47,7 +52,12 @@ def test_broken_and_inapplicable_rules_do_not_stop_the_others(people):
     ]
     validation = Validation(people, checks)
     warnings = dict.fromkeys(["unknown_name", "bad_syntax", "raises"], ("warning", None))
-    assert outcomes(validation) == {**warnings, "absent": ("skipped", None), "fine": ("passed", 0), "marked_rows": ("passed", 0)}
+    assert outcomes(validation) == {
+        **warnings,
+        "absent": ("skipped", None),
+        "fine": ("passed", 0),
+        "marked_rows": ("passed", 0),
+    }
     assert verdict(validation.report()).first().is_valid
 
 
@@ -63,7 +73,11 @@ def test_cross_column_and_table_rules_count_without_marking(frame):
         cross_column_rule("adds_up", ["total", "quantity", "price"], "abs(total - quantity * price) > 0.01"),
         table_rule("one_sale_per_price", lambda df: df.groupBy("price").count().where("count > 1")),
     ]
-    assert outcomes(Validation(sales, checks)) == {"adds_up": ("error", 1), "one_sale_per_price": ("error", 1), "marked_rows": ("passed", 0)}
+    assert outcomes(Validation(sales, checks)) == {
+        "adds_up": ("error", 1),
+        "one_sale_per_price": ("error", 1),
+        "marked_rows": ("passed", 0),
+    }
 
 
 def test_an_empty_table_passes(people):
@@ -79,6 +93,8 @@ def test_a_split_loses_nothing_and_gives_every_reason_in_order(people, tmp_path)
 
 def test_only_numeric_ratings_can_conflict(frame):
     cases = {(" 5", "negative"): "high_rating_negative", ("2.0", "positive"): "low_rating_positive"}
-    cases |= dict.fromkeys([("3", "negative"), ("five", "negative"), ("5", "positive"), (None, "positive"), ("1", None)])
+    cases |= dict.fromkeys(
+        [("3", "negative"), ("five", "negative"), ("5", "positive"), (None, "positive"), ("1", None)]
+    )
     judged = frame("rating string, label string", list(cases)).select(rating_conflict(F.col("rating"), F.col("label")))
     assert [conflict for (conflict,) in judged.collect()] == list(cases.values())
