@@ -16,6 +16,12 @@ def suffix(path: str) -> str:
     return ending.lower() if dot else ""
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path as a full URI."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file, a folder or at least one match of a glob exists."""
     store, location = _locate(spark, path)

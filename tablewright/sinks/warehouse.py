@@ -36,7 +36,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
-        self.folder = str(folder)
+        # The catalog would resolve a relative path against its own folder, not the working directory.
+        self.folder = paths.absolute(spark, folder)
         self.database = database or f"tablewright_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
         location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
         is_new = not spark.catalog.databaseExists(self.database)

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import os
 import random
 from types import SimpleNamespace
 
@@ -62,7 +63,7 @@ def test_load_modes(spark, frame, tmp_path):
 
 
 def test_tables_are_found_again_without_a_lasting_catalog(spark, frame, tmp_path):
-    Warehouse(spark, tmp_path).load(frame("n int", [1]), "t", "create")
+    Warehouse(spark, os.path.relpath(tmp_path)).load(frame("n int", [1]), "t", "create")
     assert Warehouse(spark, tmp_path, "later_session").load(frame("n int", [2]), "t", "append").total_rows == 2
 
 
