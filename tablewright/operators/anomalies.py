@@ -236,7 +236,7 @@ def repeated_content(
     groups = df.groupBy(*map(column, columns)).agg(F.count("*").alias(_GROUP_SIZE), *named)
     shared = stage(groups.where(F.col(_GROUP_SIZE) > 1), "repeated-content", suspects=F.sum(_GROUP_SIZE))
     is_rare = shared.rows and 100 * shared.metrics["suspects"] < normal_percent * df.count()
-    return shared if is_rare else Staged(shared.frame.where(F.lit(False)), 0, 0, {})
+    return shared if is_rare else Staged(shared.frame.where(F.lit(False)), 0, 0)
 
 
 def repeated_content_rule(columns: Sequence[str]) -> Rule:

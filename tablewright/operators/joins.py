@@ -77,7 +77,8 @@ def _busy_buckets(facts: DataFrame, keys: Sequence[Column]) -> DataFrame:
     """The buckets that hold more than one task's share of rows: at most one per shuffle partition."""
     counts = facts.groupBy(_bucket(keys)).count().collect()
     share = sum(rows for _, rows in counts) / shuffle_partitions(facts.sparkSession)
-    busy = [(bucket, math.ceil(rows / share)) for bucket, rows in counts if rows > share]
+    # The pieces are half a share each, since hashing sends some of them to the same task.
+    busy = [(bucket, math.ceil(2 * rows / share)) for bucket, rows in counts if rows > share]
     return small_frame(facts.sparkSession, busy, "_bucket bigint, _splits int")
 
 

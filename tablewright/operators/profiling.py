@@ -113,11 +113,13 @@ def sample_values(df: DataFrame, key: str, count: int = 5) -> DataFrame:
     buckets = keyed.groupBy(F.pmod(F.xxhash64(column(key)), F.lit(_KEY_BUCKETS * count)))
     minima = buckets.agg(F.array(*least).alias("least")).select(F.posexplode("least"))
     cutoffs = minima.groupBy("pos").agg(F.get(F.sort_array(F.collect_list("col")), count - 1))
-    last_key = dict(cutoffs.collect())
+    last_key = {position: last for position, last in cutoffs.collect() if last is not None}
+    if len(last_key) == len(df.columns):
+        keyed = keyed.where(column(key) <= max(last_key.values()))
 
     offered = []
     for position, name in enumerate(df.columns):
-        early = F.lit(True) if last_key.get(position) is None else column(key) <= last_key[position]
+        early = column(key) <= last_key[position] if position in last_key else F.lit(True)
         offered += [F.lit(name), F.when(early, column(name).cast("string"))]
     per_cell = F.stack(F.lit(len(df.columns)), *offered).alias("column_name", "sample_value")
     candidates = keyed.select(column(key), per_cell)

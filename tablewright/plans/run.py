@@ -9,14 +9,13 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablewright import paths
 from tablewright.frames import small_frame
 from tablewright.operators.history import column_changes
+from tablewright.plans.row_counts import CountedFrame
 from tablewright.session import concurrently
 from tablewright.sinks.files import export
 from tablewright.sinks.output import OutputFolder
@@ -31,43 +30,17 @@ AUDIT = (
 )
 
 
-class _Output:
-    """A step's result and its row count, which is taken by whichever job first reads all of it."""
-
-    def __init__(self, df: DataFrame, rows: int | None = None):
-        self.frame = df
-        self._unobserved = df
-        self._rows = rows
-        self._observation = Observation()
-        if rows is None:
-            # The low 33 bits of this id number the rows of a partition, so each task names itself once.
-            task = F.when(F.monotonically_increasing_id() % 2**33 == 0, F.spark_partition_id())
-            metrics = F.count("*").alias("rows"), F.collect_list("_task").alias("tasks")
-            self.frame = df.withColumn("_task", task).observe(self._observation, *metrics).drop("_task")
-
-    def rows(self, may_recount: bool) -> int | None:
-        """The row count. It is taken anew if no job saw it, or if a rerun task was counted twice."""
-        # Observation.get would wait forever for a frame that no job has read.
-        if self._rows is None and self._observation._jo.future().isCompleted():
-            seen = self._observation.get if self._observation._jo.getRow().size() else {}
-            if seen and len(seen["tasks"]) == len(set(seen["tasks"])):
-                self._rows = seen["rows"]
-        if self._rows is None and may_recount:
-            self._rows = self._unobserved.count()
-        return self._rows
-
-
 @dataclass
 class _Step:
     number: int
     name: str
     step_type: str
-    source: _Output | None
+    source: CountedFrame | None
     started_at: dt.datetime
     seconds: float = 0.0
     status: str = "failed"
     attempts: int = 0
-    result: _Output | None = None
+    result: CountedFrame | None = None
     error_text: str | None = None
 
 
@@ -85,7 +58,6 @@ class JobRun:
         self.run_id = time.time_ns() // 1000
         self._retry_seconds = retry_seconds
         self._steps: list[_Step] = []
-        self._numbers = count(1)
         self._failed = False
         # Runs that continue each other share a series, and trust only the snapshots stamped with it.
         marks = paths.names_in(output.spark, self._snapshot_path("_series"))
@@ -143,11 +115,15 @@ class JobRun:
             raise ValueError(f"Unknown step type {step_type!r}; use one of {', '.join(STEP_TYPES)}")
         if not name.isidentifier() or any(step.name == name for step in self._steps):
             raise ValueError(f"A step needs a plain name of its own, not {name!r}")
-        made_here = [step.result for step in self._steps if step.result and step.result.frame is source]
-        counted = None if source is None else made_here[0] if made_here else _Output(source)
-        self._steps.append(_Step(next(self._numbers), name, step_type, counted, dt.datetime.now(dt.UTC)))
+        counted = next((known for known in self._frames() if known.frame is source), None)
+        if counted is None and source is not None:
+            counted = CountedFrame(source)
+        self._steps.append(_Step(len(self._steps) + 1, name, step_type, counted, dt.datetime.now(dt.UTC)))
         return self._steps[-1]
 
+    def _frames(self) -> list[CountedFrame]:
+        return [step.result for step in self._steps if step.result]
+
     def _run(
         self, step: _Step, work: Callable, source: DataFrame | None, snapshot: bool = False, retries: int = 0
     ) -> DataFrame:
@@ -156,7 +132,7 @@ class JobRun:
         if snapshot and paths.exists(spark, self._stamp(step)):
             stored = spark.read.parquet(self._snapshot_path(step.name))
             step.status = "skipped"
-            step.result = _Output(stored, stored.count())
+            step.result = CountedFrame(stored, stored.count())
         while step.status == "failed":
             step.attempts += 1
             try:
@@ -165,22 +141,26 @@ class JobRun:
             except Exception as error:
                 step.error_text = f"{type(error).__name__}: {error}"
                 logger.warning("%s: attempt %d of step %s failed: %s", self.job_name, step.attempts, step.name, error)
+                for counted in self._frames():
+                    counted.distrust()
                 if step.attempts > retries:
                     raise
                 time.sleep(self._retry_seconds * step.attempts)
             finally:
                 step.seconds = time.perf_counter() - began
+        for counted in self._frames():
+            counted.rows(may_recount=False)
         logger.info("%s: step %s %s", self.job_name, step.name, step.status)
         return step.result and step.result.frame
 
-    def _attempt(self, step: _Step, result: object, snapshot: bool) -> _Output | None:
+    def _attempt(self, step: _Step, result: object, snapshot: bool) -> CountedFrame | None:
         if not isinstance(result, DataFrame):
             return step.source
         if not snapshot:
-            return _Output(result)
+            return CountedFrame(result)
         written = export(result, self._snapshot_path(step.name), "parquet")
         paths.touch(self.output.spark, self._stamp(step))
-        return _Output(self.output.spark.read.schema(result.schema).parquet(written.path), written.rows)
+        return CountedFrame(self.output.spark.read.schema(result.schema).parquet(written.path), written.rows)
 
     def _audit_row(self, step: _Step) -> tuple:
         before = set(step.source.frame.columns if step.source else [])

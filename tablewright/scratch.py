@@ -4,7 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,7 @@ class Staged:
     frame: DataFrame
     rows: int
     size_bytes: int
-    metrics: dict[str, Any]
+    metrics: dict[str, Any] = field(default_factory=dict)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -55,7 +55,7 @@ def stage(df: DataFrame, label: str = "stage", **metrics: Column) -> Staged:
 def measure(stored: DataFrame) -> Staged:
     """Measure a frame that is already stored, without copying it."""
     rows, size_bytes = stored.agg(F.count("*"), F.sum(row_bytes(stored))).collect()[0]
-    return Staged(stored, rows, size_bytes or 0, {})
+    return Staged(stored, rows, size_bytes or 0)
 
 
 def _shared_root(spark: SparkSession) -> str:

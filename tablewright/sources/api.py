@@ -3,6 +3,8 @@
 Responses have response_id, url, content_type, status_code, body and fetched_at.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,7 +77,7 @@ def listing_pages(pages: DataFrame, start_suffix: str = "page=1") -> DataFrame:
     starts = fetched.frame.where(F.col("url").endswith(start_suffix))
     reached = starts.select(F.col("url").alias("start_url"), "url", F.lit(1).cast("long").alias("page_no"))
     links = fetched.frame.where(F.isnotnull("next_url")).select("url", F.col("next_url").alias("target"))
-    hops = Staged(links, fetched.rows, fetched.size_bytes, {})
+    hops = Staged(links, fetched.rows, fetched.size_bytes)
     stride = 1
     while True:
         ahead = lookup(reached, hops, ["url"], "inner").select("start_url", "target", F.col("page_no") + stride)
@@ -83,8 +85,8 @@ def listing_pages(pages: DataFrame, start_suffix: str = "page=1") -> DataFrame:
         doubled = lookup(hops.frame.toDF("origin", "url"), hops, ["url"], "inner").drop("url").toDF("url", "target")
         grown, hops = concurrently(
             pages.sparkSession,
-            lambda rows=extended: stage(rows, "reached", longest=F.max("page_no")),
-            lambda rows=doubled: stage(rows, "hops"),
+            partial(stage, extended, "reached", longest=F.max("page_no")),
+            partial(stage, doubled, "hops"),
         )
         reached, stride = grown.frame, stride * 2
         if (grown.metrics["longest"] or 0) < stride:

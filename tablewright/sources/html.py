@@ -36,7 +36,8 @@ def table_rows(pages: DataFrame, keys: Sequence[str], html: str = "body", table_
     rows = headed.select(*keys, "table_index", "header", F.posexplode_outer("_rows").alias("row_index", "_cells"))
     width = F.size("header")
     cells = F.slice(F.concat("_cells", F.array_repeat(F.lit(""), width)), 1, width)
-    return rows.where(F.isnotnull("row_index")).withColumn("cells", cells).drop("_cells")
+    data_rows = rows.where(F.isnotnull("row_index"))
+    return data_rows.select(*keys, "table_index", "row_index", "header", cells.alias("cells"))
 
 
 def cell_under(title: str) -> Column:

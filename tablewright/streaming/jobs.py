@@ -1,7 +1,7 @@
 """What the streaming jobs share: the file source, restart-safe sinks and dropping of redelivered rows."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import pandas as pd
@@ -25,6 +25,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# State of a few rows per day needs neither that nor as many partitions as the session's shuffles.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,12 +37,13 @@ class StreamJob:
     output: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=_STATE_ON_DISK.copy)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute', or without one, until all waiting files are processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", paths.join(self.output, "checkpoint")).trigger(**trigger)
-        with overridden(self.spark, _STATE_ON_DISK):
+        with overridden(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -107,11 +111,12 @@ def keep_totals_current(
     return StreamJob(totals.sparkSession, output, writer, table.read)
 
 
-def fan_out(*stores: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """A batch handler that computes the batch once and gives it to several sinks."""
+def fan_out(*stores: Callable[[DataFrame, int], None], cache: bool = True) -> Callable[[DataFrame, int], None]:
+    """A batch handler that feeds several sinks. A batch that is cheaper to recompute needs no ``cache``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if cache:
+            batch.persist()
         try:
             concurrently(batch.sparkSession, *[partial(store, batch, batch_id) for store in stores])
         finally:

@@ -1,5 +1,7 @@
 """Streaming jobs for a feed of till sales."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tablewright.plans.sales import FILL_VALUES, ROW_CHECKS
 from tablewright.scratch import measure
 from tablewright.sinks.files import export
 from tablewright.streaming.jobs import (
+    SMALL_STATE,
     BatchTable,
     StreamJob,
     append_to_table,
@@ -35,6 +38,7 @@ def clean_and_route(sales: DataFrame, output: str) -> StreamJob:
     route = fan_out(
         lambda batch, batch_id: valid.write_batch(batch.where(~failed), batch_id),
         lambda batch, batch_id: quarantine.write_batch(batch.where(failed), batch_id),
+        cache=False,
     )
     writer = marked.writeStream.foreachBatch(route)
     return StreamJob(spark, output, writer, lambda: valid.read().union(quarantine.read()))
@@ -88,4 +92,5 @@ def monitor_quality(sales: DataFrame, output: str) -> StreamJob:
         whole_percent(cells - null_cells, cells).alias("completeness"),
         F.count_if(Validation(sales, ROW_CHECKS).failed()).alias("failed_rows"),
     )
-    return keep_totals_current(daily, output, "daily_quality", ["landed_day"], ["row_count"])
+    job = keep_totals_current(daily, output, "daily_quality", ["landed_day"], ["row_count"])
+    return replace(job, settings=SMALL_STATE)

@@ -70,6 +70,14 @@ def test_a_failing_step_is_retried_recorded_and_stops_the_run(spark, output):
     ]
 
 
+def test_rows_seen_by_a_failed_attempt_are_not_reported(spark, output):
+    conditions = iter(["assert_true(id < 90) IS NULL", "true"])
+    with JobRun(output, "demo", retry_seconds=0) as run:
+        df = run.step("read", "extract", lambda: spark.range(0, 100, numPartitions=20))
+        run.step("save", "load", lambda df: output.export(df.where(next(conditions)), "ids.parquet"), df, retries=1)
+    assert rows(run.audit(), "step_name", "attempts", "rows_out") == [("read", 1, 100), ("save", 2, 100)]
+
+
 def test_only_the_snapshots_of_the_unfinished_run_are_resumed(spark, output):
     def attempt(size, second=lambda df: df, third=lambda df: df):
         with JobRun(output, "demo", resume=True) as run:
