@@ -48,7 +48,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "invoices":
             return run_invoice_job(spark, args.scans, args.output, args.models, args.resume)
         case "integration":
-            return run_integration_job(spark, args.sales, args.catalog, args.scans, args.responses, args.output)
+            inputs = (args.sales, args.catalog, args.scans, args.responses)
+            return run_integration_job(spark, *inputs, args.output, args.models)
         case "all":
             sources = Sources(args.sales, args.reviews, args.scans, args.catalog, args.responses, args.passengers)
             models = JobModels(text=args.models, privacy=args.models, vision=args.models)
@@ -78,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     command("open-data", "clean, screen and load a passenger list", "passengers", models="optional", resumable=True)
     command("reviews", "redact, enrich and load reviews", "reviews", models="required")
     command("invoices", "extract, cross-check and load invoices", "scans", models="required", resumable=True)
-    command("integration", "merge sales with the catalog", "sales", "catalog", "scans", "responses")
+    command("integration", "merge sales with the catalog", "sales", "catalog", "scans", "responses", models="optional")
     every_source = ("sales", "reviews", "scans", "catalog", "responses")
     everything = command("all", "run the jobs in turn", *every_source, models="required")
     everything.add_argument("--passengers", metavar="PATH", help="also run the open-data job, on these files")

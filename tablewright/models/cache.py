@@ -1,12 +1,15 @@
 """A stored cache of model answers, so that each distinct request is paid for once across runs."""
 
 import logging
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import digest, null_of
+from tablewright.functions.columns import column, digest, null_of
+from tablewright.models.providers import Provider
 from tablewright.models.router import ModelRouter
 from tablewright.operators.joins import lookup
 from tablewright.scratch import stage
@@ -21,10 +24,12 @@ ENTRY = (
 # What makes two requests the same. The provider is left out, so an answer from a fallback is found again.
 KEY_COLUMNS = ("model_name", "prompt", "system_prompt", "temperature")
 
+_PER_KEY = ("cache_key", "same_key_requests")
+
 
 @dataclass(frozen=True)
 class CachedRun:
-    """``answers`` has the requests' rows with content, from_cache, same_key_requests and error_text."""
+    """The requests' rows with their answers, how many distinct ones were sent, and the cache's new size."""
 
     answers: DataFrame
     requests_sent: int
@@ -36,6 +41,7 @@ class ResponseCache:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ENTRY, ["cache_key"], ["created_at", "call_id"])
+        self._writing = threading.Lock()
 
     def entries(self) -> DataFrame:
         """The cached answers."""
@@ -51,40 +57,47 @@ class ResponseCache:
 
     def load_calls(self, calls: DataFrame) -> MergeCounts:
         """Take over the answered calls of a call log; a newer answer replaces an older one."""
-        answered = calls.where(F.isnull("error_text") & F.isnotnull("reply"))
-        entries = with_cache_key(answered).withColumnRenamed("called_at", "created_at")
+        answered = _with_defaults(calls.where(F.isnull("error_text") & F.isnotnull("reply")))
+        entries = answered.withColumns({"cache_key": digest(answered, KEY_COLUMNS), "created_at": F.col("called_at")})
         counts = self._table.merge(entries.fillna(0, ["input_tokens", "output_tokens"]))
         logger.info("Added %d and replaced %d of %d cached answers", counts.inserted, counts.updated, self.size())
         return counts
 
     def complete(self, requests: DataFrame, models: ModelRouter, task: str = "completion") -> CachedRun:
-        """Answer a frame with the ``KEY_COLUMNS``, asking the model once per key that is not cached.
+        """Answer a frame with the ``KEY_COLUMNS``, adding content, from_cache, same_key_requests and error_text."""
+
+        def ask(misses: DataFrame) -> DataFrame:
+            settings = {name: F.col(name) for name in ("temperature", "model_name")}
+            return models.complete(misses, task, F.col("prompt"), _PER_KEY, system=F.col("system_prompt"), **settings)
+
+        run = self.answer(_with_defaults(requests), KEY_COLUMNS, ask)
+        named = run.answers.withColumns({"content": F.col("_content"), "error_text": F.col("_call.error_text")})
+        return replace(run, answers=named.drop("_content", "_call"))
 
-        Failed requests are not cached, so the next run tries them again.
+    def answer(self, rows: DataFrame, key_columns: Sequence[str], ask: Callable[[DataFrame], DataFrame]) -> CachedRun:
+        """Give every row the ``_content`` for its key, calling ``ask`` with one row per key that is not cached.
+
+        ``ask`` adds ``_content`` and ``_call`` as a router does. A null content means that the request
+        failed; it is not cached, so the next run tries it again.
         """
-        keyed = with_cache_key(requests)
-        distinct = keyed.groupBy("cache_key", *KEY_COLUMNS).agg(F.count("*").alias("same_key_requests"))
-        cached = self._table.read(only_keys=keyed).select("cache_key", F.col("reply").alias("content"))
-        probed = stage(distinct.join(cached, "cache_key", "left"), "requests", misses=F.count_if(F.isnull("content")))
-        known = probed.frame.where(F.isnotnull("content")).drop(*KEY_COLUMNS)
-        known = known.withColumns({"from_cache": F.lit(True), "error_text": null_of("string")})
-        if sent := probed.metrics["misses"]:
-            known = known.union(self._ask_and_store(probed.frame.where(F.isnull("content")), models, task))
-        run = CachedRun(lookup(keyed, known, ["cache_key"], "inner").drop("cache_key"), sent, self.size())
+        keyed = rows.withColumn("cache_key", digest(rows, key_columns))
+        distinct = keyed.groupBy("cache_key", *key_columns).agg(F.count("*").alias("same_key_requests"))
+        cached = self._table.read(only_keys=keyed).select("cache_key", "reply")
+        probed = stage(distinct.join(cached, "cache_key", "left"), "requests", misses=F.count_if(F.isnull("reply")))
+
+        asked = ask(probed.frame.where(F.isnull("reply"))).select(*_PER_KEY, "_content", "_call")
+        if probed.metrics["misses"]:
+            self._store(asked.where(F.isnotnull("_content")))
+        hits = probed.frame.where(F.isnotnull("reply")).select(*_PER_KEY, "reply", F.lit(None), F.lit(True))
+        known = asked.withColumn("from_cache", F.lit(False)).union(hits)
+
+        answers = lookup(keyed, known, ["cache_key"], "inner").drop("cache_key")
+        run = CachedRun(answers, probed.metrics["misses"], self.size())
         logger.info("Sent %d requests; the cache now holds %d answers", run.requests_sent, run.cache_size)
         return run
 
-    def _ask_and_store(self, misses: DataFrame, models: ModelRouter, task: str) -> DataFrame:
-        asked = models.complete(
-            misses,
-            task,
-            F.col("prompt"),
-            ["cache_key", "same_key_requests"],
-            system=F.col("system_prompt"),
-            temperature=F.col("temperature"),
-            model_name=F.col("model_name"),
-        )
-        entries = asked.where(F.isnotnull("_content")).select(
+    def _store(self, answered: DataFrame) -> None:
+        entries = answered.select(
             null_of("bigint").alias("call_id"),
             "cache_key",
             F.col("_content").alias("reply"),
@@ -92,13 +105,64 @@ class ResponseCache:
             "_call.output_tokens",
             F.current_timestamp().alias("created_at"),
         )
-        self._table.put(entries)
-        return asked.select("cache_key", "same_key_requests", "_content", F.lit(False), "_call.error_text")
+        with self._writing:
+            self._table.put(entries)
+
+
+class CachedRouter(ModelRouter):
+    """A router for any of the model operators that asks about each distinct row only once, across runs.
+
+    Batched results are cached per item, so they are found again however rows are grouped next time.
+    Any provider's answer counts, so start a new cache when changing models. Streams bypass the cache.
+    """
+
+    def __init__(self, cache: ResponseCache, *providers: Provider, **options):
+        super().__init__(*providers, **options)
+        self._cache = cache
+
+    def complete(
+        self,
+        df: DataFrame,
+        task: str,
+        prompt: Column | str,
+        keep: Sequence[str] | None = None,
+        **request: Column | str | float,
+    ) -> DataFrame:
+        """Like :meth:`ModelRouter.complete`; ``_call`` is null for an answer from the cache."""
+        uncached = super().complete
+        if df.isStreaming:
+            return uncached(df, task, prompt, keep, **request)
+        fields = {"prompt": prompt, **request}
+
+        def ask(misses: DataFrame) -> DataFrame:
+            return uncached(misses, task, keep=_PER_KEY, **{name: F.col(f"_{name}") for name in fields})
+
+        described = {f"_{name}": F.lit(value) for name, value in fields.items()}
+        answers = self._cache.answer(df.withColumns(described), sorted(described), ask).answers
+        return answers.select(*map(column, df.columns if keep is None else keep), "_content", "_call")
+
+    def complete_in_batches(
+        self, df: DataFrame, task: str, instructions: str, item: Column, batch_size: int
+    ) -> DataFrame:
+        """Like :meth:`ModelRouter.complete_in_batches`. That an item has no result is cached too, as JSON null."""
+        uncached = super().complete_in_batches
+        if df.isStreaming:
+            return uncached(df, task, instructions, item, batch_size)
+
+        def ask(misses: DataFrame) -> DataFrame:
+            result = F.when(~F.col("_request_failed"), F.coalesce(F.to_json("_answer"), F.lit("null")))
+            return uncached(misses, task, instructions, F.col("_item"), batch_size).withColumn("_content", result)
+
+        described = {"_instructions": F.sha2(F.lit(instructions), 256), "_item": item}
+        return self._cache.answer(df.withColumns(described), list(described), ask).answers.select(
+            *map(column, df.columns),
+            F.try_parse_json(F.nullif("_content", F.lit("null"))).alias("_answer"),
+            F.isnull("_content").alias("_request_failed"),
+            "_call",
+        )
 
 
-def with_cache_key(requests: DataFrame) -> DataFrame:
-    """Add ``cache_key``, after giving a null system prompt and temperature their defaults."""
-    filled = requests.withColumns(
+def _with_defaults(requests: DataFrame) -> DataFrame:
+    return requests.withColumns(
         {"system_prompt": F.coalesce("system_prompt", F.lit("")), "temperature": F.coalesce("temperature", F.lit(0.0))}
     )
-    return filled.withColumn("cache_key", digest(filled, KEY_COLUMNS))

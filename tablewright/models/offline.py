@@ -189,11 +189,11 @@ def json_provider(model_name: str, respond: Callable) -> Provider:
     return Provider("offline", lambda: client)
 
 
-def item_provider(model_name: str, judge: Callable[[dict], dict | None]) -> Provider:
+def item_provider(model_name: str, result_for: Callable[[dict], dict | None]) -> Provider:
     """A provider for batched requests, from a function that gives one item's result or None."""
 
     def respond(entries: list[dict]) -> dict:
-        judged = ((entry["id"], judge(entry["item"])) for entry in entries)
+        judged = ((entry["id"], result_for(entry["item"])) for entry in entries)
         return {"results": [{"id": item_id, **result} for item_id, result in judged if result is not None]}
 
     return json_provider(model_name, respond)

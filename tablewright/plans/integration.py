@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.models.commentary import advise_with_model, column_summary, map_columns_with_model
+from tablewright.models.router import ModelRouter
 from tablewright.operators.advice import advise_transforms
 from tablewright.operators.cleaning import trim_texts
 from tablewright.operators.dedup import distinct_rows
@@ -28,14 +30,21 @@ def with_product_details(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def run_integration_job(
-    spark: SparkSession, sales: str, catalog: str, documents: str | DataFrame, responses: str, output: str
+    spark: SparkSession,
+    sales: str,
+    catalog: str,
+    documents: str | DataFrame,
+    responses: str,
+    output: str,
+    models: ModelRouter | None = None,
 ) -> DataFrame:
     """Merge CSV sales with a JSON catalog and replace the table ``integrated_data``.
 
     ``documents`` is a folder or table of scans whose PDFs are listed in the report pdf_pages; it may be
     missing. ``responses`` is a Parquet table of stored API responses, which give the reports inventory
     and inventory_mapping; that mapping is only suggested, not applied. Also leaves a Parquet export and
-    the report integration_advice. Returns the loaded table.
+    the report integration_advice. ``models`` adds a model's own mapping and advice, as the reports
+    inventory_model_mapping and integration_model_advice. Returns the loaded table.
     """
     folder = OutputFolder(spark, output)
 
@@ -54,6 +63,12 @@ def run_integration_job(
         match = match_schemas(inventory.drop("response_id", "record_no"), merged.drop(*PRODUCT_DETAILS))
         folder.save_report(match.matches, "inventory_mapping")
 
+    def consult_model(merged: DataFrame) -> None:
+        summary = folder.save_report(column_summary(merged), "integration_profile")
+        mapping = map_columns_with_model(column_summary(folder.report("inventory")), summary, models)
+        folder.save_report(mapping, "inventory_model_mapping")
+        folder.save_report(advise_with_model(summary, TABLE, models, "Sales analytics"), "integration_model_advice")
+
     with JobRun(folder, "multi_source_integration") as run:
         rows = run.step("read_sales", "extract", lambda: read_file(spark, sales, SALE, "csv"))
         products = run.step("read_catalog", "extract", lambda: read_file(spark, catalog, PRODUCT, "json"))
@@ -69,4 +84,6 @@ def run_integration_job(
             map_inventory=map_inventory,
             advise=lambda df: folder.save_report(advise_transforms(df), "integration_advice"),
         )
+        if models:
+            run.step("consult_model", "ai_transform", consult_model, loaded)
     return folder.warehouse.table(TABLE)

@@ -68,13 +68,13 @@ def alert_on_outliers(sales: DataFrame, output: str, z_threshold: float = 3.0) -
     layout = f"{judged.schema.toDDL()}, z_score double, severity string"
     alerts = BatchTable(spark, paths.join(output, "alerts"), layout)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         score = z_score(F.col("total"), F.col("mean"), F.col("std"))
         far = lookup(batch, baseline, ["product_id"], "inner").where(score > z_threshold)
         graded = far.select(*batch.columns, score.alias("z_score"), z_severity(score).alias("severity"))
         alerts.write_batch(graded, batch_id)
 
-    return StreamJob(spark, output, judged.writeStream.foreachBatch(judge), alerts.read)
+    return StreamJob(spark, output, judged.writeStream.foreachBatch(raise_alerts), alerts.read)
 
 
 def monitor_quality(sales: DataFrame, output: str) -> StreamJob:

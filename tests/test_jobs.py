@@ -8,6 +8,7 @@ import pytest
 from tablewright.cli import main
 from tablewright.models import offline
 from tablewright.models.router import ModelRouter
+from tablewright.plans.integration import run_integration_job
 from tablewright.plans.open_data import RUN_REPORT, run_open_data_job
 from tablewright.plans.reviews import run_reviews_job
 from tablewright.plans.sales import CurrentSales, load_sales_resumably, publish_if_good
@@ -167,6 +168,16 @@ def test_a_failed_job_does_not_stop_the_later_ones(spark, frame, landed, output,
     assert ("item_code", "product_id") in rows(output.report("inventory_mapping"), "source_column", "target_column")
 
 
+def test_the_integration_job_can_consult_a_model_even_with_empty_side_sources(spark, frame, landed, output, tmp_path):
+    responses = str(tmp_path / "responses")
+    frame(RESPONSE, []).write.parquet(responses)
+    inputs = (landed("sales.csv", SALES_CSV), landed("catalog.json", "[]"), landed("terms.pdf", "%PDF"), responses)
+    loaded = run_integration_job(spark, *inputs, output.root, ModelRouter(offline.profile_commentator()))
+    assert rows(loaded, "product_name") == [(None,)] * 3
+    assert rows(output.report("pdf_pages"), "file_name", "page", "size_bytes") == [("terms.pdf", 1, 4)]
+    assert "quantity >= 0" in output.report("integration_model_advice").first().validations
+
+
 def test_a_stopped_load_leaves_no_table_and_goes_on_from_its_snapshots(sales, output):
     def fail(_):
         raise RuntimeError("out of order")

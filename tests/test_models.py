@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.models import call_log, commentary, offline
-from tablewright.models.cache import ResponseCache
+from tablewright.models.cache import CachedRouter, ResponseCache
 from tablewright.models.costs import price_calls, usage_by_provider
 from tablewright.models.enrichment import enrich_text
 from tablewright.models.hosted import chat_provider
@@ -149,6 +149,29 @@ def test_the_cache_pays_once_per_key_and_never_stores_a_failure(spark, frame, tm
     assert cache.size() == 0
 
 
+def test_a_cached_router_asks_about_each_distinct_text_once(spark, frame, tmp_path):
+    def enriched(texts, provider):
+        models = CachedRouter(ResponseCache(spark, tmp_path / "cache"), provider)
+        return rows(enrich_text(frame("text string", texts), "text", models, ["summary"]))
+
+    shouting = offline.item_provider("m", lambda item: {"summary": item["text"].upper()} if item["text"] else None)
+    provider, prompts = logged(shouting, tmp_path)
+    assert enriched(["a"], unavailable()) == [("a", "")]
+    assert enriched(["a", "a", "", None], provider) == [(None, ""), ("", ""), ("a", "A"), ("a", "A")]
+    assert enriched(["b", "a", ""], provider) == [("", ""), ("a", "A"), ("b", "B")]
+    assert sorted(entry["item"]["text"] for prompt in prompts() for entry in json.loads(prompt)) == ["", "a", "b"]
+
+
+def test_a_cached_router_tells_attachments_apart(spark, frame, tmp_path):
+    provider, prompts = logged(offline.embedded_record_reader(), tmp_path)
+    models = CachedRouter(ResponseCache(spark, tmp_path / "cache"), provider)
+    scans = frame("content binary", [b"<record>1</record>", b"<record>1</record>", b"<record>2</record>"])
+    for _ in range(2):
+        answered = models.complete(scans, "t", "read this", [], attachment=F.col("content"))
+        assert rows(answered, "_content") == [("1",), ("1",), ("2",)]
+    assert len(prompts()) == models.take_calls(spark).count() == 2
+
+
 def test_the_longest_literal_prefix_sets_the_price(frame):
     rules = [("p", "m-5-lite", 1.0, 1.0), ("p", "", 100.0, 100.0), ("p", "m-5", 10.0, 20.0), ("p", "m_4", 7.0, 7.0)]
     prices = frame("provider string, model_prefix string, input_usd double, output_usd double", rules)
