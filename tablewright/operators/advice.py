@@ -59,21 +59,26 @@ def _column_steps(df: DataFrame) -> DataFrame:
 
 
 def _text_steps(df: DataFrame) -> DataFrame:
+    """Texts are counted first, so the searches and parsers run once per distinct value."""
     names = text_columns(df)
     text = F.col("text_value")
 
+    def values_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
     def when_nearly_all(parsed: Column) -> Column:
-        return F.when(F.count(parsed) * 10 >= F.count(text) * 9, F.count(parsed))
+        readable = values_where(parsed.isNotNull())
+        return F.when(readable * 10 >= values_where(text.isNotNull()) * 9, readable)
 
     affected = {
-        "trim": F.count_if(is_padded(text)),
-        "redact_pii": F.count_if(holds_pii(text)),
+        "trim": values_where(is_padded(text)),
+        "redact_pii": values_where(holds_pii(text)),
         "coerce_number": when_nearly_all(parse_number(F.col("trimmed"))),
         "coerce_date": when_nearly_all(parse_date(F.col("trimmed"))),
     }
     steps = [_step(nth(names, F.col("column_no")), step_name, count) for step_name, count in affected.items()]
-    per_column = cells(df, names).withColumn("trimmed", trim_space(text)).groupBy("column_no")
-    return per_column.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    distinct = cells(df, names).groupBy("column_no", "text_value").count().withColumn("trimmed", trim_space(text))
+    return distinct.groupBy("column_no").agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def _step(column_name: Column, step_name: str, affected: Column) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column
 from tablewright.operators.joins import lookup
 
+KINDS = ("sentiment", "topic", "language", "entity")
+
 
 def words(text: Column) -> Column:
     """The lower-cased runs of Unicode letters in a text; none for null."""
@@ -24,25 +26,35 @@ def label_with_lexicon(df: DataFrame, key: str, text: str, lexicon: DataFrame) -
     # Besides its hits, each text passes on its first word, so that one without any hit keeps its row.
     counts = F.isnotnull("kind") | (F.coalesce("_position", F.lit(0)) == 0)
     hits = lookup(terms, lexicon.select("term", "kind", "tag"), ["term"]).where(counts)
+    name = F.when(F.col("kind") == "entity", F.col("term")).otherwise(F.col("tag")).alias("name")
+    per_text = hits.groupBy(column(key)).agg(F.collect_list(F.struct("kind", name)).alias("hits"))
+    by_kind = per_text.select(column(key), *[_names_of(kind).alias(kind) for kind in KINDS])
 
-    def tag_of(kind: str) -> Column:
-        return F.when(F.col("kind") == kind, F.col("tag"))
-
-    def commonest(kind: str) -> Column:
-        return F.coalesce(F.mode(tag_of(kind), deterministic=True), F.lit(""))
-
-    positive = F.count_if(tag_of("sentiment") == "positive")
-    negative = F.count_if(tag_of("sentiment") == "negative")
+    positive, negative = (_occurrences(F.col("sentiment"), F.lit(tag)) for tag in ("positive", "negative"))
     label = (
         F.when(positive > negative, "positive")
         .when(positive < negative, "negative")
         .when(positive == 0, "neutral")
         .otherwise("mixed")
     )
-    return hits.groupBy(column(key)).agg(
+    return by_kind.select(
+        column(key),
         label.alias("sentiment_label"),
         F.coalesce(F.try_divide(positive - negative, positive + negative), F.lit(0.0)).alias("sentiment_score"),
-        F.sort_array(F.collect_set(F.when(F.col("kind") == "entity", F.col("term")))).alias("entities"),
-        commonest("topic").alias("category"),
-        commonest("language").alias("detected_language"),
+        F.sort_array(F.array_distinct("entity")).alias("entities"),
+        _commonest(F.col("topic")).alias("category"),
+        _commonest(F.col("language")).alias("detected_language"),
     )
+
+
+def _names_of(kind: str) -> Column:
+    return F.filter("hits", lambda hit: hit["kind"] == kind)["name"]
+
+
+def _occurrences(names: Column, name: Column) -> Column:
+    return F.size(names) - F.size(F.array_remove(names, name))
+
+
+def _commonest(names: Column) -> Column:
+    ranked = F.transform(F.array_distinct(names), lambda name: F.struct(-_occurrences(names, name), name.alias("name")))
+    return F.coalesce(F.array_min(ranked)["name"], F.lit(""))
