@@ -29,6 +29,12 @@ class Reply:
     output_tokens: int = 0
     model_name: str | None = None
 
+    def __post_init__(self):
+        # Raising here fails one request; a value that Arrow cannot store would fail the whole task.
+        if not isinstance(self.content, str):
+            raise ValueError("the reply has no text")
+        self.content.encode()
+
 
 # A client answers a request or raises.
 Client = Callable[[Request], Reply]

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.columns import any_of, column, finite, null_of, numeric_columns
+from tablewright.functions.columns import any_of, column, finite, is_orderable, null_of, numeric_columns
 from tablewright.functions.dates import parse_date
 from tablewright.functions.text import trim_space
 from tablewright.operators.joins import lookup
 from tablewright.operators.statistics import QUARTILES, NumericSummary, summarize
+from tablewright.operators.validation import conditions_that_raise
 from tablewright.scratch import Staged, stage
 from tablewright.session import concurrently
 
@@ -103,6 +104,7 @@ def scan_anomalies(
     iqr_multiplier: float = 1.5,
     id_columns: Sequence[str] | None = None,
     quantile_method: str = "nearest",
+    trial: bool = False,
 ) -> AnomalyScan:
     """Prepare every rule for a table; ``columns`` are the numeric ones to screen, all by default."""
     numeric = numeric_columns(df, columns)
@@ -115,7 +117,7 @@ def scan_anomalies(
     rules = [
         *zscore_rules(summaries, z_threshold),
         *iqr_rules(summaries, iqr_multiplier, z_threshold),
-        *caller_rules(df, business_rules),
+        *caller_rules(df, business_rules, trial),
         *negative_rules(numeric),
     ]
     if not groups or not groups.rows:
@@ -179,19 +181,29 @@ def iqr_rules(
     return rules
 
 
-def caller_rules(df: DataFrame, business_rules: Iterable[BusinessRule]) -> list[Rule]:
-    """The caller's rules. One that cannot be planned against the frame is logged and left out."""
-    rules = []
+def caller_rules(df: DataFrame, business_rules: Iterable[BusinessRule], trial: bool = False) -> list[Rule]:
+    """The caller's rules. One that cannot be planned against the frame is logged and left out.
+
+    With ``trial``, so is one that fails on certain values, at the price of a scan.
+    """
+    conditions, errors = {}, {}
     for rule in business_rules:
         try:
             df.where(rule.condition)
+            conditions[rule] = F.expr(rule.condition)
         except AnalysisException as error:
-            logger.warning("Business rule %s cannot be evaluated: %s", rule.name, str(error).splitlines()[0])
-            continue
+            errors[rule] = error
+    if trial:
+        errors |= conditions_that_raise(df, conditions)
+    for rule, error in errors.items():
+        logger.warning("Business rule %s cannot be evaluated: %s", rule.name, str(error).strip().splitlines()[0])
+
+    def as_rule(rule: BusinessRule) -> Rule:
         observed = {"observed": column(name) for name in numeric_columns(df, [rule.column])}
-        described = ("inconsistency", "warning", 0.9, f"The row meets: {rule.condition}")
-        rules.append(Rule(rule.name, rule.column, F.expr(rule.condition), *described, observed))
-    return rules
+        explanation = f"The row meets: {rule.condition}"
+        return Rule(rule.name, rule.column, conditions[rule], "inconsistency", "warning", 0.9, explanation, observed)
+
+    return [as_rule(rule) for rule in conditions if rule not in errors]
 
 
 def negative_rules(columns: Iterable[str], hints: Sequence[str] = POSITIVE_HINTS) -> list[Rule]:
@@ -220,7 +232,8 @@ def content_columns(df: DataFrame, id_columns: Sequence[str] | None = None) -> l
     """
     if id_columns is None:
         id_columns = [name for name in df.columns if name.lower().rpartition("_")[2] == "id"]
-    others = [name for name in df.columns if name not in {*id_columns, *numeric_columns(df)}]
+    excluded = {*id_columns, *numeric_columns(df)}
+    others = [entry.name for entry in df.schema if entry.name not in excluded and is_orderable(entry.dataType)]
     return others[:5] if id_columns and len(others) >= 2 else []
 
 

@@ -1,7 +1,7 @@
 """Rule-based validation: mark or quarantine bad rows, and count the failures of each rule."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException, UnknownException
@@ -89,10 +89,9 @@ class Validation:
         self._unusable: dict[Check, tuple[str, str]] = {}
         for check in checks:
             self._bind(check)
-        if trial and self._conditions and self._run_error(list(self._conditions)):
-            for check in list(self._conditions):
-                if error := self._run_error([check]):
-                    self._give_up(check, error)
+        if trial:
+            for check, error in conditions_that_raise(df, self._conditions).items():
+                self._give_up(check, error)
 
     def failed(self) -> Column:
         """Whether a row breaks any check that marks rows; never null."""
@@ -155,15 +154,6 @@ class Validation:
         except Exception as error:
             self._give_up(check, error)
 
-    def _run_error(self, checks: Sequence[Check]) -> Exception | None:
-        try:
-            self.df.agg(*[F.count_if(self._conditions[check]) for check in checks]).collect()
-        except UnknownException:
-            raise
-        except PySparkException as error:
-            return error
-        return None
-
     def _give_up(self, check: Check, error: Exception) -> None:
         message = f"{type(error).__name__}: {error}".strip().splitlines()[0]
         logger.warning("Rule %s on %s cannot be evaluated: %s", check.name, check.column, message)
@@ -171,6 +161,25 @@ class Validation:
         self._unusable[check] = ("warning", message)
 
 
+def conditions_that_raise(df: DataFrame, conditions: Mapping[Hashable, Column]) -> dict[Hashable, Exception]:
+    """Evaluate conditions on every row and return the errors of those that fail, as by dividing by zero.
+
+    This takes one scan if all is well, and otherwise one more for each condition.
+    """
+    if not conditions:
+        return {}
+    try:
+        df.agg(*map(F.count_if, conditions.values())).collect()
+    except UnknownException:
+        raise
+    except PySparkException as error:
+        if len(conditions) == 1:
+            return dict.fromkeys(conditions, error)
+        singly = [conditions_that_raise(df, {key: condition}) for key, condition in conditions.items()]
+        return {key: cause for found in singly for key, cause in found.items()}
+    return {}
+
+
 def verdict(report: DataFrame) -> DataFrame:
     """Sum up a validation report in one row. The data is valid without errors; warnings are allowed."""
     is_total = F.col("check_name") == "marked_rows"

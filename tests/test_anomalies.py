@@ -44,6 +44,12 @@ def test_a_business_rule_that_cannot_be_planned_only_warns(frame, caplog):
     assert "typo" in caplog.text and "syntax" in caplog.text
 
 
+def test_a_trial_sets_aside_a_rule_that_divides_by_zero(frame, caplog):
+    stated = [BusinessRule("ratio", "10 / size > 1"), BusinessRule("big", "size > 1", "size")]
+    assert found(frame("size int", [0, 2]), business_rules=stated, trial=True) == [("big", "size", 2.0, "warning")]
+    assert "DIVIDE_BY_ZERO" in caplog.text
+
+
 def test_shared_content_is_flagged_only_while_it_is_rare(frame, either_join):
     twins = [(1, "same", None), (2, "same", None)]
     others = [(number, f"text {number}", "x") for number in range(3, 22)]

@@ -82,6 +82,7 @@ def test_each_text_is_sent_once_in_bounded_batches(spark, frame, tmp_path):
         ('[{"category": "a"}, null, {"category": "c", "sentiment": {"score": NaN}}]', ["a", "", "c"]),
         ('[{"category": "a"}, {"category": "c"}]', ["", "", ""]),
         ("Sorry, I cannot help with that.", ["", "", ""]),
+        pytest.param(chr(0xD800), ["", "", ""], id="lone surrogate"),
     ],
 )
 def test_a_missing_result_never_shifts_the_others(frame, reply, categories):
