@@ -25,11 +25,13 @@ def redact_with_model(
     mask: str = MASK,
     found_column: str = "pii_found",
     batch_size: int = 30,
+    withhold_unchecked: bool = False,
 ) -> DataFrame:
     """Show every row to a model and mask what it finds there, longest text first.
 
     ``found_column`` lists the column_name and pii_type of each finding, without its text. A row whose
-    request failed stays as it is and has the pii_type 'not_checked' for each column.
+    request failed has the pii_type 'not_checked' for each column. Its texts stay as they are, or with
+    ``withhold_unchecked`` are masked entirely.
     """
     names = text_columns(df, columns)
     item = F.to_json(F.struct(*map(column, names)))
@@ -40,7 +42,9 @@ def redact_with_model(
 
     def masked(name: str) -> Column:
         own = F.filter("_entities", lambda entity: entity["column"] == name)
-        return F.aggregate(own, column(name), lambda text, entity: F.replace(text, entity["text"], F.lit(mask)))
+        checked = F.aggregate(own, column(name), lambda text, entity: F.replace(text, entity["text"], F.lit(mask)))
+        withheld = F.lit(withhold_unchecked) & F.col("_request_failed") & (column(name) != "")
+        return F.when(withheld, mask).otherwise(checked)
 
     def kind(column_name: Column, pii_type: Column) -> Column:
         return F.struct(column_name.alias("column_name"), pii_type.alias("pii_type"))

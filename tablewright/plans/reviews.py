@@ -21,9 +21,6 @@ TABLE = "customer_reviews"
 PERSONAL_COLUMNS = ("review_text", "customer_name", "email")
 LABEL_COLUMNS = ("sentiment_label", "category", "detected_language")
 
-# The budget of characters per review in an enrichment request, which bounds what a request can cost.
-REQUEST_CHARS = 500
-
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """Drop redelivered reviews, then blank null tokens, trim and fill everything but the id."""
@@ -38,24 +35,25 @@ def run_reviews_job(
     output: str,
     models: ModelRouter,
     privacy_models: ModelRouter | None = None,
-    max_chars: int | None = REQUEST_CHARS,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """Read reviews from CSV, redact and enrich them, and replace the table ``customer_reviews``.
 
     Patterns mask emails and numbers first. ``privacy_models``, which may be a model closer to home than
-    ``models``, then masks names and addresses. Only redacted text is enriched or written to the output.
-    Also leaves a CSV export and the reports review_personal_data, review_conflicts, review_labels and
-    review_model_calls. Returns the loaded table.
+    ``models``, then masks names and addresses; the texts of a review that it could not check are withheld.
+    So only redacted text is enriched or written to the output. ``max_chars`` is an optional budget per
+    review in enrichment requests. Also leaves a CSV export and the reports review_personal_data,
+    review_conflicts, review_labels and review_model_calls. Returns the loaded table.
     """
     folder = OutputFolder(spark, output)
     privacy_models = privacy_models or models
 
     def mask_personal_data(df: DataFrame) -> DataFrame:
         by_pattern = redact(df.withColumn("_matched", kinds_found(df, PERSONAL_COLUMNS)), PERSONAL_COLUMNS)
-        masked = redact_with_model(by_pattern, privacy_models, PERSONAL_COLUMNS, found_column="_reported")
-        found = masked.select(F.inline(F.concat("_matched", "_reported"))).groupBy("column_name", "pii_type")
+        masked = redact_with_model(by_pattern, privacy_models, PERSONAL_COLUMNS, withhold_unchecked=True)
+        found = masked.select(F.inline(F.concat("_matched", "pii_found"))).groupBy("column_name", "pii_type")
         folder.save_report(found.agg(F.count("*").alias("match_count")), "review_personal_data")
-        return masked.drop("_matched", "_reported")
+        return masked.drop("_matched", "pii_found")
 
     conflict = rating_conflict(F.col("rating"), F.col("sentiment_label"))
     consistency = F.when(F.isnull(conflict), "consistent").otherwise("inconsistent")

@@ -36,11 +36,12 @@ class Sources:
 
 @dataclass(frozen=True)
 class JobModels:
-    """The models for each kind of work; they may all be the same."""
+    """The models for each kind of work; they may all be the same. ``max_chars`` is a budget per review."""
 
     text: ModelRouter
     privacy: ModelRouter
     vision: ModelRouter
+    max_chars: int | None = None
 
 
 def run_all(
@@ -59,7 +60,9 @@ def run_all(
     jobs = {
         "open_data_job": lambda: run_open_data_job(spark, sources.passengers, output),
         "sales_analytics_job": lambda: run_sales_job(spark, sources.sales, output),
-        "customer_reviews_job": lambda: run_reviews_job(spark, sources.reviews, output, models.text, models.privacy),
+        "customer_reviews_job": lambda: run_reviews_job(
+            spark, sources.reviews, output, models.text, models.privacy, models.max_chars
+        ),
         "invoice_processing_job": lambda: run_invoice_job(spark, sources.scans, output, models.vision),
         "multi_source_integration_job": lambda: run_integration_job(
             spark, sources.integration_sales or sources.sales, sources.catalog, sources.scans, sources.responses, output

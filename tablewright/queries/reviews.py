@@ -12,11 +12,14 @@ from tablewright.operators.lexicon import label_with_lexicon
 from tablewright.operators.profiling import value_distribution
 from tablewright.operators.validation import rating_conflict
 from tablewright.plans.learning import learn_and_label
-from tablewright.plans.reviews import LABEL_COLUMNS, REQUEST_CHARS
+from tablewright.plans.reviews import LABEL_COLUMNS
 from tablewright.queries.inputs import distinct_reviews, scratch_output
 from tablewright.scratch import scratch_path
 from tablewright.tables import open_table
 
+# The budget of characters per review in an enrichment request, which bounds what a request can cost.
+REQUEST_CHARS = 500
+
 LANGUAGES = ("en", "es", "fr", "de")
 SENTIMENT_BY_STARS = {"1": "negative", "2": "negative", "3": "neutral", "4": "positive", "5": "positive"}
 

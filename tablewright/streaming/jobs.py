@@ -1,7 +1,7 @@
 """What the streaming jobs share: the file source, restart-safe sinks and dropping of redelivered rows."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pandas as pd
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tablewright import paths
 from tablewright.frames import small_frame
 from tablewright.functions.columns import digest
-from tablewright.session import concurrently, overridden
+from tablewright.session import concurrently, overridden, shuffle_partitions
 from tablewright.sinks.keyed_table import KeyedTable
 
 # State that grows with the data is kept on the executors' disks, with only its changes checkpointed.
@@ -25,9 +25,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# State of a few rows per day needs neither that nor as many partitions as the session's shuffles.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,13 +34,18 @@ class StreamJob:
     output: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
-    settings: Mapping[str, str] = field(default_factory=_STATE_ON_DISK.copy)
+    state_partitions: int | None = None
+
+    def with_state_partitions(self, count: int) -> "StreamJob":
+        """Spread the state over this many tasks instead of the session's default. The first start fixes it."""
+        return replace(self, state_partitions=count)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute', or without one, until all waiting files are processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", paths.join(self.output, "checkpoint")).trigger(**trigger)
-        with overridden(self.spark, self.settings):
+        partitions = self.state_partitions or shuffle_partitions(self.spark)
+        with overridden(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -11,14 +11,11 @@ from tablewright.models.enrichment import enrich_text
 from tablewright.models.router import ModelRouter
 from tablewright.operators.invoices import INVOICE, critical_count, invoice_issues
 from tablewright.operators.pii import redact
-from tablewright.plans.reviews import REQUEST_CHARS
 from tablewright.session import concurrently
 from tablewright.streaming.jobs import BatchTable, StreamJob, append_to_table, drop_redeliveries, keep_totals_current
 
 
-def enrich_reviews(
-    reviews: DataFrame, output: str, models: ModelRouter, max_chars: int | None = REQUEST_CHARS
-) -> StreamJob:
+def enrich_reviews(reviews: DataFrame, output: str, models: ModelRouter, max_chars: int | None = None) -> StreamJob:
     """Redact and enrich each new review, appending it to ``enriched_reviews``.
 
     Redelivered reviews are dropped first, so each is paid for once. Only redacted text reaches the model

@@ -1,7 +1,5 @@
 """Streaming jobs for a feed of till sales."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from tablewright.plans.sales import FILL_VALUES, ROW_CHECKS
 from tablewright.scratch import measure
 from tablewright.sinks.files import export
 from tablewright.streaming.jobs import (
-    SMALL_STATE,
     BatchTable,
     StreamJob,
     append_to_table,
@@ -80,7 +77,7 @@ def alert_on_outliers(sales: DataFrame, output: str, z_threshold: float = 3.0) -
 def monitor_quality(sales: DataFrame, output: str) -> StreamJob:
     """Keep ``daily_quality`` current: rows, null cells, completeness and failed rows per UTC landing day.
 
-    The state is one row per day, so no watermark is needed and late rows always count.
+    The state is one row per day, so it needs few partitions and no watermark, and late rows always count.
     """
     fields = [name for name in sales.columns if name != "landed_at"]
     nulls_in_row = sum((F.isnull(column(name)).cast("int") for name in fields), F.lit(0))
@@ -92,5 +89,4 @@ def monitor_quality(sales: DataFrame, output: str) -> StreamJob:
         whole_percent(cells - null_cells, cells).alias("completeness"),
         F.count_if(Validation(sales, ROW_CHECKS).failed()).alias("failed_rows"),
     )
-    job = keep_totals_current(daily, output, "daily_quality", ["landed_day"], ["row_count"])
-    return replace(job, settings=SMALL_STATE)
+    return keep_totals_current(daily, output, "daily_quality", ["landed_day"], ["row_count"]).with_state_partitions(2)

@@ -1,8 +1,13 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.history import lineage, totals_per_run
+from tablewright.plans.row_counts import CountedFrame
 from tablewright.plans.run import JobRun
+from tablewright.scratch import stage
+from tablewright.session import concurrently
 from tablewright.sinks.output import OutputFolder
 from tests.comparison import rows
 
@@ -78,6 +83,30 @@ def test_rows_seen_by_a_failed_attempt_are_not_reported(spark, output):
     assert rows(run.audit(), "step_name", "attempts", "rows_out") == [("read", 1, 100), ("save", 2, 100)]
 
 
+def test_rows_of_tasks_that_ran_twice_are_counted_once(spark, tmp_path):
+    def wait_for(marker):
+        deadline = time.monotonic() + 60
+        while not (tmp_path / marker).exists() and time.monotonic() < deadline:
+            time.sleep(0.05)
+
+    def pause(batches):
+        (tmp_path / "reading").touch()
+        wait_for("lost")
+        yield from batches
+
+    def lose_shuffle_output():
+        wait_for("reading")
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        (tmp_path / "lost").touch()
+
+    counted = CountedFrame(spark.range(0, 100, numPartitions=4))
+    more_than_cores = spark.sparkContext.defaultParallelism + 1
+    job = counted.frame.repartition(more_than_cores, "id").mapInArrow(pause, "id long")
+    written, _ = concurrently(spark, lambda: stage(job), lose_shuffle_output)
+    assert (written.rows, counted.rows(may_recount=False), counted.rows(may_recount=True)) == (100, None, 100)
+
+
 def test_only_the_snapshots_of_the_unfinished_run_are_resumed(spark, output):
     def attempt(size, second=lambda df: df, third=lambda df: df):
         with JobRun(output, "demo", resume=True) as run:

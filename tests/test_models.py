@@ -208,6 +208,8 @@ def test_names_are_masked_longest_first_and_unchecked_rows_are_reported(frame):
     assert rows(redact_with_model(df, models, ["note"]), "id", "note") == [("1", "*** met ***."), ("2", None)]
     unchecked = redact_with_model(df, ModelRouter(unavailable()), ["note"])
     assert set(rows(unchecked.select(F.inline("pii_found")))) == {("note", "not_checked")}
+    withheld = redact_with_model(df, ModelRouter(unavailable()), ["note"], withhold_unchecked=True)
+    assert rows(withheld, "id", "note") == [("1", "***"), ("2", None)]
 
 
 def test_rows_of_a_failed_request_are_not_checked_rather_than_invalid(frame):
