@@ -3,7 +3,6 @@
 import math
 import operator
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +67,12 @@ def finite(value: Column) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True when at least one condition is true; never null."""
-    return F.coalesce(reduce(operator.or_, conditions, F.lit(False)), F.lit(False))
+    return F.coalesce(_balanced(operator.or_, [F.lit(False), *conditions]), F.lit(False))
+
+
+def total_of(counts: Iterable[Column]) -> Column:
+    """The sum of several integer expressions; 0 if there are none."""
+    return _balanced(operator.add, list(counts) or [F.lit(0)])
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -112,4 +116,12 @@ def row_bytes(df: DataFrame) -> Column:
     variable = [column(name) for name in columns_of_type(df, (T.StringType, T.BinaryType))]
     variable += [F.to_json(column(name)) for name in columns_of_type(df, NESTED_TYPES)]
     fixed = F.lit(16 + 8 * len(df.columns)).cast("long")
-    return sum((F.coalesce(F.octet_length(value), F.lit(0)) for value in variable), fixed)
+    return fixed + total_of(F.coalesce(F.octet_length(value), F.lit(0)) for value in variable)
+
+
+def _balanced(combine: Callable[[Column, Column], Column], parts: Sequence[Column]) -> Column:
+    """Combine as a shallow tree, since a chain with a link per column overflows the stack on wide tables."""
+    if len(parts) == 1:
+        return parts[0]
+    middle = len(parts) // 2
+    return combine(_balanced(combine, parts[:middle]), _balanced(combine, parts[middle:]))

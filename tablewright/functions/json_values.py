@@ -2,15 +2,18 @@
 
 ``from_json`` turns numbers into strings and lets one mistyped field spoil its neighbours. These
 helpers parse to a variant instead and look at each value's own JSON type. All of them take and
-return null freely and none raises on bad input.
+return null freely and none raises on bad input. Read such variants only through these helpers, since
+their strings are in the form that :mod:`tablewright.functions.ascii_json` describes.
 """
 
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.ascii_json import marked_spellings, spelled_out, to_escaped, to_marked
 from tablewright.functions.columns import evaluate_once
 from tablewright.functions.text import parse_number, trim_space
 
@@ -31,13 +34,20 @@ def parse_json(text: Column) -> Column:
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
     of two array elements makes trailing chatter an error.
     """
-    pair = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
-    return evaluate_once(pair, lambda both: F.when(as_text(F.get(both, 1)) == _END_MARK, F.get(both, 0)))
+    marked = evaluate_once(text, to_marked)
+    pair = elements(F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]'))))
+    return evaluate_once(pair, lambda both: F.when(_marked_text(F.get(both, 1)) == _END_MARK, F.get(both, 0)))
+
+
+def unparse_json(value: Column) -> Column:
+    """JSON text for a value from :func:`parse_json`."""
+    return to_escaped(F.to_json(value))
 
 
 def member(value: Column, *keys: str) -> Column:
     """The value below a path of object keys. An absent key gives null; JSON null stays a variant."""
-    return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), "variant")
+    path = "$" + "".join(f'["{key}"]' for key in keys)
+    return reduce(F.coalesce, [F.try_variant_get(value, spelling, "variant") for spelling in marked_spellings(path)])
 
 
 def elements(value: Column) -> Column:
@@ -52,7 +62,7 @@ def is_object(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A JSON string, unchanged."""
-    return _when_kind(value, "string", "STRING")
+    return evaluate_once(_marked_text(value), spelled_out)
 
 
 def as_integer(value: Column) -> Column:
@@ -67,7 +77,7 @@ def as_number(value: Column) -> Column:
 
 def as_number_or_numeric_text(value: Column) -> Column:
     """A JSON number, or a string that spells one, as models like to send them."""
-    return F.coalesce(as_number(value), parse_number(as_text(value)))
+    return F.coalesce(as_number(value), parse_number(_marked_text(value)))
 
 
 def text_list(value: Column) -> Column:
@@ -87,6 +97,9 @@ def as_type(value: Column, data_type: T.DataType) -> Column:
         return _when_kind(value, "boolean", "BOOLEAN")
     if isinstance(data_type, T.ArrayType):
         return F.transform(elements(value), lambda element: as_type(element, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        by_key = F.transform_keys(F.try_variant_get(value, "$", "map<string,variant>"), lambda key, _: spelled_out(key))
+        return F.transform_values(by_key, lambda _, entry: as_type(entry, data_type.valueType))
     if isinstance(data_type, T.StructType):
         fields = [(F.lit(field.name), as_type(member(value, field.name), field.dataType)) for field in data_type]
         return F.when(is_object(value), F.named_struct(*chain.from_iterable(fields)))
@@ -98,6 +111,10 @@ def typed_fields(value: Column, schema: T.StructType) -> list[Column]:
     return [as_type(member(value, field.name), field.dataType).alias(field.name) for field in schema]
 
 
+def _marked_text(value: Column) -> Column:
+    return _when_kind(value, "string", "STRING")
+
+
 def _when_kind(value: Column, target: str, *kinds: str) -> Column:
     kind = F.substring_index(F.schema_of_variant(value), "(", 1)
     return F.when(kind.isin(*kinds), F.try_variant_get(value, "$", target))

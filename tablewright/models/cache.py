@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, digest, null_of
+from tablewright.functions.json_values import parse_json, unparse_json
 from tablewright.models.providers import Provider
 from tablewright.models.router import ModelRouter
 from tablewright.operators.joins import lookup
@@ -150,13 +151,13 @@ class CachedRouter(ModelRouter):
             return uncached(df, task, instructions, item, batch_size)
 
         def ask(misses: DataFrame) -> DataFrame:
-            result = F.when(~F.col("_request_failed"), F.coalesce(F.to_json("_answer"), F.lit("null")))
+            result = F.when(~F.col("_request_failed"), F.coalesce(unparse_json(F.col("_answer")), F.lit("null")))
             return uncached(misses, task, instructions, F.col("_item"), batch_size).withColumn("_content", result)
 
         described = {"_instructions": F.sha2(F.lit(instructions), 256), "_item": item}
         return self._cache.answer(df.withColumns(described), list(described), ask).answers.select(
             *map(column, df.columns),
-            F.try_parse_json(F.nullif("_content", F.lit("null"))).alias("_answer"),
+            parse_json(F.nullif("_content", F.lit("null"))).alias("_answer"),
             F.isnull("_content").alias("_request_failed"),
             "_call",
         )

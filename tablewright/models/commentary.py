@@ -40,6 +40,7 @@ _MAP = (
 
 _COLUMN_NOTES = "array<struct<column_name: string, semantic_type: string, description: string, issues: array<string>>>"
 _TRANSFORMS = "array<struct<step_name: string, description: string, priority: string, reason: string>>"
+_TARGET_SCHEMA = "array<struct<column_name: string, data_type: string>>"
 _MAPPINGS = "array<struct<source_column: string, target_column: string, confidence: double, transform_hint: string>>"
 
 
@@ -125,15 +126,14 @@ def advise_with_model(summary: DataFrame, dataset: str, models: ModelRouter, use
 
     proposed = as_type(member(answer, "transforms"), DataType.fromDDL(_TRANSFORMS))
     steps = F.filter(proposed, lambda step: step["step_name"] != "")
+    types = as_type(member(answer, "schema"), DataType.fromDDL("map<string,string>"))
     failure = F.concat(F.lit("No advice: "), F.coalesce("_call.error_text", F.lit("the reply is not JSON")))
     return answered.select(
         F.lit(dataset).alias("dataset"),
         _or_empty(as_text(member(answer, "summary"))).alias("summary"),
         F.coalesce(F.transform(steps, with_valid_priority), F.array()).alias("transforms"),
         *_lists(answer, "validations"),
-        F.coalesce(F.map_entries(F.try_variant_get(answer, "$.schema", "map<string,string>")), F.array())
-        .cast("array<struct<column_name: string, data_type: string>>")
-        .alias("target_schema"),
+        F.coalesce(F.map_entries(types), F.array()).cast(_TARGET_SCHEMA).alias("target_schema"),
         F.when(F.isnull(answer), F.array(failure)).otherwise(text_list(member(answer, "warnings"))).alias("warnings"),
     )
 

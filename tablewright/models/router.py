@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tablewright.frames import as_schema, small_frame, union_all
 from tablewright.functions.columns import column
-from tablewright.functions.json_values import FENCED
+from tablewright.functions.json_values import FENCED, parse_json
 from tablewright.models.providers import FallbackChain, Provider, Request
 from tablewright.scratch import stage
 
@@ -111,7 +111,7 @@ class ModelRouter:
                 yield pa.array(results, arrow_layout)
 
         answered = self._pay_once(df, task, ask.asNondeterministic()(item))
-        return answered.withColumn("_answer", F.try_parse_json("_answer"))
+        return answered.withColumn("_answer", parse_json(F.col("_answer")))
 
     def take_calls(self, spark: SparkSession) -> DataFrame:
         """One row per request made for batch frames since this was last called, led by its task."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.columns import any_of, column, finite, is_orderable, null_of, numeric_columns
+from tablewright.functions.columns import any_of, column, finite, is_orderable, null_of, numeric_columns, total_of
 from tablewright.functions.dates import parse_date
 from tablewright.functions.text import trim_space
 from tablewright.operators.joins import lookup
@@ -303,7 +303,7 @@ def fence_counts(df: DataFrame, columns: Sequence[str], multiplier: float = 1.5,
 
 def sparse_rows(df: DataFrame, z_threshold: float = 3.0) -> DataFrame:
     """The rows with unusually many nulls, with null_count, null_columns and z_score."""
-    null_count = sum((F.isnull(column(name)).cast("int") for name in df.columns), F.lit(0))
+    null_count = total_of(F.isnull(column(name)).cast("int") for name in df.columns)
     null_columns = F.array_compact(F.array(*[F.when(F.isnull(column(name)), name) for name in df.columns]))
     counted = df.withColumn("null_count", null_count)
     summary = summarize(counted, ["null_count"])["null_count"]

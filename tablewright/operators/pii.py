@@ -1,11 +1,12 @@
 """Finding, counting and masking personal data that has a recognizable shape."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import any_of, column, text_columns
+from tablewright.functions.columns import any_of, column, evaluate_once, text_columns, total_of
 
 MASK = "***"
 
@@ -82,21 +83,35 @@ def redact(
 
     Null stays null. ``count_column`` receives the number of replacements in the row. Works on streams.
     """
-    pieces = F.col("_pieces")
+    results = {name: f"_masked_{position}" for position, name in enumerate(text_columns(df, columns))}
+    updates = {name: F.coalesce(f"{result}.text", column(name)) for name, result in results.items()}
     if count_column:
-        df = df.withColumn(count_column, F.lit(0))
-    for name in text_columns(df, columns):
-        text = column(name)
-        df = df.withColumn("_has_digits", _has_long_number(text))
-        for pii_type in PATTERNS:
-            may_match = text.contains("@") if pii_type == "email" else F.col("_has_digits")
-            # Splitting at the matches yields both the masked text and their number from one search.
-            df = df.withColumn("_pieces", F.when(may_match, F.split(text, _pattern(pii_type))))
-            updates = {name: F.when(F.isnull(pieces), text).otherwise(F.array_join(pieces, mask))}
-            if count_column:
-                updates[count_column] = column(count_column) + F.coalesce(F.array_size(pieces) - 1, F.lit(0))
-            df = df.withColumns(updates)
-    return df.drop("_pieces", "_has_digits")
+        counts = [F.coalesce(f"{result}.replacements", F.lit(0)) for result in results.values()]
+        updates[count_column] = total_of(counts)
+    masked = df.withColumns({result: _masked(column(name), mask) for name, result in results.items()})
+    return masked.withColumns(updates).drop(*results.values())
+
+
+def _masked(text: Column, mask: str) -> Column:
+    """A struct of the masked text and its number of replacements; null for a text that cannot match."""
+
+    def mask_one_kind(pii_type: str, state: Column) -> Column:
+        may_match = state["text"].contains("@") if pii_type == "email" else state["has_number"]
+
+        def rejoined(pieces: Column) -> Column:
+            replacements = state["replacements"] + F.size(pieces) - 1
+            return progress(F.array_join(pieces, mask), replacements, state["has_number"])
+
+        # Splitting at the matches yields both the masked text and their number from one search.
+        return F.when(may_match, evaluate_once(F.split(state["text"], _pattern(pii_type)), rejoined)).otherwise(state)
+
+    def progress(*values: Column) -> Column:
+        return F.struct(*values).cast("struct<text: string, replacements: int, has_number: boolean>")
+
+    result = progress(text, F.lit(0), _has_long_number(text))
+    for pii_type in PATTERNS:
+        result = evaluate_once(result, partial(mask_one_kind, pii_type))
+    return F.when(_is_suspect(text), result)
 
 
 def _pattern(pii_type: str) -> str:

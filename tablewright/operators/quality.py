@@ -15,6 +15,7 @@ from tablewright.functions.columns import (
     finite,
     numeric_columns,
     text_columns,
+    total_of,
 )
 from tablewright.functions.dates import MICROS_PER_DAY, epoch_micros
 from tablewright.functions.text import is_padded
@@ -52,7 +53,7 @@ def quality_scores(df: DataFrame, as_of: dt.datetime, by: Mapping[str, Column] |
     """
     groups = [value.alias(name) for name, value in (by or {}).items()]
     keys = list(by or {})
-    filled_cells = sum((F.count(column(name)) for name in df.columns), F.lit(0))
+    filled_cells = total_of(F.count(column(name)) for name in df.columns)
     text_issues = [affected > 0 for name in text_columns(df) for affected in _text_issues(name).values()]
     numeric_issues = [issue for name in numeric_columns(df) for issue in _has_numeric_issues(name)]
     measured = df.groupBy(*groups).agg(
@@ -133,7 +134,7 @@ def _is_amount(name: str) -> bool:
 
 
 def _after_penalties(issues: Sequence[Column], penalty: int) -> Column:
-    lost = sum((F.when(issue, penalty).otherwise(0) for issue in issues), F.lit(0))
+    lost = total_of(F.when(issue, penalty).otherwise(0) for issue in issues)
     return F.greatest(100 - lost, F.lit(0))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright import paths
-from tablewright.functions.columns import column, finite
+from tablewright.functions.columns import column, finite, total_of
 from tablewright.functions.dates import utc_date
 from tablewright.operators.anomalies import MIN_VALUES, z_score, z_severity
 from tablewright.operators.cleaning import clean
@@ -80,7 +80,7 @@ def monitor_quality(sales: DataFrame, output: str) -> StreamJob:
     The state is one row per day, so it needs few partitions and no watermark, and late rows always count.
     """
     fields = [name for name in sales.columns if name != "landed_at"]
-    nulls_in_row = sum((F.isnull(column(name)).cast("int") for name in fields), F.lit(0))
+    nulls_in_row = total_of(F.isnull(column(name)).cast("int") for name in fields)
     cells = F.count("*") * len(fields)
     null_cells = F.sum(nulls_in_row)
     daily = sales.groupBy(utc_date(F.col("landed_at")).alias("landed_day")).agg(

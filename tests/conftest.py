@@ -12,13 +12,19 @@ from tests.comparison import connect
 
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
 
+JVM_OPTIONS = (
+    # The tests run thousands of short jobs, which the optimizing compiler only slows down.
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Executors often run under a POSIX locale, and no result may depend on that.
+    "-Dfile.encoding=US-ASCII",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # The tests run thousands of short jobs, which the optimizing compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.explainMode": "simple",

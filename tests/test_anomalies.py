@@ -72,6 +72,11 @@ def test_rows_with_many_gaps_name_their_null_columns(frame):
     assert anomalies.sparse_rows(df.where("a = 1")).isEmpty()
 
 
+def test_gaps_are_counted_across_hundreds_of_columns(spark):
+    wide = spark.range(30).selectExpr(*[f"nullif(id, 0) AS c{number}" for number in range(600)])
+    assert rows(anomalies.sparse_rows(wide), "null_count") == [(600,)]
+
+
 def test_dates_are_judged_against_a_given_day(frame):
     df = frame("day string", ["2025-01-10", " 01/12/2025", "2025-02-30", "", None])
     flagged = anomalies.bad_dates(df, "day", F.lit(dt.date(2025, 1, 10)))

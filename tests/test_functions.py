@@ -1,4 +1,6 @@
 import datetime as dt
+import json
+import random
 import sys
 
 import pytest
@@ -85,7 +87,24 @@ def test_calendar_functions_ignore_the_session_time_zone(spark):
 
 def test_json_must_be_one_whole_value(check):
     broken = ['{"a": 1} thanks', '{"a": 1}]', '{"a": 1}, 2', '{"a": ', "{'a': 1}", "", "NaN", None]
-    check(lambda text: F.to_json(json_values.parse_json(text)), {' {"a": [1]}\n': '{"a":[1]}', **dict.fromkeys(broken)})
+    check(
+        lambda text: json_values.unparse_json(json_values.parse_json(text)),
+        {' {"a": [1]}\n': '{"a":[1]}', **dict.fromkeys(broken)},
+    )
+
+
+def test_json_strings_and_keys_survive_whatever_the_default_charset(check):
+    draw = random.Random(9)
+    pieces = ["é", "😀", "備", "\x7f", "007f", "\\", "u", "00e9", '"', "\n", "\x01", " ", "$1"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 7))) for _ in range(500)]
+    cases = {json.dumps({"größe😀": text}, ensure_ascii=escaped): text for text in texts for escaped in (True, False)}
+    cases |= dict.fromkeys(['{"größe😀": "\\é"}', '{"größe😀": "\x01"}', '{"größe😀": "\\u00"}', '{"größe😀": é}'])
+
+    def read(text):
+        return json_values.as_text(json_values.member(json_values.parse_json(text), "größe😀"))
+
+    check(read, cases)
+    check(lambda text: read(json_values.unparse_json(json_values.parse_json(text))), cases)
 
 
 def test_code_fences_are_removed(check):

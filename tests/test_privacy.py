@@ -50,6 +50,12 @@ def test_redaction_matches_one_substitution_after_another(frame, texts):
     assert_same_rows(pii.redact(frame("id int, text string", texts), mask="[$1]", count_column="count"), expected)
 
 
+def test_every_text_column_of_a_wide_table_is_redacted(frame):
+    names = [f"note {number}.txt" for number in range(45)]
+    wide = frame("text string", ["at 192.0.2.7", "nothing"]).repartition(1).select(*["text"] * 45).toDF(*names)
+    assert rows(pii.redact(wide, count_column="count").where("count > 0")) == [(*["at ***"] * 45, 45)]
+
+
 def test_the_summary_holds_counts_only(frame):
     df = frame("note string, size int", [("192.0.2.7 and 192.0.2.7", 1), ("192.0.2.8", 2), (None, 3)])
     assert rows(pii.summarize_entities(pii.find_entities(df))) == [("note", "ip_address", 3, 2, 2)]

@@ -151,6 +151,19 @@ def test_stale_stock_figures_never_replace_newer_ones(spark, deliver, output):
     assert [spark.read.parquet(str(output / name)).count() for name in ("keyless_records", "bad_responses")] == [1, 1]
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, output):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    job = sales.clean_and_route(read_arrivals(spark, arrivals, LANDED_SALE), output)
+    running = job.start(every="100 milliseconds")
+    try:
+        from_records(spark, [SALE], LANDED_SALE).write.parquet(str(arrivals / "today"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(job.result(), "transaction_id") == [("T1",)]
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path, output):
     (tmp_path / "arrivals").mkdir()
     assert sales.clean_and_route(read_arrivals(spark, tmp_path / "arrivals", LANDED_SALE), output).catch_up().isEmpty()
