@@ -51,12 +51,19 @@ def vote(good_when: Column, bad_when: Column) -> Column:
 
 
 def fit_label_model(
-    df: DataFrame, votes: Mapping[str, Column], max_iterations: int = 500, tolerance: float = 1e-9
+    df: DataFrame,
+    votes: Mapping[str, Column],
+    min_accuracy_on_good: float = 0.98,
+    max_iterations: int = 500,
+    tolerance: float = 1e-9,
 ) -> LabelModel:
     """Estimate the rules' accuracies from their votes on every row, by expectation-maximisation.
 
     The likelihood depends only on how often each combination of votes occurs. One aggregation counts those, of
     which there are at most three to the power of the number of rules, and the iterations need no further scan.
+
+    No rule is taken to be less accurate on good documents than ``min_accuracy_on_good``. Without that bound, the
+    likeliest two classes in a corpus that is full of junk are two kinds of junk. Lower it for hair-trigger rules.
     """
     combinations = df.groupBy(F.array(*votes.values()).alias("votes")).count()
     counted = sorted(collect_bounded(combinations, MAX_VOTE_PATTERNS, "combinations of votes"))
@@ -67,10 +74,12 @@ def fit_label_model(
     def estimate(weights: np.ndarray, hits: np.ndarray, trials: np.ndarray, prior: float) -> np.ndarray:
         return (weights @ hits + _PRIOR_DOCUMENTS * prior) / (weights @ trials + _PRIOR_DOCUMENTS)
 
-    good = 1 / (1 + objects.sum(axis=1) ** 3.0)
+    # The search starts from the guess that one objection leaves a document in doubt and two condemn it.
+    good = np.maximum(1 - objects.sum(axis=1) / 2, 0)
     for _ in range(max_iterations):
         share = estimate(rows, good, np.ones_like(good), _PRIOR_GOOD_SHARE)
         on_good = estimate(rows * good, approves, approves | objects, _PRIOR_ACCURACY_ON_GOOD)
+        on_good = np.maximum(on_good, min_accuracy_on_good)
         on_bad = estimate(rows * (1 - good), objects, approves | objects, _PRIOR_ACCURACY_ON_BAD)
         evidence = approves @ np.log(on_good / (1 - on_bad)) + objects @ np.log((1 - on_good) / on_bad)
         earlier, good = good, 1 / (1 + (1 - share) / share * np.exp(-evidence))
