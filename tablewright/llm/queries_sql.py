@@ -3,6 +3,11 @@
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
+# DuckDB has no CRC-32, so it is computed bit by bit. 3988292384 is its reflected polynomial.
+_CRC32_OF_ID = """xor(4294967295, list_reduce(
+    flatten([[(ascii(digit) >> place) & 1 FOR place IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, next_bit: xor(crc >> 1, 3988292384 * (xor(crc, next_bit) & 1)), 4294967295))"""
+
 BENCHMARK_HITS = f"""
 WITH items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words FROM benchmark),
 windows AS (
@@ -30,10 +35,10 @@ FROM docs LEFT JOIN hits USING (doc_id)
 """
 
 SINGLE_TOKEN_SCORES = rf"""
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
-           unnest(list_append(regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+'), ' end')) AS token
-    FROM documents),
+WITH folded AS MATERIALIZED (SELECT doc_id, text, {_CRC32_OF_ID} % 10 = 0 AS held_out FROM documents),
+tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+'), ' end')) AS token
+    FROM folded),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY ALL),
 totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS vocabulary FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
