@@ -63,3 +63,8 @@ def write_observed(df: DataFrame, write: Callable[[DataFrame], None], **metrics:
     named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
     write(df.observe(observation, *named))
     return observation.get
+
+
+def observed(observation: Observation) -> dict[str, Any] | None:
+    """An observation's values, or None if no job has delivered them, in which case ``get`` might wait forever."""
+    return observation.get if observation._jo.future().isCompleted() and observation._jo.getRow().size() else None

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+COMMIT_MARKER = "_COMMITTED"
+
 
 def join(root: str, *parts: str) -> str:
     """Append names to a path or URI."""
@@ -35,9 +37,21 @@ def require(spark: SparkSession, path: str) -> str:
     return str(path)
 
 
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as completely written. Spark's own marker is not relied on, since clusters often turn it off."""
+    touch(spark, join(folder, COMMIT_MARKER))
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, join(folder, "_SUCCESS"))
+    """Whether :func:`commit` has marked the folder."""
+    return exists(spark, join(folder, COMMIT_MARKER))
+
+
+def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether all names directly inside a folder, if it exists, match a glob. The names never enter Python."""
+    store, location = _locate(spark, path)
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return not store.exists(location) or len(store.listStatus(location)) == len(store.listStatus(location, matching))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

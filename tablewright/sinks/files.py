@@ -1,6 +1,5 @@
 """Exports as CSV, Parquet or JSON that can be read back without losing anything."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ _CSV_WRITE_OPTIONS = {
 }
 
 # What a finished or interrupted write leaves in its folder, including the stamp on a job's snapshot.
-_WRITER_FILE = re.compile(r"part-\d+-.*|\..*\.crc|_SUCCESS|_temporary|__magic.*|_(common_)?metadata|_series_\d+")
+_WRITER_FILES = "{part-[0-9]*-*,.*.crc,_SUCCESS,_temporary,__magic*,_metadata,_common_metadata,_series_[0-9]*}"
 
 
 @dataclass(frozen=True)
@@ -64,9 +63,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str, file_f
 
 def refuse_foreign_content(spark: SparkSession, path: str) -> None:
     """Raise unless a path is free or holds only Spark's part files, so a mistyped path loses nothing."""
-    foreign = [name for name in paths.names_in(spark, path) if not _WRITER_FILE.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"Will not replace {path}: it holds {foreign[0]}, which Spark did not write")
+    if not paths.holds_only(spark, path, _WRITER_FILES):
+        raise FileExistsError(f"Will not replace {path}: it holds files that Spark did not write")
 
 
 def _checked_format(path: str, file_format: str | None) -> str:

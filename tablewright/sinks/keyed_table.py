@@ -13,6 +13,13 @@ from tablewright.frames import as_schema, small_frame, write_observed
 from tablewright.functions.columns import column
 from tablewright.operators.dedup import keep_last
 from tablewright.operators.joins import lookup
+from tablewright.scratch import stage
+
+# Part of the stored layout: changing it would hide the rows of existing tables.
+_BUCKETS = 16
+
+# Up to this many wanted keys are handed to the Parquet reader, which then skips the pages that lack them.
+_MAX_PUSHED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -28,10 +35,13 @@ class KeyedTable:
 
     Because that winner does not depend on arrival order, replaying or reordering deliveries changes
     nothing. A write adds one folder that holds only its own rows, so its cost follows the delivery and
-    not the table. The folder counts once Spark has committed it; a write that dies midway is invisible
-    and can simply be repeated. Folders are named ``<first>-<last>`` after the writes they cover, and
-    are folded together when there are more than ``max_parts``. Nothing is ever deleted; see
-    :meth:`superseded`. There must be one writer at a time.
+    not the table. The folder counts once it is marked as committed; a write that dies midway is
+    invisible and can simply be repeated. Folders are named ``_part=<first>-<last>`` after the writes
+    they cover, and are folded together when there are more than ``max_parts``. Nothing is ever deleted;
+    see :meth:`superseded`. There must be one writer at a time.
+
+    Within a part, rows are partitioned and sorted by the hash of their key. A merge or a read of a few
+    keys therefore opens only their buckets, and in those only the pages that can hold them.
     """
 
     def __init__(
@@ -56,6 +66,11 @@ class KeyedTable:
         rows = self._scan(parts, only_keys)
         return keep_last(rows, self.keys, self.order_by) if len(parts) > 1 else rows
 
+    def size(self) -> int:
+        """The number of keys. Merges keep it on record, so it has to be counted only after a :meth:`put`."""
+        recorded = self._recorded_size()
+        return self.read().count() if recorded is None else recorded
+
     def put(self, rows: DataFrame) -> None:
         """Upsert without reading the table. Stale rows are stored too, and lose when it is read."""
         self._add_part(keep_last(self._conform(rows), self.keys, self.order_by))
@@ -72,17 +87,20 @@ class KeyedTable:
             F.max(F.struct(*map(column, ranked), "_stored")).alias("_winner"), F.max("_stored").alias("_known")
         )
         changes = decided.where(~F.col("_winner._stored")).select(*map(column, self.keys), "_winner.*", "_known")
+        size = self._recorded_size()
         written = self._add_part(changes, updated=F.count_if("_known"))
+        counts = MergeCounts(written["rows"] - written["updated"], written["updated"])
+        self._record_size(None if size is None else size + counts.inserted)
         self._fold_if_due()
-        return MergeCounts(written["rows"] - written["updated"], written["updated"])
+        return counts
 
     def compact(self) -> None:
         """Rewrite the table as a single part, which is then read without a shuffle."""
-        self._add_part(self.read(), covers_from=0)
+        self._record_size(self._add_part(self.read(), covers_from=0)["rows"])
 
     def clear(self) -> None:
         """Empty the table."""
-        self._add_part(self._scan([]), covers_from=0)
+        self._record_size(self._add_part(self._scan([]), covers_from=0)["rows"])
 
     def superseded(self) -> list[str]:
         """The folders that no longer count, which a retention job may remove once no query reads them."""
@@ -93,11 +111,11 @@ class KeyedTable:
         return rows.select(*[column(field.name).cast(field.dataType) for field in self.schema])
 
     def _folder(self, part: tuple[int, int]) -> str:
-        return paths.join(self.path, "{:09d}-{:09d}".format(*part))
+        return paths.join(self.path, "_part={:09d}-{:09d}".format(*part))
 
     def _parts(self) -> list[tuple[int, int]]:
         """All parts, committed or not, newest first."""
-        matches = (re.fullmatch(r"(\d{9})-(\d{9})", name) for name in paths.names_in(self.spark, self.path))
+        matches = (re.fullmatch(r"_part=(\d{9})-(\d{9})", name) for name in paths.names_in(self.spark, self.path))
         return sorted(((int(match[1]), int(match[2])) for match in matches if match), key=lambda part: -part[1])
 
     def _live_parts(self) -> list[tuple[int, int]]:
@@ -111,15 +129,45 @@ class KeyedTable:
     def _scan(self, parts: Sequence[tuple[int, int]], only_keys: DataFrame | None = None) -> DataFrame:
         if not parts:
             return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
+        layout = StructType([*self.schema, *as_schema("_hash bigint, _part string, _bucket int")])
+        rows = self.spark.read.schema(layout).option("basePath", self.path).parquet(*map(self._folder, parts))
         if only_keys is None:
-            return rows
-        return lookup(rows, only_keys.select(*map(column, self.keys)).distinct(), self.keys, "left_semi", True)
+            return self._conform(rows)
+        keys = only_keys.select(*[column(key).cast(self.schema[key].dataType) for key in self.keys])
+        wanted = stage(keys.distinct(), "keys", buckets=F.collect_set(self._placement()["_bucket"]))
+        rows = rows.where(F.col("_bucket").isin(list(wanted.metrics["buckets"])))
+        if wanted.rows <= _MAX_PUSHED_KEYS:
+            hashes = wanted.frame.select(self._placement()["_hash"]).collect()
+            rows = rows.where(F.col("_hash").isin([key_hash for (key_hash,) in hashes]))
+        return lookup(self._conform(rows), wanted, self.keys, "left_semi", nulls_match=True)
+
+    def _placement(self) -> dict[str, Column]:
+        key_hash = F.xxhash64(*map(column, self.keys))
+        return {"_bucket": F.pmod(key_hash, F.lit(_BUCKETS)).cast("int"), "_hash": key_hash}
 
     def _add_part(self, rows: DataFrame, covers_from: int | None = None, **metrics: Column) -> dict:
         number = max((last for _, last in self._parts()), default=0) + 1
         folder = self._folder((number if covers_from is None else covers_from, number))
-        return write_observed(rows, lambda counted: self._conform(counted).write.parquet(folder), **metrics)
+        placement = self._placement()
+        arranged = rows.withColumns(placement).hint("rebalance", "_bucket").sortWithinPartitions(*placement)
+
+        def write(counted: DataFrame) -> None:
+            counted.select(*map(column, self.schema.names), *placement).write.partitionBy("_bucket").parquet(folder)
+
+        written = write_observed(arranged, write, **metrics)
+        paths.commit(self.spark, folder)
+        return written
+
+    def _recorded_size(self) -> int | None:
+        parts = self._live_parts()
+        if not parts:
+            return 0
+        records = (re.fullmatch(r"_KEYS_(\d+)", name) for name in paths.names_in(self.spark, self._folder(parts[0])))
+        return next((int(record[1]) for record in records if record), None)
+
+    def _record_size(self, size: int | None) -> None:
+        if size is not None:
+            paths.touch(self.spark, paths.join(self._folder(self._live_parts()[0]), f"_KEYS_{size}"))
 
     def _fold_if_due(self) -> None:
         """Fold the newer parts into one, leaving alone older ones that outweigh all that follows them."""
@@ -128,4 +176,6 @@ class KeyedTable:
             sizes = [paths.size_bytes(self.spark, self._folder(part)) for part in parts]
             while len(parts) > 2 and sizes[-1] > sum(sizes[:-1]):
                 del parts[-1], sizes[-1]
+            size = self._recorded_size()
             self._add_part(keep_last(self._scan(parts), self.keys, self.order_by), covers_from=parts[-1][0])
+            self._record_size(size)

@@ -4,15 +4,18 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablewright import paths
 from tablewright.frames import write_observed
 from tablewright.functions.columns import quoted
-from tablewright.sinks.files import refuse_foreign_content
 
 # The load modes, and Spark's names for them.
 LOAD_MODES = {"replace": "overwrite", "append": "append", "create": "errorifexists"}
 
+_VERSION_FOLDERS = "v" + "[0-9]" * 9
+_DROP_MARKER = "_DROPPED"
+
 
 class LoadRefused(ValueError):
     """A load was not allowed and has changed nothing."""
@@ -30,8 +33,12 @@ class Load:
 class Warehouse:
     """A catalog database whose Parquet tables lie in one folder.
 
-    The tables are external, so they are found again by a later session even without a lasting
-    metastore. The database is named after the folder unless a name is given.
+    A table's folder holds numbered versions, of which the newest committed one counts. A replacement is
+    written beside the old rows and takes over only once it is complete, so a failed load loses nothing.
+    Nothing is ever deleted; see :meth:`superseded`. A table must have one writer at a time.
+
+    The folders, not the catalog, say which tables exist, so a later session finds them even without a
+    lasting metastore. The database is named after the folder unless a name is given.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
@@ -39,19 +46,17 @@ class Warehouse:
         # The catalog would resolve a relative path against its own folder, not the working directory.
         self.folder = paths.absolute(spark, folder)
         self.database = database or f"tablewright_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
+        self._registered: dict[str, str | None] = {}
         location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
-        is_new = not spark.catalog.databaseExists(self.database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION '{location}'")
-        for name in paths.names_in(spark, self.folder) if is_new else []:
-            if paths.is_committed(spark, self._path(name)):
-                spark.catalog.createTable(self._qualified(name), self._path(name), "parquet")
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return self.spark.catalog.tableExists(self._qualified(name))
+        return self._current_version(name) is not None
 
     def table(self, name: str) -> DataFrame:
         """The table's current rows."""
+        self._register(name)
         return self.spark.table(self._qualified(name))
 
     def load(self, df: DataFrame, name: str, mode: str = "replace") -> Load:
@@ -63,16 +68,31 @@ class Warehouse:
         exists = self.has(name)
         if exists and mode == "create":
             raise LoadRefused(f"Table {name} already exists; load it with mode 'replace' or 'append'")
-        adding = exists and mode == "append"
-        refuse_foreign_content(self.spark, self._path(name))
-        save_mode = "append" if adding else "overwrite"
-        written = write_observed(
-            df, lambda rows: rows.write.saveAsTable(self._qualified(name), "parquet", save_mode, path=self._path(name))
-        )
-        return Load(name, written["rows"], self.table(name).count() if adding else written["rows"])
+        if exists and mode == "append":
+            self._register(name)
+            written = write_observed(df, lambda rows: rows.write.saveAsTable(self._qualified(name), "parquet", mode))
+            return Load(name, written["rows"], self.table(name).count())
+        version = self._new_version(name)
+        written = write_observed(df, lambda rows: rows.write.parquet(version))
+        paths.commit(self.spark, version)
+        self._register(name, df.schema)
+        return Load(name, written["rows"], written["rows"])
+
+    def drop(self, name: str) -> None:
+        """Make the table absent, for this session and all later ones."""
+        paths.touch(self.spark, paths.join(self._new_version(name), _DROP_MARKER))
+        self._register(name)
+
+    def superseded(self, name: str) -> list[str]:
+        """The table's folders that no longer count, which a retention job may remove once no query reads them."""
+        current = self._current_version(name)
+        return [version for version in self._versions(name)[:-1] if version != current]
 
     def sql(self, query: str, **parameters) -> DataFrame:
         """Answer SQL in which the warehouse's tables go by their plain names, with :name parameters."""
+        for name in paths.names_in(self.spark, self.folder):
+            if name.isidentifier() and paths.holds_only(self.spark, self._path(name), _VERSION_FOLDERS):
+                self._register(name)
         earlier = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
         try:
@@ -80,6 +100,33 @@ class Warehouse:
         finally:
             self.spark.catalog.setCurrentDatabase(earlier)
 
+    def _register(self, name: str, schema: StructType | None = None) -> None:
+        """Point the catalog at the current version. The entries are external, so dropping one deletes no file."""
+        current = self._current_version(name)
+        if self._registered.get(name.lower(), "") != current:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
+            if current:
+                self.spark.catalog.createTable(self._qualified(name), current, "parquet", schema)
+            self._registered[name.lower()] = current
+
+    def _versions(self, name: str) -> list[str]:
+        folder = self._path(name)
+        if not paths.holds_only(self.spark, folder, _VERSION_FOLDERS):
+            raise LoadRefused(f"{folder} holds files that belong to no version of a table")
+        return [paths.join(folder, version) for version in paths.names_in(self.spark, folder)]
+
+    def _current_version(self, name: str) -> str | None:
+        for version in reversed(self._versions(name)):
+            if paths.is_committed(self.spark, version):
+                return version
+            if paths.exists(self.spark, paths.join(version, _DROP_MARKER)):
+                break
+        return None
+
+    def _new_version(self, name: str) -> str:
+        number = max((int(version.rpartition("/v")[2]) for version in self._versions(name)), default=0) + 1
+        return paths.join(self._path(name), f"v{number:09d}")
+
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 

@@ -2,6 +2,7 @@ import datetime as dt
 import math
 import os
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from tablewright.scratch import scratch_path, stage
 from tablewright.sinks.files import SPARK_FORMATS, export, read_export
 from tablewright.sinks.keyed_table import KeyedTable, MergeCounts
 from tablewright.sinks.warehouse import Load, LoadRefused, Warehouse, load_jdbc
-from tests.comparison import rows
+from tests.comparison import physical_plan, rows
 
 VERSIONED = "key string, version int, note string"
 
@@ -67,6 +68,37 @@ def test_tables_are_found_again_without_a_lasting_catalog(spark, frame, tmp_path
     assert Warehouse(spark, tmp_path, "later_session").load(frame("n int", [2]), "t", "append").total_rows == 2
 
 
+def test_a_failed_replace_leaves_the_old_rows_readable(spark, frame, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.load(frame("n int", [1]), "t")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.load(spark.range(0, 8, numPartitions=4).selectExpr("1 div (id - 7) AS n"), "t")
+    assert rows(warehouse.table("t")) == rows(Warehouse(spark, tmp_path, "after_failure").table("t")) == [(1,)]
+    warehouse.load(warehouse.table("t").selectExpr("n + 1 AS n"), "t")
+    assert rows(warehouse.table("t")) == [(2,)] and len(warehouse.superseded("t")) == 2
+
+
+def test_the_folders_decide_what_exists_even_when_the_catalog_is_behind(spark, frame, tmp_path):
+    writer, other = Warehouse(spark, tmp_path), Warehouse(spark, tmp_path, "behind")
+    writer.load(frame("n int", [1, 2]), "t")
+    assert other.load(frame("n int", [3]), "t", "append").total_rows == 3
+    writer.drop("t")
+    assert not other.has("t")
+    assert other.load(frame("n int", [4]), "t", "append").total_rows == 1
+    assert rows(writer.sql("SELECT * FROM t")) == [(4,)]
+
+
+def test_a_small_probe_prunes_the_store_and_the_size_needs_no_job(spark, frame, tmp_path, monkeypatch):
+    table = KeyedTable(spark, tmp_path, VERSIONED, ["key"], ["version"], max_parts=2)
+    for version in range(3):
+        table.merge(frame(VERSIONED, [(str(key + 50 * version), version, "") for key in range(100)]))
+    probed = table.read(frame("key string", ["60"]))
+    assert rows(probed) == [("60", 1, "")]
+    assert re.search(r"PartitionFilters: .*_bucket#\d+ = \d+.*\nPushedFilters: .*EqualTo\(_hash", physical_plan(probed))
+    monkeypatch.delattr(KeyedTable, "read")
+    assert table.size() == 200
+
+
 def test_merges_count_changes_and_replays_change_nothing(spark, frame, tmp_path):
     table = KeyedTable(spark, tmp_path / "t", VERSIONED, ["key"], ["version"])
     first = frame(VERSIONED, [("a", 1, "old"), ("b", 5, "kept"), (None, 1, "x"), (None, 1, "x")])
@@ -83,7 +115,7 @@ def test_merges_count_changes_and_replays_change_nothing(spark, frame, tmp_path)
 def test_a_write_that_died_midway_is_invisible_and_can_be_repeated(spark, frame, tmp_path):
     table = KeyedTable(spark, tmp_path, VERSIONED, ["key"], ["version"])
     table.put(frame(VERSIONED, [("a", 1, "old")]))
-    unfinished = tmp_path / "000000002-000000002"
+    unfinished = tmp_path / "_part=000000002-000000002"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("half a file")
     assert rows(table.read()) == [("a", 1, "old")]
