@@ -69,6 +69,7 @@ class BatchTable:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
         rows.write.parquet(self._folder(batch_id), "overwrite")
+        paths.commit(self.spark, self._folder(batch_id))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The stored rows of one batch."""
@@ -93,11 +94,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path) if paths.exists(spark, path) else small_frame(spark, [], schema)
 
 
-def append_to_table(rows: DataFrame, output: str, name: str) -> StreamJob:
-    """Append a stream to a Parquet table, exactly once."""
+def append_to_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> StreamJob:
+    """Append a stream to a Parquet table, exactly once, with a folder for each value of ``partition_by``."""
     spark = rows.sparkSession
     path = paths.join(output, name)
-    writer = rows.writeStream.format("parquet").option("path", path)
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     return StreamJob(spark, output, writer, partial(read_stored, spark, path, rows.schema))
 
 
@@ -113,12 +114,11 @@ def keep_totals_current(
     return StreamJob(totals.sparkSession, output, writer, table.read)
 
 
-def fan_out(*stores: Callable[[DataFrame, int], None], cache: bool = True) -> Callable[[DataFrame, int], None]:
-    """A batch handler that feeds several sinks. A batch that is cheaper to recompute needs no ``cache``."""
+def fan_out(*stores: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A batch handler that feeds several sinks. The batch is computed once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if cache:
-            batch.persist()
+        batch.persist()
         try:
             concurrently(batch.sparkSession, *[partial(store, batch, batch_id) for store in stores])
         finally:

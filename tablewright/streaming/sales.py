@@ -1,5 +1,7 @@
 """Streaming jobs for a feed of till sales."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,30 +17,19 @@ from tablewright.operators.validation import FAILED_COLUMN, Validation
 from tablewright.plans.sales import FILL_VALUES, ROW_CHECKS
 from tablewright.scratch import measure
 from tablewright.sinks.files import export
-from tablewright.streaming.jobs import (
-    BatchTable,
-    StreamJob,
-    append_to_table,
-    drop_redeliveries,
-    fan_out,
-    keep_totals_current,
-)
+from tablewright.streaming.jobs import BatchTable, StreamJob, append_to_table, drop_redeliveries, keep_totals_current
 
 
 def clean_and_route(sales: DataFrame, output: str) -> StreamJob:
-    """Clean and validate each sale, appending it to ``valid`` or to ``quarantine``. The result is both."""
-    spark = sales.sparkSession
-    failed = F.col(FAILED_COLUMN)
+    """Clean and validate each sale, appending it to ``sales/route=valid`` or to ``sales/route=quarantine``.
+
+    Both tables are written in one pass over a batch and committed together. The result is both.
+    """
     cleaned = clean(sales, deduplicate=False, fill=FILL_VALUES, date_columns=["txn_date"])
-    marked = Validation(cleaned, ROW_CHECKS).marked()
-    valid, quarantine = (BatchTable(spark, paths.join(output, name), marked.schema) for name in ("valid", "quarantine"))
-    route = fan_out(
-        lambda batch, batch_id: valid.write_batch(batch.where(~failed), batch_id),
-        lambda batch, batch_id: quarantine.write_batch(batch.where(failed), batch_id),
-        cache=False,
-    )
-    writer = marked.writeStream.foreachBatch(route)
-    return StreamJob(spark, output, writer, lambda: valid.read().union(quarantine.read()))
+    route = F.when(F.col(FAILED_COLUMN), "quarantine").otherwise("valid")
+    routed = Validation(cleaned, ROW_CHECKS).marked().withColumn("route", route)
+    job = append_to_table(routed, output, "sales", ["route"])
+    return replace(job, result=lambda: job.result().drop("route"))
 
 
 def load_distinct(sales: DataFrame, output: str) -> StreamJob:

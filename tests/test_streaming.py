@@ -53,7 +53,7 @@ def test_sales_are_routed_once_each(spark, deliver, output):
         (None, "Unknown", True),
         *[(day, "Unknown", False)] * 2,
     ]
-    assert spark.read.parquet(str(output / "quarantine")).count() == 1
+    assert spark.read.parquet(str(output / "sales" / "route=quarantine")).count() == 1
 
 
 def test_copies_are_recognized_after_a_restart_however_late(deliver):
