@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.frames import as_schema
 from tablewright.functions.columns import column, digest, null_of
 from tablewright.functions.json_values import parse_json, unparse_json
 from tablewright.models.providers import Provider
-from tablewright.models.router import ModelRouter
+from tablewright.models.router import CALL, ModelRouter, ReplyCheck
 from tablewright.operators.joins import lookup
 from tablewright.scratch import stage
 from tablewright.sinks.keyed_table import KeyedTable, MergeCounts
@@ -19,7 +20,8 @@ from tablewright.sinks.keyed_table import KeyedTable, MergeCounts
 logger = logging.getLogger(__name__)
 
 ENTRY = (
-    "call_id bigint, cache_key string, reply string, input_tokens bigint, output_tokens bigint, created_at timestamp"
+    "call_id bigint, cache_key string, reply string, input_tokens bigint, output_tokens bigint, created_at timestamp, "
+    "provider string"
 )
 
 # What makes two requests the same. The provider is left out, so an answer from a fallback is found again.
@@ -78,18 +80,21 @@ class ResponseCache:
     def answer(self, rows: DataFrame, key_columns: Sequence[str], ask: Callable[[DataFrame], DataFrame]) -> CachedRun:
         """Give every row the ``_content`` for its key, calling ``ask`` with one row per key that is not cached.
 
-        ``ask`` adds ``_content`` and ``_call`` as a router does. A null content means that the request
-        failed; it is not cached, so the next run tries it again.
+        ``ask`` adds ``_content`` and ``_call`` as a router does. A null content means that no usable
+        reply came; it is not cached, so the next run tries it again. The ``_call`` of a cached answer has
+        only the provider who gave it, and 0 attempts.
         """
         keyed = rows.withColumn("cache_key", digest(rows, key_columns))
         distinct = keyed.groupBy("cache_key", *key_columns).agg(F.count("*").alias("same_key_requests"))
-        cached = self._table.read(only_keys=keyed).select("cache_key", "reply")
+        cached = self._table.read(only_keys=keyed).select("cache_key", "reply", "provider")
         probed = stage(distinct.join(cached, "cache_key", "left"), "requests", misses=F.count_if(F.isnull("reply")))
 
         asked = ask(probed.frame.where(F.isnull("reply"))).select(*_PER_KEY, "_content", "_call")
         if probed.metrics["misses"]:
             self._store(asked.where(F.isnotnull("_content")))
-        hits = probed.frame.where(F.isnotnull("reply")).select(*_PER_KEY, "reply", F.lit(None), F.lit(True))
+        recalled = {"provider": F.col("provider"), "attempts": F.lit(0)}
+        call = F.struct(*[recalled.get(part.name, null_of(part.dataType)).alias(part.name) for part in as_schema(CALL)])
+        hits = probed.frame.where(F.isnotnull("reply")).select(*_PER_KEY, "reply", call, F.lit(True))
         known = asked.withColumn("from_cache", F.lit(False)).union(hits)
 
         answers = lookup(keyed, known, ["cache_key"], "inner").drop("cache_key")
@@ -98,16 +103,9 @@ class ResponseCache:
         return run
 
     def _store(self, answered: DataFrame) -> None:
-        entries = answered.select(
-            null_of("bigint").alias("call_id"),
-            "cache_key",
-            F.col("_content").alias("reply"),
-            "_call.input_tokens",
-            "_call.output_tokens",
-            F.current_timestamp().alias("created_at"),
-        )
+        entries = answered.select("cache_key", F.col("_content").alias("reply"), "_call.*")
         with self._writing:
-            self._table.put(entries)
+            self._table.merge(entries.withColumn("created_at", F.current_timestamp()))
 
 
 class CachedRouter(ModelRouter):
@@ -127,16 +125,17 @@ class CachedRouter(ModelRouter):
         task: str,
         prompt: Column | str,
         keep: Sequence[str] | None = None,
+        check: ReplyCheck | None = None,
         **request: Column | str | float,
     ) -> DataFrame:
-        """Like :meth:`ModelRouter.complete`; ``_call`` is null for an answer from the cache."""
+        """Like :meth:`ModelRouter.complete`; an answer from the cache took 0 attempts."""
         uncached = super().complete
         if df.isStreaming:
-            return uncached(df, task, prompt, keep, **request)
+            return uncached(df, task, prompt, keep, check, **request)
         fields = {"prompt": prompt, **request}
 
         def ask(misses: DataFrame) -> DataFrame:
-            return uncached(misses, task, keep=_PER_KEY, **{name: F.col(f"_{name}") for name in fields})
+            return uncached(misses, task, keep=_PER_KEY, check=check, **{name: F.col(f"_{name}") for name in fields})
 
         described = {f"_{name}": F.lit(value) for name, value in fields.items()}
         answers = self._cache.answer(df.withColumns(described), sorted(described), ask).answers
@@ -145,20 +144,20 @@ class CachedRouter(ModelRouter):
     def complete_in_batches(
         self, df: DataFrame, task: str, instructions: str, item: Column, batch_size: int
     ) -> DataFrame:
-        """Like :meth:`ModelRouter.complete_in_batches`. That an item has no result is cached too, as JSON null."""
+        """Like :meth:`ModelRouter.complete_in_batches`. An item left without a result counts as failed."""
         uncached = super().complete_in_batches
         if df.isStreaming:
             return uncached(df, task, instructions, item, batch_size)
 
         def ask(misses: DataFrame) -> DataFrame:
-            result = F.when(~F.col("_request_failed"), F.coalesce(unparse_json(F.col("_answer")), F.lit("null")))
-            return uncached(misses, task, instructions, F.col("_item"), batch_size).withColumn("_content", result)
+            answered = uncached(misses, task, instructions, F.col("_item"), batch_size)
+            return answered.withColumn("_content", unparse_json(F.col("_answer")))
 
         described = {"_instructions": F.sha2(F.lit(instructions), 256), "_item": item}
         return self._cache.answer(df.withColumns(described), list(described), ask).answers.select(
             *map(column, df.columns),
-            parse_json(F.nullif("_content", F.lit("null"))).alias("_answer"),
-            F.isnull("_content").alias("_request_failed"),
+            parse_json(F.col("_content")).alias("_answer"),
+            (F.isnull("_content") & F.isnotnull("_item")).alias("_request_failed"),
             "_call",
         )
 

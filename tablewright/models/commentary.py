@@ -1,4 +1,4 @@
-"""A model's words about a whole table: descriptions, a quality narrative, advice and column mappings.
+"""A model's words about a whole table: descriptions, a quality narrative and advice.
 
 Spark measures the table; the model sees only the resulting summary, which has a row per column.
 """
@@ -32,16 +32,10 @@ _ADVISE = (
     '"priority" (high, medium or low) and "reason"; a list of "validations"; a "schema" object from column '
     'name to target type; and a list of "warnings".'
 )
-_MAP = (
-    "The message holds the column profiles of a source and a target table. Reply with a JSON object holding "
-    '"mappings", a list that pairs each "source_column" with the "target_column" of the same meaning, with your '
-    '"confidence" from 0 to 1 and a "transform_hint" if the values need converting. Omit columns without a partner.'
-)
 
 _COLUMN_NOTES = "array<struct<column_name: string, semantic_type: string, description: string, issues: array<string>>>"
 _TRANSFORMS = "array<struct<step_name: string, description: string, priority: string, reason: string>>"
 _TARGET_SCHEMA = "array<struct<column_name: string, data_type: string>>"
-_MAPPINGS = "array<struct<source_column: string, target_column: string, confidence: double, transform_hint: string>>"
 
 
 @dataclass(frozen=True)
@@ -52,13 +46,13 @@ class DescribedProfile:
     dataset: DataFrame
 
 
-def column_summary(df: DataFrame, sample_key: str | None = None) -> DataFrame:
+def column_summary(df: DataFrame, sample_key: str | None = None, sample_count: int = 5) -> DataFrame:
     """The profile shown to a model. With a key it includes ``samples``, so real values leave the cluster."""
     profile = profile_columns(df)
     if sample_key is None:
         return profile
     in_order = F.sort_array(F.collect_list(F.struct("sample_no", "sample_value")))["sample_value"]
-    samples = sample_values(df, sample_key).groupBy("column_name").agg(in_order.alias("samples"))
+    samples = sample_values(df, sample_key, sample_count).groupBy("column_name").agg(in_order.alias("samples"))
     return profile.join(samples, "column_name", "left")
 
 
@@ -138,28 +132,6 @@ def advise_with_model(summary: DataFrame, dataset: str, models: ModelRouter, use
     )
 
 
-def map_columns_with_model(source: DataFrame, target: DataFrame, models: ModelRouter, context: str = "") -> DataFrame:
-    """Have a model pair the columns of two :func:`column_summary` frames by meaning.
-
-    One row per source_column, with target_column, confidence and transform_hint; these are null where
-    the model names no existing target.
-    """
-    sides = source.withColumn("side", F.lit("source")).unionByName(target.withColumn("side", F.lit("target")), True)
-
-    def names(side: str) -> Column:
-        return F.filter("rows", lambda row: row["side"] == side)["column_name"]
-
-    proposed = as_type(member(F.col("answer"), "mappings"), DataType.fromDDL(_MAPPINGS))
-    valid = F.filter(proposed, lambda pair: F.array_contains(names("target"), pair["target_column"]))
-    own = F.get(F.filter("valid", lambda pair: pair["source_column"] == F.col("source_column")), 0)
-    return (
-        _ask(models, "schema_mapping", _MAP, sides, context=context)
-        .select(valid.alias("valid"), F.explode(names("source")).alias("source_column"))
-        .select("source_column", own.alias("own"))
-        .select("source_column", "own.target_column", "own.confidence", "own.transform_hint")
-    )
-
-
 def _ask(models: ModelRouter, task: str, instructions: str, summary: DataFrame, **facts: str) -> DataFrame:
     """Send a per-column summary in one request; the result has its ``rows`` and the parsed ``answer``."""
     gathered = summary.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))

@@ -48,6 +48,16 @@ def usage_by_provider(priced_calls: DataFrame) -> DataFrame:
     return with_total_row(per_provider, "provider", "TOTAL", *totals, latency.alias("avg_latency_ms"))
 
 
+def usage_by_run(priced_calls: DataFrame) -> DataFrame:
+    """Per run_id, the number of failed calls, and the tokens and cost of all others."""
+    answered = F.isnull("error_text")
+    sums = [
+        F.coalesce(F.sum(F.when(answered, F.col(name))), F.lit(0)).alias(name)
+        for name in ("input_tokens", "output_tokens", "cost_usd")
+    ]
+    return priced_calls.groupBy("run_id").agg(F.count_if(~answered).alias("failed_calls"), *sums)
+
+
 def tokens(name: str) -> Column:
     """A token count, with 0 where the provider reported none."""
     return F.coalesce(name, F.lit(0))

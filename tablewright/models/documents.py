@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import column
+from tablewright.functions.columns import column, evaluate_once
 from tablewright.functions.json_values import (
     as_number_or_numeric_text,
     as_type,
@@ -25,34 +25,42 @@ def is_document() -> Column:
 
 
 def extract_documents(
-    scans: DataFrame, schema: T.StructType, models: ModelRouter, prompt: str = "Transcribe this document."
+    scans: DataFrame,
+    schema: T.StructType,
+    models: ModelRouter,
+    prompt: str = "Transcribe this document.",
+    call_column: str | None = None,
 ) -> DataFrame:
     """Read one record per row of ``scans`` from its binary ``content``.
 
     The result has the other columns of ``scans``, ``failed``, the schema's fields, ``error_text`` and
     ``tokens_used``. An absent field takes the ``default`` in its metadata, and is an error without one.
-    No reply, invalid JSON, or a null or mistyped field fails the document: its fields are all null and
-    ``error_text`` names the first problem. One bad file never stops the others.
+    Invalid JSON, or a null or mistyped field, makes a reply unusable, and the next provider that takes
+    images is asked. Without a usable reply the document fails: its fields are all null and ``error_text``
+    names the last problem. One bad file never stops the others. ``call_column`` keeps the call's record.
     """
+
+    def check(text: Column) -> Column:
+        def problem(parsed: Column) -> Column:
+            return F.when(F.isnull(parsed), "the reply is not JSON").otherwise(_problem(parsed, schema, "reply"))
+
+        return evaluate_once(parse_json(strip_fence(text)), problem)
+
     system = f"Reply with one JSON object of the shape {schema.simpleString()}. Omit what the document does not say."
     kept = [name for name in scans.columns if name != "content"]
-    content = F.col("content")
-    answered = models.complete(
-        scans, "document_extraction", prompt, kept, system=system, attachment=content, media_type=media_type(content)
-    )
-    reply = F.col("_reply")
-    unreadable = F.when(F.isnull(reply), "the reply is not JSON")
-    error_text = F.coalesce("_call.error_text", unreadable, _problem(reply, schema, "reply"))
+    content, reply = F.col("content"), F.col("_reply")
+    request = {"system": system, "attachment": content, "media_type": media_type(content)}
     return (
-        answered.withColumn("_reply", parse_json(strip_fence(F.col("_content"))))
-        .withColumn("error_text", error_text)
-        .withColumn("_reply", F.when(F.isnull("error_text"), reply))
+        models.complete(scans, "document_extraction", prompt, kept, check, **request)
+        .withColumn("_reply", parse_json(strip_fence(F.col("_content"))))
+        .withColumn("error_text", F.col("_call.error_text"))
         .select(
             *map(column, kept),
             F.isnotnull("error_text").alias("failed"),
             *[F.when(F.isnotnull(reply), _field_value(reply, field)).alias(field.name) for field in schema],
             "error_text",
             F.coalesce(F.col("_call.input_tokens") + F.col("_call.output_tokens"), F.lit(0)).alias("tokens_used"),
+            *([F.col("_call").alias(call_column)] if call_column else []),
         )
     )
 

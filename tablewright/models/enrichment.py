@@ -47,6 +47,17 @@ def enrich_text(
     return enriched.drop("_answer", "_request_failed", "_call")
 
 
+def cut_texts(df: DataFrame, name: str, max_chars: int) -> DataFrame:
+    """One row on what a budget per text keeps from the model: the number of texts, texts_cut and chars_cut."""
+    excess = F.greatest(F.length(column(name)) - max_chars, F.lit(0))
+    return df.agg(
+        F.lit(max_chars).alias("max_chars"),
+        F.count(column(name)).alias("texts"),
+        F.count_if(excess > 0).alias("texts_cut"),
+        F.coalesce(F.sum(excess), F.lit(0)).alias("chars_cut"),
+    )
+
+
 def enrichment_fields(answer: Column, operations: Sequence[str] = DEFAULT_OPERATIONS) -> dict[str, Column]:
     """Typed columns for one result. Each falls back on its own default, so one bad field spoils no other."""
 

@@ -9,7 +9,12 @@ from tablewright.models.providers import Client, Provider, Reply, Request
 
 
 def chat_provider(
-    name: str, base_url: str, model_name: str, key_variable: str | None = None, timeout_seconds: float = 120.0
+    name: str,
+    base_url: str,
+    model_name: str,
+    key_variable: str | None = None,
+    timeout_seconds: float = 120.0,
+    takes_images: bool = True,
 ) -> Provider:
     """A provider that posts to ``<base_url>/chat/completions``.
 
@@ -28,13 +33,14 @@ def chat_provider(
             post = urllib.request.Request(url, body, headers)
             with urllib.request.urlopen(post, timeout=timeout_seconds) as response:
                 answer = json.load(response)
-            usage = answer.get("usage") or {}
-            content = answer["choices"][0]["message"]["content"]
-            return Reply(content, usage.get("prompt_tokens", 0), usage.get("completion_tokens", 0), answer.get("model"))
+            usage, choice = answer.get("usage") or {}, answer["choices"][0]
+            tokens = usage.get("prompt_tokens", 0), usage.get("completion_tokens", 0)
+            truncated = choice.get("finish_reason") == "length"
+            return Reply(choice["message"]["content"], *tokens, answer.get("model"), truncated)
 
         return client
 
-    return Provider(name, connect)
+    return Provider(name, connect, takes_images)
 
 
 def _payload(request: Request, default_model: str) -> dict:

@@ -7,8 +7,9 @@ import hashlib
 import json
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from difflib import SequenceMatcher
+from itertools import product
 
 import regex
 from pyspark.sql import DataFrame
@@ -86,6 +87,21 @@ def name_spotter(name_column: str = "customer_name") -> Provider:
     return item_provider("name-spotter", spot)
 
 
+def pattern_spotter(patterns: Mapping[str, str], declines: str) -> Provider:
+    """Reports each match of a pattern as its type, and skips a row that holds the text which it ``declines``."""
+
+    def spot(item: dict) -> dict | None:
+        entities = [
+            {"column": name, "text": found[0], "type": kind}
+            for name, text in item.items()
+            for kind, pattern in patterns.items()
+            for found in regex.finditer(pattern, text)
+        ]
+        return None if any(declines in text for text in item.values()) else {"entities": entities}
+
+    return item_provider("pattern-spotter", spot)
+
+
 def passenger_auditor() -> Provider:
     """Objects to impossible ages, negative fares and children travelling alone."""
 
@@ -159,24 +175,48 @@ def score_narrator() -> Provider:
     return json_provider("score-narrator", narrate)
 
 
-def similar_name_mapper() -> Provider:
-    """Pairs each source column with the target of the same type whose name is most alike."""
+def lookalike_mapper() -> Provider:
+    """Proposes every pair of columns of one type whose example texts look alike, or whose numbers have like names."""
+
+    def shapes(described: dict) -> list[str]:
+        return [re.sub(r"\d", "9", value) for value in described.get("samples", [])]
+
+    def likeness(source: dict, target: dict) -> float:
+        names = SequenceMatcher(None, source["column_name"], target["column_name"]).ratio()
+        if source["data_type"] != "string":
+            return (1 + names) / 2
+        shared = sum(shape in shapes(target) for shape in shapes(source))
+        return shared and (1 + names + shared / len(shapes(source))) / 3
 
     def pair(message: dict) -> dict:
-        mappings = []
-        for source in (entry for entry in message["columns"] if entry["side"] == "source"):
-            likeness = {
-                target["column_name"]: SequenceMatcher(None, source["column_name"], target["column_name"]).ratio()
-                for target in message["columns"]
-                if target["side"] == "target" and target["data_type"] == source["data_type"]
-            }
-            if best := max(likeness, key=likeness.get, default=None):
-                mappings.append(
-                    {"source_column": source["column_name"], "target_column": best, "confidence": likeness[best]}
-                )
+        mappings = [
+            {"source_column": source["column_name"], "target_column": target["column_name"], "confidence": confidence}
+            for source, target in product(message["source"], message["target"])
+            if source["data_type"] == target["data_type"] and (confidence := likeness(source, target))
+        ]
+        return {"mappings": mappings}
+
+    return json_provider("lookalike-mapper", pair)
+
+
+def prefix_mapper(target_by_prefix: Mapping[str, str]) -> Provider:
+    """Maps a column by the prefix that all its examples share, or else by the last or the first word of its name."""
+
+    def pair(message: dict) -> dict:
+        targets, mappings = {target["column_name"] for target in message["target"]}, []
+        for source in message["source"]:
+            name, samples = source["column_name"], source.get("samples")
+            guesses = [
+                (target, 0.9)
+                for prefix, target in target_by_prefix.items()
+                if samples and all(sample.startswith(prefix) for sample in samples)
+            ]
+            guesses += [(name.split("_")[-1], 0.7), (name.split("_")[0], 0.4)]
+            if guess := next((guess for guess in guesses if guess[0] in targets), None):
+                mappings.append({"source_column": name, "target_column": guess[0], "confidence": guess[1]})
         return {"mappings": mappings}
 
-    return json_provider("similar-name-mapper", pair)
+    return json_provider("prefix-mapper", pair)
 
 
 def json_provider(model_name: str, respond: Callable) -> Provider:

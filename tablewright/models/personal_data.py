@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tablewright.functions.columns import column, text_columns
+from tablewright.functions.columns import any_of, column, text_columns, total_of
 from tablewright.functions.json_values import as_type, member
 from tablewright.models.router import ModelRouter
+from tablewright.operators.phrases import mask_phrases
 from tablewright.operators.pii import MASK
+from tablewright.scratch import stage
+
+NOT_CHECKED = "not_checked"
 
 _INSTRUCTIONS = (
     "Each item is a table row. List everything in it that identifies a person, such as names and street "
@@ -26,35 +30,50 @@ def redact_with_model(
     found_column: str = "pii_found",
     batch_size: int = 30,
     withhold_unchecked: bool = False,
+    count_column: str | None = None,
 ) -> DataFrame:
-    """Show every row to a model and mask what it finds there, longest text first.
+    """Show every whole row to a model, and mask what it finds in a column throughout that column.
 
-    ``found_column`` lists the column_name and pii_type of each finding, without its text. A row whose
-    request failed has the pii_type 'not_checked' for each column. Its texts stay as they are, or with
-    ``withhold_unchecked`` are masked entirely.
+    So a name that is found once also vanishes where the model missed it. ``found_column`` lists the
+    column_name and pii_type of the row's own findings, without their texts, and ``count_column`` counts
+    its replacements. A row that got no list of findings, because its request failed or the reply left
+    it out, has the pii_type ``NOT_CHECKED`` for each column; with ``withhold_unchecked`` its texts are
+    masked entirely. A row of nulls is not sent.
     """
     names = text_columns(df, columns)
-    item = F.to_json(F.struct(*map(column, names)))
+    has_text = any_of(F.isnotnull(column(name)) for name in names)
+    item = F.when(has_text, F.to_json(F.struct(*map(column, names))))
     answered = models.complete_in_batches(df, "pii_detection", _INSTRUCTIONS, item, batch_size)
     reported = as_type(member(F.col("_answer"), "entities"), DataType.fromDDL(_ENTITIES))
     usable = F.filter(reported, lambda entity: entity["column"].isin(names) & (entity["text"] != ""))
-    longest_first = F.array_sort(usable, lambda one, other: F.length(other["text"]) - F.length(one["text"]))
+    judged = answered.withColumn("_entities", usable).withColumn("_unchecked", has_text & F.isnull("_entities"))
+    phrases = judged.select(F.inline("_entities")).select("column", "text").distinct()
+    found = stage(phrases, "personal-data", columns=F.collect_set("column"))
 
-    def masked(name: str) -> Column:
-        own = F.filter("_entities", lambda entity: entity["column"] == name)
-        checked = F.aggregate(own, column(name), lambda text, entity: F.replace(text, entity["text"], F.lit(mask)))
-        withheld = F.lit(withhold_unchecked) & F.col("_request_failed") & (column(name) != "")
-        return F.when(withheld, mask).otherwise(checked)
+    masked, counts = judged, []
+    for name in sorted(found.metrics["columns"]):
+        counts.append(f"_count_{len(counts)}")
+        masked = mask_phrases(masked, name, found.frame.where(F.col("column") == name).select("text"), mask, counts[-1])
 
     def kind(column_name: Column, pii_type: Column) -> Column:
         return F.struct(column_name.alias("column_name"), pii_type.alias("pii_type"))
 
-    unchecked = F.array(*[kind(F.lit(name), F.lit("not_checked")) for name in names])
-    other = F.lit("other")
+    unchecked, other = F.col("_unchecked"), F.lit("other")
     kinds = F.transform("_entities", lambda entity: kind(entity["column"], F.coalesce(F.lower(entity["type"]), other)))
-    found = F.when(F.col("_request_failed"), unchecked).otherwise(kinds)
-    return (
-        answered.withColumn("_entities", F.coalesce(longest_first, F.array()))
-        .withColumns({**{name: masked(name) for name in names}, found_column: found})
-        .drop("_entities", "_answer", "_request_failed", "_call")
-    )
+    not_checked = F.array(*[kind(F.lit(name), F.lit(NOT_CHECKED)) for name in names])
+    results = {found_column: F.when(unchecked, not_checked).otherwise(F.coalesce(kinds, F.array()))}
+    if count_column:
+        results[count_column] = F.when(unchecked & F.lit(withhold_unchecked), 0).otherwise(total_of(map(F.col, counts)))
+    for name in names if withhold_unchecked else []:
+        results[name] = F.when(unchecked & (column(name) != ""), mask).otherwise(column(name))
+    return masked.withColumns(results).drop("_entities", "_unchecked", "_answer", "_request_failed", "_call", *counts)
+
+
+def count_found(found: Column, pii_type: str) -> Column:
+    """How many of a row's findings are of one type."""
+    return F.size(F.filter(found, lambda finding: finding["pii_type"] == pii_type))
+
+
+def summarize_found(df: DataFrame, found: Column) -> DataFrame:
+    """The match_count of all rows' findings by column_name and pii_type."""
+    return df.select(F.inline(found)).groupBy("column_name", "pii_type").agg(F.count("*").alias("match_count"))

@@ -1,11 +1,15 @@
 """What a model client looks like, and how a task tries one provider after another."""
 
+import datetime as dt
+import secrets
 import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache
 
+DEFAULT_MAX_TOKENS = 4096
+
 
 @dataclass(frozen=True)
 class Request:
@@ -14,7 +18,7 @@ class Request:
     prompt: str
     system: str = ""
     temperature: float = 0.0
-    max_tokens: int = 4096
+    max_tokens: int = DEFAULT_MAX_TOKENS
     model_name: str | None = None
     attachment: bytes | None = None
     media_type: str | None = None
@@ -22,12 +26,13 @@ class Request:
 
 @dataclass(frozen=True)
 class Reply:
-    """A model's answer and what it used."""
+    """A model's answer and what it used. ``truncated`` says that it was cut off at the request's ``max_tokens``."""
 
     content: str
     input_tokens: int = 0
     output_tokens: int = 0
     model_name: str | None = None
+    truncated: bool = False
 
     def __post_init__(self):
         # Raising here fails one request; a value that Arrow cannot store would fail the whole task.
@@ -39,6 +44,14 @@ class Reply:
 # A client answers a request or raises.
 Client = Callable[[Request], Reply]
 
+# Says why a reply cannot be used, or None if it can.
+Objection = Callable[[Reply], str | None]
+
+
+def cut_off(reply: Reply) -> str | None:
+    """Objects to a reply that did not fit its limit."""
+    return "the reply was cut off" if reply.truncated else None
+
 
 @dataclass(frozen=True)
 class Provider:
@@ -46,6 +59,7 @@ class Provider:
 
     name: str
     connect: Callable[[], Client]
+    takes_images: bool = True
 
 
 @dataclass(frozen=True)
@@ -57,30 +71,46 @@ class FallbackChain:
     retry_seconds: float = 1.0
     concurrency: int = 1
 
-    def open(self) -> Callable[[Sequence[Request]], list[dict]]:
-        """A function that answers requests, with one outcome each. It never raises for a request."""
+    def open(self) -> Callable[..., list[dict]]:
+        """A function that answers one request, and never raises for it.
+
+        It returns a record of each reply received, since all are paid for, and of the last failure if no
+        reply follows it. Only a usable reply has ``content``, and it ends the list.
+        """
         client = cache(lambda position: self.providers[position].connect())
+        return lambda request, objection=cut_off: self._answer(request, client, objection)
+
+    def map(self, work: Callable, items: Sequence) -> list:
+        """The results of some work for all items, in order, with up to ``concurrency`` of them in progress."""
+        if self.concurrency == 1:
+            return list(map(work, items))
+        with ThreadPoolExecutor(self.concurrency) as pool:
+            return list(pool.map(work, items))
 
-        def answer_all(requests: Sequence[Request]) -> list[dict]:
-            if self.concurrency == 1:
-                return [self._answer(request, client) for request in requests]
-            with ThreadPoolExecutor(self.concurrency) as pool:
-                return list(pool.map(lambda request: self._answer(request, client), requests))
+    def _answer(self, request: Request, client: Callable[[int], Client], objection: Objection) -> list[dict]:
+        calls, errors = [], []
 
-        return answer_all
+        def record(**outcome) -> None:
+            calls.append({"call_id": secrets.randbits(63), "called_at": began, **outcome})
 
-    def _answer(self, request: Request, client: Callable[[int], Client]) -> dict:
-        errors = []
         for position, provider in enumerate(self.providers):
             for retry in range(self.retries + 1):
                 if retry:
                     time.sleep(self.retry_seconds * retry)
-                started = time.perf_counter()
+                began, started = dt.datetime.now(dt.UTC), time.perf_counter()
                 try:
                     reply = client(position)(request)
                 except Exception as error:
                     errors.append(f"{provider.name}: {type(error).__name__}: {error}")
                     continue
                 latency_ms = (time.perf_counter() - started) * 1000
-                return {**vars(reply), "provider": provider.name, "latency_ms": latency_ms, "attempts": len(errors) + 1}
-        return {"attempts": len(errors), "error_text": "; ".join(errors)}
+                record(provider=provider.name, latency_ms=latency_ms, attempts=len(errors) + 1, **vars(reply))
+                errors.clear()
+                if not (problem := objection(reply)):
+                    return calls
+                # Asked again, the same provider would most likely say the same.
+                calls[-1].update(content=None, error_text=f"{provider.name}: {problem}")
+                break
+        if errors:
+            record(attempts=len(errors), error_text="; ".join(errors))
+        return calls

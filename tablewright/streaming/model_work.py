@@ -1,5 +1,7 @@
 """Streaming jobs that call a model, and the ledger of what such calls cost."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from tablewright import paths
 from tablewright.functions.dates import utc_date
 from tablewright.models.costs import price_calls, tokens
 from tablewright.models.documents import extract_documents, is_document
-from tablewright.models.enrichment import enrich_text
+from tablewright.models.enrichment import cut_texts, enrich_text
 from tablewright.models.router import ModelRouter
 from tablewright.operators.invoices import INVOICE, critical_count, invoice_issues
 from tablewright.operators.pii import redact
 from tablewright.session import concurrently
+from tablewright.sinks.output import OutputFolder
 from tablewright.streaming.jobs import BatchTable, StreamJob, append_to_table, drop_redeliveries, keep_totals_current
 
 
@@ -19,12 +22,19 @@ def enrich_reviews(reviews: DataFrame, output: str, models: ModelRouter, max_cha
     """Redact and enrich each new review, appending it to ``enriched_reviews``.
 
     Redelivered reviews are dropped first, so each is paid for once. Only redacted text reaches the model
-    or the table, whose ``model_call`` column records every request.
+    or the table, whose ``model_call`` column records every request. With a budget of ``max_chars`` per
+    text, fetching the job's result also brings the report cut_texts up to date.
     """
     fresh = drop_redeliveries(reviews.select("review_id", "product_id", "review_text"), ["review_id"])
     redacted = redact(fresh, ["review_text"]).withColumnRenamed("review_text", "redacted_text")
     enriched = enrich_text(redacted, "redacted_text", models, max_chars=max_chars, call_column="model_call")
-    return append_to_table(enriched, output, "enriched_reviews")
+    job = append_to_table(enriched, output, "enriched_reviews")
+
+    def reported_result() -> DataFrame:
+        OutputFolder(job.spark, output).save_report(cut_texts(job.result(), "redacted_text", max_chars), "cut_texts")
+        return job.result()
+
+    return job if max_chars is None else replace(job, result=reported_result)
 
 
 def take_in_invoices(scans: DataFrame, output: str, models: ModelRouter) -> StreamJob:

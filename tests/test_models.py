@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import json
 import urllib.request
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from tablewright.models import call_log, commentary, offline
 from tablewright.models.cache import CachedRouter, ResponseCache
 from tablewright.models.costs import price_calls, usage_by_provider
-from tablewright.models.enrichment import enrich_text
+from tablewright.models.documents import extract_documents
+from tablewright.models.enrichment import cut_texts, enrich_text
 from tablewright.models.hosted import chat_provider
 from tablewright.models.judgements import explain_findings, semantic_verdict, validate_semantically
+from tablewright.models.mapping import map_columns_with_model
 from tablewright.models.personal_data import redact_with_model
 from tablewright.models.providers import FallbackChain, Provider, Reply, Request
 from tablewright.models.router import ModelRouter
+from tablewright.operators.invoices import INVOICE
 from tablewright.operators.quality import quality_scores
 from tablewright.scratch import stage
 from tests.comparison import by_key, rows
@@ -57,8 +61,8 @@ def test_requests_are_retried_and_concurrent_answers_keep_their_order():
         return Reply(request.prompt.upper())
 
     chain = FallbackChain([unavailable(), Provider("flaky", lambda: flaky)], retries=1, retry_seconds=0, concurrency=3)
-    outcomes = chain.open()([Request(letter) for letter in "abcdef"])
-    assert [(outcome["content"], outcome["attempts"]) for outcome in outcomes] == [(letter, 4) for letter in "ABCDEF"]
+    outcomes = chain.map(chain.open(), [Request(letter) for letter in "abcdef"])
+    assert [(call["content"], call["attempts"]) for (call,) in outcomes] == [(letter, 4) for letter in "ABCDEF"]
 
 
 def test_each_text_is_sent_once_in_bounded_batches(spark, frame, tmp_path):
@@ -90,6 +94,48 @@ def test_a_missing_result_never_shifts_the_others(frame, reply, categories):
     assert [category for _, category in rows(enriched, "text", "category")] == categories
 
 
+def test_a_batch_whose_reply_is_cut_off_is_halved_and_sent_again(spark, frame):
+    echo = offline.item_provider("echo", lambda item: {"summary": item["text"]}).connect()
+
+    def limited(request):
+        reply, limit = echo(request), request.max_tokens
+        return replace(reply, content=reply.content[:limit], truncated=len(reply.content) > limit)
+
+    models = ModelRouter(Provider("limited", lambda: limited), max_tokens=120)
+    texts = [*"abcdefghi", "too long " * 20]
+    enriched = enrich_text(frame("text string", texts).coalesce(1), "text", models, ["summary"])
+    assert rows(enriched) == [*zip(texts, "abcdefghi"), (texts[-1], "")]
+    calls = models.take_calls(spark)
+    assert calls.select("call_id").distinct().count() == 11
+    assert rows(calls.where("error_text IS NOT NULL"), "error_text") == [("limited: the reply was cut off",)]
+
+
+def test_a_budget_reports_what_it_cuts(frame):
+    assert rows(cut_texts(frame("text string", ["abc", "😀" * 5, None]), "text", 3)) == [(3, 2, 1, 2)]
+
+
+def test_prose_in_reply_to_a_batch_sends_it_to_the_next_provider(frame):
+    models = ModelRouter(always("Sorry, overloaded"), offline.opening_sentence_summarizer())
+    assert rows(enrich_text(frame("text string", ["One. Two."]), "text", models, ["summary"]), "summary") == [("One.",)]
+
+
+def test_only_a_usable_record_is_returned_and_cached(spark, frame, tmp_path):
+    scans = frame("content binary", [b'<record>{"total": 5}</record>'])
+    text_only, prompts = logged(always("{}"), tmp_path)
+    unusable = [replace(text_only, takes_images=False), always("Sorry, overloaded"), always('{"total": "lots"}')]
+
+    def extract(*providers):
+        models = CachedRouter(ResponseCache(spark, tmp_path / "cache"), *providers)
+        (row,) = extract_documents(scans, INVOICE, models, call_column="call").collect()
+        return row.total, row.error_text, row.call.provider, row.call.attempts, models.take_calls(spark).count()
+
+    assert extract(*unusable) == (None, "scripted: reply.total is not of type double", "scripted", 2, 2)
+    assert extract(*unusable, offline.embedded_record_reader()) == (5.0, None, "offline", 3, 3)
+    assert extract(unavailable()) == (5.0, None, "offline", 0, 0) and not prompts()
+    with pytest.raises(ValueError, match="takes images"):
+        extract(unusable[0])
+
+
 def test_enrichment_survives_an_outage_but_not_a_wrong_argument(frame):
     df = frame("text string", ["a"])
     models = ModelRouter(unavailable())
@@ -150,7 +196,7 @@ def test_the_cache_pays_once_per_key_and_never_stores_a_failure(spark, frame, tm
     assert cache.size() == 0
 
 
-def test_a_cached_router_asks_about_each_distinct_text_once(spark, frame, tmp_path):
+def test_a_cached_router_asks_about_each_distinct_text_until_it_is_answered(spark, frame, tmp_path):
     def enriched(texts, provider):
         models = CachedRouter(ResponseCache(spark, tmp_path / "cache"), provider)
         return rows(enrich_text(frame("text string", texts), "text", models, ["summary"]))
@@ -160,7 +206,7 @@ def test_a_cached_router_asks_about_each_distinct_text_once(spark, frame, tmp_pa
     assert enriched(["a"], unavailable()) == [("a", "")]
     assert enriched(["a", "a", "", None], provider) == [(None, ""), ("", ""), ("a", "A"), ("a", "A")]
     assert enriched(["b", "a", ""], provider) == [("", ""), ("a", "A"), ("b", "B")]
-    assert sorted(entry["item"]["text"] for prompt in prompts() for entry in json.loads(prompt)) == ["", "a", "b"]
+    assert sorted(entry["item"]["text"] for prompt in prompts() for entry in json.loads(prompt)) == ["", "", "a", "b"]
 
 
 def test_a_cached_router_tells_attachments_apart(spark, frame, tmp_path):
@@ -212,6 +258,17 @@ def test_names_are_masked_longest_first_and_unchecked_rows_are_reported(frame):
     assert rows(withheld, "id", "note") == [("1", "***"), ("2", None)]
 
 
+def test_a_name_found_once_is_masked_everywhere_and_a_skipped_row_is_withheld(frame):
+    results = {"I am Ada": {"entities": [{"column": "note", "text": "Ada"}]}, "Ask Ada": {"entities": []}, "Bo": {}}
+    models = ModelRouter(offline.item_provider("names", lambda item: results.get(item["note"])))
+    masked = redact_with_model(frame("note string", [*results, "Cy"]), models, withhold_unchecked=True)
+    assert rows(masked, "note", "pii_found.pii_type") == [
+        *[("***", ["not_checked"])] * 2,
+        ("Ask ***", []),
+        ("I am ***", ["other"]),
+    ]
+
+
 def test_rows_of_a_failed_request_are_not_checked_rather_than_invalid(frame):
     findings = validate_semantically(frame("id int", [1, 1, 2]), ["id"], ModelRouter(unavailable()))
     assert rows(findings) == [(1, "not_checked", "warning"), (2, "not_checked", "warning")]
@@ -253,10 +310,20 @@ def test_a_mapping_to_an_unknown_column_is_dropped(frame):
     ]
     source = frame("column_name string", ["a", "b"])
     target = frame("column_name string", ["x"])
-    mapped = commentary.map_columns_with_model(source, target, ModelRouter(always(json.dumps({"mappings": pairs}))))
+    mapped = map_columns_with_model(source, target, ModelRouter(always(json.dumps({"mappings": pairs}))))
     assert rows(mapped) == [("a", "x", 0.9, None), ("b", None, None, None)]
 
 
+def test_a_target_name_goes_to_the_more_confident_column_and_an_impossible_confidence_is_refused(frame):
+    def proposing(*confidences):
+        pairs = [{"source_column": s, "target_column": "x", "confidence": c} for s, c in zip("ab", confidences)]
+        return always(json.dumps({"mappings": pairs}))
+
+    models = ModelRouter(proposing(7, 0.1), proposing(0.6, 0.8))
+    mapped = map_columns_with_model(frame("column_name string", ["a", "b"]), ["x", "y"], models)
+    assert rows(mapped) == [("a", None, None, None), ("b", "x", 0.8, None)]
+
+
 def test_the_chat_provider_sends_attachments_and_reads_usage(monkeypatch):
     sent = []
 
@@ -264,7 +331,7 @@ def test_the_chat_provider_sends_attachments_and_reads_usage(monkeypatch):
         sent.append(request)
         answer = {
             "model": "m-1",
-            "choices": [{"message": {"content": "hi"}}],
+            "choices": [{"message": {"content": "hi"}, "finish_reason": "length"}],
             "usage": {"prompt_tokens": 3, "completion_tokens": 1},
         }
         return io.StringIO(json.dumps(answer))
@@ -274,7 +341,7 @@ def test_the_chat_provider_sends_attachments_and_reads_usage(monkeypatch):
     client = chat_provider("hosted", "https://models.example/v1/", "m", "MODEL_KEY").connect()
     assert client(
         Request("read this", "be brief", attachment=b"GIF8", media_type="image/gif")
-    ) == Reply("hi", 3, 1, "m-1")
+    ) == Reply("hi", 3, 1, "m-1", truncated=True)
     assert (sent[0].full_url, sent[0].get_header("Authorization")) == (
         "https://models.example/v1/chat/completions",
         "Bearer not-a-real-key",
