@@ -1,13 +1,13 @@
 """Inferring the type of a text column from all of its values, and widening types that disagree."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.dates import ISO_DATE, parse_date
-from tablewright.functions.text import NUMBER_SHAPE, matches_whole, starts_like_number
+from tablewright.functions.text import NUMBER_SHAPE, matches_whole, starts_like_number, trim_space
 
 # One bit per type, in order of preference. A column has the first type that all its cells fit.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4, "date": 8, "timestamp": 16}
@@ -16,11 +16,14 @@ _TIMESTAMP_SHAPE = r"[0-9-]{10}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 
 
-def fitting_types(cell: Column) -> Column:
-    """The bits of all types that a cell wholly fits, untrimmed; null for a null cell."""
+def fitting_types(cell: Column, is_text: Column | None = None) -> Column:
+    """The bits of all types that a cell wholly fits, untrimmed; null for a null cell.
+
+    A cell that ``is_text`` by its format, such as a JSON string, can spell a date but never a number.
+    """
     is_integer = matches_whole(cell, "[+-]?[0-9]+") & cell.try_cast("bigint").isNotNull()
     starts_with_date = parse_date(F.substring(cell, 1, 10), [ISO_DATE]).isNotNull()
-    return (
+    fitting = (
         F.when(~starts_like_number(cell), matches_whole(cell, "(?i)true|false").cast("int") * _TYPE_BITS["boolean"])
         .when(is_integer, _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .when(matches_whole(cell, NUMBER_SHAPE), _TYPE_BITS["double"])
@@ -28,6 +31,8 @@ def fitting_types(cell: Column) -> Column:
         .when(matches_whole(cell, _TIMESTAMP_SHAPE) & starts_with_date, _TYPE_BITS["timestamp"])
         .when(cell.isNotNull(), 0)
     )
+    moments = _TYPE_BITS["date"] | _TYPE_BITS["timestamp"]
+    return fitting if is_text is None else fitting.bitwiseAND(F.when(is_text, moments).otherwise(-1))
 
 
 def inferred_type(fitting: Column) -> Column:
@@ -53,4 +58,14 @@ def cast_cell(cell: Column, data_type: T.DataType) -> Column:
     """A cell as a declared type; null when it does not spell a value of that type."""
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         cell = F.when(matches_whole(cell, rf"\s*(?:{NUMBER_SHAPE}|NaN|[+-]?Inf(?:inity)?)\s*"), cell)
+    if isinstance(data_type, T.DateType):
+        with_time = F.when(F.length(cell) > len(ISO_DATE), cell.try_cast(data_type))
+        return F.coalesce(parse_date(trim_space(cell)), with_time)
     return cell.try_cast(data_type)
+
+
+def first_misfit(cells: Mapping[str, Column], schema: T.StructType) -> Column:
+    """The name of the first field whose cell :func:`cast_cell` turns into null; null if it keeps them all."""
+    typed = [field for field in schema if field.name in cells and not isinstance(field.dataType, T.StringType)]
+    lost = [F.isnotnull(cells[field.name]) & F.isnull(cast_cell(cells[field.name], field.dataType)) for field in typed]
+    return F.coalesce(*[F.when(is_lost, field.name) for field, is_lost in zip(typed, lost)], F.lit(None).cast("string"))

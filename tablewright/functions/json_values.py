@@ -9,7 +9,7 @@ their strings are in the form that :mod:`tablewright.functions.ascii_json` descr
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,12 +33,31 @@ def parse_json(text: Column) -> Column:
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
     of two array elements makes trailing chatter an error.
+
+    An object that repeats a key has that key's last value. Spark allows this only by a session setting,
+    which is therefore turned on here.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = evaluate_once(text, to_marked)
     pair = elements(F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]'))))
     return evaluate_once(pair, lambda both: F.when(_marked_text(F.get(both, 1)) == _END_MARK, F.get(both, 0)))
 
 
+def object_texts(text: Column) -> Column:
+    """The text of each element, if a text is exactly one JSON array of objects; else null.
+
+    A variant holds at most 128 MiB. This builds none, so it takes an array of any size.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',[{{"{_END_MARK}":0}}]]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(wrapped, f"array<array<struct<`{_END_MARK}`: int>>>", strict)
+
+    def is_sound(both: Column) -> Column:
+        return F.isnotnull(F.get(F.get(both, 1), 0)[_END_MARK]) & F.forall(F.get(both, 0), F.isnotnull)
+
+    return F.when(evaluate_once(objects, is_sound), F.get(F.from_json(wrapped, "array<array<string>>", strict), 0))
+
+
 def unparse_json(value: Column) -> Column:
     """JSON text for a value from :func:`parse_json`."""
     return to_escaped(F.to_json(value))
@@ -55,6 +74,11 @@ def elements(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def members(value: Column) -> Column:
+    """The values of a JSON object by key; null for anything else."""
+    return F.transform_keys(F.try_variant_get(value, "$", "map<string,variant>"), lambda key, _: spelled_out(key))
+
+
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object; never null."""
     return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
@@ -98,8 +122,7 @@ def as_type(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.ArrayType):
         return F.transform(elements(value), lambda element: as_type(element, data_type.elementType))
     if isinstance(data_type, T.MapType):
-        by_key = F.transform_keys(F.try_variant_get(value, "$", "map<string,variant>"), lambda key, _: spelled_out(key))
-        return F.transform_values(by_key, lambda _, entry: as_type(entry, data_type.valueType))
+        return F.transform_values(members(value), lambda _, entry: as_type(entry, data_type.valueType))
     if isinstance(data_type, T.StructType):
         fields = [(F.lit(field.name), as_type(member(value, field.name), field.dataType)) for field in data_type]
         return F.when(is_object(value), F.named_struct(*chain.from_iterable(fields)))

@@ -15,15 +15,16 @@ _SEPARATING = "[^a-z0-9]+"
 def snake_case_names(names: Iterable[str]) -> list[str]:
     """Distinct snake_case names for a schema.
 
-    A name without ASCII letters or digits becomes ``col_<position>``; a name that is taken gets
-    ``_2``, ``_3`` and so on.
+    A name without ASCII letters or digits becomes ``col_<position>``. A repeated name gets the first of
+    ``_2``, ``_3`` and so on that no other column has or is given, so a, a, a_2 become a, a_3, a_2.
     """
-    taken: list[str] = []
-    for position, name in enumerate(names):
-        stem = "_".join(re.sub(_SEPARATING, " ", name.lower()).split()) or f"col_{position}"
-        candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
-        taken.append(next(candidate for candidate in candidates if candidate not in taken))
-    return taken
+    spaced = [re.sub(_SEPARATING, " ", name.lower()) for name in names]
+    stems = ["_".join(name.split()) or f"col_{position}" for position, name in enumerate(spaced)]
+    given: list[str] = []
+    for stem in stems:
+        free = (name for number in count(2) if (name := f"{stem}_{number}") not in stems and name not in given)
+        given.append(next(free) if stem in given else stem)
+    return given
 
 
 def snake_case_header(header: Column) -> Column:
@@ -34,10 +35,12 @@ def snake_case_header(header: Column) -> Column:
         return F.coalesce(F.nullif(words, F.lit("")), F.concat(F.lit("col_"), position.cast("string")))
 
     def number_repeats(stems: Column) -> Column:
-        def numbered(name: Column, position: Column) -> Column:
-            seen = position + 1 - F.size(F.array_remove(F.slice(stems, 1, position + 1), name))
-            return F.concat_ws("_", name, F.when(seen > 1, seen.cast("string")))
+        def give(given: Column, name: Column) -> Column:
+            numbers = F.sequence(F.lit(2), F.size(stems) + 1)
+            numbered = F.transform(numbers, lambda number: F.concat_ws("_", name, number.cast("string")))
+            free = F.get(F.array_except(numbered, F.concat(stems, given)), 0)
+            return F.array_append(given, F.when(F.array_contains(given, name), free).otherwise(name))
 
-        return F.transform(stems, numbered)
+        return F.aggregate(stems, F.array().cast("array<string>"), give)
 
     return evaluate_once(F.transform(header, stem), number_repeats)

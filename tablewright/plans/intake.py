@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import column, total_of
 from tablewright.operators.cleaning import null_counts
+from tablewright.scratch import stage
 from tablewright.session import concurrently
 from tablewright.sinks.output import OutputFolder
-from tablewright.sources import delimited
+from tablewright.sources import delimited, mixed
 from tablewright.sources.folders import read_scans, read_text_files
-from tablewright.sources.json_files import is_json, read_objects
+from tablewright.sources.json_files import read_objects
 from tablewright.sources.workbooks import read_workbooks
 
 
@@ -23,7 +25,7 @@ def take_in_delimited(spark: SparkSession, source: str | DataFrame, columns: Seq
     files = read_text_files(spark, source)
     folder = OutputFolder(spark, output)
     records = folder.replace_table(delimited.read_records(files, columns), "delimited_records")
-    unsupported = files.where(~delimited.is_delimited() & ~is_json()).select("file_id", "file_name")
+    unsupported = files.where(~mixed.is_readable()).select("file_id", "file_name")
     concurrently(
         spark,
         lambda: folder.save_report(delimited.ragged_counts(records), "ragged_records"),
@@ -44,15 +46,50 @@ def take_in_json(spark: SparkSession, source: str | DataFrame, schema: StructTyp
 
 
 def take_in_workbooks(spark: SparkSession, source: str | DataFrame, schema: StructType | str, output: str) -> DataFrame:
-    """Load the first sheet of every workbook into the table ``workbook_records`` and return its good rows.
+    """Load every matching sheet of every workbook into the table ``workbook_records`` and return it.
 
-    The report unreadable_workbooks lists the files that could not be read.
+    The report skipped_sheets says why a file or a sheet gave no records, and mistyped_cells counts, by
+    file and field, the records in which a cell became null because it was not of the field's type.
     """
     folder = OutputFolder(spark, output)
-    records = folder.replace_table(read_workbooks(read_scans(spark, source), schema), "workbook_records")
-    unreadable = records.where(F.isnotnull("error_text")).select("scan_id", "file_name", "error_text")
-    folder.save_report(unreadable, "unreadable_workbooks")
-    return records.where(F.isnull("error_text")).drop("error_text")
+    rows = stage(read_workbooks(read_scans(spark, source), schema), "sheet-rows").frame
+    skipped = rows.where(F.isnotnull("skipped")).select("scan_id", "file_name", "sheet_name", "skipped")
+    misfits = rows.where(F.isnotnull("misfit")).groupBy("scan_id", "file_name", "misfit").count()
+    records, *_ = concurrently(
+        spark,
+        lambda: folder.replace_table(rows.where(F.isnull("skipped")).drop("misfit", "skipped"), "workbook_records"),
+        lambda: folder.save_report(skipped, "skipped_sheets"),
+        lambda: folder.save_report(misfits, "mistyped_cells"),
+    )
+    return records
+
+
+def take_in_folder(spark: SparkSession, source: str | DataFrame, output: str) -> DataFrame:
+    """Replace the table ``landed_records`` with all CSV, TSV and JSON records, and return the report file_ledger.
+
+    No schema is needed: every header column and top-level key becomes a typed column. The ledger has a row for
+    every file, with the rows_loaded and values_loaded found in the stored table, its ragged_records and
+    malformed_parts, and an outcome: 'unsupported', 'failed' (only malformed parts), 'empty', 'partial' or 'loaded'.
+    """
+    files, folder = read_text_files(spark, source), OutputFolder(spark, output)
+    records = stage(mixed.named_cells(files), "records").frame
+    table = folder.replace_table(mixed.as_typed_table(records), "landed_records")
+
+    values = total_of(F.count(column(name)) for name in table.columns[1:]).cast("bigint")
+    loaded = table.groupBy("_file_id").agg(F.count("*"), values).toDF("file_id", "rows_loaded", "values_loaded")
+    faults = records.groupBy("file_id").agg(
+        F.count_if("ragged").alias("ragged_records"), F.count_if("malformed").alias("malformed_parts")
+    )
+    counts = [*loaded.columns[1:], *faults.columns[1:]]
+    outcome = (
+        F.when(~mixed.is_readable(), "unsupported")
+        .when(F.col("rows_loaded") == 0, F.when(F.col("malformed_parts") > 0, "failed").otherwise("empty"))
+        .when(F.col("ragged_records") + F.col("malformed_parts") > 0, "partial")
+        .otherwise("loaded")
+    )
+    counted = files.select("file_id", "file_name").join(loaded, "file_id", "left").join(faults, "file_id", "left")
+    ledger = counted.fillna(0, counts).select("file_id", "file_name", outcome.alias("outcome"), *counts)
+    return folder.save_report(ledger, "file_ledger")
 
 
 def combine_drifted(spark: SparkSession, source: str | DataFrame, output: str) -> DataFrame:

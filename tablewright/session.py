@@ -16,8 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Whole jobs and streams cycle through more than the default hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A JSON object that repeats a key is read with the last value instead of being rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every column expression makes plans over wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

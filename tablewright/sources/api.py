@@ -93,12 +93,10 @@ def listing_pages(pages: DataFrame, start_suffix: str = "page=1") -> DataFrame:
             return lookup(reached, fetched, ["url"])
 
 
-def listing_records(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+def listing_records(pages: DataFrame) -> DataFrame:
     """The records that a client paging through each listing would collect, with start_url and page_no."""
     latest = stage(latest_pages(pages), "latest-pages").frame
     reached = listing_pages(latest).select("start_url", "page_no", "url")
-    if max_pages is not None:
-        reached = reached.where(F.col("page_no") <= max_pages)
     filled = lookup(reached, measure(latest.select("url", "response_id", "records")), ["url"], "inner")
     return page_records(filled, "start_url", "page_no")
 

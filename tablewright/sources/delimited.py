@@ -15,6 +15,7 @@ from tablewright.functions.cell_types import fitting_types, inferred_type, wides
 from tablewright.functions.columns import column
 from tablewright.functions.names import snake_case_header
 from tablewright.functions.text import NULL_TOKENS, has_suffix, without_byte_order_mark, without_null_tokens
+from tablewright.operators.joins import lookup
 from tablewright.sources.files import SEPARATORS
 
 # More distinct headers than this means that files without a header line were landed.
@@ -40,13 +41,34 @@ def read_records(files: DataFrame, columns: Sequence[str], null_tokens: Sequence
     fewer cells than its header; it is kept, without the surplus cells or with nulls for the missing.
     """
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
-    located = _with_header(files).withColumn("positions", positions)
-    records = _records(located, "positions", F.size("names").alias("width"))
-    picked = [
-        without_null_tokens(F.get("cells", F.get("positions", number)), null_tokens).alias(name)
-        for number, name in enumerate(columns)
-    ]
-    return records.select("file_id", *picked, (F.size("cells") != F.col("width")).alias("ragged"))
+    return _picked(_with_header(files).withColumn("positions", positions), columns, null_tokens)
+
+
+def read_positions(files: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`read_records`, without ``ragged``. Per file_id, ``layouts`` has the columns' ``positions`` from 0."""
+    located = lookup(_with_header(files), layouts.select("file_id", "positions"), ["file_id"])
+    return _picked(located, columns, NULL_TOKENS).toDF("file_id", *columns, "_ragged").drop("_ragged")
+
+
+def named_cells(files: DataFrame) -> DataFrame:
+    """One row per record: file_id, ``cells``, a map from every name in the file's header to text, and ``ragged``."""
+    cells = F.transform("names", lambda _, position: without_null_tokens(F.get("cells", position)))
+    ragged = (F.size("cells") != F.size("names")).alias("ragged")
+    records = _records(_with_header(files), "names")
+    return records.select("file_id", F.map_from_arrays("names", cells).alias("cells"), ragged)
+
+
+def column_examples(files: DataFrame, count: int = 5) -> DataFrame:
+    """Per file with a header, its ``columns``: each with its column_name and, as ``samples``, its first values."""
+
+    def described(name: Column, position: Column) -> Column:
+        values = F.transform("rows", lambda cells: without_null_tokens(F.get(cells, position)))
+        return F.struct(name.alias("column_name"), F.slice(F.array_compact(values), 1, count).alias("samples"))
+
+    rows = F.transform(F.filter(_every_record(), lambda _, number: number > 0), _cells)
+    # Generating the rows as one value keeps them from being parsed again for every column.
+    parsed = _with_header(files).where(F.col("header") != "").withColumn("rows", F.explode(F.array(rows)))
+    return parsed.select("file_id", F.transform("names", described).alias("columns"))
 
 
 def ragged_counts(records: DataFrame) -> DataFrame:
@@ -128,10 +150,22 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
+def _picked(located: DataFrame, columns: Sequence[str], null_tokens: Sequence[str]) -> DataFrame:
+    records = _records(located, "positions", F.size("names").alias("width"))
+    picked = [
+        without_null_tokens(F.get("cells", F.get("positions", number)), null_tokens).alias(name)
+        for number, name in enumerate(columns)
+    ]
+    return records.select("file_id", *picked, (F.size("cells") != F.col("width")).alias("ragged"))
+
+
+def _every_record() -> Column:
+    return _per_separator(lambda separator: F.regexp_extract_all("text", F.lit(_record_pattern(separator)), 0))
+
+
 def _records(headed: DataFrame, *keep: str | Column, keep_header_only: bool = False) -> DataFrame:
     """One row of ``cells`` per record after the header."""
-    every_record = _per_separator(lambda separator: F.regexp_extract_all("text", F.lit(_record_pattern(separator)), 0))
-    split = headed.select("file_id", "tabbed", *keep, every_record.alias("records"))
+    split = headed.select("file_id", "tabbed", *keep, _every_record().alias("records"))
     after_header = F.slice("records", 2, F.size("records"))
     explode = F.explode_outer if keep_header_only else F.explode
     return split.withColumn("record", explode(after_header)).withColumn("cells", _cells(F.col("record")))

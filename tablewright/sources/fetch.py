@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from http.client import HTTPException
 from itertools import islice
 from urllib.error import HTTPError
@@ -28,13 +28,14 @@ def fetch_responses(
     urls: DataFrame,
     headers: Mapping[str, str] | None = None,
     next_key: str | None = None,
-    max_pages: int | None = None,
+    schemes: Collection[str] = ("http", "https"),
     timeout_seconds: float = 30.0,
 ) -> DataFrame:
     """Fetch each ``url`` and store the responses, failed ones included, so that none is requested twice.
 
     With ``next_key``, that link of each JSON body is followed until it ends, repeats, or leaves the host
-    for which the headers were meant, or until ``max_pages``. There is one request in flight per task.
+    for which the headers were meant. There is one request in flight per task. A url outside the ``schemes``
+    is not opened and counts as unreachable, so that a table of urls cannot expose the executors' own files.
     """
     layout = to_arrow_schema(as_schema(_FETCHED))
 
@@ -42,13 +43,13 @@ def fetch_responses(
         visited = set()
         while url and url not in visited:
             visited.add(url)
-            response = _get(url, headers or {}, timeout_seconds)
+            response = _get(url, headers or {}, schemes, timeout_seconds)
             yield response
             url = next_key and _next_url(response, next_key)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = (url for batch in batches for url in batch["url"].to_pylist())
-        responses = (response for url in starts for response in islice(listing(url), max_pages))
+        responses = (response for url in starts for response in listing(url))
         while chunk := list(islice(responses, _RESPONSES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, layout)
 
@@ -63,10 +64,12 @@ def as_text_files(responses: DataFrame) -> DataFrame:
     return files.toDF("file_id", "file_name", "content", "landed_at")
 
 
-def _get(url: str, headers: Mapping[str, str], timeout_seconds: float) -> dict:
+def _get(url: str, headers: Mapping[str, str], schemes: Collection[str], timeout_seconds: float) -> dict:
     attempt = {"url": url, "fetched_at": dt.datetime.now(dt.UTC)}
     try:
         request = urllib.request.Request(url)
+        if request.type not in schemes:
+            raise ValueError(f"The scheme of {url} is not allowed")
         for name, value in headers.items():
             request.add_unredirected_header(name, value)
         with urllib.request.urlopen(request, timeout=timeout_seconds) as response:

@@ -6,16 +6,18 @@ For folders in which every file may have a header of its own, see :mod:`tablewri
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewright import paths
 from tablewright.frames import as_schema, small_frame
-from tablewright.functions.cell_types import cast_cell, fitting_types, inferred_type
-from tablewright.functions.columns import column, null_of, text_columns
+from tablewright.functions.cell_types import cast_cell, first_misfit, fitting_types, inferred_type
+from tablewright.functions.columns import any_of, column, null_of, text_columns
 from tablewright.functions.names import snake_case_names
 from tablewright.functions.text import NULL_TOKENS
 from tablewright.operators.cleaning import blank_null_tokens
 from tablewright.operators.merging import union_relaxed
+from tablewright.sources.split_csv import split_records
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 READABLE_FORMATS = (*SEPARATORS, "parquet", "json", "ndjson")
@@ -24,6 +26,9 @@ READABLE_FORMATS = (*SEPARATORS, "parquet", "json", "ndjson")
 # contains keeps a quoted empty text apart from null.
 CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": chr(0xFFFF) + "null"}
 
+MALFORMED = "malformed"
+_PROBLEM = "_problem"
+
 
 def read_file(
     spark: SparkSession,
@@ -32,26 +37,31 @@ def read_file(
     file_format: str | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
     encoding: str = "UTF-8",
+    problem_column: str | None = None,
 ) -> DataFrame:
     """Read a file, a folder or a glob, in the format that ``file_format`` or else the file names state.
 
     In delimited files the ``null_tokens`` are null, surplus cells are dropped and missing ones are
     null. With a schema, headers are matched to its fields by their snake_case names, whatever their
-    spelling and order; without one, an extra scan infers the types from all values.
+    spelling and order; without one, an extra scan infers the types from all values. Large delimited
+    and line-JSON files are read by many tasks.
+
+    ``problem_column`` is null for a sound record, and otherwise 'ragged', 'malformed', or 'mistyped' with
+    the field's name where that is known. Without it, malformed JSON is an error.
     """
     path = paths.require(spark, path)
     file_format = file_format or paths.suffix(path) or _format_of_contents(spark, path)
     if file_format not in READABLE_FORMATS:
         raise ValueError(f"Cannot read format {file_format!r}; use one of {', '.join(READABLE_FORMATS)}")
+    schema = schema and as_schema(schema)
     if file_format in SEPARATORS:
-        # Without enforceSchema=False, a file with other headers would be read into the wrong columns.
-        options = {**CSV_READ_OPTIONS, "sep": SEPARATORS[file_format], "encoding": encoding, "enforceSchema": "false"}
-        texts = blank_null_tokens(spark.read.options(**options).csv(path), tokens=null_tokens)
-        return infer_types(texts) if schema is None else cast_to_schema(texts, as_schema(schema))
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    if file_format == "parquet":
-        return reader.parquet(path)
-    return reader.json(path, multiLine=file_format == "json")
+        texts = blank_null_tokens(_delimited_texts(spark, path, SEPARATORS[file_format], encoding), tokens=null_tokens)
+        rows = infer_types(texts) if schema is None else _cast_to_schema(texts, schema)
+    elif file_format == "parquet":
+        rows = spark.read.load(path, "parquet", schema).withColumn(_PROBLEM, null_of("string"))
+    else:
+        rows = _json_records(spark, path, schema, file_format == "json", strict=not problem_column)
+    return rows.withColumnRenamed(_PROBLEM, problem_column) if problem_column else rows.drop(_PROBLEM)
 
 
 def read_files(spark: SparkSession, locations: Iterable[str], **options) -> DataFrame:
@@ -74,17 +84,57 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.withColumns({name: column(name).try_cast(type_name) for name, type_name in zip(names, types)})
 
 
-def cast_to_schema(texts: DataFrame, schema: StructType) -> DataFrame:
+def _delimited_texts(spark: SparkSession, path: str, separator: str, encoding: str) -> DataFrame:
+    # Without enforceSchema=False, a file with other headers would be read into the wrong columns.
+    options = {**CSV_READ_OPTIONS, "sep": separator, "enforceSchema": "false", "columnNameOfCorruptRecord": _PROBLEM}
+    header = spark.read.options(**options).csv(path, encoding=encoding).schema
+    layout = StructType([*header, StructField(_PROBLEM, StringType())])
+    if _has_large_file(spark, path) and "\n".encode(encoding) == b"\n":
+        cells = F.from_csv("record", layout.toDDL(), {**options, "header": "false"})
+        found = F.lower(F.concat_ws(separator, *[F.col("cells")[name] for name in header.names]))
+        named = [F.when(F.col("cells")[name] != "", name).otherwise("") for name in header.names]
+        conforms = F.assert_true(found == F.lower(F.concat_ws(separator, *named)), "A CSV header does not conform")
+        parsed = split_records(spark, path, separator, encoding).select("is_header", cells.alias("cells"))
+        rows = parsed.where(F.when(F.col("is_header"), F.isnotnull(conforms)).otherwise(True)).select("cells.*")
+    else:
+        rows = spark.read.options(**options).csv(path, layout, encoding=encoding)
+    return rows.withColumn(_PROBLEM, F.when(F.isnotnull(_PROBLEM), "ragged"))
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether some file is several times what Spark would give to one task."""
+    limit = 4 * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).select("length").isEmpty()
+
+
+def _cast_to_schema(texts: DataFrame, schema: StructType) -> DataFrame:
     """Pick and cast the schema's fields from text columns; a field without a column is null."""
-    by_name = dict(zip(snake_case_names(texts.columns), texts.columns))
-    typed = [
-        cast_cell(column(by_name[name]), field.dataType) if name in by_name else null_of(field.dataType)
-        for name, field in zip(snake_case_names(schema.names), schema)
-    ]
-    return texts.select(*typed).toDF(*schema.names)
+    headers = texts.drop(_PROBLEM).columns
+    by_name = dict(zip(snake_case_names(headers), map(column, headers)))
+    wanted = zip(schema.names, snake_case_names(schema.names))
+    cells = {field: by_name[name] for field, name in wanted if name in by_name}
+    typed = [cast_cell(cells[f.name], f.dataType) if f.name in cells else null_of(f.dataType) for f in schema]
+    problem = F.coalesce(_PROBLEM, F.concat(F.lit("mistyped "), first_misfit(cells, schema)))
+    return texts.select(*typed, problem).toDF(*schema.names, _PROBLEM)
+
+
+def _json_records(
+    spark: SparkSession, path: str, schema: StructType | None, whole_files: bool, strict: bool
+) -> DataFrame:
+    options = {"multiLine": whole_files, "columnNameOfCorruptRecord": _PROBLEM}
+    fields = schema or spark.read.json(path, **options).drop(_PROBLEM).schema
+    rows = spark.read.json(path, StructType([*fields, StructField(_PROBLEM, StringType())]), **options)
+    has_value = any_of(F.isnotnull(column(name)) for name in fields.names)
+    if strict:
+        return rows.where(F.isnull(F.assert_true(F.isnull(_PROBLEM) | has_value, f"{path} holds malformed JSON")))
+    return rows.withColumn(_PROBLEM, F.when(F.isnotnull(_PROBLEM), F.when(has_value, "mistyped").otherwise(MALFORMED)))
 
 
 def _format_of_contents(spark: SparkSession, folder: str) -> str:
-    """The suffixes of a folder's data files, which name a format only if they all agree."""
-    visible = [name for name in paths.names_in(spark, folder) if not name.startswith(("_", "."))]
-    return "+".join(sorted({paths.suffix(name) for name in visible}))
+    """The format that the suffixes of all of a folder's data files agree on."""
+
+    def all_end_in(suffix: str) -> bool:
+        any_case = "".join(f"[{letter}{letter.upper()}]" for letter in suffix)
+        return paths.holds_only(spark, folder, f"{{_*,.*,*.{any_case}}}")
+
+    return next(filter(all_end_in, READABLE_FORMATS), "mixed or unknown")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import paths
-from tablewright.frames import small_frame
 from tablewright.functions.media import media_type
 from tablewright.functions.text import has_suffix
 
@@ -21,8 +20,8 @@ def read_scans(spark: SparkSession, source: str | DataFrame, pattern: str = "*")
     files = reader.load(paths.require(spark, source))
     # Spark lists empty files but gives them no row. They are put back, since an empty scan is a failure
     # that someone must see.
-    listed = small_frame(spark, ([path] for path in files.inputFiles()), "uri string")
-    listed = listed.select(_comparable_path(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))).alias("path"))
+    uris = _input_files(files)
+    listed = uris.select(_comparable_path(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))).alias("path"))
     files = files.withColumn("path", _comparable_path(F.col("path")))
     empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
     return files.unionByName(empty, allowMissingColumns=True).select(
@@ -63,6 +62,14 @@ def pdf_pages(scans: DataFrame) -> DataFrame:
     return describe_scans(scans).where(F.isnotnull("page")).select("scan_id", "file_name", "page", "size_bytes")
 
 
+def _input_files(files: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in a frame's listing, taken over inside the JVM so that no path enters Python."""
+    spark = files.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).toDF("uri")
+
+
 def _is_invoice_image() -> Column:
     return has_suffix(F.col("file_name"), "png", "jpg", any_case=False)
 

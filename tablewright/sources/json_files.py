@@ -5,9 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.frames import as_schema
-from tablewright.functions.json_values import elements, is_object, parse_json, typed_fields
+from tablewright.functions.json_values import (
+    as_text,
+    elements,
+    is_object,
+    members,
+    object_texts,
+    parse_json,
+    typed_fields,
+    unparse_json,
+)
 from tablewright.functions.text import has_suffix, without_byte_order_mark
 
+# A larger array is split into its objects before they are parsed, with the same result.
+_WHOLE_PARSE_BYTES = 2**20
+
 
 def is_json() -> Column:
     """Whether ``file_name`` ends in .json or .ndjson, in any case."""
@@ -21,16 +33,34 @@ def read_objects(files: DataFrame, schema: StructType | str) -> DataFrame:
     file or line that is anything else gives one malformed row, and the other lines survive. A value of
     the wrong JSON type is null and does not make its record malformed.
     """
+    fields = typed_fields(F.col("_object"), as_schema(schema))
+    return _objects(files).select("file_id", "file_name", *fields, "malformed", "malformed_text")
+
+
+def named_cells(files: DataFrame) -> DataFrame:
+    """Like :func:`read_objects` without a schema: file_id, ``cells``, ``quoted`` and ``malformed``.
+
+    ``cells`` maps every top-level key to its value as text, and ``quoted`` lists the keys that hold strings.
+    """
+    values = F.col("_values")
+
+    def text(_: Column, value: Column) -> Column:
+        return F.coalesce(as_text(value), F.nullif(unparse_json(value), F.lit("null")))
+
+    quoted = F.map_keys(F.map_filter(values, lambda _, value: F.isnotnull(as_text(value))))
+    spread = _objects(files).withColumn("_values", members(F.col("_object")))
+    cells = F.transform_values(values, text)
+    return spread.select("file_id", cells.alias("cells"), quoted.alias("quoted"), "malformed")
+
+
+def _objects(files: DataFrame) -> DataFrame:
     by_line = has_suffix(F.col("file_name"), "ndjson")
     content = without_byte_order_mark(F.col("content"))
+    is_large = F.octet_length("content") > _WHOLE_PARSE_BYTES
+    parts = F.coalesce(F.when(by_line, F.split(content, "\n")).when(is_large, object_texts(content)), F.array(content))
     documents = (
         files.where(is_json())
-        .select(
-            "file_id",
-            "file_name",
-            by_line.alias("_by_line"),
-            F.explode(F.when(by_line, F.split(content, "\n")).otherwise(F.array(content))).alias("_text"),
-        )
+        .select("file_id", "file_name", by_line.alias("_by_line"), F.explode(parts).alias("_text"))
         .where(F.col("_text").rlike(r"(?U)\S"))
         .withColumn("_value", parse_json(F.col("_text")))
         .withColumn("_items", F.coalesce(F.when(~F.col("_by_line"), elements(F.col("_value"))), F.array("_value")))
@@ -38,6 +68,4 @@ def read_objects(files: DataFrame, schema: StructType | str) -> DataFrame:
         .withColumn("malformed_text", F.when(F.col("malformed"), F.col("_text")))
     )
     objects = F.when(F.col("malformed"), F.array(F.lit(None).cast("variant"))).otherwise(F.col("_items"))
-    return documents.withColumn("_object", F.explode(objects)).select(
-        "file_id", "file_name", *typed_fields(F.col("_object"), as_schema(schema)), "malformed", "malformed_text"
-    )
+    return documents.withColumn("_object", F.explode(objects))

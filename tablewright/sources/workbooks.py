@@ -1,41 +1,36 @@
 """Spreadsheet workbooks (.xlsx), given as a table of scan_id, file_name and binary content.
 
-Spark has no workbook reader, so each task unzips its own files and streams out their cells as text.
-Matching headers, null tokens and typing are then SQL expressions, the same as for delimited files.
+Spark has no workbook reader, so each task unzips its own files and passes on their cells as text.
+Null tokens and typing are then SQL expressions, the same as for delimited files.
 """
 
-import io
-import re
-import zipfile
-import zlib
 from collections.abc import Iterator
 from itertools import islice
-from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablewright.frames import as_schema
-from tablewright.functions.cell_types import cast_cell
+from tablewright.functions.cell_types import cast_cell, first_misfit
 from tablewright.functions.names import snake_case_names
-from tablewright.functions.text import has_suffix, parse_number, without_null_tokens
+from tablewright.functions.text import without_null_tokens
+from tablewright.sources.sheets import UNREADABLE, Workbook
 
-_SHEET_ROW = "scan_id bigint, file_name string, cells array<string>, error_text string"
+_SHEET_ROW = "scan_id bigint, file_name string, sheet_name string, cells array<string>, skipped string"
 _ROWS_PER_BATCH = 10_000
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError)
 
-# Workbooks store a date as the number of days since 1899-12-30; this is that number for 1970-01-01.
-_SERIAL_OF_EPOCH = 25_569
 
+def read_workbooks(scans: DataFrame, schema: StructType | str) -> DataFrame:
+    """One row per record of every sheet: scan_id, file_name, sheet_name, the fields, ``misfit`` and ``skipped``.
 
-def read_workbooks(scans: DataFrame, schema: T.StructType | str, sheet_no: int = 0) -> DataFrame:
-    """One row per data row of each workbook's sheet: scan_id, file_name, the schema's fields, error_text.
+    A sheet's records follow its header, the first row that names at least half of the schema's fields in any
+    spelling. ``misfit`` names the first field whose cell is not of its type and so became null.
 
-    The first row is the header, matched to the schema by snake_case name. A workbook that cannot be
-    read gives one row with its ``error_text`` and does not stop the others.
+    Whatever gives no records gives one row that says why in ``skipped``: a sheet without such a header, a file
+    that is no .xlsx, or a damaged file. A file that is damaged anywhere adds no records at all.
     """
     schema = as_schema(schema)
     layout = to_arrow_schema(as_schema(_SHEET_ROW))
@@ -43,82 +38,32 @@ def read_workbooks(scans: DataFrame, schema: T.StructType | str, sheet_no: int =
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (file for batch in batches for file in batch.to_pylist())
-        rows = (row for file in files for row in _wanted_cells(file, wanted, sheet_no))
+        rows = (file | row for file in files for row in _file_rows(file["file_name"], file["content"], wanted))
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, layout)
 
-    workbooks = scans.where(has_suffix(F.col("file_name"), "xlsx")).select("scan_id", "file_name", "content")
-    typed = [
-        _typed(without_null_tokens(F.get("cells", position)), field.dataType).alias(field.name)
-        for position, field in enumerate(schema)
-    ]
-    return workbooks.mapInArrow(unpack, _SHEET_ROW).select("scan_id", "file_name", *typed, "error_text")
+    cells = {field.name: without_null_tokens(F.get("cells", position)) for position, field in enumerate(schema)}
+    typed = [cast_cell(cells[field.name], field.dataType).alias(field.name) for field in schema]
+    rows = scans.select("scan_id", "file_name", "content").mapInArrow(unpack, _SHEET_ROW)
+    misfit = first_misfit(cells, schema).alias("misfit")
+    return rows.select("scan_id", "file_name", "sheet_name", *typed, misfit, "skipped")
 
 
-def _typed(cell: Column, data_type: T.DataType) -> Column:
-    days = parse_number(cell) - _SERIAL_OF_EPOCH
-    if isinstance(data_type, T.DateType):
-        return F.coalesce(F.date_from_unix_date(F.floor(days).try_cast("int")), cast_cell(cell, data_type))
-    if isinstance(data_type, T.TimestampType):
-        micros = (F.round(days * 86_400_000) * 1000).try_cast("long")
-        return F.coalesce(F.timestamp_micros(micros), cast_cell(cell, data_type))
-    return cast_cell(cell, data_type)
-
-
-def _wanted_cells(file: dict, wanted: list[str], sheet_no: int) -> Iterator[dict]:
-    origin = {"scan_id": file["scan_id"], "file_name": file["file_name"]}
+def _file_rows(file_name: str, content: bytes, wanted: list[str]) -> list[dict]:
+    if not file_name.lower().endswith(".xlsx"):
+        return [{"skipped": "unsupported file type"}]
     try:
-        rows = _sheet_rows(zipfile.ZipFile(io.BytesIO(file["content"])), sheet_no)
-        header = next(rows, {})
-        position_of = dict(zip(snake_case_names(header.values()), header))
-        positions = [position_of.get(name) for name in wanted]
-        for row in rows:
-            yield {**origin, "cells": [row.get(position) for position in positions]}
-    except _UNREADABLE as error:
-        yield {**origin, "error_text": f"{type(error).__name__}: {error}"}
-
-
-def _sheet_rows(book: zipfile.ZipFile, sheet_no: int) -> Iterator[dict[int, str]]:
-    """The sheet's non-empty rows, each from column position to text."""
-    sheet = ElementTree.fromstring(book.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[sheet_no]
-    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    parts = {link.get("Id"): link.get("Target") for link in links}
-    target = parts[{name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]]
-    space = sheet.tag.removesuffix("sheet")
-    shared = []
-    if "xl/sharedStrings.xml" in book.namelist():
-        shared = [_rich_text(item, space) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
-
-    row_tag = f"{space}row"
-    for _, element in ElementTree.iterparse(book.open(target[1:] if target.startswith("/") else f"xl/{target}")):
-        if element.tag == row_tag:
-            if cells := _row_cells(element, space, shared):
-                yield cells
-            element.clear()
+        sheets = Workbook(content).sheets()
+        return [{"sheet_name": name, **row} for name, rows in sheets for row in _sheet_records(rows, wanted)]
+    except UNREADABLE as error:
+        return [{"skipped": f"damaged file: {type(error).__name__}: {error}"}]
 
 
-def _row_cells(row: ElementTree.Element, space: str, shared: list[str]) -> dict[int, str]:
-    cells, position = {}, -1
-    for cell in row:
-        position = _column_position(cell.get("r")) if "r" in cell.attrib else position + 1
-        kind = cell.get("t")
-        text = _rich_text(cell, space) if kind == "inlineStr" else cell.findtext(f"{space}v")
-        if text is None or kind == "e":
-            continue
-        if kind == "s":
-            text = shared[int(text)]
-        cells[position] = ("false", "true")[int(text)] if kind == "b" else text
-    return cells
-
-
-def _column_position(address: str) -> int:
-    position = 0
-    for letter in address.rstrip("0123456789"):
-        position = position * 26 + ord(letter) - ord("A") + 1
-    return position - 1
-
-
-def _rich_text(element: ElementTree.Element, space: str) -> str:
-    """Join a cell's runs of text and restore the characters that the format writes as _xHHHH_."""
-    text = "".join(run.text or "" for run in element.iter(f"{space}t"))
-    return re.sub("_x([0-9A-F]{4})_", lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
+def _sheet_records(rows: Iterator[dict[int, str]], wanted: list[str]) -> list[dict]:
+    for header in rows:
+        position_of = dict(zip(snake_case_names(header.values()), header))
+        if 2 * len(position_of.keys() & wanted) >= len(wanted):
+            positions = [position_of.get(name) for name in wanted]
+            records = [{"cells": list(map(row.get, positions))} for row in rows]
+            return records or [{"skipped": "no rows below the header"}]
+    return [{"skipped": "no matching header"}]

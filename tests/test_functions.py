@@ -137,7 +137,9 @@ def test_header_names_become_distinct_snake_case(frame):
     expected = ["first_name", "last_name", "unit_price", "col_3", "notes", "notes_2", "notes_3", "col_7"]
     assert snake_case_names(raw) == expected
     assert frame("header array<string>", [raw]).select(snake_case_header(F.col("header"))).first()[0] == expected
-    assert len(set(snake_case_names(["a", "a", "a_2"]))) == 3
+    clashing, distinct = ["a", "a", "a_2", "A", "a_2"], ["a", "a_3", "a_2", "a_4", "a_2_2"]
+    assert snake_case_names(clashing) == distinct
+    assert frame("header array<string>", [clashing]).select(snake_case_header(F.col("header"))).first()[0] == distinct
 
 
 def test_a_column_gets_the_first_type_that_all_cells_fit(frame):

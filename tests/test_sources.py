@@ -1,21 +1,28 @@
 """The cut-off and mistyped inputs in this module are made up for the tests."""
 
+import csv
 import datetime as dt
 import io
 import json
+import random
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.functions.json_values import object_texts
 from tablewright.plans.intake import take_in_json, take_in_workbooks
+from tablewright.queries.landed_files import ingest_workbooks
+from tablewright.session import overridden
 from tablewright.sinks.output import OutputFolder
 from tablewright.sources import api, html
 from tablewright.sources.delimited import read_records
 from tablewright.sources.fetch import UNREACHABLE, as_text_files, fetch_responses
 from tablewright.sources.files import from_records, read_file, read_files
 from tablewright.sources.folders import describe_scans, pdf_pages, read_scans
+from tablewright.sources.json_files import read_objects
 from tablewright.tables import RESPONSE
-from tests.comparison import rows
+from tests.comparison import assert_same_rows, rows
 
 NOON = dt.datetime(2025, 1, 1, 12, tzinfo=dt.UTC)
 
@@ -74,6 +81,64 @@ def test_missing_paths_unknown_formats_and_mixed_headers_are_errors(spark, tmp_p
         read_file(spark, tmp_path / "*.csv")
 
 
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "UTF-8"), ("\r\n", "ISO-8859-1")])
+def test_one_large_csv_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end, encoding):
+    draw, path = random.Random(4), tmp_path / "large.csv"
+    pieces = ["a", "é", ",", '"', "\n", "\n\n", "\r\n", " ", "\\", "id,left,right"]
+    records = [(key, *("".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in "12")) for key in range(1_500)]
+    records.insert(700, (-1, 'a cell of many "splits",\n' * 200, "x"))
+    with path.open("w", newline="", encoding=encoding) as file:
+        csv.writer(file, lineterminator=line_end).writerows([[], ("id", "left", "right"), *records, []])
+        file.write(f'-2,5" nail,x{line_end}-3,short{line_end}')
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        df = read_file(spark, path, "id int, left string, right string", encoding=encoding, problem_column="problem")
+        assert df.select(F.spark_partition_id()).distinct().count() > 10
+        odd = [(-2, '5" nail', "x", None), (-3, "short", None, "ragged")]
+        assert_same_rows(df, [(*record, None) for record in records] + odd)
+        (tmp_path / "other.csv").write_text("id,right,left\n1,2,3\n")
+        with pytest.raises(Exception, match="header does not conform"):
+            read_file(spark, tmp_path, encoding=encoding)
+
+
+def test_records_that_lose_something_are_marked(spark, tmp_path):
+    contents = {
+        "a.csv": "n,s,t\n1,a,b\n2,a,b,c\nx,a,b\n",
+        "b.json": '[{"n": 1}, {"n"',
+        "c.ndjson": '{"n": "x", "s": "a"}\n{',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    marked = [read_file(spark, tmp_path / name, "n int, s string", problem_column="problem") for name in contents]
+    assert list(map(rows, marked)) == [
+        [(None, "a", "mistyped n"), (1, "a", None), (2, "a", "ragged")],
+        [(None, None, "malformed")],
+        [(None, None, "malformed"), (None, "a", "mistyped")],
+    ]
+    with pytest.raises(Exception, match="malformed JSON"):
+        read_file(spark, tmp_path / "b.json", "n int").collect()
+
+
+def test_a_json_array_beyond_the_size_of_a_variant_gives_all_its_objects(spark):
+    element = json.dumps({"n": 1, "s": "é" + "x" * 10_000}, ensure_ascii=False) + ","
+    content = F.concat(F.lit("["), F.repeat(F.lit(element), F.col("id")), F.lit('{"n": 2}]')).alias("content")
+    files = spark.range(14_000, 14_001, numPartitions=1).select(F.lit(1), F.lit("large.json"), content)
+    records = read_objects(files.toDF("file_id", "file_name", "content"), "n int, s string")
+    assert rows(records.groupBy("n", F.left("s", F.lit(2))).count()) == [(1, "éx", 14_000), (2, None, 1)]
+
+
+def test_only_a_whole_array_of_objects_is_split(frame):
+    broken = ['[{}, "{}"]', "[{}, null]", "[{}, 1]", "[[{}]]", "{}"]
+    broken += ["[{}] x", "[{}],[{}]", "[{},", "[{'a': 1}]", '[{"a": NaN}]']
+    split = frame("text string", [*broken, ' [{"a": [1]}, {}] ']).select(object_texts(F.col("text")).alias("parts"))
+    assert [list(map(json.loads, parts)) for (parts,) in rows(split.dropna())] == [[{"a": [1]}, {}]]
+
+
+def test_a_repeated_key_reads_the_same_in_any_session(spark, responses):
+    with overridden(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        pages = api.parse_pages(responses([("a", '{"n": 1, "n": 2}')]), "n bigint")
+        assert rows(api.page_records(pages), "n") == [(2,)]
+
+
 def test_records_in_memory_become_a_frame(spark):
     assert rows(from_records(spark, [{"a": 1, "extra": 2}, {"b": "x"}], "a int, b string")) == [(None, "x"), (1, None)]
 
@@ -173,11 +238,11 @@ def test_fetching_follows_links_on_the_same_host_only(frame, tmp_path):
     (tmp_path / "open.csv").write_text("Full Name\nAda\n")
     urls = frame("url string", [(tmp_path / name).as_uri() for name in ("1.json", "3.json", "open.csv", "gone.json")])
 
-    fetched = fetch_responses(urls, next_key="next")
+    fetched = fetch_responses(urls, next_key="next", schemes=["file"])
     assert rows(fetched, "status_code") == [(UNREACHABLE,)] + [(200,)] * 4
     assert rows(api.page_records(api.parse_pages(fetched, "n bigint")), "n") == [(1,), (2,), (3,)]
     assert rows(read_records(as_text_files(fetched), ["full_name"]), "full_name") == [("Ada",)]
-    assert fetch_responses(urls, next_key="next", max_pages=1).count() == 4
+    assert rows(fetch_responses(urls), "status_code", "body") == [(UNREACHABLE, None)] * 4
 
 
 def test_a_scan_folder_is_listed_with_its_empty_files(spark, tmp_path):
@@ -194,29 +259,70 @@ def test_a_scan_folder_is_listed_with_its_empty_files(spark, tmp_path):
     assert rows(read_scans(spark, tmp_path, "*.png"), "file_name") == [("a.png",)]
 
 
-def test_workbooks_are_typed_and_a_broken_one_is_reported(spark, frame, tmp_path):
+def workbook(*sheets, from_1904=False):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    listed = "".join(f'<sheet name="S{number}" r:id="r{number}"/>' for number in range(len(sheets)))
+    links = "".join(f'<Relationship Id="r{number}" Target="/xl/{number}.xml"/>' for number in range(len(sheets)))
     parts = {
         "xl/workbook.xml": f"""<workbook {main} xmlns:r="urn:r">
-            <sheets><sheet name="S" r:id="rId7"/></sheets></workbook>""",
-        "xl/_rels/workbook.xml.rels": """<Relationships>
-            <Relationship Id="rId7" Target="/xl/worksheets/s.xml"/></Relationships>""",
+            <workbookPr date1904="{from_1904:d}"/><sheets>{listed}</sheets></workbook>""",
+        "xl/_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "xl/sharedStrings.xml": f"""<sst {main}>
             <si><t>Sold On</t></si><si><r><t>No</t></r><r><t>te</t></r></si><si><t>N/A</t></si></sst>""",
-        "xl/worksheets/s.xml": f"""<worksheet {main}><sheetData>
-            <row><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="AB1" t="str"><v>Paid</v></c></row><row/>
-            <row><c r="A3"><v>45658</v></c><c r="C3" t="inlineStr"><is><t>a_x000D_b</t></is></c>
-                <c r="AB3" t="b"><v>1</v></c></row>
-            <row><c t="e"><v>#DIV/0!</v></c><c/><c t="s"><v>2</v></c></row></sheetData></worksheet>""",
+        "xl/styles.xml": f"""<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="dd.mm.yyyy"/>
+            <numFmt numFmtId="165" formatCode="0&quot; days&quot;;[Red]0"/></numFmts><cellXfs><xf numFmtId="0"/>
+            <xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
     }
+    parts |= {f"xl/{n}.xml": f"<worksheet {main}><sheetData>{s}</sheetData></worksheet>" for n, s in enumerate(sheets)}
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as book:
         for name, text in parts.items():
             book.writestr(name, text)
-    scans = frame(
-        "scan_id bigint, file_name string, content binary",
-        [(1, "a.XLSX", content.getvalue()), (2, "b.xlsx", b"PK"), (3, "c.txt", b"")],
-    )
+    return content.getvalue()
+
+
+def test_every_matching_sheet_is_typed_and_a_damaged_workbook_adds_nothing(spark, frame, tmp_path):
+    header = """<row><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="AB1" t="str"><v>Paid</v></c></row>"""
+    sales = f"""{header}<row/>
+        <row><c r="A3" s="1"><v>45658</v></c><c r="C3" t="inlineStr"><is><t>a_x000D_b</t></is></c>
+            <c r="AB3" t="b"><v>1</v></c></row>
+        <row><c t="e"><v>#DIV/0!</v></c><c/><c t="s"><v>2</v></c></row>"""
+    title = '<row><c t="str"><v>Weekly figures</v></c></row>'
+    more = f"""{title}{header}<row><c t="str"><v>01/31/2025</v></c><c/><c s="2"><v>45658.5</v></c></row>"""
+    other_system = f"""{header}<row><c s="2"><v>44196</v></c><c/><c s="3"><v>7</v></c></row>
+        <row><c t="str"><v>soon</v></c><c/><c><v>8</v></c></row>"""
+    files = {
+        "a.XLSX": workbook(sales, title, more),
+        "b.xlsx": workbook(other_system, from_1904=True),
+        "cut.xlsx": workbook(sales, sales + "<row><c"),
+        "empty.xlsx": b"",
+        "old.xls": b"",
+    }
+    scans = frame("scan_id bigint, file_name string, content binary", [(0, *file) for file in files.items()])
     records = take_in_workbooks(spark, scans, "note string, sold_on date, paid boolean, total double", tmp_path)
-    assert rows(records.drop("scan_id", "file_name")) == [(None,) * 4, ("a\rb", dt.date(2025, 1, 1), True, None)]
-    assert rows(OutputFolder(spark, tmp_path).report("unreadable_workbooks"), "file_name") == [("b.xlsx",)]
+    assert rows(records.drop("scan_id", "file_name", "sheet_name")) == [
+        (None, None, None, None),
+        ("2025-01-01 12:00:00", dt.date(2025, 1, 31), None, None),
+        ("7", dt.date(2025, 1, 1), None, None),
+        ("8", None, None, None),
+        ("a\rb", dt.date(2025, 1, 1), True, None),
+    ]
+    output = OutputFolder(spark, tmp_path)
+    assert rows(output.report("mistyped_cells"), "file_name", "misfit", "count") == [("b.xlsx", "sold_on", 1)]
+    reason = F.substring_index("skipped", ":", 1)
+    assert rows(output.report("skipped_sheets").select("file_name", "sheet_name", reason)) == [
+        ("a.XLSX", "S1", "no matching header"),
+        ("cut.xlsx", None, "damaged file"),
+        ("empty.xlsx", None, "damaged file"),
+        ("old.xls", None, "unsupported file type"),
+    ]
+
+
+def test_landed_workbooks_give_sales_dated_shortly_before_they_landed(spark, data_dir):
+    landed = spark.read.parquet(f"{data_dir}/landed_workbooks.parquet").select("workbook_id", "landed_at")
+    sales = ingest_workbooks(spark, data_dir).join(landed, "workbook_id")
+    recent, sheets_per_file = sales.selectExpr(
+        "count_if(datediff(landed_at, txn_date) BETWEEN -1 AND 60) / count(*)",
+        "count(DISTINCT workbook_id, sheet_name) / count(DISTINCT workbook_id)",
+    ).first()
+    assert recent > 0.9 and sheets_per_file > 1
