@@ -6,13 +6,13 @@ which gives either a list of findings or a flag per row. Findings are never capp
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablewright.frames import small_frame
+from tablewright.frames import observed, small_frame
 from tablewright.functions.columns import any_of, column, finite, is_orderable, null_of, numeric_columns, total_of
 from tablewright.functions.dates import parse_date
 from tablewright.functions.text import trim_space
@@ -75,11 +75,15 @@ class Rule:
 
 @dataclass(frozen=True)
 class AnomalyScan:
-    """Rules bound to the rows they judge. ``helpers`` are columns that only the rules need."""
+    """Rules bound to the rows they judge. ``helpers`` are columns that only the rules need.
+
+    ``total_rows`` is set if preparing the rules happened to count the rows.
+    """
 
     rows: DataFrame
     rules: Sequence[Rule]
     helpers: Sequence[str] = ()
+    total_rows: int | None = None
 
     def findings(self, *keep: str | Column) -> DataFrame:
         """One row per row and rule met, starting with the columns in ``keep``, which identify the row."""
@@ -120,10 +124,11 @@ def scan_anomalies(
         *caller_rules(df, business_rules, trial),
         *negative_rules(numeric),
     ]
+    total_rows = groups and groups.metrics["total_rows"]
     if not groups or not groups.rows:
-        return AnomalyScan(df, rules)
+        return AnomalyScan(df, rules, total_rows=total_rows)
     sized = lookup(df, groups, content, nulls_match=True)
-    return AnomalyScan(sized, [*rules, repeated_content_rule(content)], [_GROUP_SIZE])
+    return AnomalyScan(sized, [*rules, repeated_content_rule(content)], [_GROUP_SIZE], total_rows)
 
 
 def z_score(value: Column, mean: Column | float, std: Column | float) -> Column:
@@ -238,18 +243,23 @@ def content_columns(df: DataFrame, id_columns: Sequence[str] | None = None) -> l
 
 
 def repeated_content(
-    df: DataFrame, columns: Sequence[str], normal_percent: int = 10, **aggregates: Column
+    df: DataFrame, columns: Sequence[str], normal_percent: int | None = 10, **aggregates: Column
 ) -> Staged:
     """The contents that two or more rows share, with the size of each group and any further aggregates.
 
     When such rows make up ``normal_percent`` of the table or more, repetition is normal for this table
-    and the result is empty.
+    and the result is empty; with None it never is. The metric ``total_rows`` counts the table's rows.
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     groups = df.groupBy(*map(column, columns)).agg(F.count("*").alias(_GROUP_SIZE), *named)
-    shared = stage(groups.where(F.col(_GROUP_SIZE) > 1), "repeated-content", suspects=F.sum(_GROUP_SIZE))
-    is_rare = shared.rows and 100 * shared.metrics["suspects"] < normal_percent * df.count()
-    return shared if is_rare else Staged(shared.frame.where(F.lit(False)), 0, 0)
+    total = Observation()
+    counted = groups.observe(total, F.sum(_GROUP_SIZE).alias("rows"))
+    shared = stage(counted.where(F.col(_GROUP_SIZE) > 1), "repeated-content", suspects=F.sum(_GROUP_SIZE))
+    suspects, total_rows = shared.metrics["suspects"], (observed(total) or {}).get("rows") or df.count()
+    if suspects and normal_percent is not None and 100 * suspects >= normal_percent * total_rows:
+        logger.warning("%d of %d rows repeat another's content, too many to call them anomalies", suspects, total_rows)
+        shared = Staged(shared.frame.where(F.lit(False)), 0, 0)
+    return replace(shared, metrics={"total_rows": total_rows})
 
 
 def repeated_content_rule(columns: Sequence[str]) -> Rule:
@@ -259,12 +269,14 @@ def repeated_content_rule(columns: Sequence[str]) -> Rule:
     return Rule("duplicate_content", "multiple", group_size > 1, "potential_fraud", "warning", 0.6, explanation)
 
 
-def duplicate_content(df: DataFrame, id_column: str) -> DataFrame:
-    """Findings for rows that repeat another row's content, with group_size and the group's ``first_id``."""
-    content = content_columns(df)
+def duplicate_content(
+    df: DataFrame, id_column: str, columns: Sequence[str] | None = None, normal_percent: int | None = 10
+) -> DataFrame:
+    """Findings for rows that repeat another row in ``columns``, with group_size and the group's ``first_id``."""
+    content = columns or content_columns(df)
     if not content:
         raise ValueError("Repeated content needs an id column and at least two other non-numeric columns")
-    groups = repeated_content(df, content, first_id=F.min(column(id_column)))
+    groups = repeated_content(df, content, normal_percent, first_id=F.min(column(id_column)))
     suspects = lookup(df, groups, content, "inner", nulls_match=True)
     scan = AnomalyScan(suspects, [repeated_content_rule(content)])
     return scan.findings(id_column, "first_id", F.col(_GROUP_SIZE).alias("group_size"))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tablewright.frames import with_total_row
 from tablewright.functions.columns import NESTED_TYPES, column, finite, json_text
 from tablewright.functions.text import trim_space
+from tablewright.operators.anomalies import duplicate_content
 
 # Two amounts that differ by no more than this agree.
 TOLERANCE = 0.01
@@ -143,3 +144,14 @@ def _issue(
         F.lit(expected).cast("double").alias("expected"),
     )
     return F.when(applies, issue)
+
+
+def resubmissions(invoices: DataFrame, key: str) -> DataFrame:
+    """Every invoice whose trimmed vendor, number and dates recur, however many do: its key, first_id and group_size.
+
+    An invoice with neither a vendor nor a number cannot be recognized, and is left out.
+    """
+    identity = ["vendor_name", "invoice_number", "invoice_date", "due_date"]
+    trimmed = invoices.select(column(key), *[trim_space(F.col(name)).alias(name) for name in identity])
+    recognizable = trimmed.where((F.col("vendor_name") != "") | (F.col("invoice_number") != ""))
+    return duplicate_content(recognizable, key, identity, normal_percent=None).select(key, "first_id", "group_size")

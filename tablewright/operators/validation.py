@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.errors import PySparkException, UnknownException
 from pyspark.sql import Column, DataFrame
@@ -10,19 +11,24 @@ from pyspark.sql import functions as F
 
 from tablewright.frames import union_all
 from tablewright.functions.columns import any_of, column, comparable, null_of
+from tablewright.functions.dates import utc_date
 from tablewright.functions.text import parse_number, trim_space
+from tablewright.operators.joins import lookup
 
 logger = logging.getLogger(__name__)
 
 FAILED_COLUMN = "validation_failed"
 
+_FINDING = "struct<check_name: string, affected: bigint, message: string>"
+
 
 @dataclass(frozen=True)
 class Check:
     """One rule, made by the functions below.
 
     A row check has ``violated``, which builds the condition that a bad row meets. A table check has
-    ``count_failures``, which gives a frame holding one count.
+    ``count_failures``, which gives a frame holding one count. One that ``marks_repeats`` also marks
+    every row that shares its value in the column with another.
     """
 
     name: str
@@ -32,6 +38,7 @@ class Check:
     count_failures: Callable[[DataFrame], DataFrame] | None = None
     marks_rows: bool = False
     also_needs: tuple[str, ...] = ()
+    marks_repeats: bool = False
 
 
 def not_null(name: str) -> Check:
@@ -44,14 +51,14 @@ def in_range(name: str, low: float, high: float) -> Check:
     return Check("range", name, f"{name}_range", lambda: ~column(name).between(low, high), marks_rows=True)
 
 
-def unique(name: str) -> Check:
-    """No value, null included, may repeat. Surplus rows are counted, but no row is marked."""
+def unique(name: str, mark: bool = False) -> Check:
+    """No value, null included, may repeat. Surplus rows are counted; ``mark`` marks all rows of a repeated value."""
 
     def surplus(df: DataFrame) -> DataFrame:
         counts = df.groupBy(comparable(df, name).alias("value")).count()
         return counts.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)))
 
-    return Check("unique", name, f"{name}_repeated", count_failures=surplus)
+    return Check("unique", name, f"{name}_repeated", count_failures=surplus, marks_repeats=mark)
 
 
 def column_rule(rule_name: str, name: str, passes: Callable[[Column], Column] | str) -> Check:
@@ -69,9 +76,37 @@ def cross_column_rule(rule_name: str, names: Sequence[str], violated_when: str,
     return Check(rule_name, first, rule_name, lambda: F.expr(violated_when), None, marks_rows, tuple(others))
 
 
-def table_rule(rule_name: str, offending_rows: Callable[[DataFrame], DataFrame]) -> Check:
-    """A caller's rule over the whole table: a function that returns whatever is wrong with it."""
-    return Check(rule_name, "*", rule_name, count_failures=lambda df: offending_rows(df).groupBy().count())
+def table_rule(rule_name: str, offences: Callable[[DataFrame], DataFrame], weight: str | None = None) -> Check:
+    """A caller's rule over the whole table: a function that returns whatever is wrong with it.
+
+    Each row of that counts as one failure, or as many as its column ``weight`` says.
+    """
+
+    def failures(df: DataFrame) -> DataFrame:
+        return offences(df).agg(F.coalesce(F.sum(column(weight) if weight else F.lit(1)), F.lit(0)))
+
+    return Check(rule_name, "*", rule_name, count_failures=failures)
+
+
+def no_dominant_value(rule_name: str, name: str, max_percent: int) -> Check:
+    """The most frequent non-null value may hold at most this share of all rows. Its rows count as the failures."""
+
+    def dominant(df: DataFrame) -> DataFrame:
+        counts = df.groupBy(column(name).alias("value")).count()
+        top = counts.agg(F.max(F.when(F.isnotnull("value"), F.col("count"))).alias("rows"), F.sum("count").alias("all"))
+        return top.where(100 * F.col("rows") > max_percent * F.col("all"))
+
+    return replace(table_rule(rule_name, dominant, "rows"), column=name)
+
+
+def no_missing_days(rule_name: str, name: str) -> Check:
+    """Every UTC day between a timestamp column's first and last must have a row. The others are the failures."""
+
+    def gaps(df: DataFrame) -> DataFrame:
+        day = utc_date(column(name))
+        return df.agg((F.datediff(F.max(day), F.min(day)) + 1 - F.count_distinct(day)).alias("days"))
+
+    return replace(table_rule(rule_name, gaps, "days"), column=name)
 
 
 class Validation:
@@ -86,6 +121,7 @@ class Validation:
         self.df = df
         self._conditions: dict[Check, Column] = {}
         self._counts: dict[Check, DataFrame] = {}
+        self._sharers: dict[Check, str] = {}
         self._unusable: dict[Check, tuple[str, str]] = {}
         for check in checks:
             self._bind(check)
@@ -94,33 +130,63 @@ class Validation:
                 self._give_up(check, error)
 
     def failed(self) -> Column:
-        """Whether a row breaks any check that marks rows; never null."""
+        """Whether a row breaks any check that marks rows and can be decided from the row alone; never null."""
         return any_of(condition for check, condition in self._conditions.items() if check.marks_rows)
 
     def marked(self, flag: str = FAILED_COLUMN) -> DataFrame:
         """All rows, with a flag on the failing ones."""
-        return self.df.withColumn(flag, self.failed())
+        return self._rows.withColumn(flag, any_of(self._marks.values())).drop(*self._sharers.values())
 
     def valid_rows(self) -> DataFrame:
         """The rows that no check marks."""
-        return self.df.where(~self.failed())
+        return self._rows.where(~any_of(self._marks.values())).drop(*self._sharers.values())
 
     def quarantine(self) -> DataFrame:
-        """The marked rows, each with all its ``reasons`` in the order of the checks."""
-        reasons = [F.when(broken, check.reason) for check, broken in self._conditions.items() if check.marks_rows]
+        """The marked rows, each with all its ``reasons``: those of row checks in their order, then repeats."""
+        reasons = [F.when(broken, check.reason) for check, broken in self._marks.items()]
         listed = F.array_compact(F.array(*reasons).cast("array<string>"))
-        return self.df.where(self.failed()).withColumn("reasons", listed)
+        marked = self._rows.where(any_of(self._marks.values()))
+        return marked.withColumn("reasons", listed).drop(*self._sharers.values())
 
-    def report(self) -> DataFrame:
-        """One row per check, and one named 'marked_rows' for the rows that any check marks.
+    def findings(self, *keys: str) -> DataFrame:
+        """One row per marked row and check, and one with null keys per whole-table check that fails.
 
-        Columns: check_name, column_name, rows_checked, failed_rows, outcome (passed, error, warning or
-        skipped) and message. All row checks share one scan.
+        Columns: check_name, the keys, ``affected`` (the rows that share a repeated value, the failures of a
+        whole-table check, or else 1) and message.
         """
+
+        def finding(check: Check, affected: Column, message: str) -> Column:
+            values = F.lit(check.name), affected, F.format_string(message, affected, F.lit(check.column))
+            return F.struct(*values).cast(_FINDING)
+
+        def on_row(check: Check) -> Column:
+            if check in self._sharers:
+                return finding(check, F.col(self._sharers[check]), "%d rows have this %s")
+            return finding(check, F.lit(1), "The value of %2$s is not allowed")
+
+        met = F.array(*[F.when(broken, on_row(check)) for check, broken in self._marks.items()])
+        parts = [self._rows.select(*map(column, keys), F.inline(F.array_compact(met.cast(f"array<{_FINDING}>"))))]
+        for check, count in self._counts.items():
+            if check not in self._sharers:
+                whole = finding(check, F.col("failures"), "%d failures in the whole table, concerning %s")
+                parts.append(count.toDF("failures").where("failures > 0").select(F.inline(F.array(whole))))
+        return union_all(parts).select("check_name", *map(column, keys), "affected", "message")
+
+    def measures(self) -> list[Column]:
+        """The aggregates from which :meth:`report` counts the failures of all row checks."""
         entries = [_entry(check, F.count_if(broken)) for check, broken in self._conditions.items()]
         entries += [_entry(check, null_of("long"), *why) for check, why in self._unusable.items()]
-        entries.append(_entry(Check("marked_rows", "*", "marked"), F.count_if(self.failed())))
-        parts = [self.df.agg(F.count("*").alias("rows_checked"), F.array(*entries).alias("entries"))]
+        entries.append(_entry(Check("marked_rows", "*", "marked"), F.count_if(any_of(self._marks.values()))))
+        return [F.count("*").alias("rows_checked"), F.array(*entries).alias("entries")]
+
+    def report(self, measured: DataFrame | None = None) -> DataFrame:
+        """One row per check, and one named 'marked_rows' for the rows that any check marks.
+
+        Columns: check_name, column_name, rows_checked, failed_rows, outcome (passed, error, warning or
+        skipped) and message. All row checks share one scan, or none if the :meth:`measures` were already ``measured``.
+        """
+        measured = self._rows.agg(*self.measures()) if measured is None else measured
+        parts = [measured.select("rows_checked", "entries")]
         for check, count in self._counts.items():
             parts.append(count.toDF("failures").select(F.array(_entry(check, F.col("failures"))).alias("entries")))
 
@@ -138,6 +204,21 @@ class Validation:
             F.coalesce("message", described).alias("message"),
         )
 
+    @property
+    def _marks(self) -> dict[Check, Column]:
+        by_row = {check: condition for check, condition in self._conditions.items() if check.marks_rows}
+        return by_row | {check: F.isnotnull(sharers) for check, sharers in self._sharers.items()}
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """The rows, with the number that share each repeated value. They are counted first, so any value may be hot."""
+        rows = self.df
+        for check, sharers in self._sharers.items():
+            value = comparable(self.df, check.column).alias("_value")
+            repeated = self.df.groupBy(value).agg(F.count("*").alias(sharers)).where(F.col(sharers) > 1)
+            rows = lookup(rows.select("*", value), repeated, ["_value"], nulls_match=True).drop("_value")
+        return rows
+
     def _bind(self, check: Check) -> None:
         absent = {check.column, *check.also_needs} - {"*", *self.df.columns}
         if absent:
@@ -151,6 +232,8 @@ class Validation:
                 self._conditions[check] = condition
             else:
                 self._counts[check] = check.count_failures(self.df)
+            if check.marks_repeats:
+                self._sharers[check] = f"_sharers_{len(self._sharers)}"
         except Exception as error:
             self._give_up(check, error)
 

@@ -60,13 +60,12 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_output(spark, "anomalies")
     scan = anomalies.scan_anomalies(rows, business_rules=BUSINESS_RULES)
     findings = output.save_report(scan.findings("transaction_id", "landed_at"), "findings")
-    total_rows, *_ = concurrently(
+    concurrently(
         spark,
-        rows.count,
         lambda: output.export(findings, "findings.csv"),
         lambda: output.save_report(anomalies.severity_totals(findings), "severity_totals"),
     )
-    return anomalies.count_findings(findings).withColumn("total_rows", F.lit(total_rows).cast("long"))
+    return anomalies.count_findings(findings).withColumn("total_rows", F.lit(scan.total_rows).cast("long"))
 
 
 def date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.models.documents import extract_documents, is_document
 from tablewright.models.offline import embedded_record_reader
 from tablewright.models.router import ModelRouter
-from tablewright.operators.anomalies import duplicate_content
-from tablewright.operators.invoices import INVOICE, cross_check, flatten_nested, totals_by_currency
+from tablewright.operators.invoices import INVOICE, cross_check, flatten_nested, resubmissions, totals_by_currency
 from tablewright.plans.invoices import run_invoice_job
 from tablewright.queries.inputs import scratch_output
 from tablewright.scratch import scratch_path
@@ -43,9 +42,8 @@ def invoice_cross_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resubmitted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that repeat another record's vendor, number and dates, and so risk being paid twice."""
-    read = open_table(spark, data_dir, "invoice_records").where(F.isnull("error_text")).drop("source_file")
-    findings = duplicate_content(read, "record_id")
-    return findings.select("record_id", F.col("first_id").alias("first_record_id"), "group_size")
+    read = open_table(spark, data_dir, "invoice_records").where(F.isnull("error_text"))
+    return resubmissions(read, "record_id").withColumnRenamed("first_id", "first_record_id")
 
 
 def invoice_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,13 +101,11 @@ FROM invoice_files
 
 INVOICE_ISSUES = "SELECT * FROM " + issues("(SELECT * FROM invoice_records WHERE error_text IS NULL)", "record_id")
 
-RESUBMITTED_INVOICES = """
-WITH grouped AS (
-    SELECT record_id, min(record_id) OVER same AS first_record_id, count(*) OVER same AS group_size
-    FROM invoice_records WHERE error_text IS NULL
-    WINDOW same AS (PARTITION BY vendor_name, vendor_address, invoice_number, invoice_date, due_date)
-)
-SELECT * FROM grouped WHERE group_size > 1 AND (SELECT count(*) FILTER (group_size > 1) < 0.1 * count(*) FROM grouped)
+RESUBMITTED_INVOICES = f"""
+SELECT record_id, min(record_id) OVER same AS first_record_id, count(*) OVER same AS group_size
+FROM {sql.changed("invoice_records", ("vendor_name", "invoice_number", "invoice_date", "due_date"), sql.trimmed)}
+WHERE error_text IS NULL AND (vendor_name <> '' OR invoice_number <> '')
+WINDOW same AS (PARTITION BY vendor_name, invoice_number, invoice_date, due_date) QUALIFY group_size > 1
 """
 
 TOTALS_BY_CURRENCY = f"""

@@ -8,7 +8,14 @@ from tablewright.models.judgements import semantic_verdict, validate_semanticall
 from tablewright.models.offline import passenger_auditor
 from tablewright.models.router import ModelRouter
 from tablewright.operators.merging import unknown_keys
-from tablewright.operators.validation import Validation, column_rule, unique, verdict
+from tablewright.operators.validation import (
+    Validation,
+    column_rule,
+    no_dominant_value,
+    no_missing_days,
+    unique,
+    verdict,
+)
 from tablewright.plans.sales import ROW_CHECKS, TOTAL_CHECK
 from tablewright.plans.screening import split_delivery
 from tablewright.queries.inputs import sales, scratch_output
@@ -50,6 +57,20 @@ def custom_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.select(F.col("check_name").alias("rule_name"), "column_name", "outcome", "failed_rows")
 
 
+def whole_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale whose id repeats, and whether one product dominates or days are missing; with a stored verdict."""
+    checks = [
+        unique("transaction_id", mark=True),
+        no_dominant_value("dominant_product", "product_id", max_percent=5),
+        no_missing_days("missing_days", "landed_at"),
+    ]
+    output = scratch_output(spark, "table-checks")
+    found = Validation(sales(spark, data_dir), checks).findings("transaction_id", "landed_at")
+    findings = output.save_report(found, "findings")
+    output.save_report(findings.agg((F.count("*") == 0).alias("is_valid"), F.count("*").alias("findings")), "verdict")
+    return findings
+
+
 def unknown_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ids in sales and reviews that the catalog lacks, and whether trimming would find them."""
     users = {"sale_rows": sales(spark, data_dir), "review_rows": open_table(spark, data_dir, "product_reviews")}

@@ -56,3 +56,13 @@ UNION SELECT passenger_id, 'negative_fare', 'error' FROM passenger_manifest WHER
 UNION SELECT passenger_id, 'child_alone', 'warning' FROM passenger_manifest
     WHERE age >= 0 AND age < 12 AND sibsp = 0 AND parch = 0
 """
+
+# Without the message, which is free wording.
+WHOLE_TABLE_FINDINGS = """
+SELECT 'unique' AS check_name, transaction_id, landed_at, count(*) OVER (PARTITION BY transaction_id) AS affected
+FROM store_transactions QUALIFY affected > 1
+UNION ALL SELECT 'dominant_product', NULL, NULL, max(n) FILTER (product_id IS NOT NULL) AS top
+FROM (SELECT product_id, count(*) AS n FROM store_transactions GROUP BY ALL) HAVING 20 * top > sum(n)
+UNION ALL SELECT 'missing_days', NULL, NULL, max(day_no) - min(day_no) + 1 - count(DISTINCT day_no) AS gaps
+FROM (SELECT floor(epoch(landed_at) / 86400)::BIGINT AS day_no FROM store_transactions) HAVING gaps > 0
+"""

@@ -7,7 +7,14 @@ from pyspark.sql.types import StructType
 from tablewright.models.documents import extract_documents
 from tablewright.models.offline import embedded_record_reader
 from tablewright.models.router import ModelRouter
-from tablewright.operators.invoices import INVOICE, LINE_ITEM, cross_check, flatten_nested, totals_by_currency
+from tablewright.operators.invoices import (
+    INVOICE,
+    LINE_ITEM,
+    cross_check,
+    flatten_nested,
+    resubmissions,
+    totals_by_currency,
+)
 from tablewright.plans.invoices import run_invoice_job
 from tablewright.sinks.output import OutputFolder
 from tests.comparison import by_key, rows
@@ -135,3 +142,12 @@ def test_without_images_nothing_is_written(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("no scans today")
     assert run_invoice_job(spark, tmp_path, tmp_path / "out", ModelRouter(embedded_record_reader())).isEmpty()
     assert not (tmp_path / "out").exists()
+
+
+def test_every_resubmission_is_found_even_when_half_the_invoices_repeat(frame):
+    layout = f"id int, {INVOICE[:5].toDDL()}"
+    originals = [(number, "Acme", "Old Row", f"N{number}", "2025-01-01", None) for number in range(20)]
+    again = [(100 + number, "Acme ", "New Quay", f"N{number}", "2025-01-01", None) for number in range(10)]
+    blank = [(200 + number, "", "Old Row", None, "2025-01-01", None) for number in range(2)]
+    found = resubmissions(frame(layout, originals + again + blank), "id")
+    assert rows(found) == [(start + number, number, 2) for start in (0, 100) for number in range(10)]

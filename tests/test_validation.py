@@ -98,3 +98,19 @@ def test_only_numeric_ratings_can_conflict(frame):
     )
     judged = frame("rating string, label string", list(cases)).select(rating_conflict(F.col("rating"), F.col("label")))
     assert [conflict for (conflict,) in judged.collect()] == list(cases.values())
+
+
+def test_all_rows_of_a_repeated_value_are_marked_even_a_hot_one(frame, either_join):
+    df = frame("id int, n int", [(7, 1)] * 300 + [(None, 1), (None, 1), (1, -1), (2, 1)])
+    checks = [unique("id", mark=True), in_range("n", 0, 9), table_rule("negative", lambda df: df.where("n < 0"))]
+    validation = Validation(df, checks)
+    assert rows(validation.valid_rows()) == [(2, 1)]
+    assert rows(validation.marked().where("NOT validation_failed")) == [(2, 1, False)]
+    assert rows(validation.findings("id").groupBy("check_name", "id", "affected").count()) == [
+        ("negative", None, 1, 1),
+        ("range", 1, 1, 1),
+        ("unique", None, 2, 2),
+        ("unique", 7, 300, 300),
+    ]
+    assert verdict(validation.report()).first().rows_failed == 303
+    assert rows(Validation(df.limit(0), checks).findings("id")) == []
