@@ -6,7 +6,10 @@ vector per row. Hashing fixes the size of the classifier however large the vocab
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +19,10 @@ from tablewright.functions.columns import column, nth
 from tablewright.operators.joins import lookup
 from tablewright.operators.lexicon import words
 from tablewright.scratch import Staged, measure, stage
+from tablewright.session import concurrently
 
 FEATURES = 2**18
 MAX_LABELS = 1_000
-SMOOTHING = 0.1
-
-# Words this far apart are paired, which lets "not very good" differ from "very good".
-_PAIR_DISTANCES = (1, 2)
 
 # Every text has this feature exactly once, so its weights are the prior.
 _PRIOR_FEATURE = -1
@@ -31,18 +31,30 @@ _PRIOR_FEATURE = -1
 _WEIGHT_SCALE = 1_000_000
 
 
+class Settings(NamedTuple):
+    """Words up to ``pair_reach`` apart are paired, which lets "not very good" differ from "very good"."""
+
+    smoothing: float = 1.0
+    pair_reach: int = 0
+
+
+# Of settings that do equally well, the first and most expressive wins.
+CANDIDATE_SETTINGS = tuple(Settings(smoothing, reach) for reach in (2, 0) for smoothing in (0.1, 1.0))
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """``weights`` has a row per feature seen, with one log probability for each of the ``labels``."""
 
     labels: list[str]
     weights: Staged
+    settings: Settings
 
     @classmethod
-    def train(cls, examples: DataFrame, text: str, label: str) -> "TextClassifier":
+    def train(cls, examples: DataFrame, text: str, label: str, settings: Settings = Settings()) -> "TextClassifier":
         """Learn from the rows whose text column ``label`` is not null."""
         labelled = examples.where(column(label).isNotNull()).select(column(text), column(label)).toDF("text", "label")
-        counted = _features(labelled, "text", "label").groupBy("_feature", "label").count()
+        counted = _features(labelled, "text", settings, "label").groupBy("_feature", "label").count()
         counts = stage(counted, "feature-counts", seen=F.approx_count_distinct("_feature"))
         is_prior = F.col("_feature") == _PRIOR_FEATURE
         per_label = counts.frame.groupBy("label").agg(
@@ -50,20 +62,24 @@ class TextClassifier:
         )
         totals = sorted(collect_bounded(per_label, MAX_LABELS, "distinct labels"))
 
+        added = settings.smoothing
+
         def weight(total) -> Column:
             count = F.sum(F.when(F.col("label") == total.label, F.col("count")).otherwise(0))
-            likelihood = F.log((count + SMOOTHING) / (total.features + SMOOTHING * counts.metrics["seen"]))
+            likelihood = F.log((count + added) / (total.features + added * counts.metrics["seen"]))
             return (F.when(is_prior, math.log(total.texts)).otherwise(likelihood) * _WEIGHT_SCALE).cast("long")
 
         labels = [total.label for total in totals]
-        weights = F.array(*map(weight, totals)).cast("array<bigint>").alias("_weights", metadata={"labels": labels})
-        return cls(labels, stage(counts.frame.groupBy("_feature").agg(weights), "weights"))
+        described = {"labels": labels, "settings": settings._asdict()}
+        weights = F.array(*map(weight, totals)).cast("array<bigint>").alias("_weights", metadata=described)
+        return cls(labels, stage(counts.frame.groupBy("_feature").agg(weights), "weights"), settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         """Read a saved classifier."""
         weights = spark.read.parquet(str(path))
-        return cls(weights.schema["_weights"].metadata["labels"], measure(weights))
+        described = weights.schema["_weights"].metadata
+        return cls(described["labels"], measure(weights), Settings(**described["settings"]))
 
     def save(self, path: str) -> None:
         """Store the classifier at a new path, for later scoring."""
@@ -74,14 +90,30 @@ class TextClassifier:
 
         That is null only if the classifier had nothing to learn from.
         """
-        weighted = lookup(_features(df, text, *keys), self.weights, ["_feature"])
+        weighted = lookup(_features(df, text, self.settings, *keys), self.weights, ["_feature"])
         sums = [F.sum(F.get("_weights", position)) for position in range(len(self.labels))]
         scored = weighted.groupBy(*map(column, keys)).agg(F.array(*sums).cast("array<bigint>").alias("_scores"))
         best = F.array_position("_scores", F.array_max("_scores")).cast("int") - 1
         return scored.select(*map(column, keys), nth(self.labels, best).alias("predicted"))
 
 
-def _features(df: DataFrame, text: str, *keep: str) -> DataFrame:
+def choose_settings(
+    examples: DataFrame, key: str, text: str, label: str, candidates: Sequence[Settings] = CANDIDATE_SETTINGS
+) -> Settings:
+    """The settings that, trained on four fifths of the labelled examples, best predict the others."""
+    labelled = examples.where(column(label).isNotNull())
+    is_tested = F.pmod(F.xxhash64(column(key)), F.lit(5)) == 0
+
+    def hits(settings: Settings) -> int:
+        classifier = TextClassifier.train(labelled.where(~is_tested), text, label, settings)
+        predictions = classifier.predict(labelled.where(is_tested), text, key, label)
+        return predictions.where(F.col("predicted") == column(label)).count()
+
+    scores = concurrently(examples.sparkSession, *[partial(hits, settings) for settings in candidates])
+    return candidates[scores.index(max(scores))]
+
+
+def _features(df: DataFrame, text: str, settings: Settings, *keep: str) -> DataFrame:
     """One row per occurrence of a feature in a text."""
     position = F.col("_position")
     word = F.col("_word")
@@ -89,7 +121,7 @@ def _features(df: DataFrame, text: str, *keep: str) -> DataFrame:
     single = F.when(position == 0, _PRIOR_FEATURE).otherwise(F.pmod(F.hash(word), F.lit(FEATURES)))
     pairs = [
         F.pmod(F.hash(word, F.coalesce(F.get("_words", position + distance), F.lit("."))), F.lit(FEATURES))
-        for distance in _PAIR_DISTANCES
+        for distance in range(1, settings.pair_reach + 1)
     ]
     return marked.select("*", F.posexplode_outer("_words").alias("_position", "_word")).select(
         *map(column, keep), F.stack(F.lit(1 + len(pairs)), single, *pairs).alias("_feature")

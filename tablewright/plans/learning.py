@@ -5,7 +5,7 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.text_classifier import TextClassifier
+from tablewright.operators.text_classifier import TextClassifier, choose_settings
 from tablewright.scratch import stage
 from tablewright.session import concurrently
 from tablewright.sinks.output import OutputFolder
@@ -14,13 +14,14 @@ from tablewright.sinks.output import OutputFolder
 def learn_and_label(examples: DataFrame, key: str, text: str, output: str) -> DataFrame:
     """Train on a frame with ``held_out`` and ``label`` columns; returns those, the key and ``predicted``.
 
-    Held-out rows play no part in training. The report ``accuracy`` says how well their labels are
-    predicted, and at which model_path the classifier was saved; each run saves a new one.
+    Held-out rows play no part in training or in the choice of settings. The report ``accuracy`` says how well
+    their labels are predicted, and at which model_path the classifier was saved; each run saves a new one.
     """
     spark = examples.sparkSession
     folder = OutputFolder(spark, output)
     rows = stage(examples, "examples").frame
-    classifier = TextClassifier.train(rows.where(~F.col("held_out")), text, "label")
+    training = rows.where(~F.col("held_out"))
+    classifier = TextClassifier.train(training, text, "label", choose_settings(training, key, text, "label"))
     model_path = folder.path("models", str(time.time_ns()))
     predictions, _ = concurrently(
         spark,

@@ -50,7 +50,18 @@ FROM (SELECT review_id, product_id, {sql.number(sql.trimmed("rating"))} AS ratin
 JOIN latest USING (review_id) WHERE conflict IS NOT NULL
 """
 
-# The labels that the category classifier learns from; its predictions are judged by held-out accuracy.
+# The labels that the classifiers learn from; their predictions are judged by held-out accuracy.
+RATED_SENTIMENTS = f"""
+SELECT review_id, right(review_id, 1) IN ('0', '5') AS held_out,
+    CASE WHEN stars IN ('1', '2') THEN 'negative' WHEN stars = '3' THEN 'neutral'
+         WHEN stars IN ('4', '5') THEN 'positive' END AS label
+FROM (SELECT review_id, {sql.trimmed("rating")} AS stars FROM {sql.REVIEWS})
+"""
+DECLARED_LANGUAGES = f"""
+SELECT review_id, right(review_id, 1) IN ('0', '5') AS held_out,
+    if(code IN ('en', 'es', 'fr', 'de'), code, NULL) AS label
+FROM (SELECT review_id, lower({sql.trimmed("lang")}) AS code FROM {sql.REVIEWS})
+"""
 ASSIGNED_CATEGORIES = f"""
 SELECT review_id, right(review_id, 1) IN ('0', '5') AS held_out,
     first(category ORDER BY called_at DESC, call_id DESC, item_no DESC) FILTER (category <> '') AS label
