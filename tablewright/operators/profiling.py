@@ -22,22 +22,28 @@ SKETCH_BITS = 14
 _KEY_BUCKETS = 256
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Profile every column exactly.
+def profile_columns(df: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+    """Profile every column exactly. ``measured`` spares a scan if the :func:`range_measures` were already taken.
 
     Columns: those of :func:`score_columns`, and min_value, max_value, mean_value and std_value. These
     cover the finite values of numeric columns; for text, the first two are lengths in UTF-8 bytes.
     """
+    measured = df.agg(*range_measures(df)) if measured is None else measured
+    profile = score_columns(df).join(measured.select(F.inline("ranges")), "column_name")
+    return profile.select(*profile.drop("quality_score").columns, "quality_score")
+
+
+def range_measures(df: DataFrame) -> list[Column]:
+    """The aggregates for the range, mean and spread of every column."""
+    layout = "struct<column_name: string, min_value: double, max_value: double, mean_value: double, std_value: double>"
     numeric = numeric_columns(df)
     texts = text_columns(df)
     ranges = []
     for name in df.columns:
         number = finite(column(name)) if name in numeric else null_of("double")
         measure = F.octet_length(column(name)).cast("double") if name in texts else number
-        ranges += [F.lit(name), F.min(measure), F.max(measure), F.avg(number), F.stddev_samp(number)]
-    layout = ("column_name", "min_value", "max_value", "mean_value", "std_value")
-    profile = score_columns(df).join(_per_column(df, ranges, layout), "column_name")
-    return profile.select(*profile.drop("quality_score").columns, "quality_score")
+        ranges.append(F.struct(F.lit(name), F.min(measure), F.max(measure), F.avg(number), F.stddev_samp(number)))
+    return [F.array(*[figures.cast(layout) for figures in ranges]).alias("ranges")]
 
 
 def score_columns(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tablewright.functions.columns import (
     TIME_TYPES,
     column,
     columns_of_type,
-    comparable,
+    digest,
     finite,
     numeric_columns,
     text_columns,
@@ -39,7 +39,22 @@ FRESHNESS_BY_AGE = {365: 40, 90: 70}
 FRESHNESS_WITHOUT_DATES = 50
 
 
-def quality_scores(df: DataFrame, as_of: dt.datetime, by: Mapping[str, Column] | None = None) -> DataFrame:
+def quality_measures(df: DataFrame, as_of: dt.datetime) -> list[Column]:
+    """The aggregates behind all scores but uniqueness."""
+    text_issues = [affected > 0 for name in text_columns(df) for affected in _text_issues(name).values()]
+    numeric_issues = [issue for name in numeric_columns(df) for issue in _has_numeric_issues(name)]
+    return [
+        F.count("*").alias("row_count"),
+        total_of(F.count(column(name)) for name in df.columns).alias("filled_cells"),
+        _after_penalties(text_issues, CONSISTENCY_PENALTY).alias("consistency"),
+        _after_penalties(numeric_issues, ACCURACY_PENALTY).alias("accuracy"),
+        _freshness(df, as_of).alias("freshness"),
+    ]
+
+
+def quality_scores(
+    df: DataFrame, as_of: dt.datetime, by: Mapping[str, Column] | None = None, measured: DataFrame | None = None
+) -> DataFrame:
     """Score a table from 0 to 100 per dimension and overall; one row, with row_count.
 
     * completeness: the percentage of cells that are not null.
@@ -49,22 +64,14 @@ def quality_scores(df: DataFrame, as_of: dt.datetime, by: Mapping[str, Column] |
     * freshness: how long before ``as_of`` the date columns end.
 
     With ``by``, each group is scored as a table of its own. Scores are rounded down in integer
-    arithmetic, so they do not depend on floating-point error.
+    arithmetic, so they do not depend on floating-point error. ``measured`` spares a scan if the
+    :func:`quality_measures` were already taken. Rows are compared by digest, so only that is shuffled.
     """
     groups = [value.alias(name) for name, value in (by or {}).items()]
     keys = list(by or {})
-    filled_cells = total_of(F.count(column(name)) for name in df.columns)
-    text_issues = [affected > 0 for name in text_columns(df) for affected in _text_issues(name).values()]
-    numeric_issues = [issue for name in numeric_columns(df) for issue in _has_numeric_issues(name)]
-    measured = df.groupBy(*groups).agg(
-        F.count("*").alias("row_count"),
-        filled_cells.alias("filled_cells"),
-        _after_penalties(text_issues, CONSISTENCY_PENALTY).alias("consistency"),
-        _after_penalties(numeric_issues, ACCURACY_PENALTY).alias("accuracy"),
-        _freshness(df, as_of).alias("freshness"),
-    )
-    whole_rows = [comparable(df, name).alias(f"_cell_{position}") for position, name in enumerate(df.columns)]
-    distinct = df.select(*groups, *whole_rows).distinct().groupBy(*keys).agg(F.count("*").alias("distinct_rows"))
+    measured = df.groupBy(*groups).agg(*quality_measures(df, as_of)) if measured is None else measured
+    digests = df.select(*groups, F.unhex(digest(df, df.columns)).alias("_digest"))
+    distinct = digests.distinct().groupBy(*keys).agg(F.count("*").alias("distinct_rows"))
 
     scored = side_by_side(measured, distinct, keys=keys).withColumns(
         {

@@ -4,12 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.models.commentary import advise_with_model, column_summary, map_columns_with_model
+from tablewright.models.commentary import advise_with_model, column_summary
+from tablewright.models.mapping import map_columns_with_model
 from tablewright.models.router import ModelRouter
 from tablewright.operators.advice import advise_transforms
 from tablewright.operators.cleaning import trim_texts
 from tablewright.operators.dedup import distinct_rows
 from tablewright.operators.merging import attach_details
+from tablewright.operators.pii import redact
 from tablewright.operators.schema_matching import match_schemas
 from tablewright.plans.run import JobRun
 from tablewright.sinks.output import OutputFolder
@@ -22,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 TABLE = "integrated_data"
 PRODUCT_DETAILS = ("product_name", "category", "description")
+EXAMPLES_PER_COLUMN = 20
 
 
 def with_product_details(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,7 +47,8 @@ def run_integration_job(
     missing. ``responses`` is a Parquet table of stored API responses, which give the reports inventory
     and inventory_mapping; that mapping is only suggested, not applied. Also leaves a Parquet export and
     the report integration_advice. ``models`` adds a model's own mapping and advice, as the reports
-    inventory_model_mapping and integration_model_advice. Returns the loaded table.
+    inventory_model_mapping and integration_model_advice; it is shown example values of every column, with
+    emails and numbers of persons masked. Returns the loaded table.
     """
     folder = OutputFolder(spark, output)
 
@@ -64,18 +68,20 @@ def run_integration_job(
         folder.save_report(match.matches, "inventory_mapping")
 
     def consult_model(merged: DataFrame) -> None:
-        summary = folder.save_report(column_summary(merged), "integration_profile")
-        mapping = map_columns_with_model(column_summary(folder.report("inventory")), summary, models)
+        sampled = column_summary(redact(merged), "transaction_id", EXAMPLES_PER_COLUMN)
+        summary = folder.save_report(sampled, "integration_profile")
+        inventory = column_summary(folder.report("inventory"), "item_code", EXAMPLES_PER_COLUMN)
+        mapping = map_columns_with_model(inventory, summary, models)
         folder.save_report(mapping, "inventory_model_mapping")
         folder.save_report(advise_with_model(summary, TABLE, models, "Sales analytics"), "integration_model_advice")
 
-    with JobRun(folder, "multi_source_integration") as run:
-        rows = run.step("read_sales", "extract", lambda: read_file(spark, sales, SALE, "csv"))
-        products = run.step("read_catalog", "extract", lambda: read_file(spark, catalog, PRODUCT, "json"))
+    with JobRun(folder, "multi_source_integration", models=[models]) as run:
+        rows = run.read_files("read_sales", sales, SALE, "csv")
+        products = run.read_files("read_catalog", catalog, PRODUCT, "json")
         # A sale's details follow from its product id, so repeats can go before the rows are widened.
         rows = run.step("dedup", "transform", distinct_rows, rows)
         rows = run.step("merge", "transform", merge, rows)
-        loaded = run.step("load", "load", lambda df: folder.replace_table(df, TABLE), rows)
+        loaded = run.load_table("load", rows, TABLE)
         run.side_steps(
             "load",
             loaded,

@@ -34,13 +34,13 @@ def run_invoice_job(
         return _flatten(_check(extract_documents(images, INVOICE, models)))
 
     folder = OutputFolder(spark, output)
-    with JobRun(folder, "invoice_processing", resume) as run:
+    with JobRun(folder, "invoice_processing", resume, models=[models]) as run:
         found = run.step("discover", "extract", lambda: images)
         extract = partial(extract_documents, schema=INVOICE, models=models)
         extracted = run.step("extract", "ai_transform", extract, found, snapshot=True)
         checked = run.step("cross_check", "transform", _check, extracted)
         flat = run.step("flatten", "transform", _flatten, checked)
-        loaded = run.step("load", "load", lambda df: folder.replace_table(df, TABLE), flat)
+        loaded = run.load_table("load", flat, TABLE)
 
         failures = extracted.where("failed").select("scan_id", "source_file", "error_text")
         issues = checked.select("scan_id", "source_file", F.inline("issues"))
@@ -53,7 +53,7 @@ def run_invoice_job(
             report_issues=lambda _: folder.save_report(issues, "invoice_issues"),
             report_quality=lambda _: folder.save_report(scores, "invoice_quality"),
             report_totals=lambda df: folder.save_report(totals_by_currency(df), "invoice_totals"),
-            report_model_calls=lambda _: folder.save_report(models.take_calls(spark), "invoice_model_calls"),
+            report_model_calls=lambda _: folder.save_report(run.model_calls(), "invoice_model_calls"),
         )
     return folder.warehouse.table(TABLE)
 

@@ -12,7 +12,6 @@ from tablewright.operators.validation import FAILED_COLUMN, in_range, not_null
 from tablewright.plans.run import JobRun
 from tablewright.plans.screening import Screening, screen_and_load
 from tablewright.sinks.output import OutputFolder
-from tablewright.sources.files import read_file
 from tablewright.tables import PASSENGER
 
 TABLE = "open_data"
@@ -41,8 +40,8 @@ def run_open_data_job(
     loaded table.
     """
     folder = OutputFolder(spark, output)
-    with JobRun(folder, "open_data", resume) as run:
-        raw = run.step("read", "extract", lambda: read_file(spark, source, PASSENGER, "csv"))
+    with JobRun(folder, "open_data", resume, models=[models]) as run:
+        raw = run.read_files("read", source, PASSENGER, "csv")
         cleaned = run.step("clean", "transform", lambda df: clean(df, fill={"embarked": "Unknown"}), raw, snapshot=True)
         filled = run.step("fill_ages", "transform", lambda df: fill_with_median(df, ["age"]), cleaned)
         loaded = screen_and_load(run, filled, SCREENING, models, as_of)

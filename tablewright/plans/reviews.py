@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.models.enrichment import enrich_text
-from tablewright.models.personal_data import redact_with_model
+from tablewright.models.enrichment import cut_texts, enrich_text
+from tablewright.models.personal_data import redact_with_model, summarize_found
 from tablewright.models.router import ModelRouter
 from tablewright.operators.cleaning import blank_null_tokens, fill_nulls, trim_texts
 from tablewright.operators.pii import kinds_found, redact
@@ -14,7 +14,6 @@ from tablewright.operators.profiling import value_distribution
 from tablewright.operators.validation import rating_conflict
 from tablewright.plans.run import JobRun
 from tablewright.sinks.output import OutputFolder
-from tablewright.sources.files import read_file
 from tablewright.tables import REVIEW
 
 TABLE = "customer_reviews"
@@ -42,8 +41,9 @@ def run_reviews_job(
     Patterns mask emails and numbers first. ``privacy_models``, which may be a model closer to home than
     ``models``, then masks names and addresses; the texts of a review that it could not check are withheld.
     So only redacted text is enriched or written to the output. ``max_chars`` is an optional budget per
-    review in enrichment requests. Also leaves a CSV export and the reports review_personal_data,
-    review_conflicts, review_labels and review_model_calls. Returns the loaded table.
+    review in enrichment requests; the report review_cut_texts then says how many it cut. Also leaves a CSV
+    export and the reports review_personal_data, review_conflicts, review_labels and review_model_calls.
+    Returns the loaded table.
     """
     folder = OutputFolder(spark, output)
     privacy_models = privacy_models or models
@@ -51,8 +51,7 @@ def run_reviews_job(
     def mask_personal_data(df: DataFrame) -> DataFrame:
         by_pattern = redact(df.withColumn("_matched", kinds_found(df, PERSONAL_COLUMNS)), PERSONAL_COLUMNS)
         masked = redact_with_model(by_pattern, privacy_models, PERSONAL_COLUMNS, withhold_unchecked=True)
-        found = masked.select(F.inline(F.concat("_matched", "pii_found"))).groupBy("column_name", "pii_type")
-        folder.save_report(found.agg(F.count("*").alias("match_count")), "review_personal_data")
+        folder.save_report(summarize_found(masked, F.concat("_matched", "pii_found")), "review_personal_data")
         return masked.drop("_matched", "pii_found")
 
     conflict = rating_conflict(F.col("rating"), F.col("sentiment_label"))
@@ -63,21 +62,22 @@ def run_reviews_job(
         listed = inconsistent.select("review_id", "product_id", "rating", "sentiment_label", conflict.alias("conflict"))
         folder.save_report(listed, "review_conflicts")
 
-    with JobRun(folder, "customer_reviews") as run:
-        rows = run.step("read", "extract", lambda: read_file(spark, source, REVIEW, "csv", null_tokens=()))
+    with JobRun(folder, "customer_reviews", models=[privacy_models, models]) as run:
+        rows = run.read_files("read", source, REVIEW, "csv", null_tokens=())
         rows = run.step("clean", "transform", clean_reviews, rows)
         rows = run.step("redact", "ai_transform", mask_personal_data, rows)
         enrich = partial(enrich_text, name="review_text", models=models, max_chars=max_chars)
         rows = run.step("enrich", "ai_transform", enrich, rows)
         rows = run.step("check_ratings", "transform", lambda df: df.withColumn("consistency_flag", consistency), rows)
-        loaded = run.step("load", "load", lambda df: folder.replace_table(df, TABLE), rows)
-        calls = privacy_models.take_calls(spark).union(models.take_calls(spark))
+        loaded = run.load_table("load", rows, TABLE)
+        if max_chars is not None:
+            folder.save_report(cut_texts(loaded, "review_text", max_chars), "review_cut_texts")
         run.side_steps(
             "load",
             loaded,
             export=lambda df: folder.export(df, f"{TABLE}.csv"),
             report_conflicts=report_conflicts,
             report_labels=lambda df: folder.save_report(value_distribution(df, LABEL_COLUMNS), "review_labels"),
-            report_model_calls=lambda _: folder.save_report(calls, "review_model_calls"),
+            report_model_calls=lambda _: folder.save_report(run.model_calls(), "review_model_calls"),
         )
     return folder.warehouse.table(TABLE)

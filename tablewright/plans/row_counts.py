@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablewright.frames import observed, write_observed
+
 
 class CountedFrame:
     """A ``frame`` whose row count is either known or taken by the first job that reads all of it."""
@@ -26,15 +28,16 @@ class CountedFrame:
             self._rows = self._unobserved.count()
         return self._rows
 
+    def evaluate(self) -> None:
+        """Compute every column of every row, unless a job already has. This raises the frame's data errors."""
+        if self.rows(may_recount=False) is None:
+            self._rows = write_observed(self._unobserved, lambda rows: rows.write.save(None, "noop", "append"))["rows"]
+
     def distrust(self) -> None:
         """Disregard a count that was not yet read, since a job that failed may have seen only some rows."""
         self._observation = None
 
     def _observed_rows(self) -> int | None:
-        observation = self._observation
-        # Observation.get would wait forever for a frame that no job has read.
-        if observation is None or not observation._jo.future().isCompleted() or not observation._jo.getRow().size():
-            return None
-        seen = observation.get
+        seen = self._observation and observed(self._observation)
         # A task that ran again after its executor was lost has been counted twice.
-        return seen["rows"] if len(seen["tasks"]) == len(set(seen["tasks"])) else None
+        return seen["rows"] if seen and len(seen["tasks"]) == len(set(seen["tasks"])) else None

@@ -6,15 +6,20 @@ Steps are ordinary function calls that compose one lazy plan; nothing here sched
 import datetime as dt
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright import paths
-from tablewright.frames import small_frame
+from tablewright.frames import small_frame, union_all
+from tablewright.models.router import CALL, ModelRouter
 from tablewright.operators.history import column_changes
+from tablewright.plans.checked_input import CheckedInput
 from tablewright.plans.row_counts import CountedFrame
 from tablewright.session import concurrently
 from tablewright.sinks.files import export
@@ -28,6 +33,7 @@ AUDIT = (
     "status string, attempts int, started_at timestamp, finished_at timestamp, duration_seconds double, "
     "rows_in bigint, rows_out bigint, columns_added array<string>, columns_removed array<string>, error_text string"
 )
+LOGGED_CALL = f"task string, {CALL}, run_id bigint"
 
 
 @dataclass
@@ -48,17 +54,27 @@ class JobRun:
     """One run of a job; use it as a context manager.
 
     On leaving, also through an error, its steps are appended to ``audit/steps`` in the output folder
-    and the columns they added or removed to ``audit/column_changes``. With ``resume``, steps whose
-    snapshot an unfinished earlier run completed are skipped.
+    and the columns they added or removed to ``audit/column_changes``; the calls of its ``models`` go to
+    ``audit/model_calls``. With ``resume``, steps whose snapshot an unfinished earlier run completed are skipped.
     """
 
-    def __init__(self, output: OutputFolder, job_name: str, resume: bool = False, retry_seconds: float = 1.0):
+    def __init__(
+        self,
+        output: OutputFolder,
+        job_name: str,
+        resume: bool = False,
+        retry_seconds: float = 1.0,
+        models: Sequence[ModelRouter | None] = (),
+    ):
         self.output = output
         self.job_name = job_name
         self.run_id = time.time_ns() // 1000
         self._retry_seconds = retry_seconds
         self._steps: list[_Step] = []
         self._failed = False
+        self._models = list(filter(None, models))
+        self._inputs: dict[str, CheckedInput] = {}
+        self._calls: list[DataFrame] = []
         # Runs that continue each other share a series, and trust only the snapshots stamped with it.
         marks = paths.names_in(output.spark, self._snapshot_path("_series"))
         unfinished = marks and not marks[-1].endswith(".done")
@@ -70,9 +86,15 @@ class JobRun:
 
     def __exit__(self, error_type, error, traceback) -> None:
         self._failed = error is not None
-        steps = self.audit()
-        steps.coalesce(1).write.parquet(self.output.path("audit", "steps"), "append")
-        column_changes(steps).coalesce(1).write.parquet(self.output.path("audit", "column_changes"), "append")
+        if self._failed:
+            self._settle_lazy_steps(error)
+        steps = self.audit().coalesce(1)
+        logs = {"steps": steps, "column_changes": column_changes(steps)}
+        if self._models:
+            logs["model_calls"] = self.model_calls()
+        appends = [partial(log.write.parquet, self.output.path("audit", name), "append") for name, log in logs.items()]
+        reports = [partial(files.report, f"{self.job_name}_{name}_problems") for name, files in self._inputs.items()]
+        concurrently(self.output.spark, *appends, *([] if self._failed else reports))
         if not self._failed:
             paths.touch(self.output.spark, self._snapshot_path("_series", f"{self._series}.done"))
 
@@ -88,12 +110,38 @@ class JobRun:
     ) -> DataFrame:
         """Run ``work(source)``, or ``work()`` without a source. Work that returns no frame passes its source on.
 
-        A step is lazy, so its time and its data errors show up in the step that stores it. ``snapshot``
-        stores it at once, which also suits a result that is read several times or only in part (as by
-        ``head``). A failure is retried with growing pauses and then stops the run.
+        A step is lazy, so its time shows up in the step that stores it, while a data error is traced back
+        to the step that caused it. ``snapshot`` stores it at once, which also suits a result that is read several
+        times or only in part (as by ``head``). A failure is retried with growing pauses and then stops the run.
         """
         return self._run(self._begin(name, step_type, source), work, source, snapshot, retries)
 
+    def read_files(self, name: str, path: str, schema: str, file_format: str, **options) -> DataFrame:
+        """A step that reads files with ``read_file``, leaving out malformed records.
+
+        When the run ends well, the report ``<job>_<step>_problems`` counts the malformed, ragged and mistyped ones.
+        """
+
+        def read() -> DataFrame:
+            self._inputs[name] = CheckedInput(self.output, path, schema, file_format, **options)
+            return self._inputs[name].rows
+
+        return self.step(name, "extract", read)
+
+    def load_table(self, name: str, source: DataFrame, table: str) -> DataFrame:
+        """A step that replaces a table and returns it. Its rows need no counting, so filters reach the scan."""
+
+        def load(df: DataFrame) -> CountedFrame:
+            rows = self.output.warehouse.load(df, table).total_rows
+            return CountedFrame(self.output.warehouse.table(table), rows)
+
+        return self._run(self._begin(name, "load", source), load, source)
+
+    def model_calls(self) -> DataFrame:
+        """Every call that the run's models have made so far, in the layout of ``LOGGED_CALL``."""
+        self._calls += [router.take_calls(self.output.spark) for router in self._models]
+        return union_all(self._calls).withColumn("run_id", F.lit(self.run_id))
+
     def side_steps(self, step_type: str, source: DataFrame, **steps: Callable[[DataFrame], object]) -> None:
         """Run steps that only read a stored frame, such as reports and exports, side by side."""
 
@@ -121,6 +169,29 @@ class JobRun:
         self._steps.append(_Step(len(self._steps) + 1, name, step_type, counted, dt.datetime.now(dt.UTC)))
         return self._steps[-1]
 
+    def _settle_lazy_steps(self, error: BaseException) -> None:
+        """After a failure, leave no step recorded as completed whose rows were never computed.
+
+        If a Spark job failed, the lazy steps are computed in order. The first to fail takes the blame, and the steps
+        after it count as skipped. After any other error, the lazy steps are left pending.
+        """
+        from_data = isinstance(error, (PySparkException, Py4JJavaError)) and not isinstance(error, AnalysisException)
+        culprit = None
+        for step in self._steps:
+            unproven = step.status == "completed" and step.result and step.result.rows(may_recount=False) is None
+            if culprit and (unproven or step.status == "failed"):
+                step.status, step.result, step.error_text = "skipped", None, f"Step {culprit.name} failed"
+            elif unproven and not from_data:
+                step.status = "pending"
+            elif unproven:
+                began = time.perf_counter()
+                try:
+                    step.result.evaluate()
+                except Exception as cause:
+                    step.status, step.result, step.error_text = "failed", None, f"{type(cause).__name__}: {cause}"
+                    culprit = step
+                step.seconds += time.perf_counter() - began
+
     def _frames(self) -> list[CountedFrame]:
         return [step.result for step in self._steps if step.result]
 
@@ -155,7 +226,7 @@ class JobRun:
 
     def _attempt(self, step: _Step, result: object, snapshot: bool) -> CountedFrame | None:
         if not isinstance(result, DataFrame):
-            return step.source
+            return result if isinstance(result, CountedFrame) else step.source
         if not snapshot:
             return CountedFrame(result)
         written = export(result, self._snapshot_path(step.name), "parquet")
@@ -189,3 +260,18 @@ class JobRun:
 
     def _stamp(self, step: _Step) -> str:
         return self._snapshot_path(step.name, f"_series_{self._series}")
+
+
+def logged_steps(output: OutputFolder) -> DataFrame:
+    """The steps of all runs in an output folder."""
+    return _read_log(output, "steps", AUDIT)
+
+
+def logged_calls(output: OutputFolder) -> DataFrame:
+    """The model calls of all runs in an output folder."""
+    return _read_log(output, "model_calls", LOGGED_CALL)
+
+
+def _read_log(output: OutputFolder, name: str, schema: str) -> DataFrame:
+    spark, path = output.spark, output.path("audit", name)
+    return spark.read.schema(schema).parquet(path) if paths.exists(spark, path) else small_frame(spark, [], schema)

@@ -20,7 +20,6 @@ from tablewright.session import concurrently
 from tablewright.sinks.files import export
 from tablewright.sinks.keyed_table import KeyedTable, MergeCounts
 from tablewright.sinks.output import OutputFolder
-from tablewright.sources.files import read_file
 from tablewright.tables import LANDED_SALE, SALE
 
 TABLE = "sales_transactions"
@@ -66,8 +65,8 @@ def run_sales_job(
     No row is dropped for being suspect: each gets ``validation_failed`` and ``anomaly_flag``. See
     :func:`screen_and_load` for the exports and reports. Returns the loaded table.
     """
-    with JobRun(OutputFolder(spark, output), "sales_analytics", resume) as run:
-        raw = run.step("read", "extract", lambda: read_file(spark, source, SALE, "csv"))
+    with JobRun(OutputFolder(spark, output), "sales_analytics", resume, models=[models]) as run:
+        raw = run.read_files("read", source, SALE, "csv")
         cleaned = run.step("clean", "transform", clean_sales, raw, snapshot=True)
         return screen_and_load(run, cleaned, SCREENING, models, as_of)
 

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from tablewright.frames import small_frame
 from tablewright.models.commentary import describe_profile, narrate_quality
 from tablewright.models.judgements import explain_findings
 from tablewright.models.router import ModelRouter
 from tablewright.operators.anomalies import scan_anomalies
-from tablewright.operators.profiling import profile_columns
-from tablewright.operators.quality import quality_scores
+from tablewright.operators.profiling import profile_columns, range_measures
+from tablewright.operators.quality import quality_measures, quality_scores
 from tablewright.operators.validation import Check, Validation
 from tablewright.plans.run import JobRun
 from tablewright.session import concurrently
@@ -71,12 +72,21 @@ def screen_and_load(
     T_anomalies, T_profile and T_quality. With ``models`` the findings are explained, the profile is
     described and the scores are narrated.
     """
-    output, table = run.output, screening.table
+    output, table, as_of = run.output, screening.table, as_of or dt.datetime.now(dt.UTC)
     # The flags and the list of findings share one set of statistics.
     scan_of = cache(scan_anomalies)
+    measured = None
+
+    def export_and_measure(df: DataFrame) -> None:
+        """The reports' plain aggregates ride along with the export, and need no scan of their own."""
+        nonlocal measured
+        measures = [*Validation(df, screening.checks).measures(), *range_measures(df), *quality_measures(df, as_of)]
+        seen = Observation()
+        output.export(df.observe(seen, *measures), f"{table}.parquet")
+        measured = small_frame(output.spark, [list(seen.get.values())], df.agg(*measures).schema)
 
     def report_validation(df: DataFrame) -> None:
-        output.save_report(Validation(df, screening.checks).report(), f"{table}_validation")
+        output.save_report(Validation(df, screening.checks).report(measured), f"{table}_validation")
 
     def report_anomalies(_: DataFrame) -> None:
         findings = scan_of(marked).findings(*(cleaned.columns if models else [screening.key]))
@@ -84,7 +94,7 @@ def screen_and_load(
         output.export(stored, f"{table}_anomalies.csv")
 
     def report_profile(df: DataFrame) -> None:
-        profile = profile_columns(df)
+        profile = profile_columns(df, measured)
         if models:
             described = describe_profile(profile, table, models)
             output.save_report(described.dataset, f"{table}_description")
@@ -92,21 +102,21 @@ def screen_and_load(
         output.save_report(profile, f"{table}_profile")
 
     def report_quality(df: DataFrame) -> None:
-        scores = quality_scores(df, as_of or dt.datetime.now(dt.UTC))
+        scores = quality_scores(df, as_of, measured=measured)
         output.save_report(narrate_quality(scores, table, models) if models else scores, f"{table}_quality")
 
     marked = run.step("validate", "transform", lambda df: Validation(df, screening.checks).marked(), cleaned)
     flagged = run.step("flag_anomalies", "transform", lambda df: scan_of(df).flagged(screening.labels), marked)
-    loaded = run.step("load", "load", lambda df: output.replace_table(df, table), flagged)
+    loaded = run.load_table("load", flagged, table)
+    run.step("export", "load", export_and_measure, loaded)
     run.side_steps(
         "load",
         loaded,
-        export=lambda df: output.export(df, f"{table}.parquet"),
         report_validation=report_validation,
         report_anomalies=report_anomalies,
         report_profile=report_profile,
         report_quality=report_quality,
     )
     if models:
-        output.save_report(models.take_calls(output.spark), f"{table}_model_calls")
+        output.save_report(run.model_calls(), f"{table}_model_calls")
     return output.warehouse.table(table)

@@ -1,15 +1,21 @@
 import time
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.models.enrichment import enrich_text
+from tablewright.models.offline import opening_sentence_summarizer
+from tablewright.models.router import ModelRouter
 from tablewright.operators.history import lineage, totals_per_run
+from tablewright.plans.metered import run_costs, run_model_job
 from tablewright.plans.row_counts import CountedFrame
 from tablewright.plans.run import JobRun
 from tablewright.scratch import stage
 from tablewright.session import concurrently
 from tablewright.sinks.output import OutputFolder
-from tests.comparison import rows
+from tests.comparison import physical_plan, rows
+from tests.fake_models import unavailable
 
 
 @pytest.fixture
@@ -75,6 +81,57 @@ def test_a_failing_step_is_retried_recorded_and_stops_the_run(spark, output):
     ]
 
 
+def test_a_data_error_is_recorded_against_the_lazy_step_that_caused_it(spark, output):
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"), JobRun(output, "demo") as run:
+        df = run.step("read", "extract", lambda: spark.range(3))
+        df = run.step("divide", "transform", lambda df: df.selectExpr("1 div id AS n"), df)
+        df = run.step("double", "transform", lambda df: df.selectExpr("2 * n AS n"), df)
+        run.load_table("save", df, "numbers")
+    steps = stored_steps(output).withColumn("blamed", F.col("error_text").contains("DIVIDE_BY_ZERO"))
+    assert rows(steps, "step_no", "status", "rows_out", "blamed") == [
+        (1, "completed", 3, None),
+        (2, "failed", None, True),
+        (3, "skipped", None, False),
+        (4, "skipped", None, False),
+    ]
+
+
+def test_a_step_that_was_never_computed_is_not_called_completed(spark, output):
+    with pytest.raises(RuntimeError), JobRun(output, "demo") as run:
+        run.step("check", "transform", fail, run.step("read", "extract", lambda: spark.range(3)))
+    assert rows(stored_steps(output), "step_no", "status") == [(1, "pending"), (2, "failed")]
+
+
+def test_filters_reach_the_scan_of_a_loaded_table(spark, output):
+    with JobRun(output, "demo") as run:
+        loaded = run.load_table("save", spark.range(10), "numbers")
+    assert "GreaterThan(id,5)" in physical_plan(loaded.where("id > 5"))
+    assert rows(run.audit(), "rows_in", "rows_out") == [(10, 10)]
+
+
+def test_runs_are_priced_from_their_own_logs(frame, output):
+    texts, summarize = frame("text string", ["One.", None]), partial(enrich_text, name="text", operations=["summary"])
+    for provider in (opening_sentence_summarizer(), unavailable()):
+        run_model_job(output, "summaries", texts, summarize, ModelRouter(provider))
+    layout = "provider string, model_prefix string, input_usd double, output_usd double"
+    prices = frame(layout, [("offline", "", 1e6, 2e6)])
+    served, refused = sorted(run_costs(output, prices).collect())
+    assert (served.rows_processed, served.call_count, served.failed_calls) == (2, 1, 0)
+    assert served.cost_usd == served.input_tokens + 2 * served.output_tokens > 0
+    assert (refused.call_count, refused.failed_calls, refused.cost_usd) == (0, 1, 0)
+
+
+def test_a_run_reports_what_its_input_files_lost(output, tmp_path):
+    (tmp_path / "a.csv").write_text("n,s\n1,a\n2,a,b\n3\nx,a\n")
+    (tmp_path / "b.ndjson").write_text('{"n": 4}\n{"n"\n')
+    with JobRun(output, "demo") as run:
+        first = run.read_files("first", tmp_path / "a.csv", "n int", "csv")
+        second = run.read_files("second", tmp_path / "b.ndjson", "n int", "ndjson")
+        assert rows(run.load_table("save", first.union(second), "numbers")) == [(None,), (1,), (2,), (3,), (4,)]
+    assert rows(output.report("demo_first_problems")) == [("mistyped n", 1), ("ragged", 2)]
+    assert rows(output.report("demo_second_problems")) == [("malformed", 1)]
+
+
 def test_rows_seen_by_a_failed_attempt_are_not_reported(spark, output):
     conditions = iter(["assert_true(id < 90) IS NULL", "true"])
     with JobRun(output, "demo", retry_seconds=0) as run:
