@@ -4,12 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.models.commentary import column_summary, map_columns_with_model
-from tablewright.models.offline import similar_name_mapper
+from tablewright.models.commentary import column_summary
+from tablewright.models.mapping import map_columns_with_model
+from tablewright.models.offline import lookalike_mapper
 from tablewright.models.router import ModelRouter
 from tablewright.operators.merging import compare_offers, reconcile_products
 from tablewright.operators.schema_matching import ColumnMapping, apply_mapping, match_schemas
-from tablewright.plans.integration import with_product_details
+from tablewright.plans.integration import EXAMPLES_PER_COLUMN, with_product_details
 from tablewright.queries.inputs import inventory_pages, inventory_records, sales, scratch_output
 from tablewright.scratch import stage
 from tablewright.session import concurrently
@@ -77,10 +78,14 @@ def schema_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_schema_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales column that a model pairs with each inventory column, given both tables' profiles."""
+    """The sales column that a model pairs with each inventory column, given profiles and example values."""
     inventory = stage(_inventory_fields(spark, data_dir), "inventory").frame
-    summaries = column_summary(inventory), column_summary(sales(spark, data_dir, spread=True))
-    return map_columns_with_model(*summaries, ModelRouter(similar_name_mapper()), "Warehouse stock and till sales")
+    summaries = concurrently(
+        spark,
+        lambda: column_summary(inventory, "item_code", EXAMPLES_PER_COLUMN),
+        lambda: column_summary(sales(spark, data_dir, spread=True), "transaction_id", EXAMPLES_PER_COLUMN),
+    )
+    return map_columns_with_model(*summaries, ModelRouter(lookalike_mapper()), "Warehouse stock and till sales")
 
 
 def apply_schema_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.frames import as_schema
-from tablewright.plans.intake import combine_drifted, take_in_delimited, take_in_json
+from tablewright.models.offline import prefix_mapper
+from tablewright.models.router import ModelRouter
+from tablewright.plans.intake import combine_drifted, take_in_delimited, take_in_folder, take_in_json, take_in_workbooks
+from tablewright.plans.mapping import run_mapping_job
 from tablewright.scratch import scratch_path
 from tablewright.sources.delimited import column_types, header_names
 from tablewright.tables import SALE, open_table
 
+TARGETS = ("sale_ref", "buyer_ref", "item_ref", "date", "quantity", "price", "total", "discount", "store")
+
 
 def ingest_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales in all CSV and TSV files as text, with null tokens honoured and ragged records marked."""
@@ -22,6 +27,25 @@ def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.drop("file_name", "malformed_text")
 
 
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales on every sheet of every sound workbook, typed, with dates from both day numbers and texts."""
+    workbooks = open_table(spark, data_dir, "landed_workbooks", spread=True).withColumnRenamed("workbook_id", "scan_id")
+    schema = SALE.replace("txn_date string", "txn_date date")
+    records = take_in_workbooks(spark, workbooks, schema, scratch_path(spark, "workbooks"))
+    return records.withColumnRenamed("scan_id", "workbook_id").drop("file_name")
+
+
+def landing_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed files into one table without a schema, and account for every file."""
+    return take_in_folder(spark, _files(spark, data_dir), scratch_path(spark, "landing")).drop("file_name")
+
+
+def target_mapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all delimited files under the target names, as a model maps each file's columns."""
+    models = ModelRouter(prefix_mapper({"TX": "sale_ref", "CU": "buyer_ref", "PR": "item_ref"}))
+    return run_mapping_job(spark, _files(spark, data_dir), TARGETS, scratch_path(spark, "mapping"), models)
+
+
 def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header cell of every delimited file with its snake_case name."""
     return header_names(open_table(spark, data_dir, "landed_files"))

@@ -1,17 +1,27 @@
 """Finding and masking personal data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.frames import for_each_table
 from tablewright.models.call_log import personal_data_found
+from tablewright.models.offline import pattern_spotter
+from tablewright.models.personal_data import NOT_CHECKED, count_found, redact_with_model, summarize_found
+from tablewright.models.router import ModelRouter
 from tablewright.operators import pii
 from tablewright.operators.phrases import mask_phrases
 from tablewright.plans.reviews import PERSONAL_COLUMNS
-from tablewright.queries.inputs import distinct_reviews
+from tablewright.queries.inputs import distinct_reviews, scratch_output
 from tablewright.tables import open_table, open_tables
 
 AUDITED_TABLES = ("store_transactions", "product_reviews", "documents", "conversations")
 
+# What the offline model takes for a name or an address.
+SPOTTED_PATTERNS = {
+    "person": r"(?<=with )\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+",
+    "address": r"[0-9]+ \p{Lu}\p{Ll}+ (?:Lane|Row|Weg|Quay), \p{Lu}\p{Ll}+",
+}
+
 
 def pii_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every email, phone, social security, card and IP number in the text, name and email of each review."""
@@ -35,3 +45,23 @@ def pii_contextual_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     phrases = personal_data_found(open_table(spark, data_dir, "model_calls"), "review_text")
     masked = mask_phrases(distinct_reviews(spark, data_dir, "review_text"), "review_text", phrases)
     return masked.withColumnRenamed("review_text", "redacted_text")
+
+
+def model_pii_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every whole review to a model and mask its findings in all of them; one that it skips is withheld."""
+    models = ModelRouter(pattern_spotter(SPOTTED_PATTERNS, declines="\N{FACE WITH LOOK OF TRIUMPH}"))
+    reviews = distinct_reviews(spark, data_dir, "review_text")
+    masked = redact_with_model(reviews, models, ["review_text"], withhold_unchecked=True, count_column="redactions")
+    found = F.col("pii_found")
+    withheld = count_found(found, NOT_CHECKED) > 0
+    output = scratch_output(spark, "personal-data")
+    output.save_report(summarize_found(masked, found), "personal_data")
+    output.save_report(masked.where(withheld).select("review_id"), "withheld_reviews")
+    return masked.select(
+        "review_id",
+        F.when(~withheld, F.col("review_text")).alias("redacted_text"),
+        "redactions",
+        count_found(found, "person").alias("persons"),
+        count_found(found, "address").alias("addresses"),
+        withheld.alias("withheld"),
+    )

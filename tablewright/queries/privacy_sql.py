@@ -69,3 +69,21 @@ SELECT review_id, regexp_replace(review_text, pattern, '***', 'g') AS redacted_t
     coalesce(len(regexp_extract_all(review_text, pattern)), 0)::INT AS redactions
 FROM searched
 """
+
+REVIEWS_WITHOUT_SPOTTED_NAMES = rf"""
+WITH spotted AS (
+    SELECT review_id, coalesce(contains(review_text, chr(128548)), false) AS withheld,
+        if(withheld, NULL, review_text) AS text,
+        regexp_extract_all(text, 'with (\p{{Lu}}\p{{Ll}}+ \p{{Lu}}\p{{Ll}}+)', 1) AS names,
+        regexp_extract_all(text, '[0-9]+ \p{{Lu}}\p{{Ll}}+ (?:Lane|Row|Weg|Quay), \p{{Lu}}\p{{Ll}}+') AS places
+    FROM {sql.REVIEWS}
+), phrases AS (SELECT DISTINCT unnest(names || places) AS phrase FROM spotted), searched AS (
+    SELECT spotted.*,
+        coalesce(string_agg(regexp_escape(phrase), '|' ORDER BY length(phrase) DESC), '[^\s\S]') AS pattern
+    FROM spotted LEFT JOIN phrases ON contains(text, phrase) GROUP BY ALL
+)
+SELECT review_id, regexp_replace(text, pattern, '***', 'g') AS redacted_text,
+    coalesce(len(regexp_extract_all(text, pattern)), 0)::INT AS redactions, coalesce(len(names), 0)::INT AS persons,
+    coalesce(len(places), 0)::INT AS addresses, withheld
+FROM searched
+"""

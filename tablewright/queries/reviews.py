@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import parse_number, trim_space
 from tablewright.models.call_log import latest_answers
-from tablewright.models.enrichment import enrich_text
+from tablewright.models.enrichment import cut_texts, enrich_text
 from tablewright.models.offline import lexicon_analyst, opening_sentence_summarizer
 from tablewright.models.router import ModelRouter
 from tablewright.operators.lexicon import label_with_lexicon
@@ -87,7 +87,10 @@ def learned_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def _enriched(spark: SparkSession, data_dir: str, max_chars: int | None) -> DataFrame:
     models = ModelRouter(lexicon_analyst(open_table(spark, data_dir, "lexicon_terms")))
     enriched = enrich_text(distinct_reviews(spark, data_dir, "review_text"), "review_text", models, max_chars=max_chars)
-    scratch_output(spark, "enrichment").save_report(models.take_calls(spark), "model_calls")
+    output = scratch_output(spark, "enrichment")
+    output.save_report(models.take_calls(spark), "model_calls")
+    if max_chars is not None:
+        output.save_report(cut_texts(enriched, "review_text", max_chars), "cut_texts")
     return enriched.drop("review_text")
 
 

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import json
 import random
 import re
 from collections import defaultdict
@@ -12,7 +13,7 @@ import pytest
 from tablewright.frames import as_schema
 from tablewright.functions.names import snake_case_names
 from tablewright.functions.text import NULL_TOKENS, NUMBER_SHAPE
-from tablewright.plans.intake import combine_drifted, take_in_delimited
+from tablewright.plans.intake import combine_drifted, take_in_delimited, take_in_folder
 from tablewright.queries import landed_files
 from tablewright.sinks.output import OutputFolder
 from tablewright.sources import delimited
@@ -175,3 +176,56 @@ def test_a_folder_is_taken_in_with_its_reports(spark, tmp_path):
     ]
     with pytest.raises(FileNotFoundError):
         take_in_delimited(spark, tmp_path / "nowhere", ["qty"], output.root)
+
+
+def json_parts(name, content):
+    """The objects of each part of a JSON file, or None for a malformed part."""
+    by_line = name.lower().endswith(".ndjson")
+    for text in filter(str.strip, content.split("\n") if by_line else [content]):
+        try:
+            value = json.loads(text.removeprefix(BYTE_ORDER_MARK))
+        except ValueError:
+            value = None
+        objects = value if isinstance(value, list) and not by_line else [value]
+        yield objects if all(isinstance(entry, dict) for entry in objects) else None
+
+
+def test_the_ledger_accounts_for_every_landed_file(spark, data_dir, landed):
+    expected = []
+    for file_id, name, content in landed:
+        parts = list(json_parts(name, content)) if name.lower().endswith((".json", ".ndjson")) else []
+        values, ragged, malformed = [entry.values() for part in parts for entry in part or []], 0, parts.count(None)
+        for _, header, records in parsed([(file_id, name, content)]):
+            values = [[cell(record, position) for position in range(len(header))] for record in records]
+            ragged = sum(len(record) != len(header) for record in records)
+        outcome = [["empty", "failed"], ["loaded", "partial"]][bool(values)][bool(ragged + malformed)]
+        outcome = outcome if name.lower().endswith((".csv", ".tsv", ".json", ".ndjson")) else "unsupported"
+        filled = sum(value is not None for record in values for value in record)
+        expected.append((file_id, outcome, len(values), filled, ragged, malformed))
+    assert_same_rows(landed_files.landing_folder_job(spark, data_dir), expected)
+
+
+def test_types_widen_across_formats_and_a_rerun_adds_nothing(spark, frame, tmp_path):
+    record = {"n": 2.5, "N": True, "code": "007", "day": "2025-01-02", "tags": {"a": [1]}, "gap": None}
+    files = frame(FILE, [(1, "a.csv", "n,Code,day\n1,8,2025-01-01\n"), (2, "b.json", json.dumps([record, {}]))])
+    for _ in range(2):
+        assert rows(take_in_folder(spark, files, tmp_path), "rows_loaded", "values_loaded") == [(1, 3), (2, 5)]
+    assert rows(OutputFolder(spark, tmp_path).warehouse.table("landed_records"), "n", "n_2", "code", "day", "tags") == [
+        (None,) * 5,
+        (1.0, None, "8", dt.date(2025, 1, 1), None),
+        (2.5, True, "007", dt.date(2025, 1, 2), '{"a":[1]}'),
+    ]
+    with pytest.raises(FileNotFoundError):
+        take_in_folder(spark, tmp_path / "nowhere", tmp_path)
+
+
+def test_each_landed_file_is_mapped_by_its_own_names_and_examples(spark, data_dir, landed):
+    expected, by_prefix = [], {"TX": "sale_ref", "CU": "buyer_ref", "PR": "item_ref"}
+    for file_id, header, records in parsed(landed):
+        positions = {}
+        for position, name in enumerate(snake_case_names(header)):
+            prefixes = set([value[:2] for record in records if (value := cell(record, position))][:5])
+            target = by_prefix.get(prefixes.pop()) if len(prefixes) == 1 else None
+            positions.setdefault(target or name.split("_")[-1], position)
+        expected += [(file_id, *[cell(row, positions.get(name)) for name in landed_files.TARGETS]) for row in records]
+    assert_same_rows(landed_files.target_mapping_job(spark, data_dir), expected)

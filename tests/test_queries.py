@@ -71,6 +71,7 @@ STATED_IN_FULL = {
     model_calls.parse_enrichment_replies: model_calls_sql.PARSED_REPLIES,
     operations.column_lineage: operations_sql.COLUMN_LINEAGE,
     operations.run_totals: operations_sql.RUN_TOTALS,
+    privacy.model_pii_detection: privacy_sql.REVIEWS_WITHOUT_SPOTTED_NAMES,
     privacy.pii_contextual_redaction: privacy_sql.REVIEWS_WITHOUT_KNOWN_NAMES,
     privacy.pii_entities: privacy_sql.REVIEW_ENTITIES,
     privacy.pii_redact_documents: privacy_sql.REDACTED_DOCUMENTS,
@@ -104,6 +105,7 @@ STATED_IN_PART = {
     operations.export_file_formats: (operations_sql.EXPORT_CONTROL_TOTALS, "size_kb > 0"),
     operations.step_audit: (operations_sql.AUDITED_ROW_COUNTS, "duration_seconds >= 0"),
     quality.transform_advice: (quality_sql.ADVISED_STEPS, "startswith(reason, string(affected))"),
+    validation.whole_table_checks: (validation_sql.WHOLE_TABLE_FINDINGS, "message != ''"),
 }
 
 
@@ -172,18 +174,24 @@ def test_flattened_invoices_parse_back_to_their_lines(spark, data_dir, duck):
 
 
 @pytest.mark.parametrize(
-    ("query", "least_accuracy"),
-    [(reviews.learned_sentiment, 0.75), (reviews.learned_language, 0.95), (reviews.learned_category, 0.55)],
+    ("query", "labels", "least_accuracy"),
+    [
+        (reviews.learned_sentiment, reviews_sql.RATED_SENTIMENTS, 0.75),
+        (reviews.learned_language, reviews_sql.DECLARED_LANGUAGES, 0.95),
+        (reviews.learned_category, reviews_sql.ASSIGNED_CATEGORIES, 0.55),
+    ],
+    ids=["sentiment", "language", "category"],
 )
-def test_learned_labels_reach_their_held_out_accuracy(spark, data_dir, duck, query, least_accuracy):
+def test_learned_labels_reach_their_held_out_accuracy(spark, data_dir, duck, query, labels, least_accuracy):
     result = query(spark, data_dir)
     labelled = result.collect()
     assert len(labelled) == duck.sql("SELECT count(DISTINCT review_id) FROM product_reviews").fetchall()[0][0]
     assert {row.predicted for row in labelled} <= {row.label for row in labelled if row.label and not row.held_out}
     checked = [row.predicted == row.label for row in labelled if row.held_out and row.label]
     assert sum(checked) / len(checked) >= least_accuracy
-    if query is reviews.learned_category:
-        assert_same_rows(result.drop("predicted"), duck.sql(reviews_sql.ASSIGNED_CATEGORIES))
+    assert_same_rows(result.drop("predicted", "filled_lang"), duck.sql(labels))
+    if query is reviews.learned_language:
+        assert all(row.filled_lang == (row.label or row.predicted) for row in labelled)
 
 
 def test_every_review_gets_the_summary_of_its_own_text(spark, data_dir, duck):
@@ -214,6 +222,11 @@ def test_narrative_is_about_the_measured_scores(spark, data_dir, duck):
 
 
 def test_model_pairs_each_inventory_column_with_a_sales_column(spark, data_dir):
-    pairs = by_key(integration.model_schema_match(spark, data_dir), "source_column")
-    assert len(pairs) == 6
-    assert (pairs["unit_cost"].target_column, pairs["stock_qty"].target_column) == ("unit_price", "quantity")
+    assert dict(integration.model_schema_match(spark, data_dir).select("source_column", "target_column").collect()) == {
+        "item_code": "product_id",
+        "item_name": None,
+        "stock_qty": "quantity",
+        "unit_cost": "unit_price",
+        "warehouse": "store_location",
+        "last_updated": "txn_date",
+    }
