@@ -112,7 +112,8 @@ def _with_features(urls: DataFrame, statistics: Staged) -> DataFrame:
     host, path = F.col("host"), F.col("path")
     kinds = suffixes(host, path)
     for kind, suffix in kinds.items():
-        found = lookup(urls.withColumns({"kind": F.lit(kind), "suffix": suffix}), statistics, ["kind", "suffix", "fold"])
+        wanted = urls.withColumns({"kind": F.lit(kind), "suffix": suffix})
+        found = lookup(wanted, statistics, ["kind", "suffix", "fold"])
         urls = found.withColumn(kind, F.coalesce("statistics", F.lit([0.0, 0.0]))).drop("statistics")
     lexical = F.array(*lexical_features(F.col("url"), host, path).values()).cast("array<double>")
     return urls.withColumn("features", F.concat(lexical, *kinds))

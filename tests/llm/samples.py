@@ -25,7 +25,8 @@ def prose(draw: random.Random, lines: int = 4, line_words: int = 30) -> str:
     """Lines that look like sentences."""
 
     def line() -> str:
-        words = [draw.choice(FUNCTION_WORDS) if draw.random() < 0.4 else word for word in random_words(draw, line_words)]
+        rare = random_words(draw, line_words)
+        words = [draw.choice(FUNCTION_WORDS) if draw.random() < 0.4 else word for word in rare]
         return " ".join(words).capitalize() + "."
 
     return "\n".join(line() for _ in range(lines))

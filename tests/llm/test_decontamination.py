@@ -55,8 +55,9 @@ def test_a_twentieth_contaminates_whatever_the_case_and_punctuation(frame, draw)
     quoted = ", ".join(word.replace("a", "A") for word in item)
     texts = [f"{quoted}! {'x ' * 247}", f"{quoted} {'x ' * 248}", " ".join(item[:6]), " ".join(item[6:]), None]
     benchmark = frame(ITEM, [(1, " ".join(item)), (2, None), (3, "..."), (None, "x")])
-    assert rows(drop_contaminated(frame(DOCUMENT, list(enumerate(texts))), benchmark), "doc_id") == [(1,), (2,), (3,), (4,)]
-    assert drop_contaminated(frame(DOCUMENT, list(enumerate(texts))), frame(ITEM, [])).count() == 5
+    docs = frame(DOCUMENT, list(enumerate(texts)))
+    assert rows(drop_contaminated(docs, benchmark), "doc_id") == [(1,), (2,), (3,), (4,)]
+    assert drop_contaminated(docs, frame(ITEM, [])).count() == 5
 
 
 def test_the_query_equals_its_sql(spark, data_dir, duck):

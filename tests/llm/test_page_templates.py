@@ -30,7 +30,7 @@ def test_the_template_finds_the_article_among_unmarked_furniture(frame, draw, ei
     articles[0][1:], articles[1][1:] = ["Two words."], []
     for article in articles[10:]:
         article.append("Half of the articles end with this line.")
-    pages = [(n, f"https://lamp.example/{n}", unmarked_page(draw, text[0], text[1:])) for n, text in enumerate(articles)]
+    pages = [(n, "https://lamp.example/", unmarked_page(draw, text[0], text[1:])) for n, text in enumerate(articles)]
     df = frame(PAGE, pages)
     templates = deduce_templates(df)
     assert rows(extract_main_text(df, templates), "page_id", "text") == list(enumerate(map("\n\n".join, articles)))

@@ -22,7 +22,7 @@ def assert_cut_like_comparing_every_window(result, docs, width):
 
 
 @pytest.mark.parametrize(("seed_words", "block_suffixes"), [(1, 4), (4, 512), (5, 2), (9, 3)])
-def test_every_repeated_window_is_found_however_the_search_is_tuned(frame, draw, small_batches, seed_words, block_suffixes):
+def test_every_repeated_window_is_found_under_any_tuning(frame, draw, small_batches, seed_words, block_suffixes):
     passage = random_words(draw, 10)
     texts = [draw.choices("ab", k=draw.randint(0, 40)) for _ in range(50)]
     texts += [draw.choices("abc", k=6) + passage + draw.choices("abc", k=6) for _ in range(30)]

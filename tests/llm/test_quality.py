@@ -35,8 +35,9 @@ def test_base_counts_equal_plain_counting(frame, draw):
     for text in texts:
         words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
         windows = [words[start : start + 8] for start in range(len(words) - 7)]
-        repeats = {start + step for start, window in enumerate(windows) if windows.count(window) > 1 for step in range(8)}
-        expected.append((len(words), len("".join(words)), "".join(words).count("#"), len(lines) - len(set(lines)), len(repeats)))
+        repeated = [start for start, window in enumerate(windows) if windows.count(window) > 1]
+        chars, covered = "".join(words), {start + step for start in repeated for step in range(8)}
+        expected.append((len(words), len(chars), chars.count("#"), len(lines) - len(set(lines)), len(covered)))
     measured = measure_texts(frame("text string", texts))
     assert_same_rows(measured.select("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), expected)
 
