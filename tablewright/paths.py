@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 
+_private_folders: set[str] = set()
+
 
 def join(root: str, *parts: str) -> str:
     """Append names to a path or URI."""
@@ -80,9 +82,18 @@ def make_private_folder(spark: SparkSession, parent: str) -> str:
     store, location = _locate(spark, folder)
     store.mkdirs(location)
     store.deleteOnExit(location)
+    _private_folders.add(folder)
     return folder
 
 
+def remove_private_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early. It must lie directly in one that :func:`make_private_folder` made in this process."""
+    if folder.rpartition("/")[0] not in _private_folders:
+        raise ValueError(f"{folder} is not a scratch folder of this application")
+    store, location = _locate(spark, folder)
+    store.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,6 +4,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -16,6 +18,7 @@ from tablewright.functions.columns import row_bytes
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_interim_paths: ContextVar[list[str]] = ContextVar("interim_paths")
 
 
 @dataclass(frozen=True)
@@ -47,11 +50,26 @@ def stage(df: DataFrame, label: str = "stage", **metrics: Column) -> Staged:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    _interim_paths.get([]).append(path)
     measured = write_observed(df, lambda rows: rows.write.parquet(path), size=F.sum(row_bytes(df)), **metrics)
     stored = spark.read.schema(df.schema).parquet(path)
     return Staged(stored, measured.pop("rows"), measured.pop("size") or 0, measured)
 
 
+def stage_and_release(build: Callable[[], DataFrame], label: str = "stage") -> Staged:
+    """Store the frame that ``build`` returns, and then remove the results that this thread staged to build it."""
+    interim: list[str] = []
+    token = _interim_paths.set(interim)
+    try:
+        df = build()
+    finally:
+        _interim_paths.reset(token)
+    staged = stage(df, label)
+    for path in interim:
+        paths.remove_private_folder(df.sparkSession, path)
+    return staged
+
+
 def measure(stored: DataFrame) -> Staged:
     """Measure a frame that is already stored, without copying it."""
     rows, size_bytes = stored.agg(F.count("*"), F.sum(row_bytes(stored))).collect()[0]

@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.scratch import scratch_path, stage
+from tablewright import paths
+from tablewright.scratch import scratch_path, stage, stage_and_release
 from tablewright.sinks.files import SPARK_FORMATS, export, read_export
 from tablewright.sinks.keyed_table import KeyedTable, MergeCounts
 from tablewright.sinks.warehouse import Load, LoadRefused, Warehouse, load_jdbc
@@ -145,6 +146,19 @@ def test_staging_pins_a_result_and_measures_it(spark):
     assert rows(staged.frame) == rows(staged.frame)
 
 
+def test_results_that_only_served_to_build_another_are_removed(spark):
+    earlier, interim = stage(spark.range(3)).frame, []
+
+    def build():
+        interim.append(stage(earlier.where("id > 0")).frame)
+        return interim[0].where("id < 2")
+
+    assert rows(stage_and_release(build).frame) == [(1,)] and earlier.count() == 3
+    assert not any(paths.exists(spark, path) for path in interim[0].inputFiles())
+    with pytest.raises(ValueError, match="not a scratch folder"):
+        paths.remove_private_folder(spark, "somewhere/else")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="spark://cluster.example:7077", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
