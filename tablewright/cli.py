@@ -8,14 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.models.router import ModelRouter
+from tablewright.plans.intake import take_in_folder
 from tablewright.plans.integration import run_integration_job
 from tablewright.plans.invoices import run_invoice_job
+from tablewright.plans.mapping import run_mapping_job
+from tablewright.plans.metered import run_costs
 from tablewright.plans.open_data import run_open_data_job
 from tablewright.plans.reviews import run_reviews_job
 from tablewright.plans.sales import run_sales_job
 from tablewright.plans.suite import JobModels, Sources, run_all
 from tablewright.session import build_session
 from tablewright.sinks.output import OutputFolder
+from tablewright.sources.files import read_file
 
 _SOURCES = {
     "sales": "CSV files of till sales",
@@ -24,6 +28,8 @@ _SOURCES = {
     "scans": "folder of invoice images and PDFs",
     "catalog": "JSON files of products",
     "responses": "Parquet table of stored API responses",
+    "files": "folder of files that each have their own columns",
+    "prices": "table of provider, model_prefix, input_usd and output_usd per million tokens",
 }
 
 
@@ -50,6 +56,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "integration":
             inputs = (args.sales, args.catalog, args.scans, args.responses)
             return run_integration_job(spark, *inputs, args.output, args.models)
+        case "intake":
+            return take_in_folder(spark, args.files, args.output)
+        case "map":
+            return run_mapping_job(spark, args.files, args.targets, args.output, args.models)
+        case "costs":
+            return run_costs(OutputFolder(spark, args.output), read_file(spark, args.prices).fillna(""))
         case "all":
             sources = Sources(args.sales, args.reviews, args.scans, args.catalog, args.responses, args.passengers)
             models = JobModels(text=args.models, privacy=args.models, vision=args.models)
@@ -80,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     command("reviews", "redact, enrich and load reviews", "reviews", models="required")
     command("invoices", "extract, cross-check and load invoices", "scans", models="required", resumable=True)
     command("integration", "merge sales with the catalog", "sales", "catalog", "scans", "responses", models="optional")
+    command("intake", "load a folder of CSV, TSV and JSON files without a schema", "files")
+    mapping = command("map", "load CSV and TSV files under target names that a model picks", "files", models="required")
+    mapping.add_argument("--targets", required=True, nargs="+", metavar="NAME", help="the columns to load")
+    command("costs", "report the rows, model calls and cost of every run", "prices")
     every_source = ("sales", "reviews", "scans", "catalog", "responses")
     everything = command("all", "run the jobs in turn", *every_source, models="required")
     everything.add_argument("--passengers", metavar="PATH", help="also run the open-data job, on these files")

@@ -7,6 +7,7 @@ from tablewright.operators import cleaning
 from tablewright.operators.dedup import keep_first
 from tablewright.operators.group_fences import stable_fences
 from tablewright.queries.inputs import distinct_reviews, sales, scratch_output
+from tablewright.scratch import stage
 from tablewright.tables import open_table
 
 
@@ -42,7 +43,8 @@ def coerce_review_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_median_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's age and fare with gaps filled by the exact median, and whether the age was filled."""
-    passengers = open_table(spark, data_dir, "passenger_manifest").select("passenger_id", "age", "fare").distinct()
+    listed = open_table(spark, data_dir, "passenger_manifest").select("passenger_id", "age", "fare")
+    passengers = stage(listed.distinct(), "passengers").frame
     return cleaning.fill_with_median(passengers.withColumn("age_filled", F.isnull("age")), ["age", "fare"])
 
 

@@ -57,6 +57,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The table's current rows."""
         self._register(name)
+        self.spark.catalog.refreshTable(self._qualified(name))
         return self.spark.table(self._qualified(name))
 
     def load(self, df: DataFrame, name: str, mode: str = "replace") -> Load:

@@ -62,7 +62,11 @@ def open_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     cores = spark.sparkContext.defaultParallelism
     if not spread or _bytes_per_core(spark, data_dir, name) > _AMPLE_BYTES:
         return table
-    if is_tiny(spark, data_dir, name) or 2 * table.select(F.spark_partition_id()).distinct().count() < cores:
+    if is_tiny(spark, data_dir, name):
+        return table.repartition(cores)
+    # Every file has a row group, so only a table of few files needs a job to count them.
+    has_few_files = 2 * len(table.inputFiles()) < cores
+    if has_few_files and 2 * table.select(F.spark_partition_id()).distinct().count() < cores:
         return table.repartition(cores)
     return table
 

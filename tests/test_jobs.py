@@ -37,6 +37,10 @@ R2,P1,N/A,,five,,2025-01-02,-
 """
 
 
+def offline_mapper():
+    return ModelRouter(offline.prefix_mapper({"T": "ref"}))
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return OutputFolder(spark, tmp_path / "out")
@@ -95,6 +99,21 @@ def test_the_sales_job_runs_from_the_command_line_and_a_rerun_adds_nothing(lande
     assert "rows: 3" in capsys.readouterr().out
 
 
+def test_a_folder_is_taken_in_mapped_and_priced_from_the_command_line(landed, output, capsys):
+    files, folder = ["--files", landed("sales.csv", SALES_CSV)], ["--output", output.root]
+    assert main(["intake", *files, *folder]) == 0
+    assert rows(output.report("file_ledger"), "outcome", "rows_loaded") == [("loaded", 4)]
+
+    main(["map", *files, *folder, "--models", f"{__name__}:offline_mapper", "--targets", "ref", "price", "unit"])
+    assert rows(output.warehouse.table("mapped_records"), "ref", "price", "unit")[0] == ("T1", "5.0", None)
+    assert rows(output.report("file_mappings"), "unmapped_targets") == [(["unit"],)]
+
+    prices = landed("prices.csv", "provider,model_prefix,input_usd,output_usd\noffline,,0,1000000\n")
+    main(["costs", "--prices", prices, *folder])
+    tokens, cost = capsys.readouterr().out.split("|")[-3:-1]
+    assert float(tokens) == float(cost) > 0
+
+
 def test_the_open_data_job_fills_ages_and_outlasts_a_model_outage(spark, landed, output):
     lines = [f"{number},1,3,Name {number},{20 + number},{10 + number}" for number in range(1, 11)]
     source = landed(
@@ -123,7 +142,9 @@ def test_the_reviews_job_enriches_only_redacted_text(spark, frame, landed, outpu
         output.root,
         ModelRouter(analyst),
         ModelRouter(offline.name_spotter()),
+        max_chars=19,
     )
+    assert rows(output.report("review_cut_texts"), "texts", "texts_cut") == [(2, 1)]
     assert rows(
         loaded, "review_id", "customer_name", "email", "review_text", "lang", "sentiment_label", "consistency_flag"
     ) == [
