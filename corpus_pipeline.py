@@ -6,6 +6,8 @@ empty texts leave at the first stage. Rows without an id are filtered like any o
 repeated rows become one at the third stage, and no documents give no pieces.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tablewright.llm.jaccard_join import JaccardJoin
 from tablewright.llm.line_dedup import drop_shared_lines
 from tablewright.llm.quality_rules import drop_low_quality
 from tablewright.llm.queries import packing_manifest
-from tablewright.scratch import stage
+from tablewright.scratch import stage_and_release
 from tablewright.tables import open_table
 
 
@@ -54,8 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, storing each one's result as Parquet for the next to read."""
-    docs = open_table(spark, sf_dir, "documents", spread=True)
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name).frame
-    return docs
+    """Apply the stages to the ``documents`` table.
+
+    Each one's result is stored as Parquet for the next to read, and removed as soon as that has stored its own.
+    """
+
+    def result_of(stages: Sequence) -> DataFrame:
+        if not stages:
+            return open_table(spark, sf_dir, "documents", spread=True)
+        *earlier, (name, apply) = stages
+        return stage_and_release(lambda: apply(spark, result_of(earlier), sf_dir), name).frame
+
+    return result_of(STAGES)
