@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
@@ -19,6 +20,7 @@ _RAW = {
     for tag in "iframe noscript script style textarea title".split()
 }
 _UNSEEN = frozenset("audio button canvas datalist label object select svg template video".split())
+_BOXES = frozenset("article div ol section ul".split())
 _LANDMARKS = frozenset("aside dialog footer header menu nav".split())
 _CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSED_BY["tr"] = ("td", "th", "tr")
@@ -35,25 +37,34 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_LETTERS = re.compile("[a-z]+")
+_NAME_WORD = re.compile(r"(?<![a-z0-9])[a-z]++(?=[0-9]*+(?![a-z]))")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}$")
 
 
 @dataclass(slots=True)
 class Element:
-    """A block element. ``path`` hashes the host and the labels from the root down, and names its role on the site."""
+    """A block element. ``path`` hashes the host and the labels from the root down, and names its role on the site.
+
+    It ``repeats`` if a sibling has the same role.
+    """
 
     tag: str
     label: str
     parent: int
-    path: int
     depth: int
     place: int
     looks_like_furniture: bool = False
+    path: int = 0
+    repeats: bool = False
 
     @property
     def is_container(self) -> bool:
         return self.tag in _CONTAINERS or not self.depth
 
+    @property
+    def is_box(self) -> bool:
+        return self.tag in _BOXES
+
     @property
     def is_landmark(self) -> bool:
         return self.tag in _LANDMARKS
@@ -66,8 +77,8 @@ class Block:
     element: int
     text: str
     unlinked_chars: int
-    token: int
     place: int
+    token: int = 0
 
 
 @dataclass
@@ -77,10 +88,34 @@ class Outline:
     elements: list[Element]
     blocks: list[Block] = field(default_factory=list)
 
+    def slots(self) -> list[int]:
+        """For each block, the container that it fills. Repeating ones with bare text are their parent's paragraphs."""
+        containers, filled = [], []
+        for number, element in enumerate(self.elements):
+            containers.append(number if element.is_container else containers[element.parent])
+            filled.append(containers[element.parent if element.repeats else number])
+        return [filled[block.element] for block in self.blocks]
+
+    def below(self, roots: Collection[int]) -> list[bool]:
+        """Whether each element is one of the roots or lies below one."""
+        inside = [0 in roots]
+        for number, element in enumerate(self.elements[1:], 1):
+            inside.append(number in roots or inside[element.parent])
+        return inside
+
+    def totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element, the sum of the amounts given for it and for all below it."""
+        sums = [0] * len(self.elements)
+        for number, amount in amounts:
+            sums[number] += amount
+        for number in range(len(sums) - 1, 0, -1):
+            sums[self.elements[number].parent] += sums[number]
+        return sums
+
 
 def outline_of(host: str, page: str | None) -> Outline:
     """Parse a page in linear time. References are decoded, and white space in a block becomes single spaces."""
-    reader, page, position = _Reader(host), page or "", 0
+    reader, page, position = _Reader(), page or "", 0
     while markup := _MARKUP.search(page, position):
         reader.add_text(page[position : markup.start()])
         position = markup.end()
@@ -94,22 +129,39 @@ def outline_of(host: str, page: str | None) -> Outline:
             reader.open(tag, attributes)
     reader.add_text(page[position:])
     reader.end_block()
+    _assign_roles(reader.outline, host)
     return reader.outline
 
 
+def _assign_roles(outline: Outline, host: str) -> None:
+    """A nameless ``div`` or ``td`` is told from its siblings by the element that it begins with."""
+    elements = outline.elements
+    elements[0].path = _hash(host, 0)
+    for element, following in zip(elements[1:], [*elements[2:], elements[0]]):
+        if element.label in ("div", "td") and following.depth > element.depth:
+            element.label += f">{following.tag}"
+        element.path = _hash(element.label, elements[element.parent].path)
+    siblings = Counter((element.parent, element.path) for element in elements)
+    for element in elements:
+        element.repeats = siblings[element.parent, element.path] > 1 and element.tag != "td"
+    for block in outline.blocks:
+        block.token = _hash(" " + block.text, elements[block.element].path)
+
+
 class _Reader:
     """Keeps the open tags, each with the block element that it lies in and whether it is a link or out of sight."""
 
-    def __init__(self, host: str):
-        self.outline = Outline([Element("", "", 0, _hash(host, 0), 0, 0)])
+    def __init__(self):
+        self.outline = Outline([Element("", "", 0, 0, 0)])
         self._open, self._open_tags = [("", 0, False, False)], Counter()
-        self._pieces, self._linked_chars = [], 0
+        self._pieces, self._linked_chars, self._line_is_empty = [], 0, True
 
     def add_text(self, text: str) -> None:
         _, _, linked, unseen = self._open[-1]
         if text and not unseen:
             self._pieces.append(html.unescape(text))
             self._linked_chars += linked * len(self._pieces[-1])
+            self._line_is_empty = self._line_is_empty and text.isspace()
 
     def open(self, tag: str, attribute_text: str) -> None:
         is_block = tag in _CONTAINERS or tag in _TEXT_BLOCKS
@@ -118,14 +170,14 @@ class _Reader:
             while (enclosing := self.outline.elements[self._open[-1][1]].tag) in ("p", *_CLOSED_BY.get(tag, ())):
                 self.close(enclosing)
         elif tag == "br":
-            self.add_text(" ")
+            self._break_line()
         if tag in _VOID or (attribute_text.endswith("/") and not is_block and tag != "a"):
             return
 
         _, element, linked, unseen = self._open[-1]
         attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text.lower())}
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
-        furniture = not _FURNITURE.isdisjoint(_LETTERS.findall(names))
+        furniture = not _FURNITURE.isdisjoint(_NAME_WORD.findall(names))
         if is_block:
             element = self._add_element(tag, element, names, furniture)
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
@@ -143,20 +195,25 @@ class _Reader:
 
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            element = self._open[-1][1]
-            token = _hash(" " + text, self.outline.elements[element].path)
-            self.outline.blocks.append(Block(element, text, max(len(text) - self._linked_chars, 0), token, self._place))
+            unlinked_chars = max(len(text) - self._linked_chars, 0)
+            self.outline.blocks.append(Block(self._open[-1][1], text, unlinked_chars, self._place))
         self._pieces, self._linked_chars = [], 0
 
+    def _break_line(self) -> None:
+        """One line break is white space, and a second in a row ends the block."""
+        if self._line_is_empty:
+            self.end_block()
+        self.add_text(" ")
+        self._line_is_empty = True
+
     def _add_element(self, tag: str, parent: int, names: str, furniture: bool) -> int:
         if tag in ("html", "body"):
             names, furniture = "", False
-        # Only the letters of the first name count, since further classes and numbers vary from page to page.
-        label = ".".join([tag, *_LETTERS.findall(names.lstrip().partition(" ")[0])])
-        above = self.outline.elements[parent]
+        # Only the first name counts, since further classes and serial numbers vary from page to page.
+        label = ".".join([tag, *(_SERIAL_NUMBER.sub("", name) for name in names.split()[:1])]) if names else tag
         furniture = furniture or tag in _LANDMARKS or tag == "form"
-        element = Element(tag, label, parent, _hash(label, above.path), above.depth + 1, self._place, furniture)
-        self.outline.elements.append(element)
+        depth = self.outline.elements[parent].depth + 1
+        self.outline.elements.append(Element(tag, label, parent, depth, self._place, furniture))
         return len(self.outline.elements) - 1
 
     @property

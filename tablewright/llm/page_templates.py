@@ -8,29 +8,33 @@ hold markup, keep their order and nest in one another are the template. What rem
 Vectors are compared by a sum of hashes, which Spark adds up before the shuffle, so no task gathers a host's pages.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import runs
+from tablewright.llm.articles import Template, article_text
 from tablewright.llm.batches import append_columns, map_chunks, map_groups
 from tablewright.llm.corpus import isolate, restore
-from tablewright.llm.html_outline import Outline, outline_of
+from tablewright.llm.html_outline import outline_of
 from tablewright.llm.urls import host_of
 from tablewright.operators.joins import lookup
 from tablewright.scratch import stage
 
-_TOKEN_FACTS = ("host", "parent", "depth", "label", "slot")
+# A slot holds stock text, such as rotating adverts, if its share of new text is below this part of the main slot's.
+_STOCK_NOVELTY = 0.5
+
+_TEMPLATE_CONTENT = ("fixed_texts", "slots", "slot_chars", "stock_slots")
 _TOKENS = (
     "token bigint, page bigint, host string, parent bigint, depth int, label string, slot bigint, place int, "
     "times int, chars bigint"
 )
 _TEMPLATE = (
     "host string, classes array<struct<class_id: bigint, nested_in: bigint, pages: bigint, labels: array<string>>>, "
-    "fixed_texts array<bigint>, slots array<bigint>, slot_chars array<double>"
+    "fixed_texts array<bigint>, slots array<bigint>, slot_chars array<double>, stock_slots array<bigint>"
 )
 
 
@@ -44,19 +48,23 @@ def deduce_templates(
 
     - classes: each with the class that it is nested in, its number of pages and the labels of its elements
     - fixed_texts: the tokens of the texts that the template itself writes
-    - slots, slot_chars: the paths of its containers, and the mean amount of other unlinked text that one holds
+    - slots, slot_chars: the paths of its containers, and the mean amount of new, unlinked text that one holds
+    - stock_slots: those among them that are mostly filled from a small stock of texts
     """
     sources = _sources(pages).where("host != ''").select("host", "text", F.xxhash64("text").alias("page"))
     held = stage(map_chunks(sources, _list_tokens, _TOKENS), "page-tokens").frame
 
     vector = F.sum(F.xxhash64("page", "times").cast("decimal(28, 0)"))
-    tokens = held.groupBy("token", *_TOKEN_FACTS).agg(
+    summed = held.groupBy("token", "host", "parent", "depth", "label").agg(
         F.xxhash64("host", vector).alias("class_id"),
         F.count("*").alias("pages"),
         F.sum("times").alias("times"),
         F.sum("chars").alias("chars"),
+        F.max("chars").alias("size"),
+        F.min("slot").alias("slot"),
     )
-    recurring = stage(tokens.where(F.col("pages") >= min_pages), "recurring-tokens").frame
+    tokens = stage(summed, "site-tokens").frame
+    recurring = tokens.where(F.col("pages") >= min_pages)
     hosts = recurring.where("depth = 0").select("host", F.col("pages").alias("host_pages"))
     frequent = recurring.join(hosts, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
     with_markup = recurring.where(F.isnotnull("label")).select("class_id")
@@ -67,17 +75,19 @@ def deduce_templates(
     orders = placed.groupBy("class_id", "page").agg(order.alias("order")).groupBy("class_id", "order").count()
     shares = orders.groupBy("class_id").agg((F.max("count") / F.sum("count")).alias("share"))
     valid = members.join(shares.where(F.col("share") >= min_order_share), "class_id", "left_semi")
-    return map_groups(valid.withColumn("site", F.xxhash64("host")), "site", _nest, _TEMPLATE, ["depth", "token"])
+    new_text = tokens.groupBy(F.col("slot").alias("token")).agg(F.sum("size").alias("new_chars"))
+    weighed = valid.join(new_text, "token", "left").fillna(0, "new_chars")
+    return map_groups(weighed.withColumn("site", F.xxhash64("host")), "site", _nest, _TEMPLATE, ["depth", "token"])
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add ``text``: the article in each whole ``html``, its blocks joined by two line feeds.
 
     The article is the slot that holds the most text across the host's pages, so a page with a two-word article and a
-    long advert still yields the two words. Text that the template writes into it is dropped. Templates default to
-    those of the pages themselves. Markup that declares itself a menu, advert, form, comment and so on is never taken,
-    since a template cannot tell readers' comments from the article. A page without a template has only its own text
-    and markup to go by.
+    long advert still yields the two words. Fixed and stock text within it is dropped. Templates default to those of
+    the pages themselves. Markup that declares itself a menu, advert, form, comment and so on is never taken, nor are
+    boxes of links or records that follow the article, since a template cannot tell those from it. A page without a
+    template has only its own text and markup to go by.
 
     Null or empty html, or a page without an article, gives an empty text. Every row gets its own result, also with a
     null or repeated url or id, and no rows give no rows.
@@ -93,21 +103,6 @@ def _sources(pages: DataFrame) -> DataFrame:
     return isolated.withColumnRenamed("html", "text").withColumn("host", host_of(F.col("url")))
 
 
-def _slot_elements(outline: Outline) -> list[int]:
-    """For each block, the container that it fills. Like containers with bare text are paragraphs of their parent."""
-    elements = outline.elements
-    siblings = Counter((element.parent, element.path) for element in elements)
-    containers = []
-    for number, element in enumerate(elements):
-        containers.append(number if element.is_container else containers[element.parent])
-
-    def slot(number: int) -> int:
-        element = elements[number]
-        return containers[element.parent if siblings[element.parent, element.path] > 1 else number]
-
-    return [slot(block.element) for block in outline.blocks]
-
-
 def _list_tokens(chunk: pa.RecordBatch) -> list:
     """A row for each distinct token of each page. ``chars`` is a text's own size, or all that a container holds."""
     rows = []
@@ -118,7 +113,7 @@ def _list_tokens(chunk: pa.RecordBatch) -> list:
             parent = elements[element.parent].path
             facts.setdefault(element.path, (parent, element.depth, element.label, None, element.place))
             times[element.path] += 1
-        for block, slot in zip(outline.blocks, _slot_elements(outline)):
+        for block, slot in zip(outline.blocks, outline.slots()):
             element, slot_path = elements[block.element], elements[slot].path
             facts.setdefault(block.token, (element.path, element.depth + 1, None, slot_path, block.place))
             times[block.token] += 1
@@ -132,7 +127,7 @@ def _nest(members: pa.RecordBatch) -> list:
     """Per host, grow the template from its root: a token joins only below an element that has joined."""
     templates = []
     for site in runs(members["site"].to_numpy()):
-        joined, classes, fixed_texts, fixed_chars = {}, {}, [], Counter()
+        joined, classes, fixed_texts = {}, {}, []
         for token in members[site].to_pylist():
             above = joined.get(token["parent"])
             if token["depth"] and not above:
@@ -141,84 +136,29 @@ def _nest(members: pa.RecordBatch) -> list:
             own_class = classes.setdefault(token["class_id"], {"class_id": token["class_id"], **nesting})
             if token["label"] is None:
                 fixed_texts.append(token["token"])
-                fixed_chars[token["slot"]] += token["chars"]
+                joined[token["slot"]]["new_chars"] -= token["size"]
             else:
                 joined[token["token"]] = token
                 own_class["labels"].append(token["label"])
-        free_chars = {path: (token["chars"] - fixed_chars[path]) / token["times"] for path, token in joined.items()}
-        slots = {path: chars for path, chars in free_chars.items() if chars > 0}
         host = members["host"][site.start].as_py()
-        templates.append((host, list(classes.values()), fixed_texts, list(slots), list(slots.values())))
+        templates.append((host, list(classes.values()), fixed_texts, *_slot_columns(joined.values())))
     return list(zip(*templates))
 
 
+def _slot_columns(elements: Collection[dict]) -> tuple[list[int], list[float], list[int]]:
+    filled = [element for element in elements if element["new_chars"] > 0]
+    novelty = {slot["token"]: slot["new_chars"] / slot["chars"] for slot in filled}
+    fullest = max(filled, key=lambda slot: slot["new_chars"], default=None)
+    stock = [path for path, share in novelty.items() if share < _STOCK_NOVELTY * novelty[fullest["token"]]]
+    return list(novelty), [slot["new_chars"] / slot["times"] for slot in filled], stock
+
+
 def _extract(chunk: pa.RecordBatch) -> list:
     articles, templates = [], {}
     for row, (host, source) in enumerate(zip(chunk["host"].to_pylist(), chunk["text"].to_pylist())):
         if host not in templates:
-            fixed, slots, sizes = (chunk[name][row].as_py() or [] for name in ("fixed_texts", "slots", "slot_chars"))
+            fixed, slots, sizes, stock = (chunk[name][row].as_py() for name in _TEMPLATE_CONTENT)
             # A template without a slot was deduced from copies of one page, and says nothing.
-            templates[host] = set(fixed) if slots else set(), dict(zip(slots, sizes))
-        articles.append(_article(outline_of(host, source), *templates[host]))
+            templates[host] = Template(set(fixed), dict(zip(slots, sizes)), set(stock)) if slots else Template()
+        articles.append(article_text(outline_of(host, source), templates[host]))
     return [articles]
-
-
-def _article(outline: Outline, fixed_texts: Collection[int], slots: Mapping[int, float]) -> str:
-    elements, furniture = outline.elements, _furniture(outline)
-    own_chars = defaultdict(int)
-    for block, slot in zip(outline.blocks, _slot_elements(outline)):
-        if not furniture[block.element] and block.token not in fixed_texts:
-            own_chars[slot] += block.unlinked_chars
-
-    candidates = [number for number in range(len(elements)) if not furniture[number]]
-    if not any(elements[number].path in slots for number in candidates):
-        declared = _inside(outline, {number for number in candidates if elements[number].tag in ("article", "main")})
-        candidates = [number for number in candidates if declared[number]] or candidates
-    best = max(candidates, key=lambda number: (slots.get(elements[number].path, own_chars[number]), own_chars[number]))
-
-    region = _whole_article(outline, best)
-    inside = _inside(outline, {region})
-    headlines = [block for block in outline.blocks if elements[block.element].tag == "h1"]
-    before = [block for block in headlines if block.place < elements[region].place and not furniture[block.element]]
-    title = next((block for block in headlines if inside[block.element]), before[-1] if before else None)
-    blocks = [b for b in outline.blocks if b is title or (inside[b.element] and not furniture[b.element])]
-
-    # Where fixed text outweighs what usually fills the slot, the host repeats one article, and that is the text.
-    if sum(len(block.text) for block in blocks if block.token in fixed_texts) <= slots.get(elements[best].path, 0):
-        blocks = [block for block in blocks if block.token not in fixed_texts]
-    return "\n\n".join(block.text for block in blocks)
-
-
-def _whole_article(outline: Outline, slot: int) -> int:
-    """The enclosing ``article`` element; else the parent of a slot that is one of several sections; else the slot."""
-    elements, number = outline.elements, slot
-    while number and elements[number].tag != "article":
-        number = elements[number].parent
-    parent, path = elements[slot].parent, elements[slot].path
-    sections = sum(element.parent == parent and element.path == path for element in elements)
-    return number or (parent if sections > 1 and elements[slot].tag != "td" else slot)
-
-
-def _furniture(outline: Outline) -> list[bool]:
-    """Whether each element lies in furniture. A wrapper around the headline and most of the text is none."""
-    elements = outline.elements
-    chars, headed = [0] * len(elements), [element.tag in ("h1", "main") for element in elements]
-    for block in outline.blocks:
-        chars[block.element] += block.unlinked_chars
-    for number in range(len(elements) - 1, 0, -1):
-        chars[elements[number].parent] += chars[number]
-        headed[elements[number].parent] |= headed[number]
-    marked = {
-        number
-        for number, element in enumerate(elements)
-        if element.looks_like_furniture and (element.is_landmark or not headed[number] or 2 * chars[number] <= chars[0])
-    }
-    return _inside(outline, marked)
-
-
-def _inside(outline: Outline, roots: Collection[int]) -> list[bool]:
-    """Whether each element is one of the roots or lies below one."""
-    inside = [0 in roots]
-    for number, element in enumerate(outline.elements[1:], 1):
-        inside.append(number in roots or inside[element.parent])
-    return inside

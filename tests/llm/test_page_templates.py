@@ -40,13 +40,38 @@ def test_the_template_finds_the_article_among_unmarked_furniture(frame, draw, ei
     assert {(own.nested_in, *own.labels) for own in nested} == {(root.class_id, "p"), (root.class_id, "div.k", "p")}
 
 
+LAYOUTS = {
+    "nameless": "<div><ul>{links}</ul></div><div>{teaser}</div><div><h1>{title}</h1>{body}</div><div>The end</div>",
+    "table": "<table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<td><h4>Also</h4>{teaser}</table>",
+    "hashed": "<div class=c1>{teaser}</div><div class=c2><div class=x7ad3><h1>{title}</h1>{body}</div></div>",
+    "crowded": "<article><h1>{title}</h1><div class=q>{advert}</div>{body}<ul>{links}</ul>{remarks}</article>",
+}
+
+
+def test_common_layouts_need_no_telling_names(frame, draw):
+    adverts, pages, expected = prose(draw, 3, 20).split("\n"), [], []
+    for number, (host, layout) in enumerate(list(LAYOUTS.items()) * 12):
+        title, first, item, last = prose(draw).split("\n")
+        parts = {
+            "title": title,
+            "body": f"<p>{first}</p><h2>Part {number}</h2><ul><li>{item} <a href=/>here</a></ul><p>{last}</p>",
+            "links": "".join(f"<li><a href=/>{prose(draw, 1, 5)}</a>" for _ in range(4)),
+            "teaser": prose(draw, 1, 20),
+            "advert": draw.choice(adverts),
+            "remarks": "".join(f"<div class=r><h4>Guest</h4><p>{prose(draw, 1)}</div>" for _ in range(number % 3 * 2)),
+        }
+        pages.append((number, f"https://{host}.example/", layout.format(**parts)))
+        expected.append((number, "\n\n".join([title, first, f"Part {number}", f"{item} here", last])))
+    assert rows(extract_main_text(frame(PAGE, pages)), "page_id", "text") == expected
+
+
 def test_tokens_that_keep_no_order_form_no_class(frame, draw):
     def page(number):
         boxes = draw.sample(["<dl></dl>", "<ol></ol>", "<pre></pre>", "<ul></ul>"], 4) if number % 2 else []
-        return number, "https://lamp.example/", f"<div>{''.join(boxes)}<p>{prose(draw)}</p></div>"
+        return number, "https://lamp.example/", f"<main>{''.join(boxes)}<p>{prose(draw)}</p></main>"
 
     (template,) = deduce_templates(frame(PAGE, [page(number) for number in range(40)])).collect()
-    assert [own.labels for own in template.classes] == [["", "div", "p"]]
+    assert [own.labels for own in template.classes] == [["", "main", "p"]]
 
 
 def test_a_host_that_repeats_one_article_keeps_it(frame, draw):
@@ -77,6 +102,7 @@ def test_a_page_without_a_template_goes_by_its_markup(frame, draw):
     ("page", "blocks"),
     [
         ("<p> a\n\t<b>b</b>c&nbsp;&#233;&lt;i&gt;<br>d</p>", ["a bc é<i> d"]),
+        ("a<br>b<br> <br/>c", ["a b", "c"]),
         ("<P><b>a<br><p>b<ul><li>c<li>d</ul>e</i></div>", ["a", "b", "c", "d", "e"]),
         ('<title>t</title><script>"</p><p>"</SCRIPT><style>p{}</style><!-- <p>x -->a', ["a"]),
         ('<p title="1 > 0">a < b<button>OK</button><span hidden>x</span><svg/> c', ["a < b c"]),
