@@ -84,10 +84,13 @@ class LinearScorer:
 
 
 def training_sample(texts: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """A repeatable sample of distinct rows, drawn at a rate that keeps it to ``max_rows`` and ``max_bytes`` of text."""
+    """A repeatable sample of at most ``max_rows`` distinct rows, drawn at a rate that gives ``max_bytes`` of text."""
     rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     share = min(1.0, max_rows / max(rows, 1), max_bytes / (size or 1))
-    return texts.where(F.pmod(F.xxhash64("text"), F.lit(_SAMPLE_RANGE)) < share * _SAMPLE_RANGE).distinct()
+    draw = F.pmod(F.xxhash64("text"), F.lit(_SAMPLE_RANGE))
+    drawn = texts.where(draw < share * _SAMPLE_RANGE).distinct().withColumn("draw", draw)
+    sample = drawn.orderBy("draw", *texts.columns).limit(max_rows).drop("draw")
+    return sample.repartition(texts.sparkSession.sparkContext.defaultParallelism)
 
 
 def fit_scorer(

@@ -20,14 +20,14 @@ _CACHED_SHINGLES = 2**16
 class Similarity:
     """When two texts count as similar, and how surely such pairs are found.
 
-    Signatures have ``bands * band_values`` values, and texts that agree in a whole band are candidates. With the
-    defaults, a pair exactly at the threshold has no such band three times in a million. Candidates are compared
-    ``step`` values at a time, until the probability that they reach the threshold falls below ``tolerance``.
+    Texts whose signatures agree in a whole band of ``band_values`` values are candidates. There are so many bands that
+    a pair exactly at the threshold has no such band with a probability of at most ``miss_chance``. Candidates are
+    compared ``step`` values at a time, until their chance of reaching the threshold falls below ``tolerance``.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
+    miss_chance: float = 4e-6
     band_values: int = 5
     step: int = 32
     tolerance: float = 1e-6
@@ -36,6 +36,11 @@ class Similarity:
         if not 0 < self.threshold <= 1:
             raise ValueError("The similarity threshold must be above 0 and at most 1")
 
+    @property
+    def bands(self) -> int:
+        band_misses = max(1 - self.threshold**self.band_values, self.miss_chance)
+        return math.ceil(math.log(self.miss_chance) / math.log(band_misses))
+
     @property
     def signature_values(self) -> int:
         return self.bands * self.band_values

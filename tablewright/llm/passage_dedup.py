@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import bounds_of, look_up, owners, ranges, run_heads, scramble
+from tablewright.llm.arrays import bounds_of, look_up, ranges, run_heads, scramble
 from tablewright.llm.batches import append_columns, lists, map_chunks, map_groups, numbers, packed, stacked, unpacked
 from tablewright.llm.corpus import DOCUMENT_KEY, attach, keyed, restore
 from tablewright.llm.sparse_suffixes import Minimisers, repeated_windows

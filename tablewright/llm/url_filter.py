@@ -18,7 +18,6 @@ from tablewright.scratch import Staged, stage
 # Hosts are dealt into folds, and a url is described by the labels of the other folds only. Else its own label would
 # leak into its features, and the trees would trust the statistics more than they deserve on hosts never seen.
 _FOLDS = 5
-_SAMPLE_RANGE = 2**40
 
 
 @dataclass(frozen=True)
@@ -52,16 +51,14 @@ class UrlModel:
 def train_url_model(labelled: DataFrame, max_rows: int = 100_000, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from rows of ``url`` and boolean ``blocked``; rows without a label are left out.
 
-    Suffix statistics are counted over all rows. The trees are fitted to a repeatable sample of distinct rows, drawn
-    at a rate that keeps it to ``max_rows``. Without labels, the model blocks nothing.
+    Suffix statistics are counted over all rows. The trees are fitted to a repeatable sample of at most ``max_rows``
+    distinct rows. Without labels, the model blocks nothing.
     """
     examples = labelled.select(F.col("url").cast("string"), F.col("blocked").cast("boolean")).dropna(subset="blocked")
-    stored = stage(examples, "labelled-urls")
-    statistics = stage(_suffix_statistics(_with_parts(stored.frame)), "url-suffixes")
-
-    drawn = F.pmod(F.xxhash64("url"), F.lit(_SAMPLE_RANGE)) < max_rows / max(stored.rows, 1) * _SAMPLE_RANGE
-    sample = _with_features(_with_parts(stored.frame.where(drawn).distinct()), statistics)
-    table = sample.select(F.xxhash64("url", "blocked").alias("turn"), "features", "blocked").toArrow().sort_by("turn")
+    statistics = stage(_suffix_statistics(_with_parts(examples)), "url-suffixes")
+    drawn = examples.distinct().withColumn("turn", F.xxhash64("url", "blocked")).orderBy("turn").limit(max_rows)
+    sample = _with_features(_with_parts(drawn.repartition("turn")), statistics)
+    table = sample.select("turn", "features", "blocked").toArrow().sort_by("turn")
     trees = fit_trees(_matrix(table["features"].combine_chunks()), table["blocked"].to_numpy().astype(float), boosting)
     return UrlModel(trees, statistics)
 

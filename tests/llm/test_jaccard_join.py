@@ -54,6 +54,7 @@ def test_a_pair_exactly_at_the_threshold_is_linked(frame, draw):
     words = random_words(draw, 104)
     docs = frame(DOCUMENT, [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))])
     assert rows(JaccardJoin(docs).pairs()) == [(1, 2, 0.8)]
+    assert len(rows(JaccardJoin(docs, Similarity(threshold=0.5, band_values=3)).pairs())) == 3
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0)
 

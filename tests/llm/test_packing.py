@@ -35,7 +35,7 @@ def checked_sequences(placed, capacity):
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_its_tokenizer(draw, name):
-    parts = [" ", " ", " ", "\n", "\t", "\xa0", "\u2003", "\x1c", "\x85", "a", "The", "é", "語", "😀", "'s", "'", "1", "!"]
+    parts = [*"   \n\t\xa0\N{EM SPACE}\x1c\x85a", "The", "é", "語", "😀", "'s", "'", "1", "!"]
     texts = ["".join(draw.choices([*parts, "<|endoftext|>"], k=draw.randint(0, 25))) for _ in range(3_000)]
     ids, bounds = Encoder(Path(tokenizer_file(name)).read_text("utf-8")).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
