@@ -29,7 +29,7 @@ def profile_columns(df: DataFrame, measured: DataFrame | None = None) -> DataFra
     cover the finite values of numeric columns; for text, the first two are lengths in UTF-8 bytes.
     """
     measured = df.agg(*range_measures(df)) if measured is None else measured
-    profile = score_columns(df).join(measured.select(F.inline("ranges")), "column_name")
+    profile = score_columns(df).join(measured.select(F.inline("ranges")), "column_name", "left")
     return profile.select(*profile.drop("quality_score").columns, "quality_score")
 
 

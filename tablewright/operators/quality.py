@@ -53,7 +53,7 @@ def quality_measures(df: DataFrame, as_of: dt.datetime) -> list[Column]:
 
 
 def quality_scores(
-    df: DataFrame, as_of: dt.datetime, by: Mapping[str, Column] | None = None, measured: DataFrame | None = None
+    df: DataFrame, as_of: dt.datetime, by: Mapping[str, Column] | None = None, measured: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """Score a table from 0 to 100 per dimension and overall; one row, with row_count.
 
@@ -64,16 +64,17 @@ def quality_scores(
     * freshness: how long before ``as_of`` the date columns end.
 
     With ``by``, each group is scored as a table of its own. Scores are rounded down in integer
-    arithmetic, so they do not depend on floating-point error. ``measured`` spares a scan if the
-    :func:`quality_measures` were already taken. Rows are compared by digest, so only that is shuffled.
+    arithmetic, so they do not depend on floating-point error. Rows are compared by digest, so only that is
+    shuffled. No scan is needed if frames with the :func:`quality_measures` and distinct_rows were already ``measured``.
     """
     groups = [value.alias(name) for name, value in (by or {}).items()]
     keys = list(by or {})
-    measured = df.groupBy(*groups).agg(*quality_measures(df, as_of)) if measured is None else measured
-    digests = df.select(*groups, F.unhex(digest(df, df.columns)).alias("_digest"))
-    distinct = digests.distinct().groupBy(*keys).agg(F.count("*").alias("distinct_rows"))
+    if not measured:
+        digests = df.select(*groups, F.unhex(digest(df, df.columns)).alias("_digest"))
+        distinct = digests.distinct().groupBy(*keys).agg(F.count("*").alias("distinct_rows"))
+        measured = df.groupBy(*groups).agg(*quality_measures(df, as_of)), distinct
 
-    scored = side_by_side(measured, distinct, keys=keys).withColumns(
+    scored = side_by_side(*measured, keys=keys).withColumns(
         {
             "completeness": whole_percent(F.col("filled_cells"), F.col("row_count") * len(df.columns)),
             "uniqueness": whole_percent(F.col("distinct_rows"), F.col("row_count")),

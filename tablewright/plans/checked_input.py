@@ -25,8 +25,6 @@ class CheckedInput:
     def report(self, name: str) -> None:
         """Store the number of records with each problem. The files are read again unless a job saw none in them."""
         suspect = F.lit(observed(self._seen) != {"problems": 0}) & F.isnotnull("_problem")
-        # Spark notices a bad value only in the fields that it has to read.
-        every_field = F.count(F.to_json(F.struct("*")))
-        counts = self._marked.where(suspect).groupBy("_problem").agg(every_field).toDF("problem", "records")
+        counts = self._marked.where(suspect).groupBy("_problem").count().toDF("problem", "records")
         for problem, records in self._output.save_report(counts, name).collect():
             logger.warning("%s has %d records with the problem: %s", self._path, records, problem)

@@ -8,7 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, Observation
 
-from tablewright.frames import small_frame
+from tablewright.frames import observed, small_frame
+from tablewright.functions.columns import digest
 from tablewright.models.commentary import describe_profile, narrate_quality
 from tablewright.models.judgements import explain_findings
 from tablewright.models.router import ModelRouter
@@ -17,6 +18,7 @@ from tablewright.operators.profiling import profile_columns, range_measures
 from tablewright.operators.quality import quality_measures, quality_scores
 from tablewright.operators.validation import Check, Validation
 from tablewright.plans.run import JobRun
+from tablewright.scratch import stage
 from tablewright.session import concurrently
 from tablewright.sinks.files import read_export
 from tablewright.sinks.output import OutputFolder
@@ -75,15 +77,14 @@ def screen_and_load(
     output, table, as_of = run.output, screening.table, as_of or dt.datetime.now(dt.UTC)
     # The flags and the list of findings share one set of statistics.
     scan_of = cache(scan_anomalies)
-    measured = None
+    # The reports' plain aggregates are taken while the table is written, and need no scan of their own.
+    seen, measures = Observation(), []
 
-    def export_and_measure(df: DataFrame) -> None:
-        """The reports' plain aggregates ride along with the export, and need no scan of their own."""
-        nonlocal measured
-        measures = [*Validation(df, screening.checks).measures(), *range_measures(df), *quality_measures(df, as_of)]
-        seen = Observation()
-        output.export(df.observe(seen, *measures), f"{table}.parquet")
-        measured = small_frame(output.spark, [list(seen.get.values())], df.agg(*measures).schema)
+    def flag_anomalies(df: DataFrame) -> DataFrame:
+        rows = scan_of(df).flagged(screening.labels)
+        measures.extend(Validation(rows, screening.checks).measures())
+        measures.extend(range_measures(rows) + quality_measures(rows, as_of))
+        return rows.observe(seen, *measures)
 
     def report_validation(df: DataFrame) -> None:
         output.save_report(Validation(df, screening.checks).report(measured), f"{table}_validation")
@@ -93,29 +94,34 @@ def screen_and_load(
         stored = output.save_report(explain_findings(findings, models) if models else findings, f"{table}_anomalies")
         output.export(stored, f"{table}_anomalies.csv")
 
-    def report_profile(df: DataFrame) -> None:
-        profile = profile_columns(df, measured)
+    def report_profile_and_quality(df: DataFrame) -> None:
+        # Profiled as one more column, a digest of each row gives the number of distinct rows in the same scan.
+        columns = stage(profile_columns(df.withColumn("_row", digest(df, df.columns)), measured), "profile").frame
+        distinct = columns.where("column_name = '_row'").selectExpr("unique_count AS distinct_rows")
+        profile = columns.where("column_name != '_row'")
+        scores = quality_scores(df, as_of, measured=[measured, distinct])
         if models:
             described = describe_profile(profile, table, models)
             output.save_report(described.dataset, f"{table}_description")
-            profile = described.columns
-        output.save_report(profile, f"{table}_profile")
-
-    def report_quality(df: DataFrame) -> None:
-        scores = quality_scores(df, as_of, measured=measured)
-        output.save_report(narrate_quality(scores, table, models) if models else scores, f"{table}_quality")
+            profile, scores = described.columns, narrate_quality(scores, table, models)
+        concurrently(
+            output.spark,
+            lambda: output.save_report(profile, f"{table}_profile"),
+            lambda: output.save_report(scores, f"{table}_quality"),
+        )
 
     marked = run.step("validate", "transform", lambda df: Validation(df, screening.checks).marked(), cleaned)
-    flagged = run.step("flag_anomalies", "transform", lambda df: scan_of(df).flagged(screening.labels), marked)
-    loaded = run.load_table("load", flagged, table)
-    run.step("export", "load", export_and_measure, loaded)
+    loaded = run.load_table("load", run.step("flag_anomalies", "transform", flag_anomalies, marked), table)
+    measured = loaded.agg(*measures)
+    if figures := observed(seen):
+        measured = small_frame(output.spark, [list(figures.values())], measured.schema)
     run.side_steps(
         "load",
         loaded,
+        export=lambda df: output.export(df, f"{table}.parquet"),
         report_validation=report_validation,
         report_anomalies=report_anomalies,
-        report_profile=report_profile,
-        report_quality=report_quality,
+        report_profile_and_quality=report_profile_and_quality,
     )
     if models:
         output.save_report(run.model_calls(), f"{table}_model_calls")

@@ -89,6 +89,8 @@ def _delimited_texts(spark: SparkSession, path: str, separator: str, encoding: s
     options = {**CSV_READ_OPTIONS, "sep": separator, "enforceSchema": "false", "columnNameOfCorruptRecord": _PROBLEM}
     header = spark.read.options(**options).csv(path, encoding=encoding).schema
     layout = StructType([*header, StructField(_PROBLEM, StringType())])
+    if not header.names:
+        return small_frame(spark, [], layout)
     if _has_large_file(spark, path) and "\n".encode(encoding) == b"\n":
         cells = F.from_csv("record", layout.toDDL(), {**options, "header": "false"})
         found = F.lower(F.concat_ws(separator, *[F.col("cells")[name] for name in header.names]))
@@ -98,7 +100,9 @@ def _delimited_texts(spark: SparkSession, path: str, separator: str, encoding: s
         rows = parsed.where(F.when(F.col("is_header"), F.isnotnull(conforms)).otherwise(True)).select("cells.*")
     else:
         rows = spark.read.options(**options).csv(path, layout, encoding=encoding)
-    return rows.withColumn(_PROBLEM, F.when(F.isnotnull(_PROBLEM), "ragged"))
+    # Spark refuses a scan of the corrupt-record column alone, so a real column is read along with it.
+    raw_record = F.concat(_PROBLEM, F.coalesce(column(header.names[0]), F.lit("")))
+    return rows.withColumn(_PROBLEM, F.when(F.isnotnull(raw_record), "ragged"))
 
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:

@@ -145,7 +145,7 @@ def test_without_images_nothing_is_written(spark, tmp_path):
 
 
 def test_every_resubmission_is_found_even_when_half_the_invoices_repeat(frame):
-    layout = f"id int, {INVOICE[:5].toDDL()}"
+    layout = ", ".join(["id int", *(f"{name} string" for name in INVOICE.names[:5])])
     originals = [(number, "Acme", "Old Row", f"N{number}", "2025-01-01", None) for number in range(20)]
     again = [(100 + number, "Acme ", "New Quay", f"N{number}", "2025-01-01", None) for number in range(10)]
     blank = [(200 + number, "", "Old Row", None, "2025-01-01", None) for number in range(2)]

@@ -114,6 +114,9 @@ def test_records_that_lose_something_are_marked(spark, tmp_path):
         [(None, None, "malformed")],
         [(None, None, "malformed"), (None, "a", "mistyped")],
     ]
+    (tmp_path / "empty.csv").touch()
+    for name, ragged in [("a.csv", 1), ("empty.csv", 0)]:
+        assert read_file(spark, tmp_path / name, "s string", problem_column="p").where("p = 'ragged'").count() == ragged
     with pytest.raises(Exception, match="malformed JSON"):
         read_file(spark, tmp_path / "b.json", "n int").collect()
 
