@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import bounds_of, owners, portions, ranges, run_heads, runs, scramble
 from tablewright.llm.batches import Kernel, map_chunks, map_groups, numbers, packed, unpacked
-from tablewright.llm.corpus import attach, keyed, restore
+from tablewright.llm.corpus import DOCUMENT_KEY, keyed, restore
 from tablewright.llm.minhash import SIGNATURE_TYPE, Similarity, shingles, signatures
+from tablewright.operators.joins import lookup
 from tablewright.operators.rings import connected_components
 from tablewright.scratch import stage
 
@@ -46,7 +47,7 @@ class JaccardJoin:
         self,
         docs: DataFrame,
         similarity: Similarity = Similarity(),
-        block_texts: int = 512,
+        block_texts: int = 256,
         block_shingles: int = 500_000,
     ):
         self._docs, self._similarity = docs, similarity
@@ -60,7 +61,7 @@ class JaccardJoin:
         tiles = _tiles(stage(originals.drop("digest"), "originals").frame, similarity, block_texts, block_shingles)
         seat_schema = "tile bigint, seat int, doc_id bigint, variant int, copies bigint, partners binary"
         seats = map_groups(tiles, "tile", partial(_prune, similarity), seat_schema, ["side", "doc_id"])
-        self._seats = stage(seats, "seats").frame
+        self._seats = stage(seats, "seats")
 
     def membership(self) -> DataFrame:
         """Each doc_id with ``copy_of``, the least id that has exactly its text."""
@@ -82,7 +83,7 @@ class JaccardJoin:
         return restore(kept.unionByName(docs.where(F.isnull("doc_id"))), self._docs)
 
     def _verified(self, kernel: Kernel, schema: str) -> DataFrame:
-        return map_groups(attach(self._texts, self._seats, "inner"), "tile", kernel, schema, ["seat"])
+        return map_groups(lookup(self._texts, self._seats, DOCUMENT_KEY, "inner"), "tile", kernel, schema, ["seat"])
 
     def _classes(self) -> DataFrame:
         summaries = self._verified(partial(_forest_rows, self._similarity), "copy_of bigint, root bigint, links bigint")
