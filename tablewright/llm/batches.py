@@ -21,7 +21,9 @@ Kernel = Callable[[pa.RecordBatch], Sequence]
 CHUNK_BYTES = 2 * 2**20
 
 
-def map_batches(df: DataFrame, kernel: Kernel, schema: str, rebatch: Callable[[Iterable], Iterator] = iter) -> DataFrame:
+def map_batches(
+    df: DataFrame, kernel: Kernel, schema: str, rebatch: Callable[[Iterable], Iterator] = iter
+) -> DataFrame:
     """Replace each batch of rows with the kernel's rows."""
     layout = to_arrow_schema(as_schema(schema))
     return df.mapInArrow(lambda batches: (_typed(kernel(batch), layout) for batch in rebatch(batches)), schema)
@@ -45,12 +47,16 @@ def append_columns(df: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return df.mapInArrow(extend, StructType([*df.schema, *added]))
 
 
-def map_groups(df: DataFrame, key: str, kernel: Kernel, schema: str, order: Sequence[str] = ()) -> DataFrame:
+def map_groups(
+    df: DataFrame, key: str, kernel: Kernel, schema: str, order: Sequence[str] = (), groups: int | None = None
+) -> DataFrame:
     """Give a kernel batches of whole groups, sorted by the integer ``key`` and then by ``order``.
 
     Unlike ``applyInArrow``, one call sees many small groups. The caller must bound the size of a group.
+    If the keys number so many large ``groups`` from 0, each gets a task of its own.
     """
-    grouped = df.repartition(key).sortWithinPartitions(key, *order)
+    dealt = df.repartitionById(groups, df[key].cast("int")) if groups else df.repartition(key)
+    grouped = dealt.sortWithinPartitions(key, *order)
     return map_batches(grouped, kernel, schema, partial(_whole_groups, key=key))
 
 

@@ -60,7 +60,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 2, bits_per_entry: int = 10, shard_bytes: int = 12 * 2**20
+    docs: DataFrame, order: int = 2, bits_per_entry: int = 10, shard_bytes: int = 8 * 2**20
 ) -> LanguageModel:
     """Count the n-grams of up to ``order`` tokens in every whole ``text``.
 
@@ -76,7 +76,7 @@ def train_language_model(
 
     partial_counts = map_chunks(texts, partial(_count, order, shard_count), "shard bigint, keys binary, counts binary")
     schema = "shard bigint, filter binary, words binary, word_counts binary, tokens bigint, distinct_tokens bigint"
-    built = map_groups(partial_counts, "shard", partial(_build_shards, bits_per_entry), schema)
+    built = map_groups(partial_counts, "shard", partial(_build_shards, bits_per_entry), schema, groups=shard_count)
     shards = stage(built, "language-model", tokens=F.sum("tokens"), distinct=F.sum("distinct_tokens"))
     totals = shards.metrics["tokens"] or 0, shards.metrics["distinct"] or 0
     return LanguageModel(shards.frame.select("shard", *_SHARD_CONTENT), shard_count, shards.size_bytes, order, *totals)
