@@ -2,10 +2,12 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,8 +18,8 @@ from tablewright.llm.batches import map_chunks, packed, unpacked
 TOKEN_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of this many words, of at most this many bytes each.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 64
-_TEXTS_PER_CALL = 2_000
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 400_000, 64
+_RUN_WORDS, _TEXTS_PER_CALL = 100, 50
 
 # In UTF-8, every white-space character begins with a control byte, a space, or one of these four bytes.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -56,15 +58,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, piece_tokens: int = 2048,
         token_ids = packed(np.insert(ids, bounds[1:], end_id), bounds_of(lengths))
         return [chunk["doc_id"].take(rows), pieces, stops - lengths, lengths, token_ids]
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     return map_chunks(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, token_ids binary")
 
 
 class Encoder:
     """Gives the ids that a tokenizer gives, without added special tokens, truncation or padding.
 
-    A plain byte-level tokenizer never merges across the space before a word. For such a one, texts are cut at those
-    spaces and each distinct word is encoded only once, which is several times faster.
+    A plain byte-level tokenizer never merges across the space before a word or across the end of its letters. For
+    such a one, texts are cut at those places and each distinct word is encoded once, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -72,6 +74,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(json.loads(definition))
+        self._added = {key: token.content for key, token in self._tokenizer.get_added_tokens_decoder().items()}
+        # A byte-level token is spelled with one character for each of its bytes.
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
+        self._token_bytes[list(self._added)] = [len(content.encode()) for content in self._added.values()]
         self._known: dict[bytes, bytes] = {}
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -79,27 +86,42 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text among them."""
         if not self._by_word:
-            return unpacked(pa.array(self._encoded(texts.to_pylist()), pa.large_binary()), TOKEN_TYPE)
+            return unpacked(pa.array(self._one_by_one(texts.to_pylist()), pa.large_binary()), TOKEN_TYPE)
         data, text_bounds = unpacked(texts, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
+        letters = (data | 0x20) - np.uint8(ord("a")) < 26
+        is_cut[1:-1] = letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = is_cut[text_bounds] = True
+        is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
+        for token in self._added.values():
+            for row in np.flatnonzero(pc.match_substring_regex(texts, re.escape(token))):
+                is_cut[text_bounds[row] : text_bounds[row + 1]] = False
+        is_cut[text_bounds] = True
+
         cuts = np.flatnonzero(is_cut)
         words = packed(data, cuts).dictionary_encode()
         vocabulary = self._remembered(words.dictionary.to_numpy(zero_copy_only=False))
         ids, word_bounds = unpacked(pa.array(vocabulary, pa.large_binary()).take(words.indices), TOKEN_TYPE)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _remembered(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encoded([word.decode(errors="replace") for word in words[new]])):
-            encoded[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_BYTES:
-                self._known[words[place]] = ids
+    def _remembered(self, words: np.ndarray) -> np.ndarray:
+        encoded = np.fromiter(map(self._known.get, words), object, len(words))
+        new = np.flatnonzero(~encoded.astype(bool))
+        spaced = np.fromiter(map(_has_own_space, words[new]), bool)
+        encoded[new[spaced]] = self._in_runs(words[new[spaced]])
+        encoded[new[~spaced]] = np.array(self._one_by_one([word.decode() for word in words[new[~spaced]]]), object)
+        room = new[: _REMEMBERED_WORDS - len(self._known)]
+        self._known.update(pair for pair in zip(words[room], encoded[room]) if len(pair[0]) <= _REMEMBERED_BYTES)
         return encoded
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
+    def _in_runs(self, words: np.ndarray) -> np.ndarray:
+        """Words that bring their own space stay apart when joined, which spares the tokenizer a call for each."""
+        runs = [b"".join(words[start : start + _RUN_WORDS]).decode() for start in range(0, len(words), _RUN_WORDS)]
+        ids = np.frombuffer(b"".join(self._one_by_one(runs)), TOKEN_TYPE)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
+        return packed(ids, bounds).to_numpy(zero_copy_only=False)
+
+    def _one_by_one(self, texts: list[str]) -> list[bytes]:
         calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
         return [
             np.array(encoding.ids, TOKEN_TYPE).tobytes()
@@ -108,10 +130,12 @@ class Encoder:
         ]
 
 
+def _has_own_space(word: bytes) -> bool:
+    return len(word) > 1 and word.startswith(b" ") and not _MAY_BEGIN_SPACE[word[1]]
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     plain_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition.get("normalizer") or splitter.get("add_prefix_space")
-    added = definition.get("added_tokens", [])
-    spans_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    return plain_bytes and not alters_text and not spans_spaces
+    return plain_bytes and not alters_text
