@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import runs
 from tablewright.llm.batches import map_groups, numbers
 from tablewright.llm.corpus import isolate, restore
 from tablewright.scratch import stage
@@ -27,7 +26,7 @@ class Capacity:
     """What one sequence may hold. ``attention`` defaults to the cost of one piece that fills the sequence."""
 
     tokens: int = 2048
-    documents: int = 128
+    documents: int = 512
     attention: int | None = None
 
     def __post_init__(self) -> None:
@@ -71,12 +70,12 @@ def pack_pieces(
 
     def pack(batch: pa.RecordBatch) -> list:
         (pool,), lengths = numbers(batch, "pool"), batch["length"].fill_null(0).to_numpy()
-        placed = [best_fit(lengths[part], capacity, selection, weights) for part in runs(pool)]
-        bins, offsets = map(np.concatenate, zip(*placed))
+        bins, offsets = best_fit(lengths, capacity, selection, weights)
         return [*batch.columns, bins * pools + pool, offsets]
 
     schema = f"{pooled.schema.toDDL()}, sequence_id bigint, offset bigint"
-    return restore(map_groups(pooled, "pool", pack, schema, ["doc_id", "piece"]), pieces, "sequence_id", "offset")
+    placed = map_groups(pooled, "pool", pack, schema, ["doc_id", "piece"], groups=pools)
+    return restore(placed, pieces, "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
