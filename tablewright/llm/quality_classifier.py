@@ -15,6 +15,7 @@ from tablewright.llm.linear_scorer import (
     vocabulary_features,
 )
 from tablewright.llm.text_signals import WORD, measure_texts, standard_votes
+from tablewright.scratch import stage
 
 MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_BYTES = 32 * 2**20
@@ -44,14 +45,18 @@ def train_quality_scorer(
 
 
 def train_toxicity_scorer(
-    labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_bytes: int = MAX_TRAINING_BYTES
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_bytes: int = MAX_TRAINING_BYTES
 ) -> LinearScorer:
-    """Train the same kind of scorer on a bounded sample of ``text`` with a given ``toxic`` label, 0 or 1.
+    """Train the same kind of scorer on a bounded sample of the documents that ``labels`` calls ``toxic``, 0 or 1.
 
     Abuse is often well written, so no heuristic of style can stand in for these labels. Null labels are left out.
+    At most ``max_rows`` labels are drawn and broadcast, so the corpus is scanned but never shuffled.
     """
-    examples = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("double").alias("target"))
-    sample = training_sample(_with_words(examples.dropna()), max_rows, max_bytes)
+    given = labels.select("doc_id", F.col("toxic").cast("double").alias("target")).dropna()
+    drawn = given.orderBy(F.xxhash64("doc_id"), "target").limit(max_rows)
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    examples = stage(_with_words(texts.join(F.broadcast(drawn), "doc_id")).drop("doc_id"), "labelled-texts").frame
+    sample = training_sample(examples, max_rows, max_bytes)
     return fit_scorer(sample, vocabulary_features, min_evidence=_TELLTALE_EVIDENCE, step_size=2.0)
 
 

@@ -31,8 +31,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned from heuristics alone, and its toxicity, learned from the labels."""
     docs = _documents(spark, data_dir)
-    labelled = docs.join(open_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    return classify_quality(docs, train_quality_scorer(docs), train_toxicity_scorer(labelled)).drop("text")
+    toxicity = train_toxicity_scorer(docs, open_table(spark, data_dir, "labels"))
+    return classify_quality(docs, train_quality_scorer(docs), toxicity).drop("text")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def test_the_scorers_judge_texts_that_they_never_saw(frame, draw):
 
     docs = frame("text string", [prose(draw) for _ in range(300)] + [junk(draw) for _ in range(100)])
     labelled = [(prose(draw), 0) for _ in range(150)] + [(insulting(), 1) for _ in range(40)] + [("x", None), (None, 1)]
-    scorers = train_quality_scorer(docs, max_rows=300), train_toxicity_scorer(frame("text string, toxic int", labelled))
+    labelled = frame(f"{DOCUMENT}, toxic int", [(doc_id, *row) for doc_id, row in enumerate(labelled)])
+    scorers = train_quality_scorer(docs, max_rows=300), train_toxicity_scorer(labelled, labelled)
     unseen = [row for _ in range(30) for row in [(prose(draw), True), (junk(draw), False), (insulting(), False)]]
     judged = classify_quality(frame("text string, clean boolean", [*unseen, (None, False), (" ", False)]), *scorers)
     assert rows(judged.where("kept != clean")) == []
