@@ -34,13 +34,13 @@ def map_chunks(df: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return map_batches(df, kernel, schema, _chunks)
 
 
-def append_columns(df: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+def append_columns(df: DataFrame, kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Add the columns that a kernel computes, one value per row, chunk by chunk."""
     added = as_schema(schema)
     layout = to_arrow_schema(added)
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for chunk in _chunks(batches, chunk_bytes):
             columns = [*chunk.columns, *_typed(kernel(chunk), layout).columns]
             yield pa.record_batch(columns, schema=pa.schema([*chunk.schema, *layout]))
 
@@ -100,9 +100,9 @@ def _typed(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=layout)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), CHUNK_BYTES):
+        for part in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), chunk_bytes):
             yield batch[part]
 
 

@@ -27,19 +27,27 @@ def build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> n
     return words
 
 
-def estimate_counts(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The typical count of the level that each key reaches in a filter; 0 for an absent key."""
+def estimate_counts(
+    words: np.ndarray, keys: np.ndarray, bounds: np.ndarray | None = None, filters: np.ndarray | int = 0
+) -> np.ndarray:
+    """The typical count of the level that each key reaches in a filter; 0 for an absent key.
+
+    The words may be those of several filters, with these ``bounds``. ``filters`` then says which one each key is in.
+    """
+    bounds = np.array([0, len(words)]) if bounds is None else bounds
+    filters = np.broadcast_to(filters, len(keys))
+    firsts, sizes = bounds[filters], np.diff(bounds).view(np.uint64)[filters]
     levels, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
     for level in range(1, _MAX_LEVEL + 1):
-        places, masks = _probe(keys[present], level, len(words))
-        present = present[words[places] & masks == masks]
+        places, masks = _probe(keys[present], level, sizes[present])
+        present = present[words[firsts[present] + places] & masks == masks]
         if not len(present):
             break
         levels[present] = level
     return _TYPICAL_COUNTS[levels]
 
 
-def _probe(keys: np.ndarray, level: int, word_count: int) -> tuple[np.ndarray, np.ndarray]:
+def _probe(keys: np.ndarray, level: int, word_count: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     hashes = scramble(keys + _LEVEL_SALTS[level])
     masks = np.zeros(len(keys), np.uint64)
     for number in range(_BITS_PER_PROBE):

@@ -9,14 +9,15 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import GOLDEN, look_up, owners, ranges, run_heads, runs, tally
-from tablewright.llm.batches import append_columns, map_chunks, map_groups, packed, unpacked
+from tablewright.llm.arrays import GOLDEN, bounds_of, look_up, owners, ranges, run_heads, runs, tally
+from tablewright.llm.batches import CHUNK_BYTES, append_columns, map_chunks, map_groups, packed, unpacked
 from tablewright.llm.bloom_counts import build_filter, estimate_counts
 from tablewright.llm.corpus import DOCUMENT_KEY, attach, isolate, keyed, restore
 from tablewright.llm.words import Words, phrase_hashes
@@ -25,7 +26,8 @@ from tablewright.scratch import stage
 
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 _SCORE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _SCORES.items())
-_SHARD_CONTENT = ("filter", "words", "word_counts")
+_SHARD_COLUMNS = ("shard", "filter", "words", "word_counts")
+_SHARDS_PER_BROADCAST = 6
 
 # The token that ends a text, and that stands before its first word as context.
 _END = GOLDEN
@@ -79,7 +81,7 @@ def train_language_model(
     built = map_groups(partial_counts, "shard", partial(_build_shards, bits_per_entry), schema, groups=shard_count)
     shards = stage(built, "language-model", tokens=F.sum("tokens"), distinct=F.sum("distinct_tokens"))
     totals = shards.metrics["tokens"] or 0, shards.metrics["distinct"] or 0
-    return LanguageModel(shards.frame.select("shard", *_SHARD_CONTENT), shard_count, shards.size_bytes, order, *totals)
+    return LanguageModel(shards.frame.select(*_SHARD_COLUMNS), shard_count, shards.size_bytes, order, *totals)
 
 
 def score_documents(
@@ -96,8 +98,9 @@ def score_documents(
     """
     score = partial(_score, model.order, model.tokens, model.distinct_tokens, smoothing)
     if model.size_bytes <= max_broadcast_bytes:
-        reader = _broadcast_reader(model)
-        scored = append_columns(isolate(docs, text="string"), lambda chunk: score(chunk, reader), _SCORE_SCHEMA)
+        with_filter = partial(score, read=_broadcast_reader(model))
+        # Small chunks leave a worker's memory to the filter.
+        scored = append_columns(isolate(docs, text="string"), with_filter, _SCORE_SCHEMA, CHUNK_BYTES // 4)
     else:
         answered = attach(keyed(docs), _answers(keyed(docs), model))
         scored = append_columns(answered, lambda chunk: score(chunk, _answer_reader(chunk)), _SCORE_SCHEMA)
@@ -142,28 +145,34 @@ def _build_shards(bits_per_entry: int, partial_counts: pa.RecordBatch) -> list:
     return list(zip(*built))
 
 
-def _read_shard(content: Sequence[bytes] | None, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if content is None:
-        return np.zeros(len(keys)), np.zeros(len(keys), np.int64)
-    bits, words, word_counts = map(np.frombuffer, content, (np.uint64, np.uint64, np.int64))
-    exact, single = np.zeros(len(keys), np.int64), keys & 1 == 1
-    exact[single] = look_up(words, word_counts, keys[single])
-    return estimate_counts(bits, keys), exact
+def _bundle(shards: Iterable[Sequence]) -> tuple[np.ndarray, ...]:
+    """Join some shards' rows so that they are probed together. The few distinct token counts are stored as codes."""
+    numbers, *content = zip(*sorted(shards))
+    bits, words, counts = (np.frombuffer(b"".join(parts), np.uint64) for parts in content)
+    counts, codes = np.unique(np.append(counts.view(np.int64), 0), return_inverse=True)
+    filter_bounds = bounds_of([len(own) // bits.itemsize for own in content[0]])
+    return np.array(numbers), filter_bounds, bits, words, codes[:-1].astype(np.min_scalar_type(len(counts))), counts
 
 
-def _broadcast_reader(model: LanguageModel) -> CountReader:
-    """Shards are fetched and broadcast one after the other, so the whole filter is only ever held by the workers."""
-    context, shard_count = model.shards.sparkSession.sparkContext, model.shard_count
-    shared = {shard: context.broadcast(content) for shard, *content in model.shards.toLocalIterator()}
+def _read(bundles: Iterable[tuple], shard_count: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shards, estimates, exact = _shard_of(keys, shard_count), np.zeros(len(keys)), np.zeros(len(keys), np.int64)
+    for numbers, filter_bounds, bits, words, codes, counts in bundles:
+        starts = np.searchsorted(shards, numbers)
+        sizes = np.searchsorted(shards, numbers, "right") - starts
+        own = ranges(starts, sizes)
+        single = own[keys[own] & 1 == 1]
+        estimates[own] = estimate_counts(bits, keys[own], filter_bounds, owners(sizes))
+        exact[single] = counts[look_up(words, codes, keys[single])]
+    return estimates, exact
 
-    def read(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shards, found = _shard_of(keys, shard_count), []
-        for part in runs(shards):
-            held = shared.get(shards[part.start])
-            found.append(_read_shard(held and held.value, keys[part]))
-        return tuple(map(np.concatenate, zip(*found)))
 
-    return read
+def _broadcast_reader(model: LanguageModel) -> CountReader:
+    """Shards are fetched and broadcast a few at a time, so the whole filter is only ever held by the workers."""
+    context, shard_count = model.shards.sparkSession.sparkContext, model.shard_count
+    rows, shared = model.shards.toLocalIterator(), []
+    while some := list(islice(rows, _SHARDS_PER_BROADCAST)):
+        shared.append(context.broadcast(_bundle(some)))
+    return lambda keys: _read((bundle.value for bundle in shared), shard_count, keys)
 
 
 def _answers(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -176,13 +185,13 @@ def _answers(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return [*(chunk[name].take(rows) for name in DOCUMENT_KEY), _shard_of(keys, shard_count), keys.view(np.int64)]
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {}
+        held = []
         for batch in batches:
             for rows in (batch[part] for part in runs(batch["shard"].to_numpy())):
-                shard, keys = rows["shard"][0].as_py(), rows["key"].drop_null()
                 if rows["filter"][0].is_valid:
-                    held = {shard: [rows[name][0].as_py() for name in _SHARD_CONTENT]}
-                counts = _read_shard(held.get(shard), keys.to_numpy().view(np.uint64))
+                    held = [_bundle([[rows[name][0].as_py() for name in _SHARD_COLUMNS]])]
+                keys = rows["key"].drop_null()
+                counts = _read(held, shard_count, keys.to_numpy().view(np.uint64))
                 yield pa.record_batch([keys, *counts], names=["key", "estimate", "exact"])
 
     asked = map_chunks(docs.select(*DOCUMENT_KEY, "text"), ask, "doc_id bigint, variant int, shard bigint, key bigint")
