@@ -3,10 +3,9 @@
 The method is BayesLSH-Lite (Satuluri and Parthasarathy, 2012):
 
 1. Exact copies are folded into one representative.
-2. Representatives that agree in a band of their MinHash signatures share a bucket. A large bucket is cut into blocks,
-   and each pair of blocks is a *tile*, the unit of work. A pair belongs to the first band in which it agrees.
-3. In a tile, signatures are compared a few values at a time, and pairs that are unlikely to be similar drop out.
-4. Only texts that still have a partner are sent to the tile, where their shingle sets are compared exactly.
+2. Bands of MinHash signatures propose pairs of representatives, and a Bayesian test on further values prunes them.
+   This happens in tiles of bounded size; see :mod:`tablewright.llm.candidates`.
+3. Only texts that still have a partner are sent to their tile, where their shingle sets are compared exactly.
 
 Pairs never leave a tile as rows unless they are asked for: a tile reports link counts and a spanning forest.
 """
@@ -19,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import bounds_of, owners, portions, ranges, run_heads, runs, scramble
+from tablewright.llm.arrays import owners, portions, run_heads, runs
 from tablewright.llm.batches import Kernel, map_chunks, map_groups, numbers, packed, unpacked
+from tablewright.llm.candidates import BlockSize, candidate_seats
 from tablewright.llm.corpus import DOCUMENT_KEY, keyed, restore
-from tablewright.llm.minhash import SIGNATURE_TYPE, Similarity, shingles, signatures
+from tablewright.llm.minhash import Similarity, shingles, signatures
 from tablewright.operators.joins import lookup
 from tablewright.operators.rings import connected_components
 from tablewright.scratch import stage
 
-_PAIRS_AT_ONCE = 2**18
 _BITSET_WORDS_AT_ONCE = 2**20
 
 
@@ -38,29 +37,17 @@ class JaccardJoin:
     A text with fewer words than a shingle is one shingle. Null, empty and blank texts have none and link to nothing.
     Rows without an id take no part. Rows that share an id are one document, for which one of their texts, always
     the same, stands. Other columns are ignored, and an empty corpus gives empty results.
-
-    A block holds about ``block_texts`` texts or ``block_shingles`` shingles, which bounds a task's memory and has no
-    effect on results.
     """
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        similarity: Similarity = Similarity(),
-        block_texts: int = 256,
-        block_shingles: int = 500_000,
-    ):
+    def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), block_size: BlockSize = BlockSize()):
         self._docs, self._similarity = docs, similarity
         self._texts = keyed(docs).select("doc_id", "variant", "text").where(F.isnotnull("doc_id"))
         self._sketches = stage(_sketches(self._texts, similarity), "sketches").frame
-        copies = self._sketches.groupBy("digest").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"))
-        self._copies = stage(copies, "copies").frame
-        originals = self._sketches.where("shingles > 0").join(
-            self._copies.select(F.col("copy_of").alias("doc_id"), "copies"), "doc_id"
-        )
-        tiles = _tiles(stage(originals.drop("digest"), "originals").frame, similarity, block_texts, block_shingles)
-        seat_schema = "tile bigint, seat int, doc_id bigint, variant int, copies bigint, partners binary"
-        seats = map_groups(tiles, "tile", partial(_prune, similarity), seat_schema, ["side", "doc_id"])
+        first = F.min(F.struct("doc_id", "variant", "shingles", "signature")).alias("first")
+        folded = self._sketches.groupBy("digest").agg(first, F.count("*").alias("copies"))
+        originals = stage(folded.select("digest", "first.*", "copies"), "originals").frame
+        self._copies = originals.select("digest", F.col("doc_id").alias("copy_of"), "copies")
+        seats = candidate_seats(originals.where("shingles > 0").drop("digest"), similarity, block_size)
         self._seats = stage(seats, "seats")
 
     def membership(self) -> DataFrame:
@@ -115,76 +102,6 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return chosen.withColumn("digest", F.when(F.col("shingles") > 0, F.col("digest")).otherwise(own_digest))
 
 
-def _tiles(originals: DataFrame, similarity: Similarity, block_texts: int, block_shingles: int) -> DataFrame:
-    """A row for each text in each tile. ``side`` is 0 where a block meets itself, else 1 or 2 for the two blocks."""
-    band, band_bytes = F.col("band"), similarity.band_values * SIGNATURE_TYPE.itemsize
-    bucket = F.xxhash64(band, F.substring("signature", band * band_bytes + 1, band_bytes))
-    banded = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
-    members = banded.select(bucket.alias("bucket"), "band", "doc_id", "shingles")
-
-    loads = members.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("shingles").alias("shingles"))
-    blocks = F.ceil(F.greatest(F.col("texts") / block_texts, F.col("shingles") / block_shingles))
-    shared = loads.where("texts > 1").select("bucket", F.least(blocks, F.col("texts")).alias("blocks"))
-    # Stored, the counts no longer share the join's partitioning, which leaves Spark free to split a busy bucket.
-    sharing = members.drop("shingles").join(stage(shared, "buckets").frame, "bucket")
-
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("other")
-    met = sharing.join(originals, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
-    return met.select(tile.alias("tile"), side.alias("side"), "band", "doc_id", "variant", "copies", "signature")
-
-
-def _prune(similarity: Similarity, tiles: pa.RecordBatch) -> list:
-    """The texts that keep a candidate partner, each with its seat in the tile and a bitmap of later partners' seats."""
-    tile, side, band = numbers(tiles, "tile", "side", "band")
-    values = unpacked(tiles["signature"], SIGNATURE_TYPE)[0].reshape(len(tiles), -1)
-    band_keys = np.zeros((similarity.bands, len(tiles)), np.uint64)
-    for place in range(similarity.band_values):
-        band_keys = scramble(band_keys + values[:, place :: similarity.band_values].T)
-
-    rows = np.arange(len(tiles))
-    tile_starts, tile_stops = np.searchsorted(tile, tile), np.searchsorted(tile, tile, "right")
-    sides = 3 * tile_starts + side
-    first_partners = np.where(side == 0, rows + 1, np.searchsorted(sides, sides, "right"))
-    partner_counts = tile_stops - first_partners
-    seats = rows - tile_starts
-
-    bitmap_bounds = bounds_of((tile_stops - tile_starts + 7) // 8)
-    bitmaps, partnered = np.zeros(bitmap_bounds[-1], np.uint8), np.zeros(len(tiles), bool)
-    for part in portions(partner_counts, _PAIRS_AT_ONCE):
-        left, right = np.repeat(rows[part], partner_counts[part]), ranges(first_partners[part], partner_counts[part])
-        left, right = _promising(similarity, values, *_first_met_here(band_keys, band, left, right))
-        partnered[left] = partnered[right] = True
-        np.add.at(bitmaps, bitmap_bounds[left] + (seats[right] >> 3), (128 >> (seats[right] & 7)).astype(np.uint8))
-
-    columns = [tile, seats, *numbers(tiles, "doc_id", "variant", "copies")]
-    return [*(values[partnered] for values in columns), packed(bitmaps, bitmap_bounds).filter(partnered)]
-
-
-def _first_met_here(
-    band_keys: np.ndarray, band: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that agree in no band before their tile's."""
-    for earlier, keys in enumerate(band_keys[: band[left].max(initial=0)]):
-        met = (keys[left] == keys[right]) & (band[left] > earlier)
-        left, right = left[~met], right[~met]
-    return left, right
-
-
-def _promising(
-    similarity: Similarity, values: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose chance of reaching the threshold never falls below the tolerance."""
-    agreed = np.zeros(len(left), np.int64)
-    for start in range(0, similarity.signature_values, similarity.step):
-        step = values[:, start : start + similarity.step]
-        agreed += np.count_nonzero(step[left] == step[right], axis=1)
-        alive = agreed >= similarity.least_agreement(start + step.shape[1])
-        left, right, agreed = left[alive], right[alive], agreed[alive]
-    return left, right
-
-
 def _links(
     similarity: Similarity, tiles: pa.RecordBatch
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:

@@ -2,6 +2,9 @@ from itertools import combinations
 
 import pytest
 
+from tablewright.llm import candidates
+from tablewright.llm.batches import map_groups
+from tablewright.llm.candidates import BlockSize
 from tablewright.llm.jaccard_join import JaccardJoin
 from tablewright.llm.minhash import Similarity
 from tablewright.llm.queries import near_duplicate_classes
@@ -42,14 +45,27 @@ def docs(draw):
     return list(enumerate(texts, -5))
 
 
-@pytest.mark.parametrize("blocks", [{}, {"block_texts": 8}, {"block_shingles": 1_500}], ids=str)
-def test_links_and_classes_equal_comparing_every_pair(frame, docs, small_batches, blocks):
-    join = JaccardJoin(frame(DOCUMENT, docs), **blocks)
+@pytest.mark.parametrize("size", [BlockSize(), BlockSize(texts=3), BlockSize(8, shingles=700)], ids=str)
+def test_links_and_classes_equal_comparing_every_pair(frame, docs, small_batches, size):
+    join = JaccardJoin(frame(DOCUMENT, docs), block_size=size)
     assert_same_rows(join.classes(), all_classes(docs))
     originals = {copy_of for _, copy_of in rows(join.membership())}
     assert_same_rows(join.pairs(), all_links([doc for doc in docs if doc[0] in originals]))
 
 
+def test_a_crowd_of_near_copies_is_tiled_once_and_in_bounded_tiles(frame, draw, monkeypatch):
+    base, tile_sizes = random_words(draw, 300), []
+
+    def measured(tiles, *arguments):
+        tile_sizes.extend(size for _, size in rows(tiles.groupBy("tile").count()))
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(candidates, "map_groups", measured)
+    docs = frame(DOCUMENT, [(doc_id, " ".join(edited(draw, base, 1))) for doc_id in range(400)])
+    assert rows(JaccardJoin(docs, block_size=BlockSize(40)).classes()) == [(doc_id, 0, 399) for doc_id in range(400)]
+    assert max(tile_sizes) < 3 * 40 and sum(tile_sizes) < 2 * 400 * 10
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(frame, draw):
     words = random_words(draw, 104)
     docs = frame(DOCUMENT, [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))])
