@@ -126,12 +126,14 @@ def _json_records(
     spark: SparkSession, path: str, schema: StructType | None, whole_files: bool, strict: bool
 ) -> DataFrame:
     options = {"multiLine": whole_files, "columnNameOfCorruptRecord": _PROBLEM}
-    fields = schema or spark.read.json(path, **options).drop(_PROBLEM).schema
+    # Spark refuses a scan of the corrupt-record column alone, so files without any key are given a field to lack.
+    fields = schema or spark.read.json(path, **options).drop(_PROBLEM).schema or as_schema("_absent string")
     rows = spark.read.json(path, StructType([*fields, StructField(_PROBLEM, StringType())]), **options)
     has_value = any_of(F.isnotnull(column(name)) for name in fields.names)
     if strict:
-        return rows.where(F.isnull(F.assert_true(F.isnull(_PROBLEM) | has_value, f"{path} holds malformed JSON")))
-    return rows.withColumn(_PROBLEM, F.when(F.isnotnull(_PROBLEM), F.when(has_value, "mistyped").otherwise(MALFORMED)))
+        rows = rows.where(F.isnull(F.assert_true(F.isnull(_PROBLEM) | has_value, f"{path} holds malformed JSON")))
+    problem = F.when(F.isnotnull(_PROBLEM), F.when(has_value, "mistyped").otherwise(MALFORMED))
+    return rows.withColumn(_PROBLEM, problem).drop("_absent")
 
 
 def _format_of_contents(spark: SparkSession, folder: str) -> str:

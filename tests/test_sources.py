@@ -64,6 +64,7 @@ def test_a_schema_is_matched_to_headers_by_normalized_name(spark, tmp_path):
 
 def test_files_of_several_formats_are_concatenated_by_name(spark, tmp_path):
     contents = {"a.json": '[\n{"n": 1},\n{"n": 2}\n]', "b.ndjson": '{"n": 2.5, "s": "x"}\n', "c.csv": "s\nGröße\n"}
+    contents["empty.ndjson"] = ""
     for name, content in contents.items():
         (tmp_path / name).write_text(content, encoding="latin-1")
     combined = read_files(spark, [tmp_path / name for name in contents], encoding="ISO-8859-1")
