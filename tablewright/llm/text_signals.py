@@ -1,5 +1,7 @@
 """Counts that tell prose from junk, and the rules that vote on them. Everything here is a built-in expression."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,11 +94,15 @@ def standard_votes() -> dict[str, Column]:
 
 def _words_in_repeated_windows(words: Column, width: int) -> Column:
     """Hashes clear the many texts without a repeat. In the others, the windows themselves are sorted and compared."""
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
-    windows = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", F.slice(words, start, width)).alias("text"), start.alias("at"))
-    )
+
+    def window_at(start: Column) -> Column:
+        # Inside a lambda, ``slice`` copies the whole array on every call, so the words are fetched one by one.
+        text = F.concat_ws(" ", *[words[start + step] for step in range(width)])
+        return F.struct(text.alias("text"), start.alias("at"))
+
+    def widened(step: int, hashes: Column) -> Column:
+        ahead = F.slice(hashes, step + 1, F.size(hashes))
+        return F.zip_with(hashes, ahead, lambda own, later: own.bitwiseXOR(F.shiftleft(later, step)))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -108,6 +114,13 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
         gains = F.transform(ordered, lambda start, place: F.least(start - F.get(ordered, place - 1), F.lit(width)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    exact = evaluate_once(evaluate_once(F.sort_array(windows), repeated_starts), covered)
-    all_distinct = F.size(F.array_distinct(hashes)) == F.size(words) - width + 1
-    return F.when(F.size(words) <= width, 0).when(all_distinct, 0).otherwise(exact)
+    hashes, span = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while span < width:
+        step = min(span, width - span)
+        hashes, span = evaluate_once(hashes, partial(widened, step)), span + step
+    last_start = F.size(words) - width
+    # The words after the last start all have the hash null, which is one more distinct value.
+    all_distinct = F.size(F.array_distinct(hashes)) == last_start + 2
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window_at))
+    exact = evaluate_once(evaluate_once(windows, repeated_starts), covered)
+    return F.when(last_start <= 0, 0).when(all_distinct, 0).otherwise(exact)
