@@ -15,13 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablewright.frames import as_schema
+from tablewright.functions.columns import row_bytes
 from tablewright.llm.arrays import GOLDEN, bounds_of, look_up, owners, ranges, run_heads, runs, tally
 from tablewright.llm.batches import CHUNK_BYTES, append_columns, map_chunks, map_groups, packed, unpacked
 from tablewright.llm.bloom_counts import build_filter, estimate_counts
-from tablewright.llm.corpus import DOCUMENT_KEY, attach, isolate, keyed, restore
+from tablewright.llm.corpus import DOCUMENT_KEY, isolate, keyed, restore
 from tablewright.llm.words import Words, phrase_hashes
-from tablewright.operators.joins import lookup
 from tablewright.scratch import stage
 
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
@@ -102,8 +104,7 @@ def score_documents(
         # Small chunks leave a worker's memory to the filter.
         scored = append_columns(isolate(docs, text="string"), with_filter, _SCORE_SCHEMA, CHUNK_BYTES // 4)
     else:
-        answered = attach(keyed(docs), _answers(keyed(docs), model))
-        scored = append_columns(answered, lambda chunk: score(chunk, _answer_reader(chunk)), _SCORE_SCHEMA)
+        scored = _scored_remotely(keyed(docs), model, score)
     return restore(scored, docs, *_SCORES)
 
 
@@ -175,38 +176,40 @@ def _broadcast_reader(model: LanguageModel) -> CountReader:
     return lambda keys: _read((bundle.value for bundle in shared), shard_count, keys)
 
 
-def _answers(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document, the counts of its n-grams. Each distinct n-gram is probed once, in the task of its shard."""
+def _scored_remotely(docs: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
+    """Groups of documents send each shard one row with their distinct n-grams, and get one back with the counts."""
     order, shard_count = model.order, model.shard_count
 
-    def ask(chunk: pa.RecordBatch) -> list:
-        texts, ends, keys = _ngrams(chunk["text"], order)
-        rows, keys = texts[np.concatenate(ends)], np.concatenate(keys)
-        return [*(chunk[name].take(rows) for name in DOCUMENT_KEY), _shard_of(keys, shard_count), keys.view(np.int64)]
+    def ask(group: pa.Table) -> pa.Table:
+        shards, keys, _ = _count(order, shard_count, pa.concat_batches(group.to_batches()))
+        senders = pa.repeat(group["group"][0], len(shards))
+        return pa.table({"group": senders, "shard": shards, "keys": keys.cast("binary")})
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             for rows in (batch[part] for part in runs(batch["shard"].to_numpy())):
                 if rows["filter"][0].is_valid:
-                    held = [_bundle([[rows[name][0].as_py() for name in _SHARD_COLUMNS]])]
-                keys = rows["key"].drop_null()
-                counts = _read(held, shard_count, keys.to_numpy().view(np.uint64))
-                yield pa.record_batch([keys, *counts], names=["key", "estimate", "exact"])
-
-    asked = map_chunks(docs.select(*DOCUMENT_KEY, "text"), ask, "doc_id bigint, variant int, shard bigint, key bigint")
-    questions = stage(asked.distinct(), "ngrams").frame
-    # A shard's own row has no key, and so sorts before the keys that are put to it.
-    met = questions.select("shard", "key").distinct().unionByName(model.shards, allowMissingColumns=True)
-    in_turn = met.repartition("shard").sortWithinPartitions("shard", "key")
-    answers = lookup(questions, in_turn.mapInArrow(probe, "key bigint, estimate double, exact bigint"), ["key"])
-    return answers.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("key", "estimate", "exact")).alias("answers"))
-
-
-def _answer_reader(chunk: pa.RecordBatch) -> CountReader:
-    keys, *counts = (field.to_numpy() for field in chunk["answers"].flatten().flatten())
-    keys, first = np.unique(keys.view(np.uint64), return_index=True)
-    return lambda wanted: tuple(look_up(keys, values[first], wanted) for values in counts)
+                    held, rows = [_bundle([[rows[name][0].as_py() for name in _SHARD_COLUMNS]])], rows[1:]
+                keys, bounds = unpacked(rows["keys"], np.uint64)
+                counts = [packed(values, bounds).cast("binary") for values in _read(held, shard_count, keys)]
+                yield pa.record_batch([rows["group"], rows["shard"], *counts], ["group", "shard", "estimates", "exact"])
+
+    def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = pa.concat_batches(answers.sort_by("shard").to_batches())
+        counts = unpacked(answers["estimates"], np.float64)[0], unpacked(answers["exact"], np.int64)[0]
+        scores = score(pa.concat_batches(group.to_batches()), lambda _: counts)
+        return pa.table([*group.columns, *scores], [*group.column_names, *_SCORES])
+
+    size = docs.agg(F.sum(row_bytes(docs))).first()[0] or 1
+    grouped = docs.withColumn("group", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(math.ceil(size / CHUNK_BYTES))))
+    questions = grouped.groupBy("group").applyInArrow(ask, "group bigint, shard bigint, keys binary")
+    # A shard's own row has no group, and so sorts before the questions that are put to it.
+    met = questions.unionByName(model.shards, allowMissingColumns=True).repartition("shard")
+    answer_schema = "group bigint, shard bigint, estimates binary, exact binary"
+    answered = met.sortWithinPartitions("shard", "group").mapInArrow(probe, answer_schema)
+    schema = StructType([*grouped.schema, *as_schema(_SCORE_SCHEMA)])
+    return grouped.groupBy("group").cogroup(answered.groupBy("group")).applyInArrow(finish, schema)
 
 
 def _score(

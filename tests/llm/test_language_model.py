@@ -51,7 +51,8 @@ def test_a_roomy_filter_scores_like_a_dictionary_of_quantised_counts(frame, corp
     assert_same_rows(scored.select("doc_id", "n_tokens", "score"), plain_scores(training, docs, order))
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(frame, corpus, small_batches, either_join):
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(frame, corpus, small_batches, monkeypatch):
+    monkeypatch.setattr("tablewright.llm.language_model.CHUNK_BYTES", 300)
     training, docs = corpus
     model = train_language_model(frame("text string", training), 3, shard_bytes=30)
     sent = score_documents(frame(DOCUMENT, docs), model, max_broadcast_bytes=0)
