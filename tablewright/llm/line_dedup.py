@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import map_batches
 from tablewright.llm.corpus import DOCUMENT_KEY, attach, isolate, keyed, restore
 from tablewright.llm.patience import common_blocks
+from tablewright.operators.joins import lookup
 from tablewright.scratch import stage
 
 _PADDING = " \t\v\f\r"
+_SOURCE_KEY = ("source_id", "source_variant")
 
 
-def remove_shared_lines(
-    docs: DataFrame, min_block_chars: int = 40, rare_documents: int = 100, frequent_chars: int = 200
-) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
     """Align overlapping documents by patience diff, and delete their common blocks from the one with the greater id.
 
     Lines end at line feeds and are compared, by hash, without outer ASCII white space. Two documents overlap when the
-    earlier is the first to hold a rare line of the later: one that at most ``rare_documents`` documents hold. More
-    frequent lines pair documents too, once they add up to ``frequent_chars`` characters. So a passage is found however
-    many documents copy it, while a stock phrase alone relates nobody. A block is a run of aligned lines, and goes if
-    it has at least ``min_block_chars`` characters. Documents are aligned as they were, and not as they were cut.
+    earlier is the first to hold a line of the later, however many others hold it. A block is a run of aligned lines,
+    and goes if it has at least ``min_block_chars`` characters. Documents are aligned as they were, and not as they
+    were cut.
 
     The result adds n_lines, n_removed_lines, ``removed`` (their numbers, from 0) and source_ids (the documents that
     they were found in). Null stays null and has no lines, and a whole copy becomes empty. Rows without an id take no
@@ -35,9 +34,10 @@ def remove_shared_lines(
     """
     texts, lines = keyed(docs), F.col("lines")
     outlines = stage(_outlines(texts), "outlines").frame
-    sources = outlines.toDF("source_id", "source_variant", "source_hashes", "source_sizes").drop("source_sizes")
-    pairs = _overlaps(outlines, rare_documents, frequent_chars)
-    met = pairs.join(sources, ["source_id", "source_variant"]).join(outlines, list(DOCUMENT_KEY))
+    pairs = stage(_overlaps(outlines), "overlaps").frame
+    sources = outlines.toDF(*_SOURCE_KEY, "source_hashes", "source_sizes").drop("source_sizes")
+    needed = sources.join(pairs.select(*_SOURCE_KEY).distinct(), list(_SOURCE_KEY), "left_semi")
+    met = lookup(pairs, needed, _SOURCE_KEY, "inner").join(outlines, list(DOCUMENT_KEY))
 
     schema = "doc_id bigint, variant int, source_id bigint, lines array<int>"
     aligned = map_batches(met, partial(_align, min_block_chars), schema).where(F.size(lines) > 0)
@@ -74,7 +74,7 @@ def _outlines(texts: DataFrame) -> DataFrame:
     return split.select(*DOCUMENT_KEY, hashes, sizes).dropDuplicates(list(DOCUMENT_KEY))
 
 
-def _overlaps(outlines: DataFrame, rare_documents: int, frequent_chars: int) -> DataFrame:
+def _overlaps(outlines: DataFrame) -> DataFrame:
     """Each document with the earlier ones that it overlaps, as source_id and source_variant."""
     lines = F.inline(F.array_distinct(F.arrays_zip("hashes", "sizes"))).alias("hash", "size")
     held = outlines.select(*DOCUMENT_KEY, lines).where("size > 0")
@@ -84,9 +84,7 @@ def _overlaps(outlines: DataFrame, rare_documents: int, frequent_chars: int) ->
     # Stored, the counts no longer share the join's partitioning, which leaves Spark free to split a busy line.
     shared = stage(holders.where("holders > 1"), "shared-lines").frame
     later = held.join(shared, ["hash", "size"]).where(F.struct(*DOCUMENT_KEY) != F.col("source"))
-    overlapping = (F.min("holders") <= rare_documents) | (F.sum("size") >= frequent_chars)
-    pairs = later.groupBy(*DOCUMENT_KEY, "source").agg(overlapping.alias("overlapping")).where("overlapping")
-    return pairs.select(*DOCUMENT_KEY, "source.*").toDF(*DOCUMENT_KEY, "source_id", "source_variant")
+    return later.select(*DOCUMENT_KEY, "source.*").toDF(*DOCUMENT_KEY, *_SOURCE_KEY).distinct()
 
 
 def _align(min_block_chars: int, pairs: pa.RecordBatch) -> list:

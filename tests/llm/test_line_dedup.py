@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+import pytest
+
 from tablewright.llm.line_dedup import drop_shared_lines, remove_shared_lines
 from tablewright.llm.patience import common_blocks
 from tablewright.llm.queries import documents_without_shared_lines
@@ -14,13 +16,10 @@ def cut_one_by_one(docs):
         for line in set(own) - {""}:
             holders[line].append(doc_id)
     for doc_id, text in docs:
-        shared, gone = defaultdict(list), set()
-        for line in set(lines[doc_id]) - {""}:
-            shared[holders[line][0]].append(line)
-        for source, common in shared.items():
-            if source != doc_id and (any(len(holders[line]) <= 100 for line in common) or len("".join(common)) >= 200):
-                for block in common_blocks(lines[source], lines[doc_id]):
-                    gone.update(block if sum(len(lines[doc_id][place]) for place in block) >= 40 else ())
+        gone = set()
+        for source in {holders[line][0] for line in set(lines[doc_id]) - {""}} - {doc_id}:
+            for block in common_blocks(lines[source], lines[doc_id]):
+                gone.update(block if sum(len(lines[doc_id][place]) for place in block) >= 40 else ())
         yield doc_id, "\n".join(line for place, line in enumerate(text.split("\n")) if place not in gone), sorted(gone)
 
 
@@ -43,12 +42,19 @@ def test_aligned_blocks_go_from_the_later_document_only(frame, draw):
     ]
 
 
-def test_a_stock_phrase_pairs_nobody_but_a_passage_does_however_many_hold_it(frame, draw, no_broadcasts):
+def test_a_phrase_and_a_passage_stay_in_their_first_holders_only(frame, draw, no_broadcasts):
     phrase, passage = prose(draw, 1, 12), prose(draw, 3, 20)
     own = [prose(draw, 1) for _ in range(12)]
     docs = [(number, f"{line}\n{passage if number % 2 else phrase}") for number, line in enumerate(own)]
-    expected = [(number, own[number] if number % 2 and number > 1 else text) for number, text in docs]
-    assert rows(drop_shared_lines(frame(DOCUMENT, docs), rare_documents=3)) == expected
+    expected = [(number, own[number] if number > 1 else text) for number, text in docs]
+    assert rows(drop_shared_lines(frame(DOCUMENT, docs))) == expected
+
+
+@pytest.mark.parametrize("holders", [50, 5_000])
+def test_a_line_goes_however_many_documents_hold_it(frame, holders, either_join):
+    docs = [(number, f"Text {number}\n{'x' * 50}") for number in range(holders)]
+    expected = [docs[0], *((number, f"Text {number}") for number in range(1, holders))]
+    assert_same_rows(drop_shared_lines(frame(DOCUMENT, docs)), expected)
 
 
 def test_copies_are_dropped_but_repeated_rows_and_rows_without_an_id_are_not(frame, draw):
