@@ -1,15 +1,19 @@
 """Deleting the blocks of lines that a document shares with an earlier one.
 
-Each document is paired only with the first holder of each of its lines, so a line in a million documents makes a
-million pairs and not their square. Pairs are aligned by their lines' hashes; the texts move once, to be cut.
+A *run* is the shortest stretch of lines, from a given line on or up to it, that is large enough to be deleted. Every
+larger block is covered by the runs within it, so pairing a document with the first holder of each of its runs loses
+nothing, and a run in a million documents makes a million pairs and not their square. Pairs are aligned by their
+lines' hashes; the texts move once, to be cut.
 """
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.arrays import GOLDEN, bounds_of, owners, scramble
 from tablewright.llm.batches import map_batches
 from tablewright.llm.corpus import DOCUMENT_KEY, attach, isolate, keyed, restore
 from tablewright.llm.patience import common_blocks
@@ -18,15 +22,15 @@ from tablewright.scratch import stage
 
 _PADDING = " \t\v\f\r"
 _SOURCE_KEY = ("source_id", "source_variant")
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
 def remove_shared_lines(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
     """Align overlapping documents by patience diff, and delete their common blocks from the one with the greater id.
 
-    Lines end at line feeds and are compared, by hash, without outer ASCII white space. Two documents overlap when the
-    earlier is the first to hold a line of the later, however many others hold it. A block is a run of aligned lines,
-    and goes if it has at least ``min_block_chars`` characters. Documents are aligned as they were, and not as they
-    were cut.
+    Lines end at line feeds and are compared, by hash, without outer ASCII white space. A block of consecutive lines
+    goes if it has at least ``min_block_chars`` characters, is not blank, and any earlier document holds it, wherever
+    it stands and however many documents hold it. Documents are aligned as they were, and not as they were cut.
 
     The result adds n_lines, n_removed_lines, ``removed`` (their numbers, from 0) and source_ids (the documents that
     they were found in). Null stays null and has no lines, and a whole copy becomes empty. Rows without an id take no
@@ -34,8 +38,8 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = 40) -> DataFrame
     """
     texts, lines = keyed(docs), F.col("lines")
     outlines = stage(_outlines(texts), "outlines").frame
-    pairs = stage(_overlaps(outlines), "overlaps").frame
-    sources = outlines.toDF(*_SOURCE_KEY, "source_hashes", "source_sizes").drop("source_sizes")
+    pairs = stage(_overlaps(outlines, min_block_chars), "overlaps").frame
+    sources = outlines.toDF(*_SOURCE_KEY, "source_hashes", "source_sizes")
     needed = sources.join(pairs.select(*_SOURCE_KEY).distinct(), list(_SOURCE_KEY), "left_semi")
     met = lookup(pairs, needed, _SOURCE_KEY, "inner").join(outlines, list(DOCUMENT_KEY))
 
@@ -74,24 +78,58 @@ def _outlines(texts: DataFrame) -> DataFrame:
     return split.select(*DOCUMENT_KEY, hashes, sizes).dropDuplicates(list(DOCUMENT_KEY))
 
 
-def _overlaps(outlines: DataFrame) -> DataFrame:
-    """Each document with the earlier ones that it overlaps, as source_id and source_variant."""
-    lines = F.inline(F.array_distinct(F.arrays_zip("hashes", "sizes"))).alias("hash", "size")
-    held = outlines.select(*DOCUMENT_KEY, lines).where("size > 0")
-    holders = held.groupBy("hash", "size").agg(
-        F.count("*").alias("holders"), F.min(F.struct(*DOCUMENT_KEY)).alias("source")
-    )
-    # Stored, the counts no longer share the join's partitioning, which leaves Spark free to split a busy line.
-    shared = stage(holders.where("holders > 1"), "shared-lines").frame
-    later = held.join(shared, ["hash", "size"]).where(F.struct(*DOCUMENT_KEY) != F.col("source"))
+def _overlaps(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document with the earlier ones that first hold one of its runs, as source_id and source_variant."""
+    listed = map_batches(outlines, partial(_list_runs, min_block_chars), "doc_id bigint, variant int, run bigint")
+    held, document = stage(listed, "runs").frame, F.struct(*DOCUMENT_KEY)
+    holders = held.groupBy("run").agg(F.count("*").alias("times"), F.min(document).alias("source"))
+    # Stored, the counts no longer share the join's partitioning, which leaves Spark free to split a busy run.
+    shared = stage(holders.where("times > 1").drop("times"), "shared-runs").frame
+    later = held.join(shared, "run").where(document != F.col("source"))
     return later.select(*DOCUMENT_KEY, "source.*").toDF(*DOCUMENT_KEY, *_SOURCE_KEY).distinct()
 
 
+def _list_runs(min_block_chars: int, outlines: pa.RecordBatch) -> list:
+    hashes, sizes = (outlines[name].flatten().to_numpy() for name in ("hashes", "sizes"))
+    rows = owners(outlines["sizes"].value_lengths().to_numpy())
+    starts, stops, keys = _runs(hashes, sizes, min_block_chars)
+    within = rows[starts] == rows[stops - 1]
+    return [*(outlines[name].take(rows[starts[within]]) for name in DOCUMENT_KEY), keys[within]]
+
+
+def _runs(hashes: np.ndarray, sizes: np.ndarray, min_block_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, the stop and the hash of each run. Prefix sums hash it in constant time, whatever its length."""
+    totals, places, least = bounds_of(sizes), np.arange(len(sizes)), max(min_block_chars, 1)
+    stop_from = np.searchsorted(totals, totals[:-1] + least)
+    start_to = np.searchsorted(totals, totals[1:] - least, "right") - 1
+    forward, backward = stop_from <= len(sizes), (start_to >= 0) & (stop_from[start_to] != places + 1)
+    starts = np.concatenate([places[forward], start_to[backward]])
+    stops = np.concatenate([stop_from[forward], places[backward] + 1])
+
+    powers, inverses = (np.full(len(sizes), base).cumprod() for base in (GOLDEN, _GOLDEN_INVERSE))
+    sums = np.zeros(len(totals), np.uint64)
+    np.cumsum(scramble(hashes.view(np.uint64)) * powers, out=sums[1:])
+    return starts, stops, ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
 def _align(min_block_chars: int, pairs: pa.RecordBatch) -> list:
-    removed = []
-    for earlier, later, sizes in zip(pairs["source_hashes"], pairs["hashes"], pairs["sizes"]):
-        sizes = sizes.values.to_numpy()
-        blocks = common_blocks(earlier.values.to_numpy().tolist(), later.values.to_numpy().tolist())
-        large = [block for block in blocks if sizes[block.start : block.stop].sum() >= min_block_chars]
-        removed.append([line for block in large for line in block])
+    outlines = zip(*(pairs[name] for name in ("source_hashes", "source_sizes", "hashes", "sizes")))
+    removed = [_common_lines(*(part.values.to_numpy() for part in pair), min_block_chars) for pair in outlines]
     return [pairs["doc_id"], pairs["variant"], pairs["source_id"], removed]
+
+
+def _common_lines(
+    source_hashes: np.ndarray, source_sizes: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, min_block_chars: int
+) -> list[int]:
+    """The numbers of the lines in all large blocks that the source holds too."""
+    earlier, common = source_hashes.tolist(), np.zeros(len(hashes), bool)
+    for block in common_blocks(earlier, hashes.tolist()):
+        common[block.start : block.stop] = sizes[block.start : block.stop].sum() >= max(min_block_chars, 1)
+
+    # An alignment keeps the order and uses each line once, so moved and repeated blocks are matched by their runs.
+    if not set(earlier).isdisjoint(hashes[~common].tolist()):
+        starts, stops, keys = _runs(hashes, sizes, min_block_chars)
+        found = np.isin(keys, _runs(source_hashes, source_sizes, min_block_chars)[2])
+        opened, closed = (np.bincount(ends[found], minlength=len(hashes) + 1) for ends in (starts, stops))
+        common |= np.cumsum(opened - closed)[:-1] > 0
+    return np.flatnonzero(common).tolist()

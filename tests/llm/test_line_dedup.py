@@ -1,4 +1,5 @@
 from collections import defaultdict
+from os.path import commonprefix
 
 import pytest
 
@@ -9,17 +10,23 @@ from tests.comparison import assert_same_rows, rows
 from tests.llm.samples import DOCUMENT, prose
 
 
+def equal_stretches(earlier, later):
+    for start, line in enumerate(later):
+        for other in (place for place, held in enumerate(earlier) if held == line):
+            yield range(start, start + len(commonprefix([earlier[other:], later[start:]])))
+
+
 def cut_one_by_one(docs):
-    lines = {doc_id: [line.strip(" \t\v\f\r") for line in text.split("\n")] for doc_id, text in sorted(docs)}
-    holders = defaultdict(list)
-    for doc_id, own in lines.items():
-        for line in set(own) - {""}:
-            holders[line].append(doc_id)
-    for doc_id, text in docs:
+    """Align each document with every earlier one that has a line of it, and compare them from all places too."""
+    holders, lines = defaultdict(set), {}
+    for doc_id, text in sorted(docs):
+        own = lines[doc_id] = [line.strip(" \t\v\f\r") for line in text.split("\n")]
         gone = set()
-        for source in {holders[line][0] for line in set(lines[doc_id]) - {""}} - {doc_id}:
-            for block in common_blocks(lines[source], lines[doc_id]):
-                gone.update(block if sum(len(lines[doc_id][place]) for place in block) >= 40 else ())
+        for source in set().union(*(holders[line] for line in own)):
+            for block in [*common_blocks(lines[source], own), *equal_stretches(lines[source], own)]:
+                gone.update(block if sum(len(own[place]) for place in block) >= 40 else ())
+        for line in own:
+            holders[line].add(doc_id)
         yield doc_id, "\n".join(line for place, line in enumerate(text.split("\n")) if place not in gone), sorted(gone)
 
 
@@ -36,7 +43,7 @@ def test_aligned_blocks_go_from_the_later_document_only(frame, draw):
     assert rows(result, "doc_id", "text", "removed", "source_ids") == [
         (1, "\n".join(docs[1]), [], []),
         (2, f"{d}\n{e}\n--", [1, 2, 3, 4], [1]),
-        (3, c, [1, 2, 3, 4], [1]),
+        (3, "", [0, 1, 2, 3, 4], [1]),
         (4, "", [0, 1], [1, 2]),
         (5, "--\nYes.", [], []),
     ]
@@ -57,6 +64,27 @@ def test_a_line_goes_however_many_documents_hold_it(frame, holders, either_join)
     assert_same_rows(drop_shared_lines(frame(DOCUMENT, docs)), expected)
 
 
+def test_a_block_goes_although_its_lines_first_occur_apart(frame):
+    a, b, long = "a" * 36, "b" * 37, "c" * 60
+    docs = [a, b, f"{a}\n{b}", f"Mine\n{a}\n{b}", long, f"{long}\n{a}", f"{long}\n{a}\nOurs"]
+    result = remove_shared_lines(frame(DOCUMENT, list(enumerate(docs)))).where("n_removed_lines > 0")
+    assert rows(result, "doc_id", "text", "source_ids") == [(3, "Mine", [2]), (5, a, [4]), (6, "Ours", [4, 5])]
+
+
+def test_moved_and_repeated_blocks_go(frame):
+    a, b, c = "a" * 60, "b" * 60, "c" * 60
+    docs = [f"{a}\n{b}", f"{b}\n{a}", f"1\n{c}\n2\n{c}\n3", f"4\n{c}\n5\n{c}\n6"]
+    result = drop_shared_lines(frame(DOCUMENT, list(enumerate(docs))))
+    assert rows(result) == [(0, docs[0]), (2, docs[2]), (3, "4\n5\n6")]
+
+
+def test_shuffled_lines_are_cut_as_by_comparing_all_earlier_documents(frame, draw, small_batches):
+    stock = [letter * size for letter, size in zip("abcdefghij", [0, 0, 1, 5, 13, 19, 20, 21, 39, 40])]
+    docs = [(number, "\n".join(draw.choices(stock, k=draw.randint(1, 14)))) for number in range(200)]
+    result = remove_shared_lines(frame(DOCUMENT, docs)).select("doc_id", "text", "removed")
+    assert_same_rows(result, cut_one_by_one(docs))
+
+
 def test_copies_are_dropped_but_repeated_rows_and_rows_without_an_id_are_not(frame, draw):
     text = prose(draw)
     docs = [(None, text), (1, text), (1, text), (2, text), (3, None), (4, "")]
