@@ -26,6 +26,8 @@ from tablewright.scratch import stage
 
 # A slot holds stock text, such as rotating adverts, if its share of new text is below this part of the main slot's.
 _STOCK_NOVELTY = 0.5
+# A template with more tokens than this does not travel whole with each page. The results are the same either way.
+_WHOLE_TEMPLATE_TOKENS = 1_000
 
 _TEMPLATE_CONTENT = ("fixed_texts", "slots", "slot_chars", "stock_slots")
 _TOKENS = (
@@ -38,12 +40,10 @@ _TEMPLATE = (
 )
 
 
-def deduce_templates(
-    pages: DataFrame, min_pages: int = 5, min_share: float = 0.02, min_order_share: float = 0.5
-) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_pages: int = 5, min_order_share: float = 0.5) -> DataFrame:
     """One row per host that has a template, from all rows of ``url`` and ``html``. Pages without a host have none.
 
-    A class must occur in ``min_pages`` pages and in ``min_share`` of the host's, which also bounds a template's size.
+    A class must occur in ``min_pages`` pages that are not all copies of one, however many pages the host has.
     Its tokens must come in one order in ``min_order_share`` of the pages that hold them.
 
     - classes: each with the class that it is nested in, its number of pages and the labels of its elements
@@ -58,17 +58,16 @@ def deduce_templates(
     summed = held.groupBy("token", "host", "parent", "depth", "label").agg(
         F.xxhash64("host", vector).alias("class_id"),
         F.count("*").alias("pages"),
+        (F.min("page") != F.max("page")).alias("pages_differ"),
         F.sum("times").alias("times"),
         F.sum("chars").alias("chars"),
         F.max("chars").alias("size"),
         F.min("slot").alias("slot"),
     )
     tokens = stage(summed, "site-tokens").frame
-    recurring = tokens.where(F.col("pages") >= min_pages)
-    hosts = recurring.where("depth = 0").select("host", F.col("pages").alias("host_pages"))
-    frequent = recurring.join(hosts, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
+    recurring = tokens.where((F.col("pages") >= min_pages) & F.col("pages_differ")).drop("pages_differ")
     with_markup = recurring.where(F.isnotnull("label")).select("class_id")
-    members = stage(frequent.join(with_markup, "class_id", "left_semi"), "class-members").frame
+    members = stage(recurring.join(with_markup, "class_id", "left_semi"), "class-members").frame
 
     placed = lookup(held.select("token", "page", "place"), members.select("token", "class_id"), ["token"], "inner")
     order = F.xxhash64(F.sort_array(F.collect_set(F.struct("place", "token")))["token"])
@@ -93,7 +92,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     null or repeated url or id, and no rows give no rows.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    matched = lookup(_sources(pages), templates.drop("classes"), ["host"])
+    matched = _with_templates(_sources(pages), templates)
     extracted = append_columns(matched, _extract, "article string")
     return restore(extracted.withColumns({"html": F.col("text"), "text": F.col("article")}), pages, "text")
 
@@ -103,6 +102,37 @@ def _sources(pages: DataFrame) -> DataFrame:
     return isolated.withColumnRenamed("html", "text").withColumn("host", host_of(F.col("url")))
 
 
+def _with_templates(sources: DataFrame, templates: DataFrame) -> DataFrame:
+    """Give each page its host's template: a small one whole, with ``page`` 0, and of a large one the page's part."""
+    is_large = F.size("fixed_texts") + F.size("slots") > _WHOLE_TEMPLATE_TOKENS
+    # A template without a slot was deduced from pages with one and the same text, and says nothing.
+    stored = stage(templates.drop("classes").where(F.size("slots") > 0), "templates", large=F.count_if(is_large))
+    if not stored.metrics["large"]:
+        return lookup(sources.withColumn("page", F.lit(0)), stored, ["host"])
+
+    large, small = stored.frame.where(is_large), stored.frame.where(~is_large).withColumn("page", F.lit(0))
+    marked = lookup(sources, large.select("host", F.lit(True).alias("split")), ["host"])
+    marked = marked.withColumn("page", F.when(F.col("split"), F.xxhash64("text")).otherwise(0))
+    held = map_chunks(marked.where("split").select("host", "text", "page"), _list_tokens, _TOKENS)
+    parts = _template_parts(held.select("host", "page", "token"), large)
+    return lookup(marked.drop("split"), parts.unionByName(small), ["host", "page"])
+
+
+def _template_parts(held: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per page, all that its host's template says about the tokens that the page holds."""
+    fixed = templates.select("host", F.explode("fixed_texts").alias("token"), F.lit(True).alias("fixed"))
+    stock = templates.select("host", F.explode("stock_slots").alias("token"), F.lit(True).alias("stock"))
+    slots = templates.select("host", F.inline(F.arrays_zip("slots", "slot_chars")).alias("token", "chars"))
+    roles = fixed.unionByName(stock, allowMissingColumns=True).unionByName(slots, allowMissingColumns=True)
+    known, token = lookup(held, roles, ["host", "token"], "inner", costly_facts=True), F.col("token")
+    parts = known.groupBy("host", "page").agg(
+        F.collect_set(F.when(F.col("fixed"), token)).alias("fixed_texts"),
+        F.collect_set(F.when(F.col("stock"), token)).alias("stock_slots"),
+        F.collect_set(F.when(F.isnotnull("chars"), F.struct("token", "chars"))).alias("slots"),
+    )
+    return parts.withColumns({"slots": F.col("slots.token"), "slot_chars": F.col("slots.chars")})
+
+
 def _list_tokens(chunk: pa.RecordBatch) -> list:
     """A row for each distinct token of each page. ``chars`` is a text's own size, or all that a container holds."""
     rows = []
@@ -155,10 +185,9 @@ def _slot_columns(elements: Collection[dict]) -> tuple[list[int], list[float], l
 
 def _extract(chunk: pa.RecordBatch) -> list:
     articles, templates = [], {}
-    for row, (host, source) in enumerate(zip(chunk["host"].to_pylist(), chunk["text"].to_pylist())):
-        if host not in templates:
-            fixed, slots, sizes, stock = (chunk[name][row].as_py() for name in _TEMPLATE_CONTENT)
-            # A template without a slot was deduced from copies of one page, and says nothing.
-            templates[host] = Template(set(fixed), dict(zip(slots, sizes)), set(stock)) if slots else Template()
-        articles.append(article_text(outline_of(host, source), templates[host]))
+    for row, (host, page, source) in enumerate(zip(*(chunk[name].to_pylist() for name in ("host", "page", "text")))):
+        if (host, page) not in templates:
+            fixed, slots, sizes, stock = (chunk[name][row].as_py() or () for name in _TEMPLATE_CONTENT)
+            templates[host, page] = Template(set(fixed), dict(zip(slots, sizes)), set(stock))
+        articles.append(article_text(outline_of(host, source), templates[host, page]))
     return [articles]

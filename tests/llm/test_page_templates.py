@@ -65,6 +65,26 @@ def test_common_layouts_need_no_telling_names(frame, draw):
     assert rows(extract_main_text(frame(PAGE, pages)), "page_id", "text") == expected
 
 
+def plain_pages(host, numbers):
+    return [(n, f"https://{host}.example/", f"<main><p>The story with the number {n}</p></main>") for n in numbers]
+
+
+def test_a_rare_layout_of_a_busy_host_has_its_template(frame, draw):
+    articles = [[f"Title {number}", *prose(draw, 3).split("\n")] for number in range(6)]
+    pages = [(n, "https://lamp.example/", unmarked_page(draw, text[0], text[1:])) for n, text in enumerate(articles)]
+    copies = [(n, "https://lamp.example/", "<main><pre>Copied</pre></main>") for n in range(6, 12)]
+    result = extract_main_text(frame(PAGE, pages + copies + plain_pages("lamp", range(12, 1_000))))
+    expected = [*map("\n\n".join, articles), *["Copied"] * 6]
+    assert rows(result.where("page_id < 12"), "page_id", "text") == list(enumerate(expected))
+
+
+def test_a_host_with_hundreds_of_layouts_keeps_them_all(frame, either_join):
+    layout = "<div class=k{0}x><p>The story with the number {1}</p><p>Tell a friend.</p></div><div class=z>{2}</div>"
+    pages = [(n, "https://lamp.example/", layout.format(n // 5, n, "Buy " * 12 * (n % 5 == 0))) for n in range(3_000)]
+    result = extract_main_text(frame(PAGE, pages + plain_pages("small", range(3_000, 3_010))))
+    assert_same_rows(result.select("page_id", "text"), [(n, f"The story with the number {n}") for n in range(3_010)])
+
+
 def test_tokens_that_keep_no_order_form_no_class(frame, draw):
     def page(number):
         boxes = draw.sample(["<dl></dl>", "<ol></ol>", "<pre></pre>", "<ul></ul>"], 4) if number % 2 else []
