@@ -15,7 +15,7 @@ from tablewright.operators.quality import quality_issues, quality_scores, scorec
 from tablewright.plans.integration import with_product_details
 from tablewright.plans.sales import publish_if_good
 from tablewright.queries.inputs import sales
-from tablewright.scratch import scratch_path
+from tablewright.scratch import scratch_path, stage
 from tablewright.tables import open_table, open_tables
 
 # Freshness is judged at a fixed reporting date, so that a rerun gives the same scores.
@@ -53,7 +53,8 @@ def transform_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_dataset_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model's transformations, validations and target schema for sales merged with the catalog."""
     merged = with_product_details(sales(spark, data_dir, spread=True), open_table(spark, data_dir, "product_catalog"))
-    summary = column_summary(merged, "transaction_id")
+    # The summary makes several scans, and each would shuffle the sales for the merge again.
+    summary = column_summary(stage(merged, "merged-sales").frame, "transaction_id")
     models = ModelRouter(profile_commentator())
     return advise_with_model(summary, "merged_sales", models, "Monthly revenue reporting by product category")
 

@@ -17,10 +17,11 @@ from tablewright.operators.quality import quality_scores
 from tablewright.operators.statistics import QUARTILES, summarize
 from tablewright.operators.validation import Validation
 from tablewright.plans.sales import ROW_CHECKS
+from tablewright.queries import quality
 from tablewright.session import overridden
 from tablewright.sources import api, delimited, html
 from tablewright.tables import INVENTORY_RECORD, open_table
-from tests.comparison import physical_plan
+from tests.comparison import physical_plan, rows
 
 
 @pytest.fixture
@@ -81,3 +82,17 @@ def test_a_dimension_is_broadcast_by_its_size_in_memory_not_on_disk(spark):
     for limit, shuffled_joins in [(10**7, 0), (10**6, 1)]:
         with overridden(spark, {BROADCAST_SETTING: str(limit)}):
             assert nodes(lookup(facts, compressible, ["key"]), "SortMergeJoin") == shuffled_joins
+
+
+def test_advice_on_merged_sales_does_not_repeat_the_merge_for_every_scan(
+    spark, frame, no_broadcasts, monkeypatch, tmp_path
+):
+    sales = frame("transaction_id string, product_id string", [("t1", "p"), ("t2", "p"), ("t3", None)])
+    sales.write.parquet(str(tmp_path / "store_transactions.parquet"))
+    catalog = frame("product_id string, product_name string", [("p", "Lamp")])
+    catalog.write.parquet(str(tmp_path / "product_catalog.parquet"))
+    monkeypatch.setattr(quality, "advise_with_model", lambda summary, *_: summary)
+    summary = quality.model_dataset_advice(spark, str(tmp_path))
+    assert not any("store_transactions" in path for path in summary.inputFiles())
+    names = summary.where("column_name = 'product_name'")
+    assert rows(names, "row_count", "null_count", "samples") == [(3, 1, ["Lamp", "Lamp"])]
