@@ -12,8 +12,8 @@ from tablewright import paths
 from tablewright.frames import as_schema, small_frame, write_observed
 from tablewright.functions.columns import column
 from tablewright.operators.dedup import keep_last
-from tablewright.operators.joins import lookup
-from tablewright.scratch import stage
+from tablewright.operators.joins import broadcast_limit, likely_matches, lookup
+from tablewright.scratch import Staged, stage
 
 # Part of the stored layout: changing it would hide the rows of existing tables.
 _BUCKETS = 16
@@ -21,6 +21,9 @@ _BUCKETS = 16
 # Up to this many wanted keys are handed to the Parquet reader, which then skips the pages that lack them.
 _MAX_PUSHED_KEYS = 1_000
 
+# If one key of a delivery has more rows than this, they are combined before they are sent to its task.
+_BUSY_KEY_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -63,8 +66,11 @@ class KeyedTable:
     def read(self, only_keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those for the keys in a frame; none if nothing was written yet."""
         parts = self._live_parts()
-        rows = self._scan(parts, only_keys)
-        return keep_last(rows, self.keys, self.order_by) if len(parts) > 1 else rows
+        wanted = self._stage_keys(only_keys) if parts and only_keys is not None else None
+        rows = self._scan(parts, wanted)
+        if wanted and self._are_many(wanted):
+            rows = lookup(rows, wanted, self.keys, "left_semi", nulls_match=True)
+        return self._newest(rows) if len(parts) > 1 else rows
 
     def size(self) -> int:
         """The number of keys. Merges keep it on record, so it has to be counted only after a :meth:`put`."""
@@ -77,18 +83,28 @@ class KeyedTable:
         self._fold_if_due()
 
     def merge(self, rows: DataFrame) -> MergeCounts:
-        """Upsert only the rows that beat the stored ones, and count them."""
+        """Upsert only the rows that beat the stored ones, and count them.
+
+        A large delivery is shuffled once, straight into the order in which it is stored, along with the stored
+        rows that it may replace. The rest of the table is not shuffled.
+        """
         rows = self._conform(rows)
         ranked = [name for name in dict.fromkeys([*self.order_by, *self.schema.names]) if name not in self.keys]
-        stored = self._scan(self._live_parts(), rows)
+        wanted = self._stage_keys(rows)
+        stored = self._scan(self._live_parts(), wanted)
         # The flag is compared last, so a stored row wins against its own replay.
         contest = rows.withColumn("_stored", F.lit(False)).union(stored.withColumn("_stored", F.lit(True)))
-        decided = contest.groupBy(*map(column, self.keys)).agg(
+        groups = [column(key) for key in self.keys]
+        placed = self._are_many(wanted) and wanted.metrics["busiest"] <= _BUSY_KEY_ROWS
+        if placed:
+            placement = self._placement()
+            contest, groups = contest.withColumns(placement).repartitionByRange(*placement), [*placement, *groups]
+        decided = contest.groupBy(*groups).agg(
             F.max(F.struct(*map(column, ranked), "_stored")).alias("_winner"), F.max("_stored").alias("_known")
         )
-        changes = decided.where(~F.col("_winner._stored")).select(*map(column, self.keys), "_winner.*", "_known")
+        changes = decided.where(~F.col("_winner._stored")).select(*groups, "_winner.*", "_known")
         size = self._recorded_size()
-        written = self._add_part(changes, updated=F.count_if("_known"))
+        written = self._add_part(changes, placed=placed, updated=F.count_if("_known"))
         counts = MergeCounts(written["rows"] - written["updated"], written["updated"])
         self._record_size(None if size is None else size + counts.inserted)
         self._fold_if_due()
@@ -126,30 +142,46 @@ class KeyedTable:
                 live.append((first, last))
         return live
 
-    def _scan(self, parts: Sequence[tuple[int, int]], only_keys: DataFrame | None = None) -> DataFrame:
+    def _stage_keys(self, rows: DataFrame) -> Staged:
+        keys = rows.select(*[column(key).cast(self.schema[key].dataType) for key in self.keys])
+        counted = keys.groupBy(*map(column, self.keys)).agg(F.count("*").alias("_rows"))
+        return stage(counted, "keys", buckets=F.collect_set(self._placement()["_bucket"]), busiest=F.max("_rows"))
+
+    def _are_many(self, wanted: Staged) -> bool:
+        return wanted.size_bytes > broadcast_limit(self.spark)
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        # A part holds each key once, so sorting the rows to combine them before the shuffle would gain nothing.
+        return keep_last(stored.repartition(*map(column, self.keys)), self.keys, self.order_by)
+
+    def _scan(self, parts: Sequence[tuple[int, int]], wanted: Staged | None = None) -> DataFrame:
+        """The parts' rows, or those for the wanted keys. If these are many, some other rows come along."""
         if not parts:
             return small_frame(self.spark, [], self.schema)
         layout = StructType([*self.schema, *as_schema("_hash bigint, _part string, _bucket int")])
         rows = self.spark.read.schema(layout).option("basePath", self.path).parquet(*map(self._folder, parts))
-        if only_keys is None:
+        if wanted is None:
             return self._conform(rows)
-        keys = only_keys.select(*[column(key).cast(self.schema[key].dataType) for key in self.keys])
-        wanted = stage(keys.distinct(), "keys", buckets=F.collect_set(self._placement()["_bucket"]))
         rows = rows.where(F.col("_bucket").isin(list(wanted.metrics["buckets"])))
         if wanted.rows <= _MAX_PUSHED_KEYS:
             hashes = wanted.frame.select(self._placement()["_hash"]).collect()
             rows = rows.where(F.col("_hash").isin([key_hash for (key_hash,) in hashes]))
+        if self._are_many(wanted):
+            return likely_matches(self._conform(rows), wanted, self.keys)
         return lookup(self._conform(rows), wanted, self.keys, "left_semi", nulls_match=True)
 
     def _placement(self) -> dict[str, Column]:
         key_hash = F.xxhash64(*map(column, self.keys))
         return {"_bucket": F.pmod(key_hash, F.lit(_BUCKETS)).cast("int"), "_hash": key_hash}
 
-    def _add_part(self, rows: DataFrame, covers_from: int | None = None, **metrics: Column) -> dict:
+    def _add_part(
+        self, rows: DataFrame, covers_from: int | None = None, placed: bool = False, **metrics: Column
+    ) -> dict:
         number = max((last for _, last in self._parts()), default=0) + 1
         folder = self._folder((number if covers_from is None else covers_from, number))
         placement = self._placement()
-        arranged = rows.withColumns(placement).hint("rebalance", "_bucket").sortWithinPartitions(*placement)
+        dealt = rows if placed else rows.withColumns(placement).hint("rebalance", "_bucket")
+        arranged = dealt.sortWithinPartitions(*placement)
 
         def write(counted: DataFrame) -> None:
             counted.select(*map(column, self.schema.names), *placement).write.partitionBy("_bucket").parquet(folder)
@@ -177,5 +209,5 @@ class KeyedTable:
             while len(parts) > 2 and sizes[-1] > sum(sizes[:-1]):
                 del parts[-1], sizes[-1]
             size = self._recorded_size()
-            self._add_part(keep_last(self._scan(parts), self.keys, self.order_by), covers_from=parts[-1][0])
+            self._add_part(self._newest(self._scan(parts)), covers_from=parts[-1][0])
             self._record_size(size)
