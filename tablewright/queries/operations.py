@@ -31,10 +31,11 @@ def step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the sales in every format, and give control totals of each export as it reads back."""
+    """Export the sales in every format, compressed, and give control totals of each export as it reads back."""
     rows = sales(spark, data_dir)
     output = scratch_output(spark, "exports")
-    exports = concurrently(spark, *[partial(output.export, rows, f"sales.{suffix}") for suffix in SPARK_FORMATS])
+    writes = [partial(output.export, rows, f"sales.{suffix}", compress=True) for suffix in SPARK_FORMATS]
+    exports = concurrently(spark, *writes)
     return union_all(
         read_export(spark, written.path, rows.schema).agg(
             F.lit(written.file_format).alias("file_format"),

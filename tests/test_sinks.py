@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import paths
+from tablewright.queries.operations import export_file_formats
 from tablewright.scratch import scratch_path, stage, stage_and_release
 from tablewright.sinks.files import SPARK_FORMATS, export, read_export
 from tablewright.sinks.keyed_table import KeyedTable, MergeCounts
@@ -163,3 +164,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="spark://cluster.example:7077", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "stage")
+
+
+def test_the_sales_exports_are_compressed_and_lose_nothing(spark, tmp_path):
+    note = ' "é",\\\r\n😀 ' * 10
+    sales = spark.range(2_000).select(F.col("id").alias("quantity"), F.lit(note).alias("notes"))
+    sales.write.parquet(str(tmp_path / "store_transactions.parquet"))
+    report = export_file_formats(spark, str(tmp_path)).collect()
+    assert [(row.rows_read, row.notes_chars) for row in report] == [(2_000, 2_000 * len(note))] * 4
+    assert max(row.size_kb for row in report) < 50
+
+
+def test_a_large_text_export_is_cut_into_files_that_several_tasks_can_read(spark, tmp_path):
+    numbers = spark.range(0, 300_000, numPartitions=1)
+    stored = read_export(spark, export(numbers, tmp_path / "numbers.csv").path, numbers.schema)
+    assert len(stored.inputFiles()) == 2 and stored.distinct().count() == 300_000
