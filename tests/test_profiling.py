@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import profiling
+from tablewright.operators import cells, profiling
 from tablewright.operators.overlap import find_relationships, value_overlap
 from tablewright.operators.running_profile import RunningProfile
 from tablewright.operators.schema_matching import apply_mapping, match_schemas
-from tests.comparison import by_key, rows
+from tablewright.session import overridden
+from tests.comparison import by_key, physical_plan, rows
 
 
 def test_profile_of_numbers_and_texts(frame):
@@ -126,3 +127,25 @@ def test_a_mapping_may_swap_names_but_not_merge_them(frame):
     ).columns == ["b", "a", "c"]
     with pytest.raises(ValueError, match="name c"):
         apply_mapping(df, [("a", "C", 0.9)])
+
+
+def test_scores_stay_exact_when_a_table_has_more_values_than_a_task_may_hold(spark):
+    df = spark.range(6_000).selectExpr(
+        "id",
+        "id % 3 AS few",
+        "CASE id % 4 WHEN 0 THEN 'busy' WHEN 1 THEN string(id) WHEN 2 THEN '' END AS skewed",
+        "CASE id % 500 WHEN 0 THEN -0D WHEN 1 THEN 0D WHEN 2 THEN double('NaN') WHEN 3 THEN null ELSE id END AS real",
+        "CASE WHEN id = 1 THEN -0D WHEN id % 2 = 0 THEN 0D ELSE id END AS zeros",
+    )
+    expected = rows(profiling.score_columns(df))
+    with overridden(spark, {cells.TASK_VALUES_SETTING: "100"}):
+        assert rows(profiling.score_columns(df)) == expected
+
+
+def test_distinct_values_are_spread_over_tasks_before_any_task_counts_them(spark):
+    with overridden(spark, {cells.TASK_VALUES_SETTING: "500"}):
+        counts = cells.value_counts(spark.range(0, 20_000, numPartitions=1), ["id"])
+    plan = physical_plan(counts).split("\n\n")[0]
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+    per_task = [count for _, count in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 750
