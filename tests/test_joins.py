@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
 from tablewright.operators.merging import attach_details, union_relaxed, unknown_keys
+from tablewright.operators.overlap import value_overlap
 from tablewright.operators.rings import connected_components, find_rings
 from tablewright.queries.integration import MONTHLY_CATEGORY_SALES
 from tablewright.session import overridden
@@ -105,3 +106,13 @@ def test_rings_follow_chains_of_long_texts_only(frame, either_join):
     )
     rings = find_rings(posts, F.col("account"), F.col("text"), min_length=5)
     assert rows(rings) == [("b", "b", 3, 2), ("c", "b", 3, 3), ("é", "b", 3, 1)]
+
+
+def test_the_overlap_from_one_table_equals_its_part_of_the_whole_overlap(spark, either_join):
+    tables = {
+        "sales": spark.range(3_000).selectExpr("string(id) AS product", "id % 7 AS units", "-double(id) AS price"),
+        "stock": spark.range(90).selectExpr("string(nullif(id * 50, 0)) AS item", "id AS held", "id / 2 AS cost"),
+    }
+    whole = value_overlap(tables).where("source_table = 'stock'").drop("target_values")
+    own = rows(value_overlap(tables, source_table="stock"))
+    assert own == rows(whole) and len(own) == 3

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.advice import advise_transforms
 from tablewright.operators.quality import quality_issues, quality_scores
-from tests.comparison import rows
+from tests.comparison import physical_plan, rows
 
 AS_OF = dt.datetime(2026, 6, 30, tzinfo=dt.UTC)
 
@@ -55,3 +55,11 @@ def test_advice_names_each_needed_step(frame):
         ("note", "redact_pii", "high", 1),
         ("size", "review_outliers", "medium", 1),
     ]
+
+
+def test_only_rows_whose_hash_repeats_are_compared_and_those_exactly(frame):
+    # Spark's hash skips nulls, so the first two rows share one although they differ.
+    alike = [("x", None), (None, "x"), *[("y", "z")] * 3, *[(None, None)] * 2]
+    advice = advise_transforms(frame("hash string, count string", alike + [(f"a{n}", "b") for n in range(50)]))
+    assert rows(advice.where("step_name = 'deduplicate'"), "affected") == [(3,)]
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(advice)
