@@ -23,7 +23,7 @@ from tablewright.models.router import ModelRouter
 from tablewright.operators.invoices import INVOICE
 from tablewright.operators.quality import quality_scores
 from tablewright.scratch import stage
-from tests.comparison import by_key, rows
+from tests.comparison import by_key, physical_plan, rows
 from tests.fake_models import always, logged, unavailable
 
 REQUEST = "id int, model_name string, prompt string, system_prompt string, temperature double"
@@ -269,6 +269,12 @@ def test_a_name_found_once_is_masked_everywhere_and_a_skipped_row_is_withheld(fr
     ]
 
 
+def test_masked_rows_can_be_read_again_without_parsing_the_replies_again(frame):
+    masked = redact_with_model(frame("customer_name string", ["Ada", None]), ModelRouter(offline.name_spotter()))
+    assert "parseJson" not in physical_plan(masked)
+    assert rows(masked, "customer_name", "pii_found.pii_type") == [(None, []), ("***", ["person"])]
+
+
 def test_rows_of_a_failed_request_are_not_checked_rather_than_invalid(frame):
     findings = validate_semantically(frame("id int", [1, 1, 2]), ["id"], ModelRouter(unavailable()))
     assert rows(findings) == [(1, "not_checked", "warning"), (2, "not_checked", "warning")]

@@ -78,3 +78,10 @@ def test_phrases_are_masked_leftmost_longest_whatever_the_dictionary_size(spark,
 
 def test_an_empty_dictionary_changes_nothing(frame):
     assert rows(mask_phrases(frame("text string", ["a"]), "text", frame("name string", [""]))) == [("a", 0)]
+
+
+def test_the_kinds_found_are_those_of_an_unguarded_search(frame):
+    df = frame("note string", [None, *(f"{left} {right}" for left in FRAGMENTS for right in FRAGMENTS)])
+    searched = [F.transform(pii.matches(F.col("note"), kind), lambda _: F.lit(kind)) for kind in pii.PATTERNS]
+    both = df.select(pii.kinds_found(df)["pii_type"], F.concat(*searched)).collect()
+    assert all(found == (expected or []) for found, expected in both)
